@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.money import sum_or_zero
-from martkit.operators.grouping import stack
+from martkit.operators.grouping import one_column, stack
 
 
 @dataclass(frozen=True)
@@ -56,10 +56,7 @@ def _count_orphans(values_by_name: Mapping[str, DataFrame]) -> DataFrame:
     per_key = values.groupBy("relacion", *parts).agg(
         F.count_if("is_child").alias("children"), F.bool_and("is_child").alias("parentless")
     )
-    # A foreign key between two empty tables still gets its row.
-    names = values.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(values_by_name))).alias("relacion")
-    )
+    names = one_column(values.sparkSession, "relacion", values_by_name)
     has_null = F.array_contains(F.array(*map(F.isnull, parts)), True)
     orphaned = F.col("parentless") & ~has_null
     return (

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions import ColumnOrName, as_column
@@ -18,6 +18,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def one_column(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
+    """A few labels as rows. Added to a grouping's input, they give empty groups a row too."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
+
+
 def first_per_key(rows: DataFrame, key: str, order: Sequence[ColumnOrName]) -> DataFrame:
     """Keep, for each key, the row that comes first in ascending ``order``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions import ColumnOrName
 from martkit.functions.money import line_amount
-from martkit.operators.grouping import first_per_key, latest_first
+from martkit.operators.grouping import first_per_key, latest_first, splittable
 
 SALE = ["documento", "tipodoc"]
 INSTALMENT = [*SALE, "nrocuota"]
@@ -51,6 +51,11 @@ def distinct_headers(headers: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return headers.select(*SALE, *columns).distinct()
 
 
+def of_same_sales(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose sale occurs in ``others``. If those are few, ``rows`` is not shuffled."""
+    return rows.join(splittable(others.select(*SALE).distinct()), SALE, "left_semi")
+
+
 def line_totals(lines: DataFrame) -> DataFrame:
     """Per sale that has lines with an amount: their number ``lineas`` and their sum ``venta``."""
     return (

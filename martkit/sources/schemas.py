@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     ShortType,
@@ -20,6 +21,7 @@ FLAG = BooleanType()
 SMALLINT = ShortType()
 INT = IntegerType()
 BIGINT = LongType()
+DOUBLE = DoubleType()
 DATE = DateType()
 TIME = TimestampNTZType()
 QUANTITY = DecimalType(9, 2)

@@ -1,9 +1,19 @@
-import inspect, pytest
+"""Every job that has an SQL statement returns exactly what the statement does."""
+
+import pytest
+
 from martkit.expected import expected_sql
-from martkit.plans import customers, integrity, purchasing, receivables, sales, service, summaries
+from martkit.jobs import JOBS
 from tests.support import assert_matches_sql
-J=[f for m in (customers, integrity, purchasing, receivables, sales, service, summaries) for n,f in inspect.getmembers(m,inspect.isfunction) if f.__module__==m.__name__ and expected_sql(f)]
-@pytest.mark.parametrize("data",["medium","shop"])
-@pytest.mark.parametrize("job",J)
-def test_x(spark,job,data,request):
-    assert_matches_sql(spark,job,request.getfixturevalue(data))
+
+EXACT_JOBS = [job for job in JOBS.values() if expected_sql(job)]
+
+
+@pytest.mark.parametrize("job", EXACT_JOBS)
+def test_on_generated_tables(spark, medium, job):
+    assert_matches_sql(spark, job, medium)
+
+
+@pytest.mark.parametrize("job", EXACT_JOBS)
+def test_on_edge_cases_spread_over_partitions(spark, shop, many_partitions, job):
+    assert_matches_sql(spark, job, shop)
