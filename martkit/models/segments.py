@@ -39,12 +39,11 @@ def customer_segments(
         )
         .join(customers.select("cliente").distinct(), "cliente", "left_semi")
     )
-    if buyers.isEmpty():
-        return buyers.withColumn("segmento", F.lit(0))
     value = F.log1p(F.greatest(F.col("venta").cast("double"), F.lit(0.0)))
-    points = buyers.withColumn(
-        "features", _standardized(buyers, F.col("dias"), F.log("documentos"), value)
-    )
+    coordinates = _standardized(buyers, F.col("dias"), F.log("documentos"), value)
+    if not coordinates:
+        return buyers.withColumn("segmento", F.lit(0))
+    points = buyers.withColumn("features", array_to_vector(F.array(*coordinates)))
     model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(points)
     values = [centre[-1] for centre in model.clusterCenters()]
     by_value = sorted(range(len(values)), key=lambda cluster: -values[cluster])
@@ -54,11 +53,11 @@ def customer_segments(
     )
 
 
-def _standardized(rows: DataFrame, *coordinates: Column) -> Column:
-    """A vector of the coordinates scaled to mean 0 and variance 1; a constant one becomes 0."""
+def _standardized(rows: DataFrame, *coordinates: Column) -> list[Column]:
+    """Scale to mean 0 and variance 1, leaving out coordinates that tell no two rows apart."""
     moments = rows.agg(*(F.array(F.avg(c), F.stddev_pop(c)) for c in coordinates)).first()
-    scaled = [
-        (coordinate - mean) / deviation if deviation > 1e-9 else F.lit(0.0)
+    return [
+        (coordinate - mean) / deviation
         for coordinate, (mean, deviation) in zip(coordinates, moments)
+        if deviation is not None and deviation > 1e-9
     ]
-    return array_to_vector(F.array(*scaled))

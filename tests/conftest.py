@@ -70,6 +70,11 @@ def medium(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large(data_root):
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def shop(tmp_path_factory):
     """A folder with the hand-made tables of ``small_shop``."""
