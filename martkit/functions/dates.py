@@ -33,9 +33,14 @@ def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.datediff(day_of(end), day_of(start))
 
 
+def weekday_names(language: str = "en") -> Column:
+    """An array of the weekdays' full names, indexed as ``weekday`` counts: Monday is 0."""
+    return _names(WEEKDAY_NAMES, language)
+
+
 def weekday_name(time: ColumnOrName, language: str = "en") -> Column:
     """The full name of the weekday, in English (``en``) or Spanish (``es``)."""
-    return _names(WEEKDAY_NAMES, language)[F.weekday(day_of(time))]
+    return weekday_names(language)[F.weekday(time)]
 
 
 def month_name(time: ColumnOrName, language: str = "en") -> Column:

@@ -1,9 +1,11 @@
-"""The list of batch jobs: the public functions of these modules that take ``(spark, source)``."""
+"""All jobs by name. Batch jobs are the public functions that take ``(spark, source)``."""
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from martkit.mart import audit, facts, increments, loads, staging
 from martkit.models import baskets, demand, recommendations, risk, segments
@@ -18,6 +20,7 @@ from martkit.plans import (
     service,
     summaries,
 )
+from martkit.streaming import dimensions, lines, totals
 
 _MODULES = (
     *(sales, summaries, customers, service, receivables, purchasing, integrity, estimates),
@@ -26,12 +29,28 @@ _MODULES = (
     *(baskets, demand, recommendations, risk, segments),
 )
 
+
+def _is_job(function: object, module: ModuleType) -> bool:
+    if not inspect.isfunction(function) or function.__module__ != module.__name__:
+        return False
+    return inspect.getfullargspec(function).args == ["spark", "source"]
+
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in _MODULES
     for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+    if not name.startswith("_") and _is_job(function, module)
+}
+
+STREAMS: dict[str, Callable[..., StreamingQuery]] = {
+    function.__name__: function
+    for function in (
+        dimensions.keep_header_dimensions,
+        dimensions.keep_customer_dimension,
+        lines.flag_lines_in_amount_band,
+        lines.match_headers_and_lines,
+        totals.keep_weekday_sales,
+        totals.keep_service_levels,
+    )
 }

@@ -1,10 +1,13 @@
-"""What the dimension loads would leave out, and why. These jobs write nothing."""
+"""What the mart leaves out and why, and whether what it holds is sound."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.money import sum_or_zero
 from martkit.mart.dimensions import CUSTOMER, DIMENSIONS, ORGANIZATION, PRODUCT, Dimension
-from martkit.operators.constraints import count_repeats, count_violations
+from martkit.mart.facts import fact_table, load_star
+from martkit.mart.store import Mart
+from martkit.operators.constraints import breaks_any, count_repeats, count_violations
 from martkit.operators.grouping import stack
 from martkit.sources.inputs import Source
 
@@ -16,8 +19,8 @@ def check_mart_constraints(spark: SparkSession, source: Source) -> DataFrame:
     are made distinct by definition.
     """
     findings = [
-        _of(dimension, count_violations(dimension.candidates(spark, source), dimension.rules))
-        for dimension in DIMENSIONS
+        _of(each, count_violations(each.candidates(spark, source), each.value_rules))
+        for each in DIMENSIONS
     ]
     repeats = count_repeats(CUSTOMER.candidates(spark, source), CUSTOMER.natural_key)
     return stack([*findings, _of(CUSTOMER, repeats)])
@@ -36,5 +39,60 @@ def members_lost_in_lookups(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def rejected_dimension_rows(
+    spark: SparkSession, source: Source, *, location: str | None = None
+) -> DataFrame:
+    """Load the dimensions and list the source rows that were set aside, as a list of repairs.
+
+    ``origen`` is the row's code, or a sale's number and type; it is null for unanswered surveys,
+    which are only counted. ``reglas`` names each broken rule as ``column:rule``.
+    """
+    mart = Mart(spark, location)
+    mart.load_all(source)
+    rejects = stack(_of(dimension, mart.rejects(dimension).read()) for dimension in DIMENSIONS)
+    return rejects.groupBy("dimension", "origen", "reglas").agg(F.sum("filas").alias("filas"))
+
+
+def reconcile_mart(
+    spark: SparkSession, source: Source, *, location: str | None = None
+) -> DataFrame:
+    """Bring the mart up to date, check its keys, and show the sales that each dimension misses."""
+    return check_stored_mart(load_star(spark, source, location))
+
+
+def check_stored_mart(mart: Mart) -> DataFrame:
+    """Check, per dimension, what a database would enforce and Parquet cannot.
+
+    Of its ``miembros``, ``claves_repetidas`` lack a surrogate key of their own, ``ids_repetidos``
+    a natural key of their own, and ``invalidos`` break a rule. ``hechos_huerfanos`` counts facts
+    whose key is not stored. In a sound mart those four are 0. ``hechos_sin_miembro`` and
+    ``venta_sin_miembro`` are the facts with a null key, which reports by this dimension miss.
+    """
+    facts = fact_table(mart).read()
+    return stack(_of(each, _check(each, mart.table(each).read(), facts)) for each in DIMENSIONS)
+
+
+def _check(dimension: Dimension, members: DataFrame, facts: DataFrame) -> DataFrame:
+    key, rows = F.col(dimension.key), F.count("*")
+    of_members = members.agg(
+        rows.alias("miembros"),
+        (rows - F.count_distinct(key)).alias("claves_repetidas"),
+        (rows - F.count_distinct(dimension.natural_key)).alias("ids_repetidos"),
+        F.count_if(breaks_any(dimension.rules)).alias("invalidos"),
+    )
+    of_facts = (
+        facts.groupBy(key)
+        .agg(rows.alias("facts"), F.sum("monto").alias("amount"))
+        .join(members, dimension.key, "left_anti")
+        .select(
+            F.when(key.isNotNull(), F.col("facts")).alias("hechos_huerfanos"),
+            F.when(key.isNull(), F.col("facts")).alias("hechos_sin_miembro"),
+            F.when(key.isNull(), F.col("amount")).alias("venta_sin_miembro"),
+        )
+    )
+    both = of_members.unionByName(of_facts, allowMissingColumns=True)
+    return both.agg(*(sum_or_zero(name).alias(name) for name in both.columns))
+
+
 def _of(dimension: Dimension, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(dimension.name).alias("dimension"), "*")

@@ -16,18 +16,23 @@ from martkit.functions.dates import day_of, month_name, quarter_label, semester_
 from martkit.functions.grades import delivery_delay, delivery_grade, promoter_class, rating_category
 from martkit.functions.text import tidy_code
 from martkit.operators.constraints import Rule, breaks_any, in_range, max_length, not_null
-from martkit.operators.grouping import first_per_key, latest_first
-from martkit.plans.common import (
+from martkit.operators.grouping import first_per_key, latest_first, only_per_key
+from martkit.plans.common import code_list
+from martkit.sources.inputs import Source, read_table, read_tables
+from martkit.sources.schemas import (
+    BIGINT,
     CITIES,
     CUSTOMER_TYPES,
+    DATE,
+    INT,
     PRODUCT_LINES,
     SALE,
+    SMALLINT,
     STORES,
     SUPPLIERS,
-    code_list,
+    TEXT,
+    schema_of,
 )
-from martkit.sources.inputs import Source, read_table, read_tables
-from martkit.sources.schemas import BIGINT, DATE, INT, SMALLINT, TEXT, schema_of
 
 MAX_NAME_LENGTH = 50
 MAX_STORED_SCORE = 255
@@ -38,14 +43,14 @@ class Dimension:
     """The definition of one dimension.
 
     ``schema`` starts with the surrogate key and ends with the natural key. ``source_rows`` gives
-    the natural key, the columns that ``rules`` test, ``origen`` (which input row this is) and
-    ``falta`` (the first lookup that failed, if any). ``one_per_key`` turns valid candidates into
-    members.
+    the natural key, the columns that ``value_rules`` test, ``origen`` (which input row this is)
+    and ``falta`` (the first lookup that failed, if any). ``one_per_key`` turns valid candidates
+    into members.
     """
 
     name: str
     schema: StructType
-    rules: tuple[Rule, ...]
+    value_rules: tuple[Rule, ...]
     source_rows: Callable[[SparkSession, Source], DataFrame]
     one_per_key: Callable[[DataFrame], DataFrame]
 
@@ -57,6 +62,12 @@ class Dimension:
     def natural_key(self) -> str:
         return self.schema.names[-1]
 
+    @property
+    def rules(self) -> tuple[Rule, ...]:
+        """What a load enforces: the rules for values, and that the natural key is there."""
+        rules = (not_null(self.natural_key), *self.value_rules)
+        return tuple({rule.label: rule for rule in rules}.values())
+
     def candidates(self, spark: SparkSession, source: Source) -> DataFrame:
         """The source rows whose lookups all matched, repeats included."""
         return self.source_rows(spark, source).where(F.col("falta").isNull()).drop("falta")
@@ -126,7 +137,7 @@ CUSTOMER = Dimension(
         ciudad=TEXT,
         idcliente=TEXT,
     ),
-    rules=_name_rules("cliente", "tipocliente", "zona", "ciudad"),
+    value_rules=_name_rules("cliente", "tipocliente", "zona", "ciudad"),
     source_rows=_customer_rows,
     one_per_key=lambda rows: first_per_key(
         rows, "idcliente", [latest_first("fechacarga"), "origen"]
@@ -166,9 +177,9 @@ PRODUCT = Dimension(
     schema=schema_of(
         keyproducto=BIGINT, marca=TEXT, linea=TEXT, proveedor=TEXT, producto=TEXT, idproducto=TEXT
     ),
-    rules=_name_rules("producto", "marca", "linea", "proveedor"),
+    value_rules=_name_rules("producto", "marca", "linea", "proveedor"),
     source_rows=_product_rows,
-    one_per_key=lambda rows: rows,
+    one_per_key=lambda rows: only_per_key(rows, "idproducto"),
 )
 
 
@@ -186,9 +197,9 @@ def _seller_rows(spark: SparkSession, source: Source) -> DataFrame:
 ORGANIZATION = Dimension(
     name="dimorganizacion",
     schema=schema_of(keyorganizacion=BIGINT, sectorista=TEXT, sucursal=TEXT, idpersonal=TEXT),
-    rules=_name_rules("sectorista", "sucursal"),
+    value_rules=_name_rules("sectorista", "sucursal"),
     source_rows=_seller_rows,
-    one_per_key=lambda rows: rows,
+    one_per_key=lambda rows: only_per_key(rows, "idpersonal"),
 )
 
 
@@ -227,7 +238,7 @@ def time_dimension(language: str = "en", *, payments: bool = True) -> Dimension:
             diasemana=TEXT,
             idfecha=DATE,
         ),
-        rules=(not_null("idfecha"),),
+        value_rules=(not_null("idfecha"),),
         source_rows=_sale_and_payment_date_rows if payments else _sale_date_rows,
         one_per_key=label_dates,
     )
@@ -249,7 +260,7 @@ def _grade_delays(rows: DataFrame) -> DataFrame:
 EFFICIENCY = Dimension(
     name="dimeficiencia",
     schema=schema_of(keyeficiencia=BIGINT, tipoplazo=TEXT, plazo=INT, idplazo=INT),
-    rules=(not_null("idplazo"),),
+    value_rules=(not_null("idplazo"),),
     source_rows=_delay_rows,
     one_per_key=_grade_delays,
 )
@@ -270,7 +281,7 @@ def _classify_scores(rows: DataFrame) -> DataFrame:
 SATISFACTION = Dimension(
     name="dimsatisfaccion",
     schema=schema_of(keysatisfaccion=BIGINT, nps=TEXT, valor=SMALLINT, idvalor=SMALLINT),
-    rules=(not_null("idvalor"), in_range("idvalor", 0, MAX_STORED_SCORE)),
+    value_rules=(not_null("idvalor"), in_range("idvalor", 0, MAX_STORED_SCORE)),
     source_rows=_score_rows,
     one_per_key=_classify_scores,
 )

@@ -1,18 +1,20 @@
 """The sales fact table: one row per sale line, pointing at the six dimensions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import day_of
 from martkit.functions.grades import delivery_delay
-from martkit.functions.money import line_amount
+from martkit.functions.money import line_amount, sum_or_zero
 from martkit.functions.text import tidy_code
 from martkit.mart.dimensions import DIMENSIONS, PRODUCT, Dimension
 from martkit.mart.store import Mart
 from martkit.operators.ordered import number_rows
-from martkit.plans.common import SALE, distinct_headers
+from martkit.plans.common import distinct_headers
 from martkit.sources.inputs import Source, read_table, read_tables
-from martkit.sources.schemas import AMOUNT, BIGINT, QUANTITY, TEXT, schema_of
+from martkit.sources.schemas import AMOUNT, BIGINT, QUANTITY, SALE, TEXT, schema_of
 from martkit.sources.tables import Table
 
 FACT_SCHEMA = schema_of(
@@ -54,13 +56,19 @@ def load_facts(mart: Mart, source: Source) -> None:
     fact_table(mart).replace(_swap(facts, mart, PRODUCT, PRODUCT.natural_key, PRODUCT.key))
 
 
+def load_star(spark: SparkSession, source: Source, location: str | None = None) -> Mart:
+    """Load the six dimensions, then the fact table, and return the mart."""
+    mart = Mart(spark, location)
+    mart.load_all(source)
+    load_facts(mart, source)
+    return mart
+
+
 def load_fact_sales(
     spark: SparkSession, source: Source, *, location: str | None = None
 ) -> DataFrame:
     """Load the six dimensions and the fact table; return the facts with their natural keys."""
-    mart = Mart(spark, location)
-    mart.load_all(source)
-    load_facts(mart, source)
+    mart = load_star(spark, source, location)
     facts = fact_table(mart).read()
     for dimension in DIMENSIONS:
         facts = _swap(facts, mart, dimension, dimension.key, dimension.natural_key)
@@ -68,6 +76,34 @@ def load_fact_sales(
     return facts.select(*SALE, *natural_keys, "cantidad", "monto")
 
 
+def sales_by_attributes(mart: Mart, attributes: Sequence[str]) -> DataFrame:
+    """Sum a stored mart's facts by any columns of its dimensions: ``lineas`` and ``venta``.
+
+    Only the dimensions that hold those columns are joined. Facts without a member there are
+    summed under null, so the rows always add up to the whole fact table.
+    """
+    facts = fact_table(mart).read()
+    for dimension in DIMENSIONS:
+        wanted = [name for name in dimension.schema.names[1:] if name in attributes]
+        if wanted:
+            members = mart.table(dimension).read().select(dimension.key, *wanted)
+            facts = facts.join(members, dimension.key, "left")
+    return facts.groupBy(*attributes).agg(
+        F.count("*").alias("lineas"), sum_or_zero("monto").alias("venta")
+    )
+
+
+def sales_from_mart(
+    spark: SparkSession,
+    source: Source,
+    *,
+    location: str | None = None,
+    by: Sequence[str] = ("anual", "ciudad", "linea"),
+) -> DataFrame:
+    """Bring the mart up to date and sum its sales by chosen columns of the dimensions."""
+    return sales_by_attributes(load_star(spark, source, location), by)
+
+
 def number_sale_documents(spark: SparkSession, source: Source, *, start: int = 1) -> DataFrame:
     """Give each sale a gap-free key, by time of sale (undated last), then type, then number."""
     sales = distinct_headers(read_table(spark, source, "documento"), "fecha")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from martkit.functions.dates import in_year
 from martkit.functions.money import line_amount, sum_or_zero
 from martkit.operators.grouping import splittable, stack
-from martkit.plans.common import SALE, dated, distinct_headers, latest_customers
+from martkit.plans.common import dated, distinct_headers, latest_customers
 from martkit.session import concurrently
 from martkit.sources.inputs import Source, read_checked_table, read_tables
-from martkit.sources.schemas import SALES_SCHEMAS
+from martkit.sources.schemas import SALE, SALES_SCHEMAS
 from martkit.sources.scratch import unused_path
 from martkit.sources.tables import Database
 

@@ -121,9 +121,10 @@ class Mart:
 
     def _set_aside(self, dimension: Dimension, candidates: DataFrame, tag: str | None) -> int:
         tested = F.struct(*dict.fromkeys(rule.column for rule in dimension.rules))
+        reasons = broken_rules(dimension.rules)
         invalid = (
             candidates.where(breaks_any(dimension.rules))
-            .groupBy("origen", broken_rules(dimension.rules).alias("reglas"), tested.alias("valores"))
+            .groupBy("origen", reasons.alias("reglas"), tested.alias("valores"))
             .agg(F.count("*").alias("filas"))
             .withColumn("valores", F.to_json("valores", {"ignoreNullFields": "false"}))
         )
@@ -134,7 +135,9 @@ class Mart:
             table.append(invalid, tag=tag)
         return table.read().agg(sum_or_zero("filas")).first()[0]
 
-    def _report(self, dimension: Dimension, inserted: int, updated: int, rejected: int) -> LoadReport:
+    def _report(
+        self, dimension: Dimension, inserted: int, updated: int, rejected: int
+    ) -> LoadReport:
         total = self.table(dimension).read().count()
         report = LoadReport(dimension.name, inserted, updated, rejected, total)
         log.info("%s", report)

@@ -7,8 +7,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.plans.common import SALE
 from martkit.sources.inputs import Source, read_table
+from martkit.sources.schemas import SALE
 from martkit.sources.scratch import materialize
 
 # FP-growth serializes its trees recursively; a basket of several hundred items overflows the stack.
@@ -63,10 +63,10 @@ def frequent_sets(baskets: DataFrame, key: list[str], threshold: int) -> DataFra
     sets = materialize(
         mined.where(F.size("items") > 1).select(F.array_sort("items").alias("items"), "freq")
     )
-    long_items = baskets.where(F.size("items") > limit).select(*key, F.explode("items").alias("item"))
+    item = F.explode("items").alias("item")
     in_long_baskets = (
-        sets.select("items", F.explode("items").alias("item"))
-        .join(long_items, "item")
+        sets.select("items", item)
+        .join(baskets.where(F.size("items") > limit).select(*key, item), "item")
         .groupBy("items", *key)
         .count()
         .where(F.col("count") == F.size("items"))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from martkit.operators.grouping import splittable
 from martkit.operators.ordered import OrderedGroups, count_before
-from martkit.plans.common import SALE, distinct_headers
+from martkit.plans.common import distinct_headers
 from martkit.sources.inputs import Source, read_tables
+from martkit.sources.schemas import SALE
 from martkit.sources.scratch import materialize
 
 # Overall popularity counts in each group's ranking like this many average customers.
@@ -76,7 +77,8 @@ def _taste_groups(
     the group whose products they buy most. Products that everybody buys so have little say.
     """
     # The square root keeps a very large customer from deciding every product's group.
-    weighted = purchases.join(customers, "cliente").withColumn("say", F.col("times") / F.sqrt("lines"))
+    say = F.col("times") / F.sqrt("lines")
+    weighted = purchases.join(customers, "cliente").withColumn("say", say)
     per_product = weighted.groupBy("producto").agg(
         F.sum("say").alias("all_say"), F.count("*").alias("buyers")
     )
@@ -152,11 +154,11 @@ def _candidates(customers: DataFrame, rankings: DataFrame, count: int) -> DataFr
     those of a customer who owns very many products.
     """
     last = F.col("owned") + count - 1
-    first = F.col("first")
+    places = F.sequence("first", F.least(F.col("first") + _PLACES_PER_ROW - 1, last))
     return (
         customers.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_ROW))))
         .repartition("cliente", "first")
-        .withColumn("place", F.explode(F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, last))))
+        .withColumn("place", F.explode(places))
         .withColumn("ranking", F.explode(F.array("taste", F.lit(_EVERYBODY))))
         .join(rankings, ["ranking", "place"])
     )

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from martkit.functions.dates import day_of, midnight
 from martkit.functions.grades import answered_score, delivery_delay, has_rating, promoter_class
-from martkit.plans.common import INSTALMENT, SALE, distinct_headers, latest_customers
+from martkit.plans.common import distinct_headers, latest_customers
 from martkit.sources.inputs import Source, read_table, read_tables
+from martkit.sources.schemas import INSTALMENT, SALE
 from martkit.sources.scratch import materialize
 
 # The effect of a delay may change its slope at these numbers of days, and is flat beyond them.
@@ -118,7 +119,7 @@ def fit_probability(
 
 
 def _leave_one_out(records: DataFrame) -> DataFrame:
-    """Turn each record into its late and its punctual cases, each seeing only the other payments."""
+    """Turn each record into its late and punctual cases, each seeing only the other payments."""
     outcome = F.col("atrasada")
     return records.withColumn("atrasada", F.explode(F.lit([True, False]))).withColumns(
         {

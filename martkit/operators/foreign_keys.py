@@ -3,12 +3,13 @@
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.money import sum_or_zero
-from martkit.operators.grouping import one_column, stack
+from martkit.operators.grouping import stack
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,37 @@ def check_foreign_keys(tables: Mapping[str, DataFrame], keys: Iterable[ForeignKe
     return stack(_count_orphans(dict(group)) for group in by_types.values())
 
 
+class IdSpan(NamedTuple):
+    """A summary of an integer id column. ``low`` and ``high`` are 1 and 0 if it has no value."""
+
+    rows: int
+    distinct: int
+    low: int
+    high: int
+
+    @property
+    def has_gaps(self) -> bool:
+        return self.distinct != self.high - self.low + 1
+
+
+def id_span(rows: DataFrame, column: str) -> IdSpan:
+    """Summarize an id column exactly. Neighbouring ids travel as bits of one word, 64 at a time."""
+    word, bit = F.shiftright(column, 6), F.pmod(column, F.lit(64)).cast("int")
+    words = rows.groupBy(word).agg(
+        F.count("*").alias("rows"),
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits"),
+        F.min(column).alias("low"),
+        F.max(column).alias("high"),
+    )
+    summary = words.agg(
+        sum_or_zero("rows"),
+        sum_or_zero(F.bit_count("bits")),
+        F.coalesce(F.min("low"), F.lit(1)),
+        F.coalesce(F.max("high"), F.lit(0)),
+    )
+    return IdSpan(*summary.first())
+
+
 def _key_values(rows: DataFrame, columns: Iterable[str], name: str, is_child: bool) -> DataFrame:
     parts = [F.col(column).alias(f"part_{index}") for index, column in enumerate(columns)]
     return rows.select(F.lit(name).alias("relacion"), F.lit(is_child).alias("is_child"), *parts)
@@ -56,7 +88,10 @@ def _count_orphans(values_by_name: Mapping[str, DataFrame]) -> DataFrame:
     per_key = values.groupBy("relacion", *parts).agg(
         F.count_if("is_child").alias("children"), F.bool_and("is_child").alias("parentless")
     )
-    names = one_column(values.sparkSession, "relacion", values_by_name)
+    # A foreign key between two empty tables still gets its row.
+    names = values.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(values_by_name))).alias("relacion")
+    )
     has_null = F.array_contains(F.array(*map(F.isnull, parts)), True)
     orphaned = F.col("parentless") & ~has_null
     return (

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions import ColumnOrName, as_column
@@ -18,11 +18,6 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def one_column(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
-    """A few labels as rows. Added to a grouping's input, they give empty groups a row too."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
-
-
 def first_per_key(rows: DataFrame, key: str, order: Sequence[ColumnOrName]) -> DataFrame:
     """Keep, for each key, the row that comes first in ascending ``order``.
 
@@ -34,6 +29,18 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[ColumnOrName]) -> D
     return rows.groupBy(key).agg(first.alias("first")).select(key, "first.*")
 
 
+def only_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Collapse identical rows, and fail the job if a key has rows that differ."""
+    content = F.struct(*(name for name in rows.columns if name != key))
+    conflict = F.raise_error(F.format_string(f"{key} %s has conflicting rows", key))
+    return (
+        rows.groupBy(key)
+        .agg(F.min(content).alias("least"), F.max(content).alias("greatest"))
+        .where(F.when(F.col("least") == F.col("greatest"), True).otherwise(conflict))
+        .select(key, "least.*")
+    )
+
+
 def latest_first(time: ColumnOrName) -> Column:
     """A value that ascends as ``time`` descends, for use in ``first_per_key``."""
     return midnight(date(1970, 1, 1)) - as_column(time)

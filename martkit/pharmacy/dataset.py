@@ -2,16 +2,19 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.money import or_zero
-from martkit.operators.foreign_keys import check_foreign_keys
-from martkit.operators.grouping import one_column, stack
+from martkit.operators.foreign_keys import id_span
+from martkit.operators.grouping import splittable, stack
 from martkit.pharmacy.generator import PharmacyGenerator
 from martkit.pharmacy.schemas import CORE_SCHEMAS, SCHEMAS, foreign_keys, id_column
 from martkit.session import concurrently
+from martkit.sources.inputs import Source, read_table
+from martkit.sources.jdbc import JdbcDatabase
+from martkit.sources.scratch import scratch_scope
 from martkit.sources.tables import Database
 
 
@@ -56,6 +59,21 @@ class Sizes:
             sales=200 * staff,
         )
 
+    @classmethod
+    def by_staff_in(cls, spark: SparkSession, source: Source) -> "Sizes":
+        """Sizes in proportion to a source's number of hospital staff."""
+        return cls.for_staff(read_table(spark, source, "personal_hospital").count())
+
+    @classmethod
+    def by_orders_in(cls, spark: SparkSession, source: Source) -> "Sizes":
+        """Sizes of the supply chain alone, in proportion to a source's purchase orders."""
+        return cls.for_staff(0, read_table(spark, source, "ordenes_compra").count())
+
+
+def open_pharmacy(spark: SparkSession, location: str | None = None) -> Database:
+    """The pharmacy database at ``location``; without one, a new one in the shared folder."""
+    return Database.open(spark, location, "farmacia")
+
 
 def store(database: Database, name: str, rows: DataFrame) -> DataFrame:
     """Make ``rows`` the content of a pharmacy table, and return them as stored."""
@@ -66,9 +84,8 @@ def store(database: Database, name: str, rows: DataFrame) -> DataFrame:
 
 def empty_tables(database: Database, names: Sequence[str] = tuple(SCHEMAS)) -> None:
     """Empty those of the named tables that exist, children first, so no row is ever orphaned."""
-    present = set(names) & set(database.folder.children())
     for name in reversed(SCHEMAS):
-        if name in present:
+        if name in names and database.holds(name):
             database.table(name, SCHEMAS[name]).truncate()
 
 
@@ -80,11 +97,7 @@ def fill_pharmacy(
     Children are drawn from their parents as stored, so no table is computed twice. Independent
     tables are written side by side. ``with_trade`` adds sales, their lines and stock movements.
     """
-    stored: dict[str, DataFrame] = {}
-
-    def write(name: str, rows: DataFrame) -> DataFrame:
-        stored[name] = store(database, name, rows)
-        return stored[name]
+    write = partial(store, database)
 
     def side_by_side(*steps: Callable[[], object]) -> list:
         return concurrently(database.spark, lambda step: step(), steps)
@@ -122,28 +135,45 @@ def fill_pharmacy(
             write("ventas", sales)
             write("detalle_ventas", sale_lines)
 
-    side_by_side(supply_chain, dispensing)
+    with scratch_scope():
+        side_by_side(supply_chain, dispensing)
     return check_pharmacy(database, tuple(SCHEMAS if with_trade else CORE_SCHEMAS))
 
 
 def check_pharmacy(database: Database, names: Sequence[str] = tuple(CORE_SCHEMAS)) -> DataFrame:
-    """Per stored table: its rows, its highest id, and its links to parents that are missing."""
+    """Per stored table: its rows, its highest id, and the rows that point at a missing parent.
+
+    Where a parent's ids prove to have no gaps, a range test takes the place of the join.
+    """
     tables = {name: database.table(name, SCHEMAS[name]).read() for name in names}
-    ids = stack(
-        rows.select(F.lit(name).alias("tabla"), F.col(id_column(name)).alias("id"))
-        for name, rows in tables.items()
-    )
-    orphans = check_foreign_keys(tables, foreign_keys(names)).select(
-        F.substring_index("relacion", ".", 1).alias("tabla"), "huerfanas"
-    )
-    return (
-        one_column(database.spark, "tabla", names)
-        .unionByName(ids, allowMissingColumns=True)
-        .unionByName(orphans, allowMissingColumns=True)
-        .groupBy("tabla")
-        .agg(
-            F.count("id").alias("filas"),
-            or_zero(F.max("id")).alias("id_maximo"),
-            or_zero(F.sum("huerfanas")).alias("huerfanas"),
+    measured = concurrently(database.spark, lambda n: id_span(tables[n], id_column(n)), names)
+    spans = dict(zip(names, measured))
+
+    def report(name: str) -> DataFrame:
+        rows, orphaned = tables[name], F.lit(False)
+        for key in foreign_keys([name]):
+            (column,), span = key.columns, spans[key.parent]
+            if span.has_gaps:
+                parents = tables[key.parent].select(column, F.lit(True).alias(key.parent))
+                rows = rows.join(splittable(parents.distinct()), column, "left")
+                orphaned |= F.col(column).isNotNull() & F.col(key.parent).isNull()
+            else:
+                orphaned |= ~F.col(column).between(span.low, span.high)
+        return rows.where(orphaned).select(
+            F.lit(name).alias("tabla"),
+            F.lit(spans[name].rows).cast("bigint").alias("filas"),
+            F.lit(spans[name].high).cast("bigint").alias("id_maximo"),
+            F.count("*").alias("huerfanas"),
         )
-    )
+
+    return stack(map(report, names))
+
+
+def copy_to_database(
+    database: Database, target: JdbcDatabase, names: Sequence[str] = tuple(CORE_SCHEMAS)
+) -> None:
+    """Insert stored tables into a relational database, parents first; after a stop, call again."""
+    for name, schema in SCHEMAS.items():
+        if name in names:
+            target.create_table(name, schema, id_column(name))
+            target.insert_missing(database.table(name, schema).read(), name, id_column(name))

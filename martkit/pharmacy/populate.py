@@ -8,10 +8,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.pharmacy.dataset import Sizes, fill_pharmacy, store
+from martkit.pharmacy.dataset import Sizes, fill_pharmacy, open_pharmacy, store
 from martkit.pharmacy.generator import DEFAULT_AS_OF, DEFAULT_SEED, PharmacyGenerator
 from martkit.sources.inputs import Source, read_table, read_tables
-from martkit.sources.tables import Database
 
 _STAFF_PER_ORGANIZATION = 50
 
@@ -33,7 +32,7 @@ def populate_pharmacy(
     return fill_pharmacy(
         open_pharmacy(spark, location),
         PharmacyGenerator(spark, seed, as_of),
-        sizes or sizes_by_staff(spark, source),
+        sizes or Sizes.by_staff_in(spark, source),
         with_trade=with_trade,
     )
 
@@ -42,7 +41,7 @@ def populate_organizations(
     spark: SparkSession, source: Source, *, location: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Generate the hospital units that hold stock: one per 50 staff, and at least 100."""
-    sizes = sizes_by_staff(spark, source)
+    sizes = Sizes.by_staff_in(spark, source)
     n = max(sizes.organizations, sizes.staff // _STAFF_PER_ORGANIZATION)
     rows = PharmacyGenerator(spark, seed).organizations(n)
     return store(open_pharmacy(spark, location), "organizaciones", rows)
@@ -57,7 +56,7 @@ def populate_patients(
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Generate 200 patients per member of staff, with names, birth dates and insurance types."""
-    rows = PharmacyGenerator(spark, seed, as_of).patients(sizes_by_staff(spark, source).patients)
+    rows = PharmacyGenerator(spark, seed, as_of).patients(Sizes.by_staff_in(spark, source).patients)
     return store(open_pharmacy(spark, location), "pacientes", rows)
 
 
@@ -65,7 +64,7 @@ def populate_staff(
     spark: SparkSession, source: Source, *, location: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Generate as many staff as the source has, with roles, shifts and doctors' specialties."""
-    rows = PharmacyGenerator(spark, seed).staff(sizes_by_staff(spark, source).staff)
+    rows = PharmacyGenerator(spark, seed).staff(Sizes.by_staff_in(spark, source).staff)
     return store(open_pharmacy(spark, location), "personal", rows)
 
 
@@ -73,7 +72,7 @@ def populate_medicines(
     spark: SparkSession, source: Source, *, location: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Generate two medicines per member of staff, with a cost and a marked-up price."""
-    rows = PharmacyGenerator(spark, seed).medicines(sizes_by_staff(spark, source).medicines)
+    rows = PharmacyGenerator(spark, seed).medicines(Sizes.by_staff_in(spark, source).medicines)
     return store(open_pharmacy(spark, location), "medicamentos", rows)
 
 
@@ -87,7 +86,7 @@ def populate_purchase_orders(
 ) -> DataFrame:
     """Generate ten purchase orders per member of staff, placed by the source's own buyers."""
     staff = read_table(spark, source, "personal_hospital")
-    n = sizes_by_staff(spark, source).purchase_orders
+    n = Sizes.by_staff_in(spark, source).purchase_orders
     rows = PharmacyGenerator(spark, seed, as_of).purchase_orders(staff, n)
     return store(open_pharmacy(spark, location), "ordenes_compra", rows)
 
@@ -102,21 +101,6 @@ def populate_receipts(
 ) -> DataFrame:
     """Generate a goods receipt for each received order of the source, up to 90% of all orders."""
     orders, staff = read_tables(spark, source, "ordenes_compra", "personal_hospital")
-    at_most = sizes_by_orders(spark, source).max_receipts
+    at_most = Sizes.by_orders_in(spark, source).max_receipts
     rows = PharmacyGenerator(spark, seed, as_of).receipts(orders, staff, at_most)
     return store(open_pharmacy(spark, location), "recepciones", rows)
-
-
-def open_pharmacy(spark: SparkSession, location: str | None = None) -> Database:
-    """The pharmacy database at ``location``; without one, a new one in the shared folder."""
-    return Database.open(spark, location, "farmacia")
-
-
-def sizes_by_staff(spark: SparkSession, source: Source) -> Sizes:
-    """Table sizes in proportion to the source's number of staff."""
-    return Sizes.for_staff(read_table(spark, source, "personal_hospital").count())
-
-
-def sizes_by_orders(spark: SparkSession, source: Source) -> Sizes:
-    """Sizes of the supply chain alone, in proportion to the source's number of purchase orders."""
-    return Sizes.for_staff(0, read_table(spark, source, "ordenes_compra").count())

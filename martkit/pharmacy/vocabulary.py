@@ -1,6 +1,6 @@
 """The values that the pharmacy's columns can take. A mapping gives each value's weight."""
 
-from martkit.plans.common import FULLY_RECEIVED, PARTLY_RECEIVED
+from martkit.sources.schemas import FULLY_RECEIVED, PARTLY_RECEIVED
 
 # Hospital units.
 SITES = ("Lima", "Arequipa", "Cusco", "Trujillo", "Piura", "Chiclayo", "Huancayo", "Iquitos")

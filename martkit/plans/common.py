@@ -14,20 +14,7 @@ from pyspark.sql import functions as F
 from martkit.functions import ColumnOrName
 from martkit.functions.money import line_amount
 from martkit.operators.grouping import first_per_key, latest_first, splittable
-
-SALE = ["documento", "tipodoc"]
-INSTALMENT = [*SALE, "nrocuota"]
-
-# The lists of the shared code table, multitabla.
-CUSTOMER_TYPES = "01"
-CITIES = "CIUDAD"
-STORES = "TIENDA"
-PRODUCT_LINES = "LINEA"
-SUPPLIERS = "PROVEEDOR"
-
-# The states of a purchase order for which goods have arrived.
-PARTLY_RECEIVED = "Parcialmente Recibida"
-FULLY_RECEIVED = "Completamente Recibida"
+from martkit.sources.schemas import FULLY_RECEIVED, PARTLY_RECEIVED, SALE
 
 
 def code_list(codes: DataFrame, kind: str, code: str, description: str) -> DataFrame:

@@ -8,14 +8,9 @@ from martkit.functions.text import comparable_text, tidy_code
 from martkit.operators.components import connected_components
 from martkit.operators.grouping import splittable
 from martkit.operators.ordered import OrderedGroups, count_before, max_before, min_after
-from martkit.plans.common import (
-    SALE,
-    distinct_headers,
-    latest_customers,
-    owes_on_credit,
-    sale_totals,
-)
+from martkit.plans.common import distinct_headers, latest_customers, owes_on_credit, sale_totals
 from martkit.sources.inputs import Source, read_table, read_tables
+from martkit.sources.schemas import SALE
 
 
 def credit_customers_once(spark: SparkSession, source: Source) -> DataFrame:

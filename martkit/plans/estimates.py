@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from martkit.functions.draws import Draws
 from martkit.functions.money import line_amount
-from martkit.plans.common import SALE, branded, dated, distinct_headers, priced
+from martkit.plans.common import branded, dated, distinct_headers, priced
 from martkit.sources.inputs import Source, read_table, read_tables
+from martkit.sources.schemas import SALE
 from martkit.sources.scratch import materialize
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from martkit.functions.money import line_amount, or_zero, sum_or_zero
 from martkit.operators.foreign_keys import ForeignKey, check_foreign_keys
 from martkit.operators.grouping import splittable
-from martkit.plans.common import (
+from martkit.plans.common import dated, distinct_headers
+from martkit.sources.inputs import Source, read_table, read_tables
+from martkit.sources.schemas import (
     CITIES,
     CUSTOMER_TYPES,
     PRODUCT_LINES,
+    PURCHASING_SCHEMAS,
     SALE,
+    SALES_SCHEMAS,
     STORES,
     SUPPLIERS,
-    dated,
-    distinct_headers,
 )
-from martkit.sources.inputs import Source, read_table, read_tables
-from martkit.sources.schemas import PURCHASING_SCHEMAS, SALES_SCHEMAS
 
 _TABLE_LINKS = (
     ForeignKey("detadoc", tuple(SALE), "documento"),
@@ -65,7 +65,9 @@ def shared_number_overcount(spark: SparkSession, source: Source) -> DataFrame:
     the header's own, so no pair of header and line is ever formed.
     """
     headers, lines = read_tables(spark, source, "documento", "detadoc")
-    per_sale = lines.groupBy(*SALE).agg(
+    # With the null filter that the joins imply spelled out, both uses share one scan and shuffle.
+    keyed_lines = lines.where(F.col("documento").isNotNull() & F.col("tipodoc").isNotNull())
+    per_sale = keyed_lines.groupBy(*SALE).agg(
         F.count("*").alias("own_lines"), sum_or_zero(line_amount()).alias("own_amount")
     )
     per_number = per_sale.groupBy("documento").agg(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from martkit.functions.dates import day_of, month_name, weekday_name
 from martkit.functions.money import or_zero, sum_or_zero
-from martkit.plans.common import INSTALMENT, SALE, distinct_headers, line_totals
-from martkit.plans.summaries import sale_days
+from martkit.plans.common import dated, distinct_headers, line_totals
 from martkit.sources.inputs import Source, read_tables
+from martkit.sources.schemas import INSTALMENT, SALE
 
 _INSTALMENT_SUM = "decimal(29,4)"
 
@@ -24,7 +24,11 @@ def daily_sales_and_collections(
     happened.
     """
     headers, lines, instalments = read_tables(spark, source, "documento", "detadoc", "cronograma")
-    sold = sale_days(headers).join(line_totals(lines), SALE, "left").select("idfecha", "venta")
+    sold = (
+        distinct_headers(dated(headers), day_of("fecha").alias("idfecha"))
+        .join(line_totals(lines), SALE, "left")
+        .select("idfecha", "venta")
+    )
     collected = (
         instalments.where(F.col("fepago").isNotNull())
         .select(*INSTALMENT, day_of("fepago").alias("idfecha"), "importe")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from martkit.functions.dates import in_quarter, in_year, weekday_name
 from martkit.functions.grades import rating_label
 from martkit.functions.money import line_amount
-from martkit.plans.common import CUSTOMER_TYPES, SALE, code_list, owes_on_credit
+from martkit.plans.common import code_list, owes_on_credit
 from martkit.sources.inputs import Source, read_table, read_tables
+from martkit.sources.schemas import CUSTOMER_TYPES, SALE
 
 
 def within_amount_band(
@@ -59,7 +60,7 @@ def customer_purchases_in_months(
     purchases = headers.where(F.month("fecha").isin(list(months))).join(versions, "cliente")
     return (
         _with_lines(purchases, lines, match_doc_type)
-        .join(products, "producto", "left_semi")
+        .join(products, "producto")
         .select("nombre", "ruc", "fecha", "producto")
     )
 
@@ -161,23 +162,20 @@ def _weekdays_by_sales(
 ) -> DataFrame:
     """A brand's sales per weekday of a quarter, largest first.
 
-    A resent header counts its lines again. Multiplying each sale's sum by its number of copies
-    gives that result without pairing every copy with every line.
+    A resent header counts its lines again. Multiplying by its number of copies gives that result
+    without pairing every copy with every line.
     """
     headers, lines, products = read_tables(spark, source, "documento", "detadoc", "producto")
     sales = (
         headers.where(in_quarter("fecha", year, quarter))
-        .groupBy(*SALE)
-        .agg(F.count("*").alias("copies"), F.min("fecha").alias("fecha"))
-    )
-    amounts = (
-        lines.join(products.where(F.col("marca") == brand), "producto", "left_semi")
-        .groupBy(*SALE)
-        .agg(F.sum(line_amount()).alias("amount"))
+        .groupBy(*SALE, weekday_name("fecha").alias("diasemana"))
+        .agg(F.count("*").alias("copies"))
     )
+    # Spark would move a semi join with products first, and shuffle every quarter's lines for it.
     return (
-        amounts.join(sales, SALE)
-        .groupBy(weekday_name("fecha").alias("diasemana"))
-        .agg(F.sum(F.col("amount") * F.col("copies")).alias("venta"))
+        lines.join(sales, SALE)
+        .join(products.where(F.col("marca") == brand), "producto")
+        .groupBy("diasemana")
+        .agg(F.sum(line_amount() * F.col("copies")).alias("venta"))
         .orderBy(F.desc_nulls_last("venta"), "diasemana")
     )

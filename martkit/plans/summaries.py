@@ -7,30 +7,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import (
-    day_of,
     month_label,
     quarter_label,
     semester_label,
-    weekday_name,
+    weekday_names,
     year_label,
 )
 from martkit.functions.money import line_amount, sum_or_zero
 from martkit.functions.text import tidy_code
 from martkit.operators.grouping import first_per_key
 from martkit.operators.ordered import rank_descending
-from martkit.plans.common import (
-    PRODUCT_LINES,
-    SALE,
-    STORES,
-    SUPPLIERS,
-    branded,
-    code_list,
-    dated,
-    distinct_headers,
-    priced,
-    sale_totals,
-)
+from martkit.plans.common import branded, code_list, dated, distinct_headers, priced, sale_totals
 from martkit.sources.inputs import Source, read_tables
+from martkit.sources.schemas import PRODUCT_LINES, SALE, STORES, SUPPLIERS
 
 _CALENDAR_LEVELS = {
     "anual": year_label,
@@ -135,21 +124,24 @@ def seller_ranking_by_store(spark: SparkSession, source: Source) -> DataFrame:
     return ranked.withColumn("puesto", F.col("puesto").cast("int"))
 
 
-def sale_days(headers: DataFrame) -> DataFrame:
-    """One row per dated sale: its key and its date, ``idfecha``."""
-    return distinct_headers(dated(headers), day_of("fecha").alias("idfecha"))
-
-
-def brand_weekday_totals(lines: DataFrame, days: DataFrame, products: DataFrame) -> DataFrame:
-    """Count and sum lines per brand, quarter and weekday, given the ``sale_days``."""
+def brand_weekday_totals(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Count and sum the lines of dated sales per brand, quarter and weekday."""
+    sales = distinct_headers(
+        dated(headers),
+        F.trunc("fecha", "quarter").alias("quarter"),
+        F.weekday("fecha").alias("weekday"),
+    )
     return (
-        branded(priced(lines).join(days, SALE), products)
-        .groupBy(
+        branded(priced(lines).join(sales, SALE), products)
+        .groupBy("marca", "quarter", "weekday")
+        .agg(F.count("*").alias("lineas"), F.sum(line_amount()).alias("venta"))
+        .select(
             "marca",
-            quarter_label("idfecha").alias("trimestre"),
-            weekday_name("idfecha").alias("diasemana"),
+            quarter_label("quarter").alias("trimestre"),
+            weekday_names()[F.col("weekday")].alias("diasemana"),
+            "lineas",
+            "venta",
         )
-        .agg(F.count("*").alias("lineas"), F.sum(line_amount()).alias("venta"))
     )
 
 
@@ -160,7 +152,7 @@ def top_weekdays_per_brand_quarter(
     headers, lines, products = read_tables(spark, source, "documento", "detadoc", "producto")
     week = Window.partitionBy("marca", "trimestre").orderBy(F.desc("venta"), "diasemana")
     return (
-        brand_weekday_totals(lines, sale_days(headers), products)
+        brand_weekday_totals(headers, lines, products)
         .withColumn("puesto", F.row_number().over(week))
         .where(F.col("puesto") <= count)
         .select("marca", "trimestre", "puesto", "diasemana", "venta")

@@ -1,5 +1,7 @@
 """The few folder operations that DataFrame readers and writers do not offer."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
         self.uri: str = self._path.toString()
@@ -25,28 +27,27 @@ class Folder:
         if not self._files.mkdirs(self._path):
             raise OSError(f"cannot create {self.uri}")
 
-    def children(self, prefix: str = "") -> list[str]:
-        """Return the sorted names in the folder that start with ``prefix``."""
-        if not self._files.exists(self._path):
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(name for name in names if name.startswith(prefix))
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def last(self, pattern: str) -> str | None:
+        """Return the alphabetically last name in the folder that matches a glob pattern."""
+        matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        return matches[-1].getPath().getName() if matches else None
 
     def rename(self, target: "Folder") -> None:
         """Give the folder a new path, which must not be taken."""
-        if self._files.exists(target._path):
+        if target.exists():
             raise FileExistsError(target.uri)
         if not self._files.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.uri} to {target.uri}")
 
 
 class TemporaryFolder(Folder):
-    """A folder that this object creates, and removes on request or when Spark exits."""
+    """A new, uniquely named folder inside ``parent``, removed on request or when Spark exits."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        if self._files.exists(self._path):
-            raise FileExistsError(self.uri)
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch_{uuid4().hex}")
         self.create()
         self._files.deleteOnExit(self._path)
 

@@ -49,15 +49,5 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def catalog_source(spark: SparkSession, database: str) -> dict[str, DataFrame]:
-    """Return the input tables that a catalog database holds, as a source for any job."""
-    qualified = {name: f"{database}.{name}" for name in INPUT_SCHEMAS}
-    return {
-        name: spark.table(table)
-        for name, table in qualified.items()
-        if spark.catalog.tableExists(table)
-    }
-
-
 def _table_path(folder: str | PathLike, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"

@@ -106,6 +106,21 @@ PURCHASING_SCHEMAS = {
 
 INPUT_SCHEMAS = SALES_SCHEMAS | PURCHASING_SCHEMAS
 
+# The columns that identify a sale and an instalment.
+SALE = ["documento", "tipodoc"]
+INSTALMENT = [*SALE, "nrocuota"]
+
+# The lists of the shared code table, multitabla.
+CUSTOMER_TYPES = "01"
+CITIES = "CIUDAD"
+STORES = "TIENDA"
+PRODUCT_LINES = "LINEA"
+SUPPLIERS = "PROVEEDOR"
+
+# The states of a purchase order for which goods have arrived.
+PARTLY_RECEIVED = "Parcialmente Recibida"
+FULLY_RECEIVED = "Completamente Recibida"
+
 
 def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
     """Arrange columns by name into the schema's order and types.

@@ -14,23 +14,23 @@ _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", d
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder that the cluster names in ``spark.checkpoint.dir``.
+    """Return this library's place in the folder that ``spark.checkpoint.dir`` names.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave that unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="martkit-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/martkit"
 
 
 def unused_path(spark: SparkSession, purpose: str) -> str:
     """Return a path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/martkit/{purpose}_{uuid4().hex}"
+    return f"{shared_folder(spark)}/{purpose}_{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, *, partition_by: str | None = None) -> DataFrame:
@@ -41,7 +41,7 @@ def materialize(rows: DataFrame, *, partition_by: str | None = None) -> DataFram
     size. They last until the enclosing ``scratch_scope`` ends, or else until Spark exits.
     """
     spark = rows.sparkSession
-    folder = TemporaryFolder(spark, unused_path(spark, "scratch"))
+    folder = TemporaryFolder(spark, shared_folder(spark))
     if (scope := _scope.get()) is not None:
         scope.append(folder)
     path = f"{folder.uri}/rows"
@@ -51,7 +51,7 @@ def materialize(rows: DataFrame, *, partition_by: str | None = None) -> DataFram
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove what this thread materializes inside the block when the block ends.
+    """Remove what is materialized inside the block when the block ends.
 
     Use it around work whose results go to stored tables, so that a long-running application
     does not pile up intermediate files.

@@ -6,13 +6,15 @@ A write goes to a hidden folder and is published by renaming it::
 
 Appending publishes a batch in the latest version. Replacing publishes a new version and points
 the catalog at it. A table can therefore be rewritten from its own rows, and a failed write leaves
-the earlier rows readable. Old versions are never deleted here.
+the earlier rows readable. Nothing is ever deleted here: a retention policy may remove all
+versions but the highest once no reader uses them.
 
 Like Spark's streaming checkpoints, this needs a file system that renames folders atomically, and
 one writer per table at a time.
 """
 
 import re
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,15 +43,19 @@ class Database:
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION :uri", {"uri": self.folder.uri}
         )
-        registered = Folder(spark, spark.catalog.getDatabase(f"`{self.name}`").locationUri)
-        if registered.uri != self.folder.uri:
-            raise ValueError(f"database {self.name} already exists at {registered.uri}")
+        registered = unquote(spark.catalog.getDatabase(f"`{self.name}`").locationUri)
+        if Folder(spark, registered).uri != self.folder.uri:
+            raise ValueError(f"database {self.name} already exists at {registered}")
 
     @classmethod
     def open(cls, spark: SparkSession, location: str | None, purpose: str) -> "Database":
         """Open the database at ``location``, or without one a new database in the shared folder."""
         return cls(spark, location or unused_path(spark, purpose))
 
+    def holds(self, name: str) -> bool:
+        """Tell whether a table has been created, without creating it."""
+        return (self.folder / name).exists()
+
     def table(self, name: str, schema: StructType) -> "Table":
         """Return a table of this database, creating it empty if it is missing."""
         if name not in self._tables:
@@ -71,22 +77,19 @@ class Table:
         self.schema = schema
         self.qualified_name = f"`{database.name}`.`{name}`"
         self._folder = database.folder / name
-        if not self._folder.children(_VERSION):
+        if not self._folder.last(f"{_VERSION}*"):
             _next_child(self._folder, _VERSION).create()
         self._register()
 
     def read(self) -> DataFrame:
         """Return the rows stored now; later writes do not change the result."""
-        version = self._version()
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(version.uri)
-        return rows if version.children(_BATCH) else rows.limit(0)
+        rows = reader.parquet(self._version().uri)
+        return rows if self._last_batch() else rows.limit(0)
 
     def bears(self, tag: str | None) -> bool:
         """Tell whether a write with this tag is part of the current version."""
-        return tag is not None and any(
-            batch.endswith(f".{tag}") for batch in self._version().children(_BATCH)
-        )
+        return tag is not None and self._version().last(f"{_BATCH}*.{tag}") is not None
 
     def append(self, rows: DataFrame, *, tag: str | None = None) -> None:
         """Add rows, matching their columns to the table's by name."""
@@ -97,18 +100,29 @@ class Table:
     def replace(self, rows: DataFrame, *, tag: str | None = None) -> None:
         """Swap the table's content for ``rows``, which may be derived from the table itself."""
         if not self.bears(tag):
-            version = _next_child(self._folder, _VERSION)
-            self._publish(rows, version, inside=_next_child(version, _BATCH, tag).name)
-            self._register()
+            self._publish_version(rows, tag)
 
     def truncate(self) -> None:
         """Empty the table and keep its schema."""
-        if self._version().children(_BATCH):
+        if self._last_batch():
             _next_child(self._folder, _VERSION).create()
             self._register()
 
+    def compact(self) -> None:
+        """Rewrite many small batches as one, which keeps the last batch's tag for a retry."""
+        if last := self._last_batch():
+            self._publish_version(self.read(), last.partition(".")[2] or None)
+
+    def _publish_version(self, rows: DataFrame, tag: str | None) -> None:
+        version = _next_child(self._folder, _VERSION)
+        self._publish(rows, version, inside=_next_child(version, _BATCH, tag).name)
+        self._register()
+
     def _version(self) -> Folder:
-        return self._folder / self._folder.children(_VERSION)[-1]
+        return self._folder / self._folder.last(f"{_VERSION}*")
+
+    def _last_batch(self) -> str | None:
+        return self._version().last(f"{_BATCH}*")
 
     def _publish(self, rows: DataFrame, target: Folder, inside: str = "") -> None:
         pending = self._folder / f"_pending-{uuid4().hex}"
@@ -130,6 +144,6 @@ def _next_child(parent: Folder, prefix: str, tag: str | None = None) -> Folder:
     """Name the folder that follows the highest numbered one in ``parent``."""
     if tag is not None and not re.fullmatch(r"\w+", tag):
         raise ValueError(f"a tag holds only letters, digits and underscores, not {tag!r}")
-    taken = parent.children(prefix)
-    number = int(taken[-1].removeprefix(prefix).partition(".")[0]) + 1 if taken else 1
+    last = parent.last(f"{prefix}*")
+    number = int(last.removeprefix(prefix).partition(".")[0]) + 1 if last else 1
     return parent / (f"{prefix}{number:08d}" + ("" if tag is None else f".{tag}"))

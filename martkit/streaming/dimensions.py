@@ -5,8 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martkit.mart.dimensions import CUSTOMER_AS_FIRST_SEEN, EFFICIENCY, SATISFACTION, time_dimension
 from martkit.mart.store import Mart
-from martkit.plans.common import SALE
 from martkit.sources.inputs import Source, read_table
+from martkit.sources.schemas import SALE
 from martkit.streaming.running import start_batches
 
 HEADER_DIMENSIONS = (time_dimension(payments=False), EFFICIENCY, SATISFACTION)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martkit.functions.money import line_amount
-from martkit.plans.common import SALE, distinct_headers, of_same_sales
+from martkit.plans.common import distinct_headers, of_same_sales
 from martkit.plans.sales import within_amount_band
-from martkit.sources.schemas import AMOUNT, PRICE, QUANTITY, TEXT, TIME, schema_of
+from martkit.sources.schemas import AMOUNT, PRICE, QUANTITY, SALE, TEXT, TIME, schema_of
 from martkit.sources.scratch import materialize
 from martkit.sources.tables import Database, Table
 from martkit.streaming.running import start_batches, triggered
@@ -33,7 +33,7 @@ def flag_lines_in_amount_band(
     high: Decimal | int = Decimal(100_000),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append a watched product's lines with an amount strictly inside a band to a Parquet folder."""
+    """Append a watched product's lines with an amount strictly inside a band to a folder."""
     flagged = within_amount_band(lines, product, low, high).select(*FLAGGED_LINES_SCHEMA.names)
     writer = flagged.writeStream.option("checkpointLocation", f"{folder}/_checkpoint")
     return triggered(writer, every).start(folder, format="parquet")

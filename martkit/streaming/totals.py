@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.functions.dates import day_of
+from martkit.functions.dates import day_of, month_label
 from martkit.functions.grades import answered_score, delivery_delay, promoter_class
 from martkit.operators.merge import add_to_totals
-from martkit.plans.common import SALE, dated, of_same_sales
-from martkit.plans.summaries import brand_weekday_totals, sale_days
+from martkit.plans.common import dated, of_same_sales
+from martkit.plans.summaries import brand_weekday_totals
 from martkit.sources.inputs import Source, read_tables
-from martkit.sources.schemas import BIGINT, DATE, TEXT, TOTAL, schema_of
+from martkit.sources.schemas import BIGINT, DATE, SALE, TEXT, TOTAL, schema_of
 from martkit.sources.scratch import materialize
 from martkit.sources.tables import Database, Table
 from martkit.streaming.running import start_batches
@@ -27,7 +27,7 @@ SERVICE_LEVELS_SCHEMA = schema_of(
     promotores=BIGINT,
     tardios=BIGINT,
 )
-_COUNTED_SALES_SCHEMA = schema_of(idfecha=DATE, documento=TEXT, tipodoc=TEXT)
+_COUNTED_SALES_SCHEMA = schema_of(mes=TEXT, documento=TEXT, tipodoc=TEXT)
 
 
 def weekday_sales(database: Database) -> Table:
@@ -52,8 +52,7 @@ def keep_weekday_sales(
 
     def add(batch: DataFrame, tag: str) -> None:
         headers, products = read_tables(database.spark, lookups, "documento", "producto")
-        days = sale_days(of_same_sales(headers, batch))
-        increments = brand_weekday_totals(batch, days, products)
+        increments = brand_weekday_totals(of_same_sales(headers, batch), batch, products)
         add_to_totals(totals, increments, ["marca", "trimestre", "diasemana"], tag)
 
     return start_batches(lines, add, database, "weekday_sales", every)
@@ -65,8 +64,8 @@ def keep_service_levels(
     """Count, per day of sale, punctual and late deliveries, detractors, promoters and stragglers.
 
     ``tardios`` counts headers that arrived more than 24 hours after the sale. A resent header
-    counts once, however much later it comes: the keys of counted sales are stored by day, and a
-    batch looks only at the days that it touches.
+    counts once, however much later it comes: the keys of counted sales are stored by month, and a
+    batch looks only at the months that it touches.
     """
     totals = service_levels(database)
     counted = database.table("servicio_diario_ventas", _COUNTED_SALES_SCHEMA)
@@ -80,18 +79,21 @@ def keep_service_levels(
     }
 
     def add(batch: DataFrame, tag: str) -> None:
-        # One value per calendar day, so the list is short whatever the size of the batch.
-        days = [day for (day,) in batch.select("idfecha").distinct().collect()]
-        resent = of_same_sales(counted.read().where(F.col("idfecha").isin(days)), batch)
+        # One value per calendar month, so the list is short whatever the size of the batch.
+        months = [month for (month,) in batch.select("mes").distinct().collect()]
+        resent = of_same_sales(counted.read().where(F.col("mes").isin(months)), batch)
         new = materialize(batch.distinct().join(resent, SALE, "left_anti"))
         increments = new.groupBy("idfecha").agg(
             F.count("*").alias("documentos"), *(F.count_if(name).alias(name) for name in flags)
         )
         # Totals come first: until the keys are stored, a retry finds the same sales to be new.
         add_to_totals(totals, increments, ["idfecha"], tag)
-        counted.append(new.select("idfecha", *SALE).orderBy("idfecha", *SALE), tag=tag)
+        counted.append(new.select("mes", *SALE).sortWithinPartitions("mes"), tag=tag)
 
     flagged = dated(headers).select(
-        *SALE, day_of("fecha").alias("idfecha"), *(flag.alias(name) for name, flag in flags.items())
+        *SALE,
+        day_of("fecha").alias("idfecha"),
+        month_label("fecha").alias("mes"),
+        *(flag.alias(name) for name, flag in flags.items()),
     )
     return start_batches(flagged, add, database, "service_levels", every)

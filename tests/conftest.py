@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from martkit.session import build_session
+from martkit.sources.folders import Folder
 from tests import small_shop
 from tests.support import write_tables
 
@@ -93,6 +94,27 @@ def tables(tmp_path_factory):
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
 
 
+@pytest.fixture
+def crash(monkeypatch):
+    """Return a context manager in which the process seems to die just before it publishes a
+    finished write to the named table. The block must fail for that reason."""
+
+    @contextmanager
+    def before_publishing(table):
+        rename = Folder.rename
+
+        def rename_or_fail(folder, target):
+            if f"/{table}/" in target.uri:
+                raise OSError("made-up power cut")
+            rename(folder, target)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up power cut"):
+            patch.setattr(Folder, "rename", rename_or_fail)
+            yield
+
+    return before_publishing
+
+
 @pytest.fixture
 def location(tmp_path_factory):
     """A new folder for a database."""

@@ -23,7 +23,8 @@ HEADERS = [
     header("003", "F", "CL10", "2009-06-15", "2009-06-16", "2009-06-18", 9),
     header("004", "F", "CL12", "2006-02-07", "2006-02-08", "2006-02-11", 10, "03"),
     header("005", "F", "CL12", "2006-02-08", "2006-02-09", "2006-02-14", 0, "04"),
-    header("006", "F", "CL11", "2006-01-02 16:00", "2006-01-03", "2006-01-09", 9, "02", "2009-01-01"),
+    # Arrives three years late.
+    header("006", "F", "CL11", "2006-01-02", "2006-01-03", "2006-01-09", 9, "02", "2009-01-01"),
     header("007", "F", None, None, None, "2007-01-01", None, None, "2007-01-01"),
     header("008", "N", "cl10 ", "1900-01-01", "2007-01-02", "1900-01-01", 999, "99", "2007-01-01"),
     # A sale without lines, in an hour that the test session's time zone skips.

@@ -238,8 +238,9 @@ def test_recommendations_find_more_later_purchases_than_best_sellers(spark, medi
 
 def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, tables):
     codes = [f"P{n:04}" for n in range(2500)]
+    buyers = ("big", "small")
     folder = tables(
-        documento=[header(name, "F", name, "2009-01-01", None, None, None) for name in ("big", "small")],
+        documento=[header(name, "F", name, "2009-01-01", None, None, None) for name in buyers],
         detadoc=[("big", "F", code, 1) for code in codes[:-2]]
         + [("small", "F", code, 1) for code in (*codes[-2:], "unknown", None)],
         producto=[(code,) for code in codes],
