@@ -7,9 +7,9 @@ as much as the noise in the medicine's orders warrants (empirical Bayes).
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
-from statistics import fmean
+from statistics import median
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ FORECAST_SCHEMA = schema_of(medicamento_id=BIGINT, mes=DATE, demanda=BIGINT, pro
 # The overall volume is assumed to change by no more than this factor from one year to the next.
 _MAX_GROWTH = 1.25
 
+# A month with more than this many times the usual volume says little about medicines' shares.
+_BULK_FACTOR = 3
+
 _YEAR = tuple(range(1, 13))
 _QUARTERS = [_YEAR[first : first + 3] for first in range(0, 12, 3)]
 
@@ -59,7 +62,8 @@ def forecast_medicine_demand(
 
 def _forecast(monthly: DataFrame, year: int) -> DataFrame:
     in_past = F.col("mes") < date(year, 1, 1)
-    volume = _Volume(monthly.where(in_past).groupBy("mes").agg(F.sum("demanda")).collect())
+    volume = _Volume(dict(monthly.where(in_past).groupBy("mes").agg(F.sum("demanda")).collect()))
+    ordinary = in_past & ~F.col("mes").isin(volume.bulk_months)
 
     def demand(month: int, period: Column) -> Column:
         return sum_or_zero(F.when(period & (F.month("mes") == month), F.col("demanda")))
@@ -67,14 +71,15 @@ def _forecast(monthly: DataFrame, year: int) -> DataFrame:
     medicines = materialize(
         monthly.groupBy("medicamento_id")
         .agg(
-            *(demand(month, in_past).alias(f"past_{month}") for month in _YEAR),
+            *(demand(month, ordinary).alias(f"past_{month}") for month in _YEAR),
             F.array(*(demand(month, ~in_past) for month in _YEAR)).alias("actual"),
-            F.sum(F.when(in_past, F.col("squares"))).alias("squares"),
+            F.sum(F.when(ordinary, F.col("squares"))).alias("squares"),
+            F.bool_or(in_past).alias("has_history"),
         )
-        .where(F.col("squares").isNotNull())
+        .where("has_history")
         .withColumns(volume.shares())
         # The number of equal orders whose sum would be as noisy as that of the medicine's orders.
-        .withColumn("orders", F.pow(_past_demand(_YEAR), 2) / F.col("squares"))
+        .withColumn("orders", F.zeroifnull(F.pow(_past_demand(_YEAR), 2) / F.col("squares")))
     )
     shares = dict.fromkeys(_YEAR, _share(_YEAR))
     for level in _LEVELS.values():
@@ -83,10 +88,10 @@ def _forecast(monthly: DataFrame, year: int) -> DataFrame:
         for period, parent in observed:
             for month in period:
                 shares[month] = shares[month] + trust * (_share(period) - _share(parent))
-    forecasts = F.array(*(F.greatest(s, F.lit(0.0)) * volume.next_month for s in shares.values()))
+    forecasts = [F.greatest(shares[month], F.lit(0.0)) * volume.expected(month) for month in _YEAR]
     return medicines.select(
         "medicamento_id",
-        forecasts.alias("forecasts"),
+        F.array(*forecasts).alias("forecasts"),
         F.posexplode("actual").alias("index", "demanda"),
     ).select(
         "medicamento_id",
@@ -97,24 +102,38 @@ def _forecast(monthly: DataFrame, year: int) -> DataFrame:
 
 
 class _Volume:
-    """The pharmacy's overall demand: how much lies behind each month, and what comes next."""
-
-    def __init__(self, monthly_totals: Sequence[tuple[date, int]]):
-        totals_by_year = defaultdict(list)
-        for month, total in monthly_totals:
-            totals_by_year[month.year].append(total)
-        usual_month = {year: fmean(totals) for year, totals in totals_by_year.items()}
-        self._by_month = dict.fromkeys(_YEAR, 0.0)
-        for month, _ in sorted(monthly_totals):
-            self._by_month[month.month] += usual_month[month.year]
-        last_year = max(usual_month, default=0)
-        last = usual_month.get(last_year, 1.0)
-        growth = last / usual_month.get(last_year - 1, last)
-        self.next_month = last * min(max(growth, 1 / _MAX_GROWTH), _MAX_GROWTH)
-
-    def of(self, months: Iterable[int]) -> float:
-        """The demand that these months of the past years would have had without seasons."""
-        return sum(self._by_month[month] for month in months)
+    """The pharmacy's overall demand in past months, and what to expect of it next year.
+
+    Medians keep a one-off bulk order from passing for growth or for a season: a month counts as
+    busy only as far as it was busy in most years.
+    """
+
+    def __init__(self, totals: Mapping[date, int]):
+        self._totals = totals
+        by_year = defaultdict(list)
+        for month, total in totals.items():
+            by_year[month.year].append(total)
+        self._usual = {year: median(months) for year, months in by_year.items()}
+        self.bulk_months = [
+            month for month in totals if totals[month] > _BULK_FACTOR * self._usual[month.year]
+        ]
+
+    def of(self, months: Sequence[int]) -> int:
+        """The demand in these months of all past years, bulk months aside."""
+        ordinary = self._totals.keys() - self.bulk_months
+        return sum(self._totals[month] for month in ordinary if month.month in months)
+
+    def expected(self, month: int) -> float:
+        """The demand to expect in this month of next year."""
+        last_year = max(self._usual, default=0)
+        level = self._usual.get(last_year, 1)
+        growth = level / self._usual.get(last_year - 1, level)
+        busyness = [
+            total / self._usual[past.year]
+            for past, total in self._totals.items()
+            if past.month == month
+        ]
+        return level * min(max(growth, 1 / _MAX_GROWTH), _MAX_GROWTH) * median([1, *busyness])
 
     def shares(self) -> dict[str, Column]:
         """A medicine's share of the volume in the year, in each quarter and in each month."""

@@ -46,11 +46,11 @@ def latest_first(time: ColumnOrName) -> Column:
     return midnight(date(1970, 1, 1)) - as_column(time)
 
 
-def splittable(summary: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join on its own grouping key with rows that may be skewed.
+def splittable(rows: DataFrame) -> DataFrame:
+    """Prepare rows that were just grouped or joined on a key for a skewed join on the same key.
 
-    Spark would reuse the aggregate's partitioning for the join, and adaptive execution cannot
-    split a hot key's partition in that shape. Coalescing to more partitions than there are moves
-    no data but hides the partitioning, so both sides get a shuffle that can be split.
+    Spark would reuse their partitioning for the join, and adaptive execution cannot split a hot
+    key's partition in that shape. Coalescing to more partitions than there are moves no data but
+    hides the partitioning, so both sides get a shuffle that can be split.
     """
-    return summary.coalesce(_MAX_PARTITIONS)
+    return rows.coalesce(_MAX_PARTITIONS)

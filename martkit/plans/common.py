@@ -40,7 +40,8 @@ def distinct_headers(headers: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 def of_same_sales(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows whose sale occurs in ``others``. If those are few, ``rows`` is not shuffled."""
-    return rows.join(splittable(others.select(*SALE).distinct()), SALE, "left_semi")
+    sales = splittable(others.select(*SALE).distinct())
+    return splittable(rows.join(sales, SALE, "left_semi"))
 
 
 def line_totals(lines: DataFrame) -> DataFrame:

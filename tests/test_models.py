@@ -107,6 +107,22 @@ def test_forecast_ignores_the_year_it_forecasts(spark, tiny):
     )
 
 
+def test_forecast_follows_seasons_but_not_a_one_off_bulk_order(spark, tables):
+    months = [date(year, month, 1) for year in (2022, 2023) for month in range(1, 13)]
+    lines = [
+        (order, medicine, 30 if (medicine == 1) == (month.month <= 6) else 10)
+        for order, month in enumerate(months)
+        for medicine in (1, 2)
+        for _ in range(2000 if month == date(2023, 3, 1) else 50)
+    ]
+    folder = tables(
+        ordenes_compra=[(order, None, month) for order, month in enumerate(months)],
+        detalle_ordenes_compra=[(number, *line) for number, line in enumerate(lines)],
+    )
+    forecasts = [row[-1] for row in rows_of(forecast_medicine_demand(spark, folder))]
+    assert forecasts == pytest.approx([1500] * 6 + [500] * 12 + [1500] * 6, rel=0.02)
+
+
 def test_forecast_from_a_single_month_is_flat(spark, shop):
     assert rows_of(forecast_medicine_demand(spark, shop)) == [
         (1, date(2024, month, 1), 0, 20.0) for month in range(1, 13)
