@@ -1,5 +1,9 @@
 """Column expressions. All are Spark built-ins; none runs Python on the executors."""
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +13,13 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """Accept a column by name, as the built-in functions do."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True where at least one of the conditions is; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
+def any_null(*columns: ColumnOrName) -> Column:
+    """True where at least one of the columns is null."""
+    return any_of(map(F.isnull, columns))

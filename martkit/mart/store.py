@@ -1,7 +1,7 @@
 """A stored mart, and the ways to merge candidates into its dimensions."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from martkit.functions.money import sum_or_zero
 from martkit.mart.dimensions import DIMENSIONS, Dimension
 from martkit.operators.constraints import breaks_any, broken_rules
-from martkit.operators.merge import insert_new, upsert
-from martkit.session import concurrently
+from martkit.operators.merge import Changes, insert_new, upsert
+from martkit.session import concurrently, side_by_side
 from martkit.sources.inputs import Source
 from martkit.sources.schemas import BIGINT, TEXT, schema_of
 from martkit.sources.tables import Database, Table
@@ -76,9 +76,7 @@ class Mart:
         Without a ``tag`` the candidates are the whole source, and their rejects replace earlier
         ones. With one they are an increment, whose rejects are added once per tag.
         """
-        rejected = self._set_aside(dimension, candidates, tag)
-        inserted = self._insert(dimension, candidates)
-        return self._report(dimension, inserted, 0, rejected)
+        return self._merge(insert_new, dimension, candidates, tag)
 
     def load_strictly(self, dimension: Dimension, candidates: DataFrame) -> LoadReport:
         """Insert all new members, or raise ``LoadRefused`` if any new candidate is invalid."""
@@ -92,14 +90,11 @@ class Mart:
         if invalid:
             violations = {rule.label: n for rule, n in zip(dimension.rules, counts) if n}
             raise LoadRefused(dimension.name, offered, invalid, violations)
-        return self._report(dimension, self._insert(dimension, candidates), 0, 0)
+        return self._merge(insert_new, dimension, new, None)
 
     def upsert(self, dimension: Dimension, candidates: DataFrame) -> LoadReport:
         """Like ``load``, but also overwrite changed members under the keys they have."""
-        rejected = self._set_aside(dimension, candidates, None)
-        members = dimension.members(candidates)
-        changes = upsert(self.table(dimension), members, dimension.key, dimension.natural_key)
-        return self._report(dimension, changes.inserted, changes.updated, rejected)
+        return self._merge(upsert, dimension, candidates, None)
 
     def load_all(
         self,
@@ -115,9 +110,22 @@ class Mart:
 
         return concurrently(self.spark, load_one, dimensions)
 
-    def _insert(self, dimension: Dimension, candidates: DataFrame) -> int:
-        members = dimension.members(candidates)
-        return insert_new(self.table(dimension), members, dimension.key, dimension.natural_key)
+    def _merge(
+        self,
+        merge: Callable[[Table, DataFrame, str, str], Changes],
+        dimension: Dimension,
+        candidates: DataFrame,
+        tag: str | None,
+    ) -> LoadReport:
+        table, members = self.table(dimension), dimension.members(candidates)
+        changes, rejected = side_by_side(
+            self.spark,
+            lambda: merge(table, members, dimension.key, dimension.natural_key),
+            lambda: self._set_aside(dimension, candidates, tag),
+        )
+        report = LoadReport(dimension.name, *changes, rejected, total=table.read().count())
+        log.info("%s", report)
+        return report
 
     def _set_aside(self, dimension: Dimension, candidates: DataFrame, tag: str | None) -> int:
         tested = F.struct(*dict.fromkeys(rule.column for rule in dimension.rules))
@@ -134,11 +142,3 @@ class Mart:
         else:
             table.append(invalid, tag=tag)
         return table.read().agg(sum_or_zero("filas")).first()[0]
-
-    def _report(
-        self, dimension: Dimension, inserted: int, updated: int, rejected: int
-    ) -> LoadReport:
-        total = self.table(dimension).read().count()
-        report = LoadReport(dimension.name, inserted, updated, rejected, total)
-        log.info("%s", report)
-        return report

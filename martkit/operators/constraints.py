@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.functions import any_of
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -41,10 +43,7 @@ def in_range(column: str, low: int, high: int) -> Rule:
 
 def breaks_any(rules: Sequence[Rule]) -> Column:
     """True for rows that break at least one rule."""
-    result = F.lit(False)
-    for rule in rules:
-        result = result | rule.broken()
-    return result
+    return any_of(rule.broken() for rule in rules)
 
 
 def broken_rules(rules: Sequence[Rule]) -> Column:

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.functions import any_null
 from martkit.functions.money import sum_or_zero
 from martkit.operators.grouping import stack
 
@@ -92,7 +93,7 @@ def _count_orphans(values_by_name: Mapping[str, DataFrame]) -> DataFrame:
     names = values.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(values_by_name))).alias("relacion")
     )
-    has_null = F.array_contains(F.array(*map(F.isnull, parts)), True)
+    has_null = any_null(*parts)
     orphaned = F.col("parentless") & ~has_null
     return (
         per_key.unionByName(names, allowMissingColumns=True)

@@ -38,19 +38,19 @@ def append_with_keys(table: Table, rows: DataFrame, key: str, order: Sequence[Co
     # A batch with the wrong columns is refused before any work is spent on it.
     conform(rows.select("*", F.lit(0).alias(key)), table.schema, table.name)
     with scratch_scope():
-        keyed = number_rows(rows, key, order, start=next_key(table, key))
-        if keyed.size:
-            table.append(keyed.rows)
-    return keyed.size
+        numbered, size = number_rows(rows, key, order, start=0)
+        if size:
+            table.append(numbered.withColumn(key, F.col(key) + next_key(table, key)))
+    return size
 
 
-def insert_new(table: Table, rows: DataFrame, key: str, natural_key: str) -> int:
-    """Append the rows whose natural key is not stored yet, and return how many there were.
+def insert_new(table: Table, rows: DataFrame, key: str, natural_key: str) -> Changes:
+    """Append the rows whose natural key is not stored yet.
 
     ``rows`` holds each natural key once. Stored rows never change, so repeating the call is safe.
     """
     new = rows.join(table.read().select(natural_key), natural_key, "left_anti")
-    return append_with_keys(table, new, key, [natural_key])
+    return Changes(inserted=append_with_keys(table, new, key, [natural_key]), updated=0)
 
 
 def upsert(table: Table, rows: DataFrame, key: str, natural_key: str) -> Changes:

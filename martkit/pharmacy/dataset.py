@@ -1,6 +1,6 @@
 """Filling a whole pharmacy database: empty it, write parents before children, check the links."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,7 +11,7 @@ from martkit.operators.foreign_keys import id_span
 from martkit.operators.grouping import splittable, stack
 from martkit.pharmacy.generator import PharmacyGenerator
 from martkit.pharmacy.schemas import CORE_SCHEMAS, SCHEMAS, foreign_keys, id_column
-from martkit.session import concurrently
+from martkit.session import concurrently, side_by_side
 from martkit.sources.inputs import Source, read_table
 from martkit.sources.jdbc import JdbcDatabase
 from martkit.sources.scratch import scratch_scope
@@ -98,12 +98,9 @@ def fill_pharmacy(
     tables are written side by side. ``with_trade`` adds sales, their lines and stock movements.
     """
     write = partial(store, database)
-
-    def side_by_side(*steps: Callable[[], object]) -> list:
-        return concurrently(database.spark, lambda step: step(), steps)
-
+    together = partial(side_by_side, database.spark)
     empty_tables(database)
-    units, staff, patients, medicines = side_by_side(
+    units, staff, patients, medicines = together(
         lambda: write("organizaciones", generate.organizations(sizes.organizations)),
         lambda: write("personal", generate.staff(sizes.staff)),
         lambda: write("pacientes", generate.patients(sizes.patients)),
@@ -112,7 +109,7 @@ def fill_pharmacy(
 
     def supply_chain() -> None:
         orders = write("ordenes_compra", generate.purchase_orders(staff, sizes.purchase_orders))
-        lines, receipts = side_by_side(
+        lines, receipts = together(
             lambda: write(
                 "detalle_ordenes_compra", generate.order_lines(orders, medicines, sizes.order_lines)
             ),
@@ -136,7 +133,7 @@ def fill_pharmacy(
             write("detalle_ventas", sale_lines)
 
     with scratch_scope():
-        side_by_side(supply_chain, dispensing)
+        together(supply_chain, dispensing)
     return check_pharmacy(database, tuple(SCHEMAS if with_trade else CORE_SCHEMAS))
 
 

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions import any_null
 from martkit.functions.money import line_amount, or_zero, sum_or_zero
 from martkit.operators.foreign_keys import ForeignKey, check_foreign_keys
-from martkit.operators.grouping import splittable
+from martkit.operators.grouping import splittable, stack
 from martkit.plans.common import dated, distinct_headers
 from martkit.sources.inputs import Source, read_table, read_tables
 from martkit.sources.schemas import (
     CITIES,
     CUSTOMER_TYPES,
+    KEYS,
     PRODUCT_LINES,
     PURCHASING_SCHEMAS,
     SALE,
@@ -41,6 +43,33 @@ _PURCHASING_LINKS = (
 )
 
 
+def check_input_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """Check that each table's key is never null and that rows which share one are exact copies.
+
+    All other jobs rely on that. Of a table's ``filas``, ``copias`` repeat another row and do no
+    harm. ``sin_clave`` counts rows with a null in the key, and ``claves_en_conflicto`` keys whose
+    rows differ; both should be 0.
+    """
+    return stack(_check_key(name, read_table(spark, source, name)) for name in KEYS)
+
+
+def _check_key(table: str, rows: DataFrame) -> DataFrame:
+    keyless = any_null(*KEYS[table])
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .groupBy(*KEYS[table])
+        .agg(F.sum("count").alias("rows"), F.count("*").alias("variants"))
+        .select(
+            F.lit(table).alias("tabla"),
+            sum_or_zero("rows").alias("filas"),
+            sum_or_zero(F.col("rows") - F.col("variants")).alias("copias"),
+            sum_or_zero(F.when(keyless, F.col("rows"))).alias("sin_clave"),
+            F.count_if(~keyless & (F.col("variants") > 1)).alias("claves_en_conflicto"),
+        )
+    )
+
+
 def check_sales_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Count null and orphaned codes for each of the twelve links between the sales tables."""
     tables = {name: read_table(spark, source, name) for name in SALES_SCHEMAS}
@@ -66,7 +95,7 @@ def shared_number_overcount(spark: SparkSession, source: Source) -> DataFrame:
     """
     headers, lines = read_tables(spark, source, "documento", "detadoc")
     # With the null filter that the joins imply spelled out, both uses share one scan and shuffle.
-    keyed_lines = lines.where(F.col("documento").isNotNull() & F.col("tipodoc").isNotNull())
+    keyed_lines = lines.where(~any_null(*SALE))
     per_sale = keyed_lines.groupBy(*SALE).agg(
         F.count("*").alias("own_lines"), sum_or_zero(line_amount()).alias("own_amount")
     )

@@ -53,3 +53,8 @@ def concurrently(
             for item in items
         ]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run different steps ``concurrently``, and return their results."""
+    return concurrently(spark, lambda step: step(), steps)

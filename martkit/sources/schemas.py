@@ -110,6 +110,14 @@ INPUT_SCHEMAS = SALES_SCHEMAS | PURCHASING_SCHEMAS
 SALE = ["documento", "tipodoc"]
 INSTALMENT = [*SALE, "nrocuota"]
 
+# Each table's key. It is never null, and rows that share it are exact copies. Sale lines have none.
+KEYS = {name: schema.names[:1] for name, schema in INPUT_SCHEMAS.items() if name != "detadoc"} | {
+    "documento": SALE,
+    "cronograma": INSTALMENT,
+    "cliente": ["cliente", "fechacarga"],
+    "multitabla": ["tipo", "valor"],
+}
+
 # The lists of the shared code table, multitabla.
 CUSTOMER_TYPES = "01"
 CITIES = "CIUDAD"

@@ -3,7 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from martkit.plans import customers, purchasing, receivables, sales, summaries
+from martkit.plans import customers, integrity, purchasing, receivables, sales, summaries
 from tests.small_shop import header
 from tests.support import rows_of
 
@@ -114,3 +114,9 @@ def test_a_difference_of_exactly_the_tolerance_passes(spark, shop):
     assert rows_of(schedules, "documento") == [("003",), ("007",)]
     orders = purchasing.purchase_estimates_against_lines(spark, shop).where("orden_id <= 5")
     assert rows_of(orders, "orden_id", "repetidas", "incoherentes") == [(2, 0, 1), (5, 1, 0)]
+
+
+def test_the_key_check_tells_copies_from_conflicts(spark, tables):
+    zones = [("Z1", "a"), ("Z1", "a"), ("Z2", "a"), ("Z2", None), (None, "a"), (None, "b")]
+    checked = integrity.check_input_keys(spark, tables(zona=zones))
+    assert rows_of(checked.where("filas > 0")) == [("zona", 6, 1, 2, 1)]
