@@ -142,9 +142,10 @@ def check_pharmacy(database: Database, names: Sequence[str] = tuple(CORE_SCHEMAS
 
     Where a parent's ids prove to have no gaps, a range test takes the place of the join.
     """
-    tables = {name: database.table(name, SCHEMAS[name]).read() for name in names}
-    measured = concurrently(database.spark, lambda n: id_span(tables[n], id_column(n)), names)
-    spans = dict(zip(names, measured))
+    needed = {*names, *(key.parent for key in foreign_keys(names))}
+    tables = {name: database.table(name, SCHEMAS[name]).read() for name in needed}
+    measured = concurrently(database.spark, lambda n: id_span(tables[n], id_column(n)), tables)
+    spans = dict(zip(tables, measured))
 
     def report(name: str) -> DataFrame:
         rows, orphaned = tables[name], F.lit(False)

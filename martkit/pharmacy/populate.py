@@ -1,7 +1,7 @@
 """Jobs that generate and store pharmacy tables, sized after the hospital in the source.
 
-Each writes into the database at ``location``, or without one into a new database in the shared
-folder. The same ``seed`` and ``as_of`` date give the same rows on any cluster.
+Each replaces its tables in the database at ``location``, or without one fills a new database in
+the shared folder. The same ``seed`` and ``as_of`` date give the same rows on any cluster.
 """
 
 from datetime import date

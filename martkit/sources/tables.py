@@ -78,28 +78,28 @@ class Table:
         self.qualified_name = f"`{database.name}`.`{name}`"
         self._folder = database.folder / name
         if not self._folder.last(f"{_VERSION}*"):
+            if self._folder.last("*") or self.spark.catalog.tableExists(self.qualified_name):
+                raise ValueError(f"{self.qualified_name} exists, but not as a versioned table")
             _next_child(self._folder, _VERSION).create()
         self._register()
 
     def read(self) -> DataFrame:
         """Return the rows stored now; later writes do not change the result."""
+        version = self._version()
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(self._version().uri)
-        return rows if self._last_batch() else rows.limit(0)
-
-    def bears(self, tag: str | None) -> bool:
-        """Tell whether a write with this tag is part of the current version."""
-        return tag is not None and self._version().last(f"{_BATCH}*.{tag}") is not None
+        rows = reader.parquet(version.uri)
+        # Told that a table is empty, the optimizer drops the joins with it.
+        return rows if version.last(f"{_BATCH}*") else rows.limit(0)
 
     def append(self, rows: DataFrame, *, tag: str | None = None) -> None:
         """Add rows, matching their columns to the table's by name."""
-        if not self.bears(tag):
+        if not self._bears(tag):
             self._publish(rows, _next_child(self._version(), _BATCH, tag))
             self.spark.catalog.refreshTable(self.qualified_name)
 
     def replace(self, rows: DataFrame, *, tag: str | None = None) -> None:
         """Swap the table's content for ``rows``, which may be derived from the table itself."""
-        if not self.bears(tag):
+        if not self._bears(tag):
             self._publish_version(rows, tag)
 
     def truncate(self) -> None:
@@ -118,6 +118,9 @@ class Table:
         self._publish(rows, version, inside=_next_child(version, _BATCH, tag).name)
         self._register()
 
+    def _bears(self, tag: str | None) -> bool:
+        return tag is not None and self._version().last(f"{_BATCH}*.{tag}") is not None
+
     def _version(self) -> Folder:
         return self._folder / self._folder.last(f"{_VERSION}*")
 

@@ -107,6 +107,16 @@ def test_a_database_name_cannot_be_taken_over(spark, table, location, tmp_path):
         Database(spark, str(tmp_path), Database(spark, location).name)
 
 
+def test_somebody_elses_table_or_files_are_not_taken_over(spark, location, things):
+    database = Database(spark, location)
+    things(1, 2).write.saveAsTable(f"{database.name}.theirs")
+    things(1, 2).write.parquet(f"{location}/files")
+    for name in ("theirs", "files"):
+        with pytest.raises(ValueError, match="not as a versioned table"):
+            database.table(name, SCHEMA)
+    assert spark.table(f"{database.name}.theirs").count() == 2
+
+
 def test_scratch_files_go_when_their_scope_ends(spark):
     kept = materialize(spark.range(1))
     with scratch_scope():
