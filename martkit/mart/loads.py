@@ -9,6 +9,8 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from martkit.mart.dimensions import (
     CUSTOMER,
@@ -23,6 +25,7 @@ from martkit.mart.dimensions import (
 from martkit.mart.store import LoadRefused, Mart
 from martkit.operators.constraints import breaks_any
 from martkit.sources.inputs import Source
+from martkit.sources.schemas import BIGINT, FLAG, INT, TEXT, schema_of
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +42,7 @@ def load_mart(
         for run in range(1, runs + 1)
         for report in mart.load_all(source)
     ]
-    return spark.createDataFrame(
-        rows, "corrida int, dimension string, insertadas bigint, total bigint"
-    )
+    return _report(spark, rows, corrida=INT, dimension=TEXT, insertadas=BIGINT, total=BIGINT)
 
 
 def load_mart_after_stop(
@@ -65,9 +66,7 @@ def load_mart_after_stop(
         (report.dimension, before[report.dimension], report.inserted, report.total)
         for report in restarted.load_all(source)
     ]
-    return spark.createDataFrame(
-        rows, "dimension string, antes bigint, insertadas bigint, total bigint"
-    )
+    return _report(spark, rows, dimension=TEXT, antes=BIGINT, insertadas=BIGINT, total=BIGINT)
 
 
 def load_dim_customer(
@@ -147,8 +146,8 @@ def load_dim_product_strict(
             log.warning("%s", refusal)
             total = mart.table(PRODUCT).read().count()
             rows.append((attempt, refusal.new, refusal.invalid, False, total))
-    return spark.createDataFrame(
-        rows, "intento int, nuevas bigint, invalidas bigint, aceptada boolean, total bigint"
+    return _report(
+        spark, rows, intento=INT, nuevas=BIGINT, invalidas=BIGINT, aceptada=FLAG, total=BIGINT
     )
 
 
@@ -159,3 +158,9 @@ def _load(
     for _ in range(runs):
         mart.load(dimension, dimension.candidates(spark, source))
     return mart.table(dimension).read()
+
+
+def _report(spark: SparkSession, rows: Sequence[tuple], **columns: DataType) -> DataFrame:
+    """A few rows as literals, which unlike ``createDataFrame`` start no Python workers."""
+    records = [F.struct(*map(F.lit, row)).cast(schema_of(**columns)) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))

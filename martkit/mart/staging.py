@@ -1,4 +1,4 @@
-"""Copies of the sales data for other readers: a catalog database and a yearly export."""
+"""Copies of the sales data for other readers: catalog tables and a yearly export."""
 
 from functools import reduce
 from operator import add
@@ -11,7 +11,7 @@ from martkit.functions.money import line_amount, sum_or_zero
 from martkit.operators.grouping import splittable, stack
 from martkit.plans.common import dated, distinct_headers, latest_customers
 from martkit.session import concurrently
-from martkit.sources.inputs import Source, read_checked_table, read_tables
+from martkit.sources.inputs import Source, read_checked_table, read_table, read_tables
 from martkit.sources.schemas import SALE, SALES_SCHEMAS
 from martkit.sources.scratch import unused_path
 from martkit.sources.tables import Database
@@ -32,6 +32,23 @@ def stage_sales_database(
     return stack(_profile(table.name, spark.table(table.qualified_name)) for table in tables)
 
 
+def bucket_sales(database: Database, source: Source, buckets: int) -> dict[str, DataFrame]:
+    """Store headers, lines and instalments as new tables bucketed by sale; return them as a source.
+
+    Reports on that source remove copies, sum lines and join them to headers without a shuffle,
+    which repays the copy after a few reports. A bucket is read by one task, though, so leave the
+    tables unbucketed if a single sale can hold a large part of all lines.
+    """
+    spark = database.spark
+    tables = {name: read_table(spark, source, name) for name in SALES_SCHEMAS}
+    for name in ("documento", "detadoc", "cronograma"):
+        qualified = f"`{database.name}`.{name}_por_venta"
+        writer = tables[name].hint("rebalance", buckets, *SALE).write.format("parquet")
+        writer.bucketBy(buckets, *SALE).sortBy(*SALE).saveAsTable(qualified)
+        tables[name] = spark.table(qualified)
+    return tables
+
+
 def export_sales_detail(
     spark: SparkSession, source: Source, *, location: str | None = None, year: int | None = None
 ) -> DataFrame:

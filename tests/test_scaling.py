@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.jobs import JOBS
+from martkit.mart.staging import bucket_sales
 from martkit.operators.grouping import splittable
 from martkit.sources.inputs import read_table
 from martkit.sources.schemas import INPUT_SCHEMAS, SALE
+from martkit.sources.tables import Database
+from tests.support import rows_of
 
 REPORTS = [job for job in JOBS.values() if job.__module__.startswith("martkit.plans")]
 
@@ -82,3 +85,11 @@ def test_a_join_with_an_aggregate_is_split_only_if_made_splittable(hot_sale, con
     with configured(AS_IF_HUGE):
         assert split_join_keys(lines.join(counts, "documento")) == set()
         assert split_join_keys(lines.join(splittable(counts), "documento")) == {"documento"}
+
+
+def test_bucketed_sales_are_joined_without_a_shuffle(spark, tiny, location, many_partitions):
+    bucketed = bucket_sales(Database(spark, location), tiny, buckets=8)
+    for name in ("top_weekdays", "sales_by_calendar_level", "schedules_not_matching_sales"):
+        result = JOBS[name](spark, bucketed)
+        assert "Exchange hashpartitioning(documento" not in physical_plan(result)
+        assert rows_of(result) == rows_of(JOBS[name](spark, tiny))
