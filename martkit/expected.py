@@ -1,6 +1,7 @@
 """Access to the SQL statements that restate what the jobs return.
 
-A job whose result SQL can state has a file ``sql/<job>.sql`` in its package. The statements are in
+A job whose result SQL can state has a file ``sql/<job>.sql`` in its package. For estimates and
+models, that folder holds the exact figures that they are measured against. The statements are in
 DuckDB's dialect, over views named like the input tables, and assume the job's default parameters.
 They are written for plainness, not for scale, as an independent check of the Spark code.
 """
@@ -10,7 +11,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 
-def expected_sql(job: Callable) -> str | None:
-    """Return the statement that gives a job's result, or ``None`` if it has none."""
-    path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
+def expected_sql(job: Callable, name: str | None = None) -> str | None:
+    """Return the statement for a job's result, or a named one beside it; ``None`` if missing."""
+    path = Path(inspect.getfile(job)).parent / "sql" / f"{name or job.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.exists() else None

@@ -19,8 +19,6 @@ RECOMMENDED_SETTINGS = {
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide hot keys.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.session.timeZone": "UTC",
-    # An export writes a few yearly folders at once, without sorting its rows by year first.
-    "spark.sql.maxConcurrentOutputFileWriters": "10",
     # Loads and micro-batches repeat more plans than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM's own case mappings save each executor seconds of loading Unicode tables.

@@ -4,21 +4,18 @@ from decimal import Decimal
 
 import pytest
 
+from martkit.expected import expected_sql
 from martkit.plans import estimates
 from martkit.sources.inputs import read_table
 from tests.support import assert_near, assert_same_table, rows_of, run_sql, sql_rows
 
 
+def exact_sql(name):
+    return expected_sql(estimates.approx_customers_per_brand, name)
+
+
 def test_customers_per_brand_are_within_five_percent(spark, large):
-    exact = sql_rows(
-        """
-        SELECT marca, year(fecha), count(DISTINCT cliente)
-        FROM detadoc JOIN documento USING (documento, tipodoc) JOIN producto USING (producto)
-        WHERE fecha IS NOT NULL AND cliente IS NOT NULL AND marca IS NOT NULL
-        GROUP BY ALL ORDER BY ALL
-        """,
-        large,
-    )
+    exact = sql_rows(exact_sql("exact_customers_per_brand"), large)
     estimated = rows_of(estimates.approx_customers_per_brand(spark, large))
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     for (*_, estimate), (*_, truth) in zip(estimated, exact):
@@ -37,17 +34,7 @@ def test_customers_per_brand_ignore_copies_and_sales_without_a_buyer(spark, shop
 @pytest.mark.parametrize("data", ["large", "shop"])
 def test_quantiles_are_amounts_near_the_wanted_rank(spark, request, data):
     folder = request.getfixturevalue(data)
-    amounts_of = dict(
-        sql_rows(
-            """
-            SELECT marca, list_sort(list(cantidad * precunit))
-            FROM detadoc JOIN producto USING (producto)
-            WHERE marca IS NOT NULL AND cantidad * precunit IS NOT NULL
-            GROUP BY marca
-            """,
-            folder,
-        )
-    )
+    amounts_of = dict(sql_rows(exact_sql("sorted_amounts_per_brand"), folder))
     result = rows_of(estimates.approx_line_amount_quantiles(spark, folder))
     assert [row[0] for row in result] == sorted(amounts_of)
     for brand, n, least, *quantiles, most in result:
@@ -72,9 +59,7 @@ def test_quantiles_keep_digits_that_a_double_cannot_hold(spark, tables):
 
 
 def assert_heavy_hitters(result, folder):
-    exact = dict(
-        sql_rows("SELECT producto, count(*) FROM detadoc WHERE producto NOTNULL GROUP BY 1", folder)
-    )
+    exact = dict(sql_rows(exact_sql("exact_lines_per_product"), folder))
     n, reported = sum(exact.values()), dict(rows_of(result))
     assert {product for product, count in exact.items() if count >= 0.005 * n} <= set(reported)
     for product, estimate in reported.items():
@@ -98,17 +83,8 @@ def test_most_sold_products_when_the_sketch_overflows(spark, tables):
 
 def test_sample_keeps_about_a_tenth_of_each_type_whole(spark, medium):
     sample = estimates.sample_whole_sales(spark, medium)
-    whole = run_sql(
-        """
-        SELECT documento, tipodoc, cliente, fecha, producto, cantidad, precunit
-        FROM (SELECT DISTINCT * FROM documento)
-        LEFT JOIN detadoc USING (documento, tipodoc)
-        SEMI JOIN drawn USING (documento, tipodoc)
-        """,
-        medium,
-        drawn=sample,
-    )
-    assert_same_table(sample.toArrow(), whole)
+    whole = f"FROM ({exact_sql('all_sales_with_lines')}) SEMI JOIN drawn USING (documento, tipodoc)"
+    assert_same_table(sample.toArrow(), run_sql(whole, medium, drawn=sample))
     per_type = "SELECT tipodoc, count(DISTINCT documento) FROM {} GROUP BY 1"
     chosen = dict(sql_rows(per_type.format("drawn"), medium, drawn=sample))
     for kind, total in sql_rows(per_type.format("documento"), medium):

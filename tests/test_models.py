@@ -1,7 +1,7 @@
 """Models beat simple baselines on held-out data and never see what they are to predict."""
 
-from collections import Counter
-from datetime import date
+from collections import Counter, defaultdict
+from datetime import date, datetime
 from itertools import combinations
 from random import Random
 
@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from martkit.expected import expected_sql
 from martkit.models.baskets import products_bought_together
 from martkit.models.demand import forecast_medicine_demand
 from martkit.models.recommendations import recommend_products
@@ -32,9 +33,15 @@ def assert_same_predictions(one, other, *key_and_prediction):
     assert [row[-1] for row in first] == pytest.approx([row[-1] for row in second], abs=1e-9)
 
 
-def error_against_constant(result, label, constant):
+def error_against_training_share(spark, folder, job, labels_sql, label):
+    """Check a job's rows and labels; return its squared error relative to a constant guess."""
+    result, labelled = job(spark, folder), expected_sql(job, labels_sql)
+    held_out = run_sql(f"SELECT * EXCLUDE (held_out) FROM ({labelled}) WHERE held_out", folder)
+    assert_same_table(result.drop("probabilidad").toArrow(), held_out)
+    assert all(0 <= chance <= 1 for (chance,) in rows_of(result, "probabilidad"))
+    [(share,)] = sql_rows(f"SELECT avg({label}::INT) FROM ({labelled}) WHERE NOT held_out", folder)
     labels, chances = np.array(rows_of(result.dropna(subset=label), label, "probabilidad")).T
-    return np.mean((labels - chances) ** 2) / np.mean((labels - constant) ** 2)
+    return np.mean((labels - chances) ** 2) / np.mean((labels - share) ** 2)
 
 
 def test_baskets_match_brute_force_with_giant_sales(spark, tables):
@@ -60,40 +67,14 @@ def test_baskets_match_brute_force_with_giant_sales(spark, tables):
     assert rows_of(products_bought_together(spark, folder)) == sorted(expected)
 
 
-MONTHLY_DEMAND = """
-    SELECT medicamento_id, date_trunc('month', fecha_emision)::DATE AS mes,
-           sum(cantidad_solicitada)::BIGINT AS units
-    FROM detalle_ordenes_compra JOIN ordenes_compra USING (orden_id)
-    WHERE cantidad_solicitada > 0 AND medicamento_id IS NOT NULL AND fecha_emision IS NOT NULL
-    GROUP BY ALL
-"""
-
-
 def test_forecast_beats_repeating_last_year(spark, medium, location):
     result = forecast_medicine_demand(spark, medium, location=location)
-    actual = run_sql(
-        f"""
-        WITH demand AS ({MONTHLY_DEMAND}), grid AS (
-            SELECT DISTINCT medicamento_id, make_date(2024, unnest(range(1, 13)), 1) AS mes
-            FROM demand WHERE year(demand.mes) < 2024
-        )
-        SELECT medicamento_id, mes, coalesce(units, 0) AS demanda
-        FROM grid LEFT JOIN demand USING (medicamento_id, mes)
-        """,
-        medium,
-    )
-    assert_same_table(result.drop("pronostico").toArrow(), actual)
-    [(ratio, valid)] = sql_rows(
-        f"""
-        SELECT sum((demanda - pronostico) ** 2) / sum((demanda - coalesce(units, 0)) ** 2),
-               bool_and(coalesce(isfinite(pronostico) AND pronostico >= 0, false))
-        FROM result r LEFT JOIN ({MONTHLY_DEMAND}) d
-            ON d.medicamento_id = r.medicamento_id AND d.mes = r.mes - INTERVAL 1 YEAR
-        """,
-        medium,
-        result=result,
-    )
-    assert valid and ratio <= 0.8
+    actual = run_sql(expected_sql(forecast_medicine_demand, "demand_beside_last_year"), medium)
+    assert_same_table(result.drop("pronostico").toArrow(), actual.drop_columns("last_year"))
+    demand, last_year = actual["demanda"].to_numpy(), actual["last_year"].to_numpy()
+    forecast = np.array([row[-1] for row in rows_of(result)], dtype=float)
+    assert np.isfinite(forecast).all() and (forecast >= 0).all()
+    assert ((demand - forecast) ** 2).sum() <= 0.8 * ((demand - last_year) ** 2).sum()
     stored = spark.table(f"{Database(spark, location).name}.pronosticos_demanda")
     assert stored.count() == actual.num_rows
 
@@ -130,17 +111,8 @@ def test_forecast_from_a_single_month_is_flat(spark, shop):
 
 
 def test_detractors_are_predicted_better_than_by_their_share(spark, medium):
-    result = predict_detractors(spark, medium)
-    labelled = """
-        SELECT DISTINCT documento, tipodoc,
-               (fechaentrega::DATE - fechaprogramada::DATE)::INT AS plazo,
-               if(satisfaccion BETWEEN 0 AND 10, satisfaccion < 7, NULL) AS detractor
-        FROM documento WHERE year(fecha) {} 2009
-    """
-    assert_same_table(result.drop("probabilidad").toArrow(), run_sql(labelled.format(">="), medium))
-    [(share,)] = sql_rows(f"SELECT avg(detractor::INT) FROM ({labelled.format('<')})", medium)
-    assert all(0 <= chance <= 1 for (chance,) in rows_of(result, "probabilidad"))
-    assert error_against_constant(result, "detractor", share) <= 0.85
+    task = predict_detractors, "labelled_sales", "detractor"
+    assert error_against_training_share(spark, medium, *task) <= 0.85
 
 
 def test_later_scores_do_not_affect_the_detractor_model(spark, tiny):
@@ -162,16 +134,8 @@ def test_without_two_outcomes_to_learn_from_the_chance_is_constant(spark, tables
 
 
 def test_late_instalments_are_predicted_better_than_by_their_share(spark, medium):
-    result = predict_late_instalments(spark, medium)
-    labelled = """
-        SELECT DISTINCT documento, tipodoc, nrocuota,
-               fepago IS NULL OR fepago::DATE > fevence AS atrasada
-        FROM cronograma WHERE year(fevence) {} 2009
-    """
-    assert_same_table(result.drop("probabilidad").toArrow(), run_sql(labelled.format("="), medium))
-    [(share,)] = sql_rows(f"SELECT avg(atrasada::INT) FROM ({labelled.format('<')})", medium)
-    assert all(0 <= chance <= 1 for (chance,) in rows_of(result, "probabilidad"))
-    assert error_against_constant(result, "atrasada", share) <= 0.95
+    task = predict_late_instalments, "labelled_instalments", "atrasada"
+    assert error_against_training_share(spark, medium, *task) <= 0.95
 
 
 def test_later_payments_and_ratings_do_not_affect_the_instalment_model(spark, tiny):
@@ -187,17 +151,7 @@ def test_later_payments_and_ratings_do_not_affect_the_instalment_model(spark, ti
 
 def test_segments_are_tight_and_ordered_by_value(spark, medium):
     result = customer_segments(spark, medium)
-    measures = run_sql(
-        """
-        SELECT cliente, (DATE '2010-07-01' - max(fecha)::DATE)::INT AS dias,
-               count(DISTINCT (documento, tipodoc)) AS documentos, sum(cantidad * precunit) AS venta
-        FROM detadoc JOIN (SELECT DISTINCT * FROM documento) USING (documento, tipodoc)
-        WHERE fecha::DATE BETWEEN '2005-01-01' AND '2010-06-30' AND cantidad * precunit NOTNULL
-          AND cliente IN (SELECT cliente FROM cliente)
-        GROUP BY cliente
-        """,
-        medium,
-    )
+    measures = run_sql(expected_sql(customer_segments, "customer_measures"), medium)
     assert_same_table(result.drop("segmento").toArrow(), measures)
     days, sales, value, segment = np.array(rows_of(result.drop("cliente")), dtype=float).T
     points = np.column_stack([days, np.log(sales), np.log1p(value.clip(0))])
@@ -219,36 +173,24 @@ def test_identical_customers_form_one_segment(spark, tables):
 
 def test_recommendations_find_more_later_purchases_than_best_sellers(spark, medium):
     early = altered(spark, medium, "documento", lambda t: t.where("fecha < '2009-07-01'"))
-    [(hits, best_seller_hits, owned, customers, complete)] = sql_rows(
-        """
-        WITH bought AS (
-            SELECT cliente, producto, min(fecha) < '2009-07-01' AS early
-            FROM detadoc JOIN documento USING (documento, tipodoc) JOIN producto USING (producto)
-            WHERE cantidad > 0 AND cliente IS NOT NULL
-            GROUP BY ALL
-        ), known AS (
-            SELECT * FROM bought WHERE early
-        ), best_sellers AS (
-            SELECT cliente, producto
-            FROM (SELECT DISTINCT cliente FROM known)
-            JOIN (SELECT producto, count(*) AS buyers FROM known GROUP BY 1) ON true
-            ANTI JOIN known USING (cliente, producto)
-            QUALIFY row_number() OVER (PARTITION BY cliente ORDER BY buyers DESC, producto) <= 10
-        )
-        SELECT (SELECT count(*) FROM result JOIN bought USING (cliente, producto) WHERE NOT early),
-               (SELECT count(*) FROM best_sellers NATURAL JOIN bought WHERE NOT early),
-               (SELECT count(*) FROM result JOIN known USING (cliente, producto)),
-               (SELECT count(DISTINCT cliente) FROM known),
-               (SELECT count(*) FROM (
-                    SELECT cliente FROM result GROUP BY cliente
-                    HAVING list(puesto ORDER BY puntaje DESC, producto) = range(1, 11)
-                       AND count(DISTINCT producto) = 10
-               ))
-        """,
-        medium,
-        result=recommend_products(spark, early),
-    )
-    assert owned == 0 and complete == customers
+    owned, later, suggested = defaultdict(set), defaultdict(set), defaultdict(list)
+    purchases = sql_rows(expected_sql(recommend_products, "first_purchases"), medium)
+    for buyer, product, time in purchases:
+        (owned if time < datetime(2009, 7, 1) else later)[buyer].add(product)
+    for buyer, place, product, score in rows_of(recommend_products(spark, early)):
+        suggested[buyer].append((place, product, score))
+    buyers = Counter(product for products in owned.values() for product in products)
+    best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
+
+    assert suggested.keys() == owned.keys()
+    hits = best_seller_hits = 0
+    for buyer, suggestions in suggested.items():
+        places, products, scores = zip(*suggestions)
+        assert places == tuple(range(1, 11)) and list(scores) == sorted(scores, reverse=True)
+        assert len(set(products) - owned[buyer]) == 10
+        hits += len(later[buyer].intersection(products))
+        unowned = [product for product in best_sellers if product not in owned[buyer]]
+        best_seller_hits += len(later[buyer].intersection(unowned[:10]))
     assert hits >= 1.3 * best_seller_hits
 
 
