@@ -31,11 +31,13 @@ def contents(database, names):
     return {name: rows_of(database.table(name, SCHEMAS[name]).read()) for name in names}
 
 
-def test_a_whole_pharmacy_has_the_expected_sizes_and_no_orphans(spark, medium):
-    report = rows_of(populate.populate_pharmacy(spark, medium))
+@pytest.mark.parametrize("data", ["tiny", "medium"])
+def test_a_whole_pharmacy_has_the_expected_sizes_and_no_orphans(spark, request, data):
+    folder = request.getfixturevalue(data)
+    report = rows_of(populate.populate_pharmacy(spark, folder))
     assert all(rows == highest and orphans == 0 for _, rows, highest, orphans in report)
     size = {name: rows for name, rows, _, _ in report}
-    staff = read_table(spark, medium, "personal_hospital").count()
+    staff = read_table(spark, folder, "personal_hospital").count()
     per_staff = {"personal": 1, "pacientes": 200, "medicamentos": 2, ORDERS: 10, ORDER_LINES: 40}
     for name, factor in (per_staff | {"recetas": 200, "detalle_recetas": 600}).items():
         assert size[name] == factor * staff

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from martkit.jobs import JOBS
 from martkit.mart.staging import bucket_sales
 from martkit.operators.grouping import splittable
+from martkit.plans.common import of_same_sales
+from martkit.plans.summaries import brand_weekday_totals
 from martkit.sources.inputs import read_table
 from martkit.sources.schemas import INPUT_SCHEMAS, SALE
 from martkit.sources.tables import Database
@@ -87,6 +89,41 @@ def test_a_join_with_an_aggregate_is_split_only_if_made_splittable(hot_sale, con
         assert split_join_keys(lines.join(splittable(counts), "documento")) == {"documento"}
 
 
+def test_a_huge_sale_in_a_micro_batch_is_split_too(hot_sale, configured):
+    lines = hot_sale["detadoc"]
+    with configured(AS_IF_HUGE):
+        headers = of_same_sales(hot_sale["documento"], lines)
+        totals = brand_weekday_totals(headers, lines, hot_sale["producto"])
+        assert "documento" in split_join_keys(totals)
+
+
+def test_many_versions_and_many_sales_of_one_customer_are_not_paired(spark, many_partitions):
+    n, second = 200_000, F.col("id")
+    time = F.timestamp_add("SECOND", second, F.lit("2006-01-01").cast("timestamp_ntz"))
+    rows = spark.range(n).withColumns(
+        {
+            **dict.fromkeys(["cliente", "tipodoc", "zona"], F.lit("X")),
+            **dict.fromkeys(["cantidad", "precunit"], F.lit(1)),
+            **dict.fromkeys(["fecha", "fechacarga"], time),
+            "documento": second.cast("string"),
+            "calificacion": F.when(second % 4 == 0, "a"),
+        }
+    )
+    source = {
+        "documento": rows.select(*SALE, "cliente", "fecha"),
+        "detadoc": rows.select(*SALE, "cantidad", "precunit"),
+        "cliente": rows.select("cliente", "calificacion", "zona", "fechacarga"),
+        "zona": spark.sql("SELECT 'X' AS zona, '1' AS idciudad"),
+    }
+    assert rows_of(JOBS["sales_by_category_at_sale_time"](spark, source)) == [
+        (2006, "1", "ALTA", 1, n / 4),
+        (2006, "1", "NORMAL", 1, 3 * n / 4),
+    ]
+    periods = JOBS["customer_history"](spark, source)
+    summary = periods.agg(F.count_distinct("periodo"), F.max("periodo"), F.count("hasta"))
+    assert rows_of(summary) == [(n / 2, n / 2, n / 2 - 1)]
+
+
 def test_bucketed_sales_are_joined_without_a_shuffle(spark, tiny, location, many_partitions):
     bucketed = bucket_sales(Database(spark, location), tiny, buckets=8)
     for name in ("top_weekdays", "sales_by_calendar_level", "schedules_not_matching_sales"):
