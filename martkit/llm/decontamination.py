@@ -41,7 +41,7 @@ def find_benchmark_leaks(
     Null and empty texts match nothing on either side; long ones are searched whole. Rows without
     a ``doc_id`` are left out, and rows that share one count once, with their greatest text.
     Repeated items count once, items that share an id count with their best match, and a null
-    ``item_id`` is an id like any other. Other columns are ignored, and an empty table gives no rows.
+    ``item_id`` is an id like any other. Other columns are ignored; an empty table gives no rows.
     """
     if not 1 <= min_fixed_words <= width:
         raise ValueError("min_fixed_words must lie between 1 and width")

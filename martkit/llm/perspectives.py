@@ -35,8 +35,8 @@ def rotate_perspectives(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``speaker`` and ``text`` for every participant.
 
-    Returns ``conv_id``, ``part``, ``perspective`` (who is the assistant), ``n_turns``, the rendered
-    ``text``, ``turn_mask`` (for each turn, whether it is the assistant's), ``loss_spans`` (``start``
+    Returns ``conv_id``, ``part``, ``perspective`` (the assistant), ``n_turns``, the rendered
+    ``text``, ``turn_mask`` (which turns are the assistant's), ``loss_spans`` (``start``
     and exclusive ``end`` of those turns' words and end marks, in code points) and ``n_loss_chars``.
     ``system_speakers`` keep the system role and get no rendering. Turn marks inside a text or a
     name are broken with a space, so that nobody can forge a turn.
