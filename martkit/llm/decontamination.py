@@ -17,8 +17,9 @@ from martkit.llm.corpus import ids_and_texts, one_row_per_id
 from martkit.llm.steps import store, stores_result
 from martkit.llm.templates import NAME, UNIT, is_slot, template_of, tokens_of
 
-# Up to this many 8-byte window hashes are broadcast; more are joined by a shuffle.
-BROADCAST_HASHES = 4_000_000
+# The broadcast Bloom filter has at most 2^22 words of 64 bits, however large the benchmark is.
+# With ten million item windows it lets three in a thousand other windows through to the join.
+FILTER_WORDS = 1 << 22
 
 
 def find_benchmark_leaks(
@@ -91,12 +92,9 @@ def _leaks(
     tied_slots: list[str],
 ) -> DataFrame:
     index = store(_item_windows(benchmark, width, min_fixed_words))
-    n_by_width = dict(index.groupBy(F.size("values")).count().collect())
-    hashes = index.select("hash")
-    if sum(n_by_width.values()) <= BROADCAST_HASHES:
-        hashes = F.broadcast(hashes)
+    widths = {width, *(n for (n,) in index.select(F.size("values")).distinct().collect())}
     matches = (
-        _windows_among(documents, hashes, sorted(n_by_width) or [width])
+        _likely_windows(documents, index.select("hash"), sorted(widths))
         .join(index, "hash")
         .withColumn("slots", _refilled_slots())
     )
@@ -150,30 +148,26 @@ def _item_windows(benchmark: DataFrame, width: int, min_fixed_words: int) -> Dat
     )
 
 
-def _windows_among(documents: DataFrame, hashes: DataFrame, widths: list[int]) -> DataFrame:
-    """The documents' windows that have one of these hashes, with the tokens ``found`` in them.
+def _likely_windows(documents: DataFrame, hashes: DataFrame, widths: list[int]) -> DataFrame:
+    """The documents' windows that may have one of these hashes, with the tokens ``found`` in them.
 
-    Only hashes and places are made for all windows. Tokens are fetched afterwards, for the few
-    documents with a hit.
+    A Bloom filter turns nearly all others away in the scan, so texts are never shuffled.
     """
     position, width = F.col("position"), F.col("width")
     # Hashing values one by one equals hashing their array, and nulls are skipped.
     window = [F.when(width > n, F.get("template", position + n)) for n in range(max(widths))]
     starts = F.when(F.size("template") >= width, F.sequence(F.lit(0), F.size("template") - width))
-    hits = store(
-        _with_template(documents)
-        .select("doc_id", "template", F.explode(F.lit(widths)).alias("width"))
-        .withColumn("position", F.explode(starts))
-        .select("doc_id", "position", "width", F.xxhash64(*window).alias("hash"))
-        .join(hashes, "hash", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("position", "width", "hash")).alias("hits"))
-    )
+    word = F.pmod("hash", F.lit(FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((hash >> {n}) & 63))" for n in (40, 46, 52)))
+    bloom = hashes.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("mask"))
     found = _lowered(F.slice("tokens", position + 1, width))
     return (
-        documents.join(hits, "doc_id")
-        .select("doc_id", "hits", tokens_of(F.col("text")).alias("tokens"))
-        .select("doc_id", "tokens", F.inline("hits"))
+        _with_template(documents)
+        .select("doc_id", "tokens", "template", F.explode(F.lit(widths)).alias("width"))
+        .withColumn("position", F.explode(starts))
+        .withColumn("hash", F.xxhash64(*window))
+        .join(F.broadcast(bloom), word == F.col("word"))
+        .where(F.col("mask").bitwiseAND(bits) == bits)
         .select("doc_id", "position", "hash", found.alias("found"))
     )
 

@@ -31,11 +31,11 @@ def test_numbers_units_and_names_become_slots(spark):
     )
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+@pytest.mark.parametrize("filter_words", [1, 1000])
 def test_rewritten_questions_leak_only_with_consistent_slots(
-    spark, many_partitions, monkeypatch, broadcast_limit
+    spark, many_partitions, monkeypatch, filter_words
 ):
-    monkeypatch.setattr(decontamination, "BROADCAST_HASHES", broadcast_limit)
+    monkeypatch.setattr(decontamination, "FILTER_WORDS", filter_words)
     texts = [
         f"{prose(5000, 'before')} {question()} {prose(20, 'after')}",
         question().upper().replace(" ", "\n"),
