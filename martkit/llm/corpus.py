@@ -52,6 +52,14 @@ def estimate_words(documents: DataFrame) -> int:
     return (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _TYPICAL_WORD_BYTES
 
 
+def with_decisions(documents: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents with at most one small row each, by ``doc_id``.
+
+    Decisions grow with the corpus, so they are never broadcast. A hash join spares sorting texts.
+    """
+    return documents.join(decisions.hint("shuffle_hash"), "doc_id", how)
+
+
 def boxed(documents: DataFrame) -> DataFrame:
     """``doc_id`` beside the whole document as a struct ``row``, where no name can clash."""
     return documents.select("doc_id", F.struct("*").alias("row"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from martkit.llm.batches import Columns, map_texts
-from martkit.llm.corpus import boxed, one_row_per_id, unboxed
+from martkit.llm.corpus import boxed, one_row_per_id, unboxed, with_decisions
 from martkit.llm.measures import Measures
 from martkit.llm.steps import store, stores_result
 from martkit.operators.grouping import splittable
@@ -66,7 +66,7 @@ def remove_frequent_lines(
     """
     documents = one_row_per_id(documents)
     kept = _judge(documents, host, rules).where("kept").select("doc_id", "removed_lines")
-    rows = boxed(documents).join(kept, "doc_id").withColumn("lines", F.split("row.text", "\n"))
+    rows = with_decisions(boxed(documents), kept).withColumn("lines", F.split("row.text", "\n"))
     numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     return unboxed(rows, F.array_join(F.transform(numbers, lambda n: F.get("lines", n)), "\n"))
 

@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 
 from martkit.llm.arrays import mix, opens_run, unfold
 from martkit.llm.batches import Columns, map_groups, map_texts
-from martkit.llm.corpus import ids_and_texts, one_row_per_id
+from martkit.llm.corpus import boxed, ids_and_texts, one_row_per_id, with_decisions
 from martkit.llm.neighbours import occurrences, shared_occurrences
 from martkit.llm.signatures import MultiIndex, distances
 from martkit.llm.steps import store, stores_result
@@ -105,8 +105,7 @@ def group_near_duplicates(
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """Keep the first document of each of the ``group_near_duplicates``, with all its columns."""
     copies = group_near_duplicates(documents, **options).where(~F.col("kept")).select("doc_id")
-    documents = one_row_per_id(documents)
-    return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
+    return with_decisions(boxed(one_row_per_id(documents)), copies, "left_anti").select("row.*")
 
 
 @dataclass(frozen=True)
