@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.grouping import splittable
-from martkit.sources.scratch import materialize
+from martkit.sources.scratch import LatestPass
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 
     Roots themselves, including nodes without an edge to another node, have no row.
     """
-    links = materialize(
+    latest = LatestPass()
+    links = latest.store(
         edges.where(F.col(one_end) != F.col(other_end))
         .select(
             F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
@@ -25,7 +26,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         .distinct()
     )
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = latest.store(_small_star(_large_star(links)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

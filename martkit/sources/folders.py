@@ -1,9 +1,15 @@
-"""The few folder operations that DataFrame readers and writers do not offer."""
+"""The few folder operations that DataFrame readers and writers do not offer.
+
+Only a folder that this process made can be removed. What earlier runs or other programs wrote is
+left to its owner's retention policy.
+"""
 
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_made_here: set[str] = set()
+
 
 class Folder:
     """A folder on any file system that the Spark session can reach."""
@@ -27,6 +33,13 @@ class Folder:
         if not self._files.mkdirs(self._path):
             raise OSError(f"cannot create {self.uri}")
 
+    def create_new(self) -> None:
+        """Create a folder that must not exist yet, and so belongs to this process."""
+        if self.exists():
+            raise FileExistsError(self.uri)
+        self.create()
+        _made_here.add(self.uri)
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -35,22 +48,45 @@ class Folder:
         matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
         return matches[-1].getPath().getName() if matches else None
 
+    def names(self, pattern: str) -> list[str]:
+        """Return the names in the folder that match a glob pattern, in alphabetical order."""
+        matches = self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
+        return sorted(match.getPath().getName() for match in matches)
+
     def rename(self, target: "Folder") -> None:
-        """Give the folder a new path, which must not be taken."""
+        """Give the folder a new path, which must not be taken. Whose folder it is stays known."""
         if target.exists():
             raise FileExistsError(target.uri)
         if not self._files.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.uri} to {target.uri}")
+        if not _made_here.isdisjoint([self.uri, self.uri.rpartition("/")[0]]):
+            _made_here.discard(self.uri)
+            _made_here.add(target.uri)
+
+    def remove_if_own(self) -> bool:
+        """Remove the folder if this process made it, and tell whether it did."""
+        if self.uri not in _made_here:
+            return False
+        self._files.delete(self._path, True)
+        _made_here.discard(self.uri)
+        return True
+
+
+class NewFolder(Folder):
+    """A folder that is created here, inside ``parent`` and under a name never used before."""
 
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}{uuid4().hex}")
+        self.create_new()
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named folder inside ``parent``, removed on request or when Spark exits."""
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed on request or when Spark exits."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/scratch_{uuid4().hex}")
-        self.create()
+        super().__init__(spark, parent, "scratch_")
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        self._files.delete(self._path, True)
-        self._files.cancelDeleteOnExit(self._path)
+        if self.remove_if_own():
+            self._files.cancelDeleteOnExit(self._path)

@@ -1,7 +1,7 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -33,20 +33,44 @@ def unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}_{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, *, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, *more: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of the files.
 
     This cuts the lineage and freezes values that would differ if a lost task were recomputed.
     Unlike a checkpoint, the files can be read column by column and tell the planner their true
-    size. They last until the enclosing ``scratch_scope`` ends, or else until Spark exits.
+    size. They last until the enclosing ``scratch_scope`` ends, or else until Spark exits. Any
+    ``more`` frames with the same columns are added one after the other.
     """
-    spark = rows.sparkSession
+    return _write([rows, *more])[0]
+
+
+class LatestPass:
+    """The state of an iterative job. Storing a pass frees the files of the one before it."""
+
+    def __init__(self):
+        self._folder: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the next pass, which may be derived from the last."""
+        stored, folder = _write([rows])
+        self.free()
+        self._folder = folder
+        return stored
+
+    def free(self) -> None:
+        """Remove the stored pass, once nothing needs it."""
+        if self._folder is not None:
+            self._folder.remove()
+
+
+def _write(parts: Sequence[DataFrame]) -> tuple[DataFrame, TemporaryFolder]:
+    spark = parts[0].sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
     if (scope := _scope.get()) is not None:
         scope.append(folder)
-    path = f"{folder.uri}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    for part in parts:
+        part.write.parquet(folder.uri, mode="append")
+    return spark.read.schema(parts[0].schema).parquet(folder.uri), folder
 
 
 @contextmanager

@@ -6,8 +6,9 @@ A write goes to a hidden folder and is published by renaming it::
 
 Appending publishes a batch in the latest version. Replacing publishes a new version and points
 the catalog at it. A table can therefore be rewritten from its own rows, and a failed write leaves
-the earlier rows readable. Nothing is ever deleted here: a retention policy may remove all
-versions but the highest once no reader uses them.
+the earlier rows readable. Two replaced versions stay for readers that are still open; older ones
+are removed if this process wrote them. Those of earlier runs are never deleted here: a retention
+policy may remove all versions but the highest once no reader uses them.
 
 Like Spark's streaming checkpoints, this needs a file system that renames folders atomically, and
 one writer per table at a time.
@@ -15,17 +16,18 @@ one writer per table at a time.
 
 import re
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martkit.sources.folders import Folder
+from martkit.sources.folders import Folder, NewFolder
 from martkit.sources.schemas import conform
 from martkit.sources.scratch import unused_path
 
 _VERSION = "version-"
 _BATCH = "batch-"
+_PENDING = "_pending-"
+_SPARE_VERSIONS = 2
 
 
 class Database:
@@ -72,6 +74,7 @@ class Table:
     """
 
     def __init__(self, database: Database, name: str, schema: StructType):
+        self.database = database
         self.spark = database.spark
         self.name = name
         self.schema = schema
@@ -80,9 +83,13 @@ class Table:
         if not self._folder.last(f"{_VERSION}*"):
             if self._folder.last("*") or self.spark.catalog.tableExists(self.qualified_name):
                 raise ValueError(f"{self.qualified_name} exists, but not as a versioned table")
-            _next_child(self._folder, _VERSION).create()
+            _next_child(self._folder, _VERSION).create_new()
         self._register()
 
+    def is_loaded(self) -> bool:
+        """Tell whether a write has finished since the table was created or emptied."""
+        return self._last_batch() is not None
+
     def read(self) -> DataFrame:
         """Return the rows stored now; later writes do not change the result."""
         version = self._version()
@@ -103,20 +110,39 @@ class Table:
             self._publish_version(rows, tag)
 
     def truncate(self) -> None:
-        """Empty the table and keep its schema."""
-        if self._last_batch():
-            _next_child(self._folder, _VERSION).create()
+        """Empty the table and keep its schema. The old rows stay in a replaced version."""
+        if self.is_loaded():
+            _next_child(self._folder, _VERSION).create_new()
             self._register()
 
-    def compact(self) -> None:
-        """Rewrite many small batches as one, which keeps the last batch's tag for a retry."""
+    def expire(self, spare: int = 0) -> list[str]:
+        """Remove the replaced versions that this process wrote, but for the latest ``spare`` ones.
+
+        Return the paths of those that stay because an earlier run wrote them.
+        """
+        names = self._folder.names(f"{_VERSION}*")
+        replaced = [self._folder / name for name in names[: -1 - spare]]
+        return [version.uri for version in replaced if not version.remove_if_own()]
+
+    def read_all_versions(self) -> DataFrame:
+        """Return every row that can still be read from the table's files."""
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(self._folder.uri)
+
+    def compact(self, rows: DataFrame | None = None) -> None:
+        """Rewrite many small batches as one, which keeps the last batch's tag for a retry.
+
+        ``rows`` may give the table's rows in a better order, or only those that are still needed.
+        """
         if last := self._last_batch():
-            self._publish_version(self.read(), last.partition(".")[2] or None)
+            rows = self.read() if rows is None else rows
+            self._publish_version(rows, last.partition(".")[2] or None)
 
     def _publish_version(self, rows: DataFrame, tag: str | None) -> None:
         version = _next_child(self._folder, _VERSION)
         self._publish(rows, version, inside=_next_child(version, _BATCH, tag).name)
         self._register()
+        self.expire(_SPARE_VERSIONS)
 
     def _bears(self, tag: str | None) -> bool:
         return tag is not None and self._version().last(f"{_BATCH}*.{tag}") is not None
@@ -128,9 +154,13 @@ class Table:
         return self._version().last(f"{_BATCH}*")
 
     def _publish(self, rows: DataFrame, target: Folder, inside: str = "") -> None:
-        pending = self._folder / f"_pending-{uuid4().hex}"
-        conform(rows, self.schema, self.name).write.parquet(f"{pending.uri}/{inside}")
-        pending.rename(target)
+        rows = conform(rows, self.schema, self.name)
+        pending = NewFolder(self.spark, self._folder.uri, _PENDING)
+        try:
+            rows.write.parquet(f"{pending.uri}/{inside}", mode="append")
+            pending.rename(target)
+        finally:
+            pending.remove_if_own()
 
     def _register(self) -> None:
         if self.spark.catalog.tableExists(self.qualified_name):

@@ -11,7 +11,7 @@ from martkit.operators.merge import add_to_totals, append_with_keys
 from martkit.session import concurrently
 from martkit.sources.inputs import read_checked_table, read_table
 from martkit.sources.schemas import BIGINT, TEXT, SchemaMismatch, schema_of
-from martkit.sources.scratch import materialize, scratch_scope, shared_folder
+from martkit.sources.scratch import LatestPass, materialize, scratch_scope, shared_folder
 from martkit.sources.tables import Database
 from tests.support import rows_of
 
@@ -71,6 +71,18 @@ def test_a_table_can_be_replaced_from_itself_under_an_open_reader(table, things)
     assert rows_of(earlier, "id") == [(1,), (2,)]
 
 
+def test_replacing_keeps_few_versions_and_never_removes_an_earlier_runs(spark, location, things):
+    earlier = Path(location, "things", "version-00000001")
+    things(1, 2).write.parquet(str(earlier / "batch-00000001"))
+    table = Database(spark, location).table("things", SCHEMA)
+    for number in range(50):
+        table.replace(things(number, number).coalesce(1))
+    assert ids(table) == [49] and len(list(earlier.parent.iterdir())) == 4
+    table.truncate()
+    assert [urlparse(path).path for path in table.expire()] == [str(earlier)]
+    assert rows_of(table.read_all_versions(), "id") == [(1,), (2,)]
+
+
 def test_a_tagged_write_happens_once_even_after_compaction(table, things):
     for number in (1, 1, 11, 2):
         table.append(things(number, number), tag=f"batch_{number}")
@@ -127,6 +139,14 @@ def test_scratch_files_go_when_their_scope_ends(spark):
     assert kept.count() == 1
 
 
+def test_each_pass_frees_the_one_before(spark):
+    latest = LatestPass()
+    first = latest.store(spark.range(3))
+    path = Path(urlparse(first.inputFiles()[0]).path)
+    assert latest.store(first.where("id > 0")).count() == 2
+    assert not path.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
