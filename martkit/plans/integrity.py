@@ -48,9 +48,17 @@ def check_input_keys(spark: SparkSession, source: Source) -> DataFrame:
 
     All other jobs rely on that. Of a table's ``filas``, ``copias`` repeat another row and do no
     harm. ``sin_clave`` counts rows with a null in the key, and ``claves_en_conflicto`` keys whose
-    rows differ; both should be 0.
+    rows differ; both should be 0. Sale lines have no key, so equal ones are neither copies nor in
+    conflict; ``sin_clave`` counts those that do not name their sale.
     """
-    return stack(_check_key(name, read_table(spark, source, name)) for name in KEYS)
+    lines = read_table(spark, source, "detadoc").select(
+        F.lit("detadoc").alias("tabla"),
+        F.count("*").alias("filas"),
+        F.lit(0).alias("copias"),
+        F.count_if(any_null(*SALE)).alias("sin_clave"),
+        F.lit(0).alias("claves_en_conflicto"),
+    )
+    return stack([*(_check_key(name, read_table(spark, source, name)) for name in KEYS), lines])
 
 
 def _check_key(table: str, rows: DataFrame) -> DataFrame:

@@ -13,6 +13,11 @@ WITH keyed (tabla, parts, content) AS (
     UNION ALL SELECT 'ordenes_compra', [orden_id::VARCHAR], t::VARCHAR FROM ordenes_compra t
     UNION ALL SELECT 'detalle_ordenes_compra', [detalle_orden_id::VARCHAR], t::VARCHAR
         FROM detalle_ordenes_compra t
+    UNION ALL SELECT 'detadoc_llegadas', [documento, tipodoc, nrolinea::VARCHAR, fechacarga::VARCHAR],
+        t::VARCHAR FROM detadoc_llegadas t
+    UNION ALL SELECT 'medicamentos', [medicamento_id::VARCHAR], t::VARCHAR FROM medicamentos t
+    UNION ALL SELECT 'lotes', [lote_id::VARCHAR], t::VARCHAR FROM lotes t
+    UNION ALL SELECT 'stock', [stock_id::VARCHAR], t::VARCHAR FROM stock t
 ), per_key AS (
     SELECT tabla, list_count(parts) < len(parts) AS keyless, count(*) AS n,
            count(DISTINCT content) AS variants
@@ -24,3 +29,5 @@ SELECT tabla, sum(n)::BIGINT AS filas, sum(n - variants)::BIGINT AS copias,
        count(*) FILTER (variants > 1 AND NOT keyless) AS claves_en_conflicto
 FROM per_key
 GROUP BY tabla
+UNION ALL
+SELECT 'detadoc', count(*), 0, count(*) FILTER (documento IS NULL OR tipodoc IS NULL), 0 FROM detadoc

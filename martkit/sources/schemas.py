@@ -1,6 +1,9 @@
 """Declared schemas of the input tables, and checks of data against a schema."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -40,6 +43,12 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], **columns: DataType) -> DataFrame:
+    """A few rows as literals, which unlike ``createDataFrame`` start no Python workers."""
+    records = [F.struct(*map(F.lit, row)).cast(schema_of(**columns)) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
+
+
 SALES_SCHEMAS = {
     "documento": schema_of(
         documento=TEXT,
@@ -104,15 +113,55 @@ PURCHASING_SCHEMAS = {
     ),
 }
 
-INPUT_SCHEMAS = SALES_SCHEMAS | PURCHASING_SCHEMAS
+INVENTORY_SCHEMAS = {
+    "medicamentos": schema_of(
+        medicamento_id=BIGINT,
+        nombre_generico=TEXT,
+        nombre_comercial=TEXT,
+        tipo=TEXT,
+        unidad_manejo=TEXT,
+        prioridad=TEXT,
+        costo_unitario_ultima_compra=CENTS,
+        precio_unitario_venta=CENTS,
+    ),
+    "lotes": schema_of(
+        lote_id=BIGINT,
+        medicamento_id=BIGINT,
+        codigo_lote=TEXT,
+        fecha_vencimiento=DATE,
+        fecha_ingreso=TIME,
+        cantidad_inicial=INT,
+        estado=TEXT,
+    ),
+    "stock": schema_of(
+        stock_id=BIGINT, lote_id=BIGINT, organizacion_id=BIGINT, cantidad_actual=INT
+    ),
+}
+
+# The sale lines again, numbered and with the time of each arrival, for loads that add to a table.
+ARRIVAL_SCHEMAS = {
+    "detadoc_llegadas": schema_of(
+        documento=TEXT,
+        tipodoc=TEXT,
+        nrolinea=INT,
+        producto=TEXT,
+        cantidad=QUANTITY,
+        precunit=PRICE,
+        fechacarga=TIME,
+    )
+}
+
+INPUT_SCHEMAS = SALES_SCHEMAS | ARRIVAL_SCHEMAS | PURCHASING_SCHEMAS | INVENTORY_SCHEMAS
 
-# The columns that identify a sale and an instalment.
+# The columns that identify a sale, a numbered line and an instalment.
 SALE = ["documento", "tipodoc"]
+LINE = [*SALE, "nrolinea"]
 INSTALMENT = [*SALE, "nrocuota"]
 
 # Each table's key. It is never null, and rows that share it are exact copies. Sale lines have none.
 KEYS = {name: schema.names[:1] for name, schema in INPUT_SCHEMAS.items() if name != "detadoc"} | {
     "documento": SALE,
+    "detadoc_llegadas": [*LINE, "fechacarga"],
     "cronograma": INSTALMENT,
     "cliente": ["cliente", "fechacarga"],
     "multitabla": ["tipo", "valor"],

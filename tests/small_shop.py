@@ -48,6 +48,18 @@ LINES = [
     ("404", "F", "PR99", 1, 1),
 ]
 
+LINE_ARRIVALS = [
+    ("001", "F", 1, "PR01", 10, 2000, "2006-01-02"),
+    ("001", "F", 1, "PR01", 10, 2000, "2006-01-02"),
+    # Sent again with another quantity, and a line that comes four years after its header.
+    ("001", "F", 1, "PR01", 99, 2000, "2009-05-01"),
+    ("001", "F", 3, "PR02", None, 1, "2010-01-01"),
+    # Both come before their header.
+    ("006", "F", 1, "PR01", 2, 99, "2006-01-03"),
+    ("006", "F", 1, "PR01", 1, 99, "2006-01-02"),
+    ("404", "F", 1, "PR99", 1, 1, "2006-01-02"),
+]
+
 INSTALMENTS = [
     ("001", "F", 1, 10000, "2006-02-01", "2006-01-02 08:00"),
     ("001", "F", 2, "10000.01", "2006-06-30", "2006-07-01"),
@@ -95,6 +107,7 @@ BIG_ID = 2**40
 TABLES = {
     "documento": HEADERS,
     "detadoc": LINES,
+    "detadoc_llegadas": LINE_ARRIVALS,
     "cronograma": INSTALMENTS,
     "cliente": CUSTOMERS,
     "producto": [
@@ -135,4 +148,26 @@ TABLES = {
         (14, 404, 2, 0, "1.50", "0.00"),
         (BIG_ID, BIG_ID, BIG_ID, 500, "0.45", "225.00"),
     ],
+    "medicamentos": [
+        {"medicamento_id": 1, "costo_unitario_ultima_compra": "2.50"},
+        {"medicamento_id": BIG_ID},
+    ],
+    "lotes": [
+        (1, 1, "L1", "2024-12-31", None, 10, "Disponible"),
+        (2, 1, "L2", "2025-01-01", None, 10, "disponible"),
+        (3, BIG_ID, "L3", "2025-01-31", None, 10, "Disponible"),
+        (BIG_ID, 1, None, None, None, None, "Agotado"),
+    ],
+    "stock": [
+        (1, 1, 7, 4),
+        (2, 1, 7, 4),
+        (3, 2, 7, 1),
+        (4, 3, 7, 20),
+        (5, BIG_ID, 8, 2),
+        (6, 404, 8, 30),
+        (7, None, 8, 500),
+        (8, 1, None, 9),
+        (9, 1, 9, 0),
+        (BIG_ID, 1, 7, -3),
+    ],
 }

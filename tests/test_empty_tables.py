@@ -4,7 +4,7 @@ from martkit.jobs import JOBS
 
 # Checks and load reports have their rows even when there is nothing to count.
 FIXED_ROWS = {
-    "check_input_keys": 11,
+    "check_input_keys": 16,
     "check_mart_constraints": 25,
     "check_purchasing_foreign_keys": 2,
     "check_sales_foreign_keys": 12,
