@@ -1,7 +1,8 @@
 """Filling a whole pharmacy database: empty it, write parents before children, check the links."""
 
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,22 @@ from pyspark.sql import functions as F
 from martkit.operators.foreign_keys import id_span
 from martkit.operators.grouping import splittable, stack
 from martkit.pharmacy.generator import PharmacyGenerator
-from martkit.pharmacy.schemas import CORE_SCHEMAS, SCHEMAS, foreign_keys, id_column
+from martkit.pharmacy.schemas import (
+    CHILDREN_FIRST,
+    CORE_SCHEMAS,
+    GENERATED_SCHEMAS,
+    SCHEMAS,
+    foreign_keys,
+    id_column,
+)
 from martkit.session import concurrently, side_by_side
 from martkit.sources.inputs import Source, read_table
 from martkit.sources.jdbc import JdbcDatabase
+from martkit.sources.schemas import BIGINT, FLAG, INT, TEXT, literal_rows
 from martkit.sources.scratch import scratch_scope
-from martkit.sources.tables import Database
+from martkit.sources.tables import Database, Table
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -82,11 +93,47 @@ def store(database: Database, name: str, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
-def empty_tables(database: Database, names: Sequence[str] = tuple(SCHEMAS)) -> None:
+def empty_tables(database: Database, names: Sequence[str] = tuple(SCHEMAS)) -> list[Table]:
     """Empty those of the named tables that exist, children first, so no row is ever orphaned."""
-    for name in reversed(SCHEMAS):
-        if name in names and database.holds(name):
-            database.table(name, SCHEMAS[name]).truncate()
+    tables = [table for table in _stored_tables(database) if table.name in names]
+    for table in tables:
+        table.truncate()
+    return tables
+
+
+def expire_old_rows(tables: Sequence[Table]) -> None:
+    """Remove the tables' replaced versions, and name those that only their owner may remove."""
+    for table in tables:
+        if left := table.expire():
+            log.warning("%s keeps versions from earlier runs: %s", table.name, ", ".join(left))
+
+
+def reset_pharmacy(spark: SparkSession, location: str) -> DataFrame:
+    """Empty every pharmacy table at a location, forecasts included, children first.
+
+    Schemas stay and ids start at 1 again. A missing table stays missing, with a warning. Returns
+    per ``tabla`` its ``orden``, whether it ``existe``, its rows ``antes``, and the rows that can
+    still be read from its files ``despues``. Those are none, unless an earlier run wrote them:
+    such versions are no longer part of the table, but they are named in a warning and not deleted.
+    """
+    database = open_pharmacy(spark, location)
+    tables = _stored_tables(database)
+    before = concurrently(spark, lambda table: table.read().count(), tables)
+    expire_old_rows(empty_tables(database))
+    after = concurrently(spark, lambda table: table.read_all_versions().count(), tables)
+    counts = {table.name: pair for table, *pair in zip(tables, before, after)}
+    rows = []
+    for place, name in enumerate(CHILDREN_FIRST, start=1):
+        if name not in counts:
+            log.warning("there is no table %s to empty", name)
+        rows.append((place, name, name in counts, *counts.get(name, (None, None))))
+    return literal_rows(
+        spark, rows, orden=INT, tabla=TEXT, existe=FLAG, antes=BIGINT, despues=BIGINT
+    )
+
+
+def _stored_tables(database: Database) -> list[Table]:
+    return [database.table(name, SCHEMAS[name]) for name in CHILDREN_FIRST if database.holds(name)]
 
 
 def fill_pharmacy(
@@ -97,9 +144,10 @@ def fill_pharmacy(
     Children are drawn from their parents as stored, so no table is computed twice. Independent
     tables are written side by side. ``with_trade`` adds sales, their lines and stock movements.
     """
+    generate = replace(generate, numbered_parents=True)
     write = partial(store, database)
     together = partial(side_by_side, database.spark)
-    empty_tables(database)
+    emptied = empty_tables(database)
     units, staff, patients, medicines = together(
         lambda: write("organizaciones", generate.organizations(sizes.organizations)),
         lambda: write("personal", generate.staff(sizes.staff)),
@@ -134,7 +182,8 @@ def fill_pharmacy(
 
     with scratch_scope():
         together(supply_chain, dispensing)
-    return check_pharmacy(database, tuple(SCHEMAS if with_trade else CORE_SCHEMAS))
+    expire_old_rows(emptied)
+    return check_pharmacy(database, tuple(GENERATED_SCHEMAS if with_trade else CORE_SCHEMAS))
 
 
 def check_pharmacy(database: Database, names: Sequence[str] = tuple(CORE_SCHEMAS)) -> DataFrame:
@@ -171,7 +220,7 @@ def copy_to_database(
     database: Database, target: JdbcDatabase, names: Sequence[str] = tuple(CORE_SCHEMAS)
 ) -> None:
     """Insert stored tables into a relational database, parents first; after a stop, call again."""
-    for name, schema in SCHEMAS.items():
+    for name, schema in GENERATED_SCHEMAS.items():
         if name in names:
             target.create_table(name, schema, id_column(name))
             target.insert_missing(database.table(name, schema).read(), name, id_column(name))

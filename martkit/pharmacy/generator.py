@@ -31,12 +31,14 @@ class PharmacyGenerator:
     """Generates tables for a seed, with dates placed around ``as_of``.
 
     Ids count from 1. Draws are independent and uniform unless the vocabulary gives weights. A
-    table with no eligible parent comes out empty.
+    table with no eligible parent comes out empty. ``numbered_parents`` promises that all parents
+    are whole generated tables, which saves examining and sorting their ids.
     """
 
     spark: SparkSession
     seed: int = DEFAULT_SEED
     as_of: date = DEFAULT_AS_OF
+    numbered_parents: bool = False
 
     def organizations(self, n: int) -> DataFrame:
         """Hospital units that hold stock, each with a site and an area."""
@@ -112,12 +114,12 @@ class PharmacyGenerator:
     def order_lines(self, orders: DataFrame, medicines: DataFrame, n: int) -> DataFrame:
         """Order lines within 10% of the medicine's last cost; subtotals use the unrounded cost."""
         table = self._table("detalle_ordenes_compra")
-        catalog = _pool(medicines, "medicamento_id", "costo_unitario_ultima_compra")
+        catalog = self._pool(medicines, "medicamento_id", "costo_unitario_ultima_compra")
         quantity = table.draws.integer("quantity", 10, 500).cast("int")
         factor = table.draws.decimal("factor", "0.9", "1.1", places=6)
         cost = F.col("costo_unitario_ultima_compra") * factor
         return table.fill(
-            table.with_parents(table.ids(n), _pool(orders, "orden_id"), catalog),
+            table.with_parents(table.ids(n), self._pool(orders, "orden_id"), catalog),
             cantidad_solicitada=quantity,
             costo_unitario_compra=to_cents(cost),
             subtotal=to_cents(quantity * cost),
@@ -161,8 +163,13 @@ class PharmacyGenerator:
     def lots(self, receipt_lines: DataFrame, at_most: int) -> DataFrame:
         """One lot per receipt line, lowest id first. Its state does not depend on its expiry."""
         table = self._table("lotes")
+        line = F.col("detalle_recepcion_id")
+        if self.numbered_parents:
+            rows = receipt_lines.where(line <= at_most).withColumn(table.id, line)
+        else:
+            rows = first_rows(receipt_lines, table.id, [line], at_most)
         return table.fill(
-            first_rows(receipt_lines, table.id, ["detalle_recepcion_id"], at_most),
+            rows,
             fecha_ingreso=self._time_last_year(table.draws, "entered"),
             cantidad_inicial=F.col("cantidad_recibida"),
             estado=table.draws.weighted_choice("state", words.LOT_STATES),
@@ -176,7 +183,7 @@ class PharmacyGenerator:
             numbered_range(self.spark, "attempt", attempts),
             Draws(self.seed, "stock", "attempt"),
             Pool.numbered(available.select("lote_id", "cantidad_inicial"), "lote_id"),
-            _pool(organizations, "organizacion_id"),
+            self._pool(organizations, "organizacion_id"),
             table.id,
         )
         on_hand = table.draws.integer("quantity", 0, F.col("cantidad_inicial"))
@@ -185,7 +192,7 @@ class PharmacyGenerator:
     def prescriptions(self, patients: DataFrame, staff: DataFrame, n: int) -> DataFrame:
         """Prescriptions of the last year, written by doctors, active or not."""
         table = self._table("recetas")
-        parents = _pool(patients, "paciente_id"), _staff_pool(staff, words.DOCTOR)
+        parents = self._pool(patients, "paciente_id"), _staff_pool(staff, words.DOCTOR)
         return table.fill(
             table.with_parents(table.ids(n), *parents),
             fecha_emision=table.draws.day("issued", self._years_on(-1), self.as_of),
@@ -198,7 +205,7 @@ class PharmacyGenerator:
     ) -> DataFrame:
         """Prescription lines: a medicine, a quantity and a dosage."""
         table = self._table("detalle_recetas")
-        parents = _pool(prescriptions, "receta_id"), _pool(medicines, "medicamento_id")
+        parents = self._pool(prescriptions, "receta_id"), self._pool(medicines, "medicamento_id")
         return table.fill(
             table.with_parents(table.ids(n), *parents),
             cantidad=table.draws.integer("quantity", 1, 30),
@@ -214,8 +221,8 @@ class PharmacyGenerator:
         sum of its lines.
         """
         headers, details = self._table("ventas"), self._table("detalle_ventas")
-        people = _pool(patients, "paciente_id"), _staff_pool(staff, words.PHARMACIST)
-        catalog = _pool(medicines, "medicamento_id", "precio_unitario_venta")
+        people = self._pool(patients, "paciente_id"), _staff_pool(staff, words.PHARMACIST)
+        catalog = self._pool(medicines, "medicamento_id", "precio_unitario_venta")
         line_count = 2 * n if all(pool.size for pool in people) else 0
         line, price = F.col(details.id), F.col("precio_unitario_venta")
         quantity = details.draws.integer("quantity", 1, 30).cast("int")
@@ -272,6 +279,10 @@ class PharmacyGenerator:
     def _table(self, name: str) -> "_TablePlan":
         return _TablePlan(self.spark, name, Draws(self.seed, name, id_column(name)))
 
+    def _pool(self, parents: DataFrame, key: str, *carried: str) -> Pool:
+        columns = parents.select(key, *carried)
+        return Pool.counted(columns, key) if self.numbered_parents else Pool.of(columns, key)
+
     def _years_on(self, years: int) -> date:
         return add_years(self.as_of, years)
 
@@ -304,10 +315,6 @@ class _TablePlan:
         return rows.withColumns(values).to(SCHEMAS[self.name])
 
 
-def _pool(parents: DataFrame, key: str, *carried: str) -> Pool:
-    return Pool.of(parents.select(key, *carried), key)
-
-
 def _staff_pool(staff: DataFrame, *roles: str) -> Pool:
     holders = staff.where(F.col("cargo").isin(*roles))
     return Pool.numbered(holders.select("personal_id"), "personal_id")

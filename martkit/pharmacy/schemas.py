@@ -1,4 +1,4 @@
-"""The pharmacy's tables, parents before children. The first column of each is its id."""
+"""The pharmacy's tables. The first column of each generated table is its id."""
 
 from collections.abc import Iterable
 
@@ -7,7 +7,9 @@ from martkit.sources.schemas import (
     BIGINT,
     CENTS,
     DATE,
+    DOUBLE,
     INT,
+    INVENTORY_SCHEMAS,
     PURCHASING_SCHEMAS,
     TEXT,
     TIME,
@@ -20,16 +22,7 @@ CORE_SCHEMAS = {
     "pacientes": schema_of(
         paciente_id=BIGINT, nombre=TEXT, fecha_nacimiento=DATE, genero=TEXT, tipo_seguro=TEXT
     ),
-    "medicamentos": schema_of(
-        medicamento_id=BIGINT,
-        nombre_generico=TEXT,
-        nombre_comercial=TEXT,
-        tipo=TEXT,
-        unidad_manejo=TEXT,
-        prioridad=TEXT,
-        costo_unitario_ultima_compra=CENTS,
-        precio_unitario_venta=CENTS,
-    ),
+    "medicamentos": INVENTORY_SCHEMAS["medicamentos"],
     "ordenes_compra": PURCHASING_SCHEMAS["ordenes_compra"],
     "detalle_ordenes_compra": PURCHASING_SCHEMAS["detalle_ordenes_compra"],
     "recepciones": schema_of(
@@ -59,9 +52,7 @@ CORE_SCHEMAS = {
         cantidad_inicial=INT,
         estado=TEXT,
     ),
-    "stock": schema_of(
-        stock_id=BIGINT, lote_id=BIGINT, organizacion_id=BIGINT, cantidad_actual=INT
-    ),
+    "stock": INVENTORY_SCHEMAS["stock"],
     "recetas": schema_of(
         receta_id=BIGINT,
         paciente_id=BIGINT,
@@ -109,7 +100,21 @@ TRADE_SCHEMAS = {
     ),
 }
 
-SCHEMAS = CORE_SCHEMAS | TRADE_SCHEMAS
+GENERATED_SCHEMAS = CORE_SCHEMAS | TRADE_SCHEMAS
+
+# Forecasts come from a model, one per medicine and month, and have no id of their own.
+FORECASTS = "pronosticos_demanda"
+
+SCHEMAS = GENERATED_SCHEMAS | {
+    FORECASTS: schema_of(medicamento_id=BIGINT, mes=DATE, demanda=BIGINT, pronostico=DOUBLE)
+}
+
+# The order in which tables are emptied: every child comes before its parents.
+CHILDREN_FIRST = """
+    movimientos_inventario detalle_ventas ventas detalle_recetas recetas stock lotes
+    detalle_recepciones recepciones detalle_ordenes_compra ordenes_compra pronosticos_demanda
+    medicamentos personal pacientes organizaciones
+""".split()
 
 
 def id_column(table: str) -> str:
@@ -119,10 +124,10 @@ def id_column(table: str) -> str:
 
 def foreign_keys(tables: Iterable[str]) -> list[ForeignKey]:
     """The foreign keys of these tables: each column that is named like another table's id."""
-    owners = {id_column(table): table for table in SCHEMAS}
+    owners = {id_column(table): table for table in GENERATED_SCHEMAS}
     return [
         ForeignKey(table, (column,), owners[column])
         for table in tables
-        for column in SCHEMAS[table].names[1:]
-        if column in owners
+        for column in SCHEMAS[table].names
+        if owners.get(column, table) != table
     ]

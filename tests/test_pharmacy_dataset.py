@@ -1,12 +1,17 @@
 """Filling, refilling and reloading a stored pharmacy."""
 
 import math
+from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from martkit.models.demand import forecast_medicine_demand
+from martkit.operators.merge import next_key
 from martkit.pharmacy import populate
-from martkit.pharmacy.dataset import Sizes, check_pharmacy, open_pharmacy, store
+from martkit.pharmacy.completion import complete_pharmacy, fill_table
+from martkit.pharmacy.dataset import Sizes, check_pharmacy, open_pharmacy, reset_pharmacy, store
 from martkit.pharmacy.generator import PharmacyGenerator
 from martkit.pharmacy.orders import (
     ORDER_LINES,
@@ -15,7 +20,7 @@ from martkit.pharmacy.orders import (
     order_book,
     reload_purchasing,
 )
-from martkit.pharmacy.schemas import CORE_SCHEMAS, SCHEMAS
+from martkit.pharmacy.schemas import CHILDREN_FIRST, CORE_SCHEMAS, SCHEMAS, foreign_keys
 from martkit.sources.inputs import read_table, read_tables
 from martkit.sources.schemas import SchemaMismatch
 from tests.small_shop import BIG_ID
@@ -116,9 +121,66 @@ def test_purchasing_can_be_reloaded_from_its_own_tables(spark, shop, pharmacy):
     reloaded = contents(pharmacy, names)
     assert [row[:2] for row in reloaded[ORDERS]] == list(enumerate([8, 77, None, 77, 100], 1))
     assert [row[:2] for row in reloaded[ORDER_LINES]] == list(enumerate([1, 1, 2, 2, 2, 3, 5], 1))
+    for name in names:
+        files = spark.read.parquet(f"{pharmacy.folder.uri}/{name}", recursiveFileLookup=True)
+        assert rows_of(files) == reloaded[name]
 
 
 def test_a_reload_that_would_mislink_receipts_is_refused(spark, shop, pharmacy, location):
     populate.populate_receipts(spark, shop, location=location)
     with pytest.raises(ValueError, match="recepciones.orden_id"):
         reload_purchasing(pharmacy, *read_tables(spark, shop, ORDERS, ORDER_LINES))
+
+
+def test_tables_are_emptied_before_their_parents():
+    assert sorted(CHILDREN_FIRST) == sorted(SCHEMAS)
+    for key in foreign_keys(SCHEMAS):
+        assert CHILDREN_FIRST.index(key.child) < CHILDREN_FIRST.index(key.parent)
+
+
+def test_a_reset_clears_forecasts_too_and_passes_missing_tables(
+    spark, shop, pharmacy, location, caplog
+):
+    forecast_medicine_demand(spark, shop, location=location)
+    for size in 9, 4:
+        fill_table(spark, location, "personal", size)
+    report = rows_of(reset_pharmacy(spark, location))
+    assert [row for row in report if row[2]] == [
+        (12, "pronosticos_demanda", True, 12, 0),
+        (14, "personal", True, 4, 0),
+    ]
+    assert report[0] == (1, "movimientos_inventario", False, None, None) and len(report) == 16
+    assert caplog.text.count("there is no table") == 14
+    assert next_key(pharmacy.table("personal", SCHEMAS["personal"]), "personal_id") == 1
+    left = set(Path(location).rglob("*"))
+    assert len(left) == 4 and all(path.is_dir() for path in left)
+    reset_pharmacy(spark, location)
+    assert set(Path(location).rglob("*")) == left
+
+
+def test_table_by_table_gives_the_same_pharmacy_as_one_run(spark, pharmacy, location, tmp_path):
+    populate.populate_pharmacy(spark, {}, location=str(tmp_path), sizes=Sizes.for_staff(20))
+    fill_table(spark, location, "personal", 20)
+    complete_pharmacy(spark, location)
+    in_one_run = open_pharmacy(spark, str(tmp_path))
+    assert contents(pharmacy, CORE_SCHEMAS) == contents(in_one_run, CORE_SCHEMAS)
+
+
+def test_a_pharmacy_is_completed_from_stored_parents_with_gaps(spark, shop, pharmacy, location):
+    given = {"personal": "personal_hospital", "medicamentos": "medicamentos", ORDERS: ORDERS}
+    for name, table in given.items():
+        store(pharmacy, name, read_table(spark, shop, table))
+    parents, links = contents(pharmacy, given), defaultdict(list)
+    for table, *row in rows_of(complete_pharmacy(spark, location)):
+        links[table].append(row)
+    assert contents(pharmacy, given) == parents and links.keys() == CORE_SCHEMAS.keys() - given
+    assert set(rows_of(check_pharmacy(pharmacy, list(links)), "huerfanas")) == {(0,)}
+    assert links["recepciones"] == [[1, 2, 8, None], [2, 5, 8, None], [3, BIG_ID, 8, None]]
+    assert [row[2] for row in links[ORDER_LINES]] == [1] * 20
+    assert [row[2] for row in links["recetas"]] == [3] * 1000
+    assert all(lot == line and medicine == 1 for lot, line, medicine, _ in links["lotes"])
+    assert {row[1] for row in links["stock"]} <= {row[0] for row in links["lotes"] if row[3]}
+
+
+def test_a_table_without_stored_parents_stays_empty(spark, location):
+    assert fill_table(spark, location, "stock", 100).isEmpty()
