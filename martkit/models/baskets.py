@@ -1,18 +1,19 @@
-"""Sets of products that are often sold together, mined with parallel FP-growth."""
+"""Sets of products that are often sold together, counted level by level.
+
+A set is frequent only if its subsets are, so each level extends just the frequent sets of the last
+one. The work follows the true result, and no step depends on how long a basket is.
+"""
 
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.operators.grouping import stack
 from martkit.sources.inputs import Source, read_table
 from martkit.sources.schemas import SALE
-from martkit.sources.scratch import materialize
-
-# FP-growth serializes its trees recursively; a basket of several hundred items overflows the stack.
-_SAFE_BASKET_SIZE = 100
+from martkit.sources.scratch import LatestPass, materialize
 
 
 def products_bought_together(
@@ -29,13 +30,12 @@ def products_bought_together(
     # A product on fewer lines is in no reported set. At most lines / threshold products remain,
     # a number that does not grow with the table, and it bounds the size of every basket.
     frequent = lines.groupBy("producto").count().where(F.col("count") >= threshold)
-    baskets = materialize(
+    baskets = (
         lines.join(materialize(frequent.select("producto")), "producto", "left_semi")
         .groupBy(*SALE)
         .agg(F.collect_set("producto").alias("items"))
-        .where(F.size("items") > 1)
     )
-    return frequent_sets(baskets, SALE, threshold).select(
+    return frequent_sets(baskets, threshold).select(
         F.array_join("items", "|").alias("productos"),
         F.size("items").alias("tamano"),
         F.col("freq").alias("canastas"),
@@ -43,44 +43,40 @@ def products_bought_together(
     )
 
 
-def frequent_sets(baskets: DataFrame, key: list[str], threshold: int) -> DataFrame:
+def frequent_sets(baskets: DataFrame, threshold: int) -> DataFrame:
     """Sorted ``items`` and ``freq`` of all sets of two or more that ``threshold`` baskets contain.
 
-    Very long baskets are kept out of FP-growth, which then runs with its threshold lowered by
-    their number, so it misses no set. Their share of each count is added back by a join.
+    A *branch* stands for ``weight`` baskets that hold a frequent set of ``items`` and the same
+    ``rest`` of later items, any of which might extend the set.
     """
-    sizes = dict(baskets.groupBy(F.size("items")).count().collect())
-    limit = _longest_to_mine(sizes, threshold)
-    long_count = sum(count for size, count in sizes.items() if size > limit)
-    short_count = sum(sizes.values()) - long_count
-    if short_count + long_count < threshold:
-        return baskets.select("items", F.lit(0).cast("bigint").alias("freq")).limit(0)
-    miner = FPGrowth(
-        minSupport=(threshold - long_count - 0.5) / short_count,
-        numPartitions=baskets.sparkSession.sparkContext.defaultParallelism,
-    )
-    mined = miner.fit(baskets.where(F.size("items") <= limit).select("items")).freqItemsets
-    sets = materialize(
-        mined.where(F.size("items") > 1).select(F.array_sort("items").alias("items"), "freq")
+    branches = baskets.select(
+        F.slice("items", 1, 0).alias("items"),
+        F.sort_array("items").alias("rest"),
+        F.lit(1).alias("weight"),
     )
-    item = F.explode("items").alias("item")
-    in_long_baskets = (
-        sets.select("items", item)
-        .join(baskets.where(F.size("items") > limit).select(*key, item), "item")
-        .groupBy("items", *key)
-        .count()
-        .where(F.col("count") == F.size("items"))
-        .select("items", F.lit(1).alias("freq"))
-    )
-    counted = sets.unionByName(in_long_baskets).groupBy("items").agg(F.sum("freq").alias("freq"))
-    return counted.where(F.col("freq") >= threshold)
+    latest, levels = LatestPass(), []
+    while not levels or not levels[-1].isEmpty():
+        extensions = latest.store(_branch_out(branches)).withColumn("item", F.explode("rest"))
+        counts = extensions.groupBy("items", "item").agg(F.sum("weight").alias("freq"))
+        levels.append(materialize(counts.where(F.col("freq") >= threshold)))
+        branches = (
+            extensions.join(levels[-1], ["items", "item"], "left_semi")
+            .groupBy("branch", "items", "weight")
+            .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        )
+    return stack(levels).select(F.array_append("items", F.col("item")).alias("items"), "freq")
 
 
-def _longest_to_mine(baskets_by_size: dict[int, int], threshold: int) -> int:
-    """The safe basket size, or a larger one if that would take more than half off the threshold."""
-    longer = 0
-    for size in sorted(baskets_by_size, reverse=True):
-        longer += baskets_by_size[size]
-        if longer > threshold // 2:
-            return max(size, _SAFE_BASKET_SIZE)
-    return _SAFE_BASKET_SIZE
+def _branch_out(branches: DataFrame) -> DataFrame:
+    """Move each item of a rest into the set. The shuffle merges equal and spreads long baskets."""
+    n_later = F.size("rest") - F.col("place") - 1
+    return (
+        branches.select("*", F.posexplode("rest").alias("place", "item"))
+        .where(n_later > 0)
+        .groupBy(
+            F.array_append("items", F.col("item")).alias("items"),
+            F.slice("rest", F.col("place") + 2, n_later).alias("rest"),
+        )
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("branch", F.monotonically_increasing_id())
+    )

@@ -3,7 +3,8 @@
 A medicine's demand is modelled as its share of the pharmacy's overall volume, with a share of its
 own for each month of the year. Most medicines are ordered too rarely to trust twelve separate
 shares, so the months are shrunk towards their quarter and the quarters towards the year, each by
-as much as the noise in the medicine's orders warrants (empirical Bayes).
+as much as the noise in the medicine's orders warrants (empirical Bayes). A medicine whose months
+repeat from year to year, far more closely than chance explains, keeps its own pattern.
 """
 
 from collections import defaultdict
@@ -15,18 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.money import sum_or_zero
+from martkit.pharmacy.schemas import FORECASTS, SCHEMAS
 from martkit.sources.inputs import Source, read_tables
-from martkit.sources.schemas import BIGINT, DATE, DOUBLE, schema_of
 from martkit.sources.scratch import materialize, scratch_scope
 from martkit.sources.tables import Database
 
-FORECAST_SCHEMA = schema_of(medicamento_id=BIGINT, mes=DATE, demanda=BIGINT, pronostico=DOUBLE)
+# By chance alone, months seldom differ this many times more than one month does between years.
+_CHANCE_RATIO = 3
 
-# The overall volume is assumed to change by no more than this factor from one year to the next.
-_MAX_GROWTH = 1.25
-
-# A month with more than this many times the usual volume says little about medicines' shares.
-_BULK_FACTOR = 3
+# A fraction of an imagined month that breaks the pattern, so a short history proves little.
+_DOUBT = 0.25
 
 _YEAR = tuple(range(1, 13))
 _QUARTERS = [_YEAR[first : first + 3] for first in range(0, 12, 3)]
@@ -47,7 +46,7 @@ def forecast_medicine_demand(
     are learned from; the year's actual ``demanda`` stands beside the forecast for comparison.
     """
     orders, lines = read_tables(spark, source, "ordenes_compra", "detalle_ordenes_compra")
-    table = Database.open(spark, location, "farmacia").table("pronosticos_demanda", FORECAST_SCHEMA)
+    table = Database.open(spark, location, "farmacia").table(FORECASTS, SCHEMAS[FORECASTS])
     quantity = F.col("cantidad_solicitada")
     with scratch_scope():
         monthly = materialize(
@@ -63,17 +62,20 @@ def forecast_medicine_demand(
 def _forecast(monthly: DataFrame, year: int) -> DataFrame:
     in_past = F.col("mes") < date(year, 1, 1)
     volume = _Volume(dict(monthly.where(in_past).groupBy("mes").agg(F.sum("demanda")).collect()))
-    ordinary = in_past & ~F.col("mes").isin(volume.bulk_months)
+    weight, share = F.col("weight"), F.col("demanda") / F.col("total")
+    past, actual = weight * F.col("demanda"), F.when(~in_past, F.col("demanda"))
 
-    def demand(month: int, period: Column) -> Column:
-        return sum_or_zero(F.when(period & (F.month("mes") == month), F.col("demanda")))
+    def in_month(month: int, demand: Column) -> Column:
+        return sum_or_zero(F.when(F.month("mes") == month, demand))
 
     medicines = materialize(
-        monthly.groupBy("medicamento_id")
+        monthly.withColumns(volume.weight_and_total(F.col("mes")))
+        .groupBy("medicamento_id")
         .agg(
-            *(demand(month, ordinary).alias(f"past_{month}") for month in _YEAR),
-            F.array(*(demand(month, ~in_past) for month in _YEAR)).alias("actual"),
-            F.sum(F.when(ordinary, F.col("squares"))).alias("squares"),
+            *(in_month(month, past).alias(f"past_{month}") for month in _YEAR),
+            F.array(*(in_month(month, actual) for month in _YEAR)).alias("actual"),
+            F.sum(weight * weight * F.col("squares")).alias("squares"),
+            F.sum(past * share).alias("squared_shares"),
             F.bool_or(in_past).alias("has_history"),
         )
         .where("has_history")
@@ -88,7 +90,10 @@ def _forecast(monthly: DataFrame, year: int) -> DataFrame:
         for period, parent in observed:
             for month in period:
                 shares[month] = shares[month] + trust * (_share(period) - _share(parent))
+    for month in _YEAR:
+        shares[month] += F.col("recurrence") * F.zeroifnull(_share((month,)) - shares[month])
     forecasts = [F.greatest(shares[month], F.lit(0.0)) * volume.expected(month) for month in _YEAR]
+    medicines = medicines.withColumn("recurrence", _recurrence(volume))
     return medicines.select(
         "medicamento_id",
         F.array(*forecasts).alias("forecasts"),
@@ -105,35 +110,52 @@ class _Volume:
     """The pharmacy's overall demand in past months, and what to expect of it next year.
 
     Medians keep a one-off bulk order from passing for growth or for a season: a month counts as
-    busy only as far as it was busy in most years.
+    busy only as far as it was busy in most years. Every month is learned from, but one that was
+    n times as busy as that month usually is weighs 1 / n^2. A peak that recurs keeps its weight.
     """
 
     def __init__(self, totals: Mapping[date, int]):
         self._totals = totals
+        self.n_months = len(totals)
         by_year = defaultdict(list)
         for month, total in totals.items():
             by_year[month.year].append(total)
         self._usual = {year: median(months) for year, months in by_year.items()}
-        self.bulk_months = [
-            month for month in totals if totals[month] > _BULK_FACTOR * self._usual[month.year]
-        ]
+        busyness = {month: total / self._usual[month.year] for month, total in totals.items()}
+        self._season = {
+            number: median([1, *(busyness[month] for month in totals if month.month == number)])
+            for number in _YEAR
+        }
+        self._weights = {
+            month: min(self._season[month.month] / busyness[month], 1.0) ** 2
+            for month in sorted(totals)
+        }
+
+    def weight_and_total(self, month: Column) -> dict[str, Column]:
+        """How much a past month counts, and its overall demand; null for any other month."""
+        months = F.lit([past.isoformat() for past in self._weights]).cast("array<date>")
+
+        def look_up(values: Mapping[date, float]) -> Column:
+            listed = F.lit([float(values[past]) for past in self._weights]).cast("array<double>")
+            return F.map_from_arrays(months, listed)[month]
+
+        return {"weight": look_up(self._weights), "total": look_up(self._totals)}
 
-    def of(self, months: Sequence[int]) -> int:
-        """The demand in these months of all past years, bulk months aside."""
-        ordinary = self._totals.keys() - self.bulk_months
-        return sum(self._totals[month] for month in ordinary if month.month in months)
+    def of(self, months: Sequence[int]) -> float:
+        """The weighted demand in these months of all past years."""
+        weights = self._weights.items()
+        return sum(weight * self._totals[past] for past, weight in weights if past.month in months)
 
     def expected(self, month: int) -> float:
-        """The demand to expect in this month of next year."""
+        """The demand to expect in this month of next year.
+
+        A rise goes on by the same amount and a fall by the same ratio, so that neither a small
+        first year nor a collapse gives an absurd level.
+        """
         last_year = max(self._usual, default=0)
         level = self._usual.get(last_year, 1)
-        growth = level / self._usual.get(last_year - 1, level)
-        busyness = [
-            total / self._usual[past.year]
-            for past, total in self._totals.items()
-            if past.month == month
-        ]
-        return level * min(max(growth, 1 / _MAX_GROWTH), _MAX_GROWTH) * median([1, *busyness])
+        earlier = self._usual.get(last_year - 1, level)
+        return level * (1 + (level - earlier) / max(level, earlier)) * self._season[month]
 
     def shares(self) -> dict[str, Column]:
         """A medicine's share of the volume in the year, in each quarter and in each month."""
@@ -161,6 +183,20 @@ def _trust(medicines: DataFrame, volume: _Volume, level: Sequence[tuple[tuple, t
     return signal / (signal + freedom)
 
 
+def _recurrence(volume: _Volume) -> Column:
+    """How far, from 0 to 1, a medicine's own monthly shares are proven by repeating every year.
+
+    This is an analysis of variance: differences between the calendar's months against those of
+    one calendar month between years.
+    """
+    seen = [(month,) for month in _YEAR if volume.of((month,))]
+    repeats = volume.n_months - len(seen)
+    explained = sum((F.pow(_share(month), 2) * volume.of(month) for month in seen), F.lit(0.0))
+    between = (explained - F.pow(_share(_YEAR), 2) * volume.of(_YEAR)) / max(len(seen) - 1, 1)
+    within = (F.col("squared_shares") - explained + _DOUBT * between) / (repeats + _DOUBT)
+    return F.greatest(1 - _CHANCE_RATIO * F.abs(F.try_divide(within, between)), F.lit(0.0))
+
+
 def _past_demand(months: Sequence[int]) -> Column:
     return sum(F.col(f"past_{month}") for month in months)
 

@@ -13,7 +13,7 @@ from martkit.operators.ordered import OrderedGroups, count_before
 from martkit.plans.common import distinct_headers
 from martkit.sources.inputs import Source, read_tables
 from martkit.sources.schemas import SALE
-from martkit.sources.scratch import materialize
+from martkit.sources.scratch import LatestPass, materialize
 
 # Overall popularity counts in each group's ranking like this many average customers.
 _PRIOR_CUSTOMERS = 20
@@ -37,9 +37,10 @@ def recommend_products(
     purchases = materialize(
         lines.where(F.col("cantidad") > 0)
         .join(buyers, SALE)
-        .join(products, "producto", "left_semi")
         .groupBy("cliente", "producto")
         .agg(F.count("*").alias("times"))
+        # Spark would push a semi join down to the lines, and shuffle them all by product.
+        .join(products.select("producto"), "producto")
     )
     customers = materialize(
         purchases.groupBy("cliente").agg(F.sum("times").alias("lines"), F.count("*").alias("owned"))
@@ -82,7 +83,8 @@ def _taste_groups(
     per_product = weighted.groupBy("producto").agg(
         F.sum("say").alias("all_say"), F.count("*").alias("buyers")
     )
-    votes = materialize(
+    ballots, latest = LatestPass(), LatestPass()
+    votes = ballots.store(
         weighted.join(splittable(per_product), "producto").select(
             "cliente",
             "producto",
@@ -92,7 +94,8 @@ def _taste_groups(
             (F.col("times") * F.log(customer_count / F.col("buyers"))).alias("distinction"),
         )
     )
-    groups = _strongest(votes.withColumn("taste", F.xxhash64("producto")), "distinction")
+    first_choices = votes.withColumn("taste", F.xxhash64("producto"))
+    groups = latest.store(_strongest(first_choices, "distinction"))
     for _ in range(passes):
         shares = groups.groupBy("taste").agg((F.sum("lines") / line_count).alias("share"))
         product_groups = (
@@ -110,13 +113,14 @@ def _taste_groups(
             .groupBy("cliente", "lines", "taste")
             .agg(F.sum(F.col("times") * F.col("excess")).alias("pull"))
         )
-        groups = _strongest(pulls, "pull")
+        groups = latest.store(_strongest(pulls, "pull"))
+    ballots.free()
     return groups
 
 
 def _strongest(options: DataFrame, strength: str) -> DataFrame:
     taste = F.max_by("taste", F.struct(_steady(F.col(strength)), "taste"))
-    return materialize(options.groupBy("cliente", "lines").agg(taste.alias("taste")))
+    return options.groupBy("cliente", "lines").agg(taste.alias("taste"))
 
 
 def _steady(value: Column) -> Column:

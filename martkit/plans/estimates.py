@@ -14,9 +14,6 @@ from martkit.sources.scratch import materialize
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A double keeps 15 digits, and amounts have 6 decimals.
-_EXACT_AS_DOUBLE_BELOW = 10**9
-
 # Sketches are first merged in this many tasks, so that no task reads one from every scan task.
 _MERGE_TASKS = 64
 
@@ -48,34 +45,36 @@ def approx_line_amount_quantiles(
 
     Each estimate is an amount that occurs, within ``rank_error`` of the wanted rank as a share of
     the brand's lines. Counts and extremes are exact.
+
+    The sketch holds doubles, which keep only 15 digits. So a second scan picks out the few lines
+    whose amount rounds to an estimate, and takes the digits from them.
     """
     lines, products = read_tables(spark, source, "detadoc", "producto")
-    amounts = branded(priced(lines), products).select("marca", line_amount().alias("amount"))
-    quantiles = F.percentile_approx("amount", list(_QUANTILES.values()), math.ceil(1 / rank_error))
+    amounts = priced(lines).select("producto", line_amount().alias("amount"))
+    amounts = amounts.withColumn("rough", F.col("amount").cast("double"))
+    quantiles = F.percentile_approx("rough", list(_QUANTILES.values()), math.ceil(1 / rank_error))
     summary = materialize(
-        amounts.groupBy("marca").agg(
+        branded(amounts, products)
+        .groupBy("marca")
+        .agg(
             F.count("*").alias("lineas"),
             F.min("amount").alias("minimo"),
-            *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)),
             F.max("amount").alias("maximo"),
+            quantiles.alias("estimates"),
         )
+        .select("*", F.posexplode("estimates").alias("which", "rough"))
     )
-    largest = F.greatest(*map(F.abs, _QUANTILES))
-    if summary.where(largest >= _EXACT_AS_DOUBLE_BELOW).isEmpty():
-        return summary
-    return _restore_lost_digits(summary, amounts)
-
-
-def _restore_lost_digits(summary: DataFrame, amounts: DataFrame) -> DataFrame:
-    """Swap each estimate, which the sketch held as a double, for an amount with that double."""
-    amount = F.col("amount")
-    restored = [
-        F.min(F.when(amount.cast("double") == F.col(name).cast("double"), amount)).alias(name)
-        for name in _QUANTILES
+    near = amounts.join(summary, "rough", "left_semi").distinct()
+    exact = [
+        F.min(F.when(F.col("which") == which, F.col("amount"))).alias(name)
+        for which, name in enumerate(_QUANTILES)
     ]
-    exact_columns = summary.drop(*_QUANTILES).columns
-    rebuilt = amounts.join(summary, "marca").groupBy(*exact_columns).agg(*restored)
-    return rebuilt.select(*summary.columns)
+    return (
+        summary.join(branded(near, products), ["marca", "rough"])
+        .groupBy("marca", "lineas", "minimo", "maximo")
+        .agg(*exact)
+        .select("marca", "lineas", "minimo", *_QUANTILES, "maximo")
+    )
 
 
 def approx_most_sold_products(

@@ -67,6 +67,56 @@ def test_baskets_match_brute_force_with_giant_sales(spark, tables):
     assert rows_of(products_bought_together(spark, folder)) == sorted(expected)
 
 
+def pair_among(spark, tables, baskets):
+    """Add ten baskets of A and B, and return the sets found with their counts."""
+    baskets = [*baskets, *[["A", "B"]] * 10]
+    lines = [(str(n), "F", str(code)) for n, basket in enumerate(baskets) for code in basket]
+    return rows_of(products_bought_together(spark, tables(detadoc=lines)), "productos", "canastas")
+
+
+def test_baskets_of_thousands_of_frequent_products(spark, tables):
+    ring = [(n, (n + step) % 1900) for n in range(1900) for step in range(1, 6)]
+    assert pair_among(spark, tables, ring + [range(1900)] * 6) == [("A|B", 10)]
+
+
+def test_equal_baskets_below_the_threshold_are_not_expanded(spark, tables):
+    singles = [[code] for code in range(141)]
+    baskets = [range(101), range(101, 141), *singles] * 5
+    assert pair_among(spark, tables, baskets) == [("A|B", 10)]
+
+
+def monthly_forecasts(spark, tables, quantity_of):
+    """Forecast medicines 1 and 2 from one order a month over three years."""
+    months = [date(year, month, 1) for year in (2021, 2022, 2023) for month in range(1, 13)]
+    lines = [(n, one, quantity_of(one, month)) for n, month in enumerate(months) for one in (1, 2)]
+    folder = tables(
+        ordenes_compra=[(n, None, month) for n, month in enumerate(months)],
+        detalle_ordenes_compra=[(number, *line) for number, line in enumerate(lines)],
+    )
+    forecasts = [row[-1] for row in rows_of(forecast_medicine_demand(spark, folder))]
+    return forecasts[:12], forecasts[12:]
+
+
+@pytest.mark.parametrize("peak", [100, 210, 900])
+def test_a_yearly_peak_of_any_height_goes_to_its_own_medicine(spark, tables, peak):
+    steady, seasonal = monthly_forecasts(
+        spark, tables, lambda medicine, month: 100 if medicine == 1 else peak * (month.month == 6)
+    )
+    assert steady == pytest.approx([100] * 12, rel=0.1)
+    assert seasonal[5] == pytest.approx(peak, rel=0.15) and sum(seasonal) < 1.05 * peak
+
+
+def test_fast_growth_goes_on(spark, tables):
+    first, second = monthly_forecasts(spark, tables, lambda n, month: 100 * n * (month.year - 2020))
+    assert first + second == pytest.approx([400] * 12 + [800] * 12)
+
+
+def test_one_medicines_single_bulk_order_barely_counts(spark, tables):
+    bulk = 2, date(2022, 6, 1)
+    first, second = monthly_forecasts(spark, tables, lambda *key: 100_000 if key == bulk else 100)
+    assert first + second == pytest.approx([100] * 24, rel=0.01)
+
+
 def test_forecast_beats_repeating_last_year(spark, medium, location):
     result = forecast_medicine_demand(spark, medium, location=location)
     actual = run_sql(expected_sql(forecast_medicine_demand, "demand_beside_last_year"), medium)
