@@ -47,6 +47,13 @@ class Pool:
             return cls.numbered(parents, key)
         return cls(size, parents.withColumn(_POSITION, F.col(key) - low + 1), key, low)
 
+    @classmethod
+    def counted(cls, parents: DataFrame, key: str) -> "Pool":
+        """For ids that are known to count from 1; stored parents are counted without a scan."""
+        if size := parents.count():
+            return cls(size, parents.withColumn(_POSITION, F.col(key)), key, 1)
+        return cls.numbered(parents, key)
+
     def position(self, draws: Draws) -> Column:
         """A uniformly drawn position."""
         return draws.integer(self._key, 1, max(self.size, 1))

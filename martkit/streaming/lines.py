@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martkit.functions.money import line_amount
-from martkit.plans.common import distinct_headers, of_same_sales
+from martkit.operators.sale_lookup import WantedSales, in_sale_order, sorted_by_sale
+from martkit.plans.common import distinct_headers
 from martkit.plans.sales import within_amount_band
 from martkit.sources.schemas import AMOUNT, PRICE, QUANTITY, SALE, TEXT, TIME, schema_of
 from martkit.sources.scratch import materialize
@@ -49,26 +50,26 @@ def match_headers_and_lines(
 ) -> StreamingQuery:
     """Attach customer and time of sale to each line, whichever of the two arrives first.
 
-    A stream-stream join without a watermark would keep every line for ever. A line has only one
-    header, though, so it can be let go once matched: this job keeps just the headers and the lines
-    that are still waiting for theirs.
+    A stream-stream join without a watermark would keep every line for ever. This job keeps just the
+    headers and the lines that came before theirs, both in order of sale. A batch looks up only its
+    own sales and only appends. ``compact_matching_state`` lets matched lines go.
     """
     matched = matched_lines(database)
-    known = database.table("cabeceras_recibidas", _HEADERS_SCHEMA)
-    waiting = database.table("lineas_en_espera", _LINES_SCHEMA)
+    known, waiting = _matching_state(database)
 
     def match(batch: DataFrame, tag: str) -> None:
+        sales = WantedSales.of(batch)
+        earlier = materialize(sales.among(known.read()))
         arrived = distinct_headers(batch.where("is_header"), "cliente", "fecha")
-        earlier = materialize(of_same_sales(known.read(), batch))
         new = materialize(arrived.join(earlier, SALE, "left_anti"))
-        # Waiting lines found no header before, so only a new header can be theirs.
         relevant = earlier.unionByName(new)
         new_lines = batch.where(~F.col("is_header")).select(*_LINES_SCHEMA.names)
-        open_lines = waiting.read().unionByName(new_lines)
-        # The waiting lines change last, so that a retry starts from the same ones.
-        known.append(new, tag=tag)
-        matched.append(open_lines.join(relevant, SALE), tag=tag)
-        waiting.replace(open_lines.join(relevant, SALE, "left_anti"), tag=tag)
+        # A header is new only once, so a waiting line is released once although it stays stored.
+        released = sales.among(waiting.read()).join(new, SALE)
+        matched.append(new_lines.join(relevant, SALE).unionByName(released), tag=tag)
+        waiting.append(sorted_by_sale(new_lines.join(relevant, SALE, "left_anti")), tag=tag)
+        # The headers are stored last, so that a retry finds the same ones to be new.
+        known.append(in_sale_order(new), tag=tag)
 
     both = headers.select(*_HEADERS_SCHEMA.names, F.lit(True).alias("is_header")).unionByName(
         lines.select(
@@ -77,3 +78,20 @@ def match_headers_and_lines(
         allowMissingColumns=True,
     )
     return start_batches(both, match, database, "matched_lines", every)
+
+
+def compact_matching_state(database: Database) -> None:
+    """Merge the files that ``match_headers_and_lines`` looks up, and drop the released lines.
+
+    Call it now and then, while the stream is stopped.
+    """
+    known, waiting = _matching_state(database)
+    waiting.compact(in_sale_order(waiting.read().join(known.read(), SALE, "left_anti")))
+    known.compact(in_sale_order(known.read()))
+
+
+def _matching_state(database: Database) -> tuple[Table, Table]:
+    return (
+        database.table("cabeceras_recibidas", _HEADERS_SCHEMA),
+        database.table("lineas_en_espera", _LINES_SCHEMA),
+    )

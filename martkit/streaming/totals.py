@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from martkit.functions.dates import day_of, month_label
 from martkit.functions.grades import answered_score, delivery_delay, promoter_class
 from martkit.operators.merge import add_to_totals
-from martkit.plans.common import dated, of_same_sales
+from martkit.operators.sale_lookup import WantedSales, in_sale_order
+from martkit.plans.common import dated, distinct_headers, of_same_sales
 from martkit.plans.summaries import brand_weekday_totals
-from martkit.sources.inputs import Source, read_tables
+from martkit.sources.inputs import Source, read_table
 from martkit.sources.schemas import BIGINT, DATE, SALE, TEXT, TOTAL, schema_of
 from martkit.sources.scratch import materialize
 from martkit.sources.tables import Database, Table
@@ -27,6 +28,7 @@ SERVICE_LEVELS_SCHEMA = schema_of(
     promotores=BIGINT,
     tardios=BIGINT,
 )
+_SALE_DAYS_SCHEMA = schema_of(documento=TEXT, tipodoc=TEXT, fecha=DATE)
 _COUNTED_SALES_SCHEMA = schema_of(mes=TEXT, documento=TEXT, tipodoc=TEXT)
 
 
@@ -41,18 +43,30 @@ def service_levels(database: Database) -> Table:
 
 
 def keep_weekday_sales(
-    lines: DataFrame, lookups: Source, database: Database, *, every: str | None = None
+    lines: DataFrame,
+    lookups: Source,
+    database: Database,
+    *,
+    every: str | None = None,
+    reload_headers: bool = False,
 ) -> StreamingQuery:
     """Keep sales totals per brand, quarter and weekday while sale lines arrive.
 
-    ``lookups`` is the source of ``documento`` and ``producto``. A line whose header is not there
-    yet is not counted; where headers can lag, use ``match_headers_and_lines`` first.
+    ``lookups`` is the source of ``documento`` and ``producto``. The sales' dates are copied from it
+    once, in order of sale, so that a batch reads only those that it needs; after the headers have
+    changed, start with ``reload_headers``. A line whose header is not there is not counted; where
+    headers can lag, use ``match_headers_and_lines`` first.
     """
     totals = weekday_sales(database)
+    sale_days = database.table("ventas_dia_semana_fechas", _SALE_DAYS_SCHEMA)
+    if reload_headers or not sale_days.is_loaded():
+        headers = dated(read_table(database.spark, lookups, "documento"))
+        sale_days.replace(in_sale_order(distinct_headers(headers, day_of("fecha").alias("fecha"))))
 
     def add(batch: DataFrame, tag: str) -> None:
-        headers, products = read_tables(database.spark, lookups, "documento", "producto")
-        increments = brand_weekday_totals(of_same_sales(headers, batch), batch, products)
+        products = read_table(database.spark, lookups, "producto")
+        sales = WantedSales.of(batch).among(sale_days.read())
+        increments = brand_weekday_totals(sales, batch, products)
         add_to_totals(totals, increments, ["marca", "trimestre", "diasemana"], tag)
 
     return start_batches(lines, add, database, "weekday_sales", every)

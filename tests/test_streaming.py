@@ -2,16 +2,18 @@
 
 from datetime import date
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from martkit.mart.dimensions import CUSTOMER, EFFICIENCY, SATISFACTION, TIME
 from martkit.mart.store import Mart
-from martkit.sources.inputs import read_stream
+from martkit.sources.inputs import read_stream, read_table
 from martkit.sources.tables import Database
 from martkit.streaming.dimensions import keep_customer_dimension, keep_header_dimensions
 from martkit.streaming.lines import (
+    compact_matching_state,
     flag_lines_in_amount_band,
     match_headers_and_lines,
     matched_lines,
@@ -107,7 +109,8 @@ def test_weekday_sales_accumulate(shop, inbox, database, crash):
     lines.receive(LINES[0], *LINES[3:6], LINES[-1])
     with crash("ventas_dia_semana"):
         keep_weekday_sales(lines.stream, shop, database).awaitTermination()
-    keep_weekday_sales(lines.stream, shop, database).awaitTermination()
+    without_headers = {"producto": read_table(database.spark, shop, "producto")}
+    keep_weekday_sales(lines.stream, without_headers, database).awaitTermination()
     assert rows_of(weekday_sales(database).read()) == [
         ("M1", "2006-T1", "Friday", 1, 50_000),
         ("M1", "2006-T1", "Monday", 2, 40_000),
@@ -153,3 +156,22 @@ def test_lines_find_their_header_whichever_comes_first(inbox, database, crash, t
         ("patient", None),
         ("together", "B"),
     ]
+
+
+def test_a_batch_leaves_the_waiting_lines_alone_until_they_are_compacted(inbox, database, location):
+    headers, lines = inbox("documento"), inbox("detadoc")
+
+    def waiting_after_catching_up():
+        match_headers_and_lines(headers.stream, lines.stream, database).awaitTermination()
+        version = max(Path(location, "lineas_en_espera").iterdir())
+        return {path: pq.read_metadata(path).num_rows for path in version.rglob("*.parquet")}
+
+    lines.receive(("1", "F", "early"), ("2", "F", "patient"), *[("404", "F", "orphan")] * 1000)
+    before = waiting_after_catching_up()
+    headers.receive(PUNCTUAL)
+    after = waiting_after_catching_up()
+    assert before.items() <= after.items() and sum(after.values()) == 1002
+    compact_matching_state(database)
+    headers.receive(PUNCTUAL, STRAGGLER)
+    assert sum(waiting_after_catching_up().values()) == 1001
+    assert rows_of(matched_lines(database).read(), "producto") == [("early",), ("patient",)]
