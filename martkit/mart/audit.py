@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.money import sum_or_zero
 from martkit.mart.dimensions import CUSTOMER, DIMENSIONS, ORGANIZATION, PRODUCT, Dimension
-from martkit.mart.facts import fact_table, load_star
+from martkit.mart.facts import fact_table, open_star
 from martkit.mart.store import Mart
 from martkit.operators.constraints import breaks_any, count_repeats, count_violations
 from martkit.operators.grouping import stack
@@ -56,8 +56,11 @@ def rejected_dimension_rows(
 def reconcile_mart(
     spark: SparkSession, source: Source, *, location: str | None = None
 ) -> DataFrame:
-    """Bring the mart up to date, check its keys, and show the sales that each dimension misses."""
-    return check_stored_mart(load_star(spark, source, location))
+    """Check a stored mart's keys, and show the sales that each dimension misses.
+
+    An existing mart is only read. The source is used to build one where there is none.
+    """
+    return check_stored_mart(open_star(spark, source, location))
 
 
 def check_stored_mart(mart: Mart) -> DataFrame:
@@ -68,30 +71,43 @@ def check_stored_mart(mart: Mart) -> DataFrame:
     whose key is not stored. In a sound mart those four are 0. ``hechos_sin_miembro`` and
     ``venta_sin_miembro`` are the facts with a null key, which reports by this dimension miss.
     """
-    facts = fact_table(mart).read()
-    return stack(_of(each, _check(each, mart.table(each).read(), facts)) for each in DIMENSIONS)
+    members = [(each, mart.table(each).read()) for each in DIMENSIONS]
+    of_members = stack(_of(each, _check_members(each, rows)) for each, rows in members)
+    keys = stack(_of(each, rows.select(F.col(each.key).alias("key"))) for each, rows in members)
+    of_facts = _check_facts(fact_table(mart).read(), keys)
+    both = of_members.unionByName(of_facts, allowMissingColumns=True)
+    figures = [sum_or_zero(name).alias(name) for name in both.columns if name != "dimension"]
+    return both.groupBy("dimension").agg(*figures)
 
 
-def _check(dimension: Dimension, members: DataFrame, facts: DataFrame) -> DataFrame:
-    key, rows = F.col(dimension.key), F.count("*")
-    of_members = members.agg(
+def _check_members(dimension: Dimension, members: DataFrame) -> DataFrame:
+    rows = F.count("*")
+    return members.agg(
         rows.alias("miembros"),
-        (rows - F.count_distinct(key)).alias("claves_repetidas"),
+        (rows - F.count_distinct(dimension.key)).alias("claves_repetidas"),
         (rows - F.count_distinct(dimension.natural_key)).alias("ids_repetidos"),
         F.count_if(breaks_any(dimension.rules)).alias("invalidos"),
     )
-    of_facts = (
-        facts.groupBy(key)
-        .agg(rows.alias("facts"), F.sum("monto").alias("amount"))
-        .join(members, dimension.key, "left_anti")
+
+
+def _check_facts(facts: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Sum the facts by each of their six keys in one scan, and keep the keys without a member."""
+    key = F.col("key")
+    return (
+        facts.select(F.posexplode(F.array(*(each.key for each in DIMENSIONS))), "monto")
+        .groupBy("pos", F.col("col").alias("key"))
+        .agg(F.count("*").alias("facts"), F.sum("monto").alias("amount"))
+        .withColumn("dimension", F.lit([each.name for each in DIMENSIONS])[F.col("pos")])
+        # Spark would push an anti join below the sums, where there are six rows per fact.
+        .join(stored_keys.withColumn("stored", F.lit(True)), ["dimension", "key"], "left")
+        .where(F.col("stored").isNull())
         .select(
+            "dimension",
             F.when(key.isNotNull(), F.col("facts")).alias("hechos_huerfanos"),
             F.when(key.isNull(), F.col("facts")).alias("hechos_sin_miembro"),
             F.when(key.isNull(), F.col("amount")).alias("venta_sin_miembro"),
         )
     )
-    both = of_members.unionByName(of_facts, allowMissingColumns=True)
-    return both.agg(*(sum_or_zero(name).alias(name) for name in both.columns))
 
 
 def _of(dimension: Dimension, rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ row per natural key.
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from martkit.functions.dates import day_of, month_name, quarter_label, semester_
 from martkit.functions.grades import delivery_delay, delivery_grade, promoter_class, rating_category
 from martkit.functions.text import tidy_code
 from martkit.operators.constraints import Rule, breaks_any, in_range, max_length, not_null
-from martkit.operators.grouping import first_per_key, latest_first, only_per_key
+from martkit.operators.grouping import first_per_key, latest_first, only_per_key, splittable
 from martkit.plans.common import code_list
 from martkit.sources.inputs import Source, read_table, read_tables
 from martkit.sources.schemas import (
@@ -45,7 +46,7 @@ class Dimension:
     ``schema`` starts with the surrogate key and ends with the natural key. ``source_rows`` gives
     the natural key, the columns that ``value_rules`` test, ``origen`` (which input row this is)
     and ``falta`` (the first lookup that failed, if any). ``one_per_key`` turns valid candidates
-    into members.
+    into members; it may use ``origen`` only if ``origin_breaks_ties``.
     """
 
     name: str
@@ -53,6 +54,7 @@ class Dimension:
     value_rules: tuple[Rule, ...]
     source_rows: Callable[[SparkSession, Source], DataFrame]
     one_per_key: Callable[[DataFrame], DataFrame]
+    origin_breaks_ties: bool = False
 
     @property
     def key(self) -> str:
@@ -72,6 +74,15 @@ class Dimension:
         """The source rows whose lookups all matched, repeats included."""
         return self.source_rows(spark, source).where(F.col("falta").isNull()).drop("falta")
 
+    def condensed(self, candidates: DataFrame) -> DataFrame:
+        """The fewest rows that give the same members and rejects; ``filas`` counts each one.
+
+        A billion headers shrink to their distinct values and the sales that need repair.
+        """
+        named = breaks_any(self.rules) | F.lit(self.origin_breaks_ties)
+        rows = candidates.withColumn("origen", F.when(named, F.col("origen")))
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("filas"))
+
     def members(self, candidates: DataFrame) -> DataFrame:
         """One row per natural key of the valid candidates, with every column but the key."""
         valid = candidates.where(~breaks_any(self.rules))
@@ -98,11 +109,19 @@ def _look_up(rows: DataFrame, table: DataFrame, link: str) -> DataFrame:
     )
 
 
+def _look_up_loosely(rows: DataFrame, table: DataFrame, link: str) -> DataFrame:
+    """``_look_up`` regardless of case and trailing spaces; the smallest matching code wins."""
+    code = table.columns[0]
+    tidied = table.withColumns({"_written": F.col(code), code: tidy_code(code)})
+    entries = first_per_key(tidied, code, ["_written"]).drop("_written")
+    return _look_up(rows.withColumn(code, tidy_code(code)), splittable(entries), link)
+
+
 def _sale_name() -> Column:
     return F.concat_ws("/", *SALE)
 
 
-def _customer_rows(spark: SparkSession, source: Source) -> DataFrame:
+def _customer_rows(spark: SparkSession, source: Source, look_up: Callable = _look_up) -> DataFrame:
     customers, zones, codes = read_tables(spark, source, "cliente", "zona", "multitabla")
     zone_names = zones.select(
         F.col("zona").alias("idzona"), F.col("descripcion").alias("zona"), "idciudad"
@@ -118,10 +137,10 @@ def _customer_rows(spark: SparkSession, source: Source) -> DataFrame:
             F.col("tipocliente").alias("idtipo"),
             "fechacarga",
         )
-        .transform(_look_up, zone_names, "zona")
-        .transform(_look_up, code_list(codes, CITIES, "idciudad", "ciudad"), "ciudad")
+        .transform(look_up, zone_names, "zona")
+        .transform(look_up, code_list(codes, CITIES, "idciudad", "ciudad"), "ciudad")
         .transform(
-            _look_up, code_list(codes, CUSTOMER_TYPES, "idtipo", "tipocliente"), "tipocliente"
+            look_up, code_list(codes, CUSTOMER_TYPES, "idtipo", "tipocliente"), "tipocliente"
         )
     )
 
@@ -142,6 +161,7 @@ CUSTOMER = Dimension(
     one_per_key=lambda rows: first_per_key(
         rows, "idcliente", [latest_first("fechacarga"), "origen"]
     ),
+    origin_breaks_ties=True,
 )
 
 # A stream cannot wait for a customer's latest version, so it takes the first valid one.
@@ -150,7 +170,7 @@ CUSTOMER_AS_FIRST_SEEN = replace(
 )
 
 
-def _product_rows(spark: SparkSession, source: Source) -> DataFrame:
+def _product_rows(spark: SparkSession, source: Source, look_up: Callable = _look_up) -> DataFrame:
     products, brands, codes = read_tables(spark, source, "producto", "marca", "multitabla")
     brand_names = brands.select(
         F.col("marca").alias("idmarca"),
@@ -166,9 +186,9 @@ def _product_rows(spark: SparkSession, source: Source) -> DataFrame:
             F.col("descripcion").alias("producto"),
             F.col("marca").alias("idmarca"),
         )
-        .transform(_look_up, brand_names, "marca")
-        .transform(_look_up, code_list(codes, PRODUCT_LINES, "idlinea", "linea"), "linea")
-        .transform(_look_up, code_list(codes, SUPPLIERS, "idproveedor", "proveedor"), "proveedor")
+        .transform(look_up, brand_names, "marca")
+        .transform(look_up, code_list(codes, PRODUCT_LINES, "idlinea", "linea"), "linea")
+        .transform(look_up, code_list(codes, SUPPLIERS, "idproveedor", "proveedor"), "proveedor")
     )
 
 
@@ -183,7 +203,7 @@ PRODUCT = Dimension(
 )
 
 
-def _seller_rows(spark: SparkSession, source: Source) -> DataFrame:
+def _seller_rows(spark: SparkSession, source: Source, look_up: Callable = _look_up) -> DataFrame:
     sellers, codes = read_tables(spark, source, "personal", "multitabla")
     return _source_rows(
         sellers,
@@ -191,7 +211,7 @@ def _seller_rows(spark: SparkSession, source: Source) -> DataFrame:
         F.col("personal").alias("idpersonal"),
         F.col("nombre").alias("sectorista"),
         "idtienda",
-    ).transform(_look_up, code_list(codes, STORES, "idtienda", "sucursal"), "tienda")
+    ).transform(look_up, code_list(codes, STORES, "idtienda", "sucursal"), "tienda")
 
 
 ORGANIZATION = Dimension(
@@ -247,6 +267,16 @@ def time_dimension(language: str = "en", *, payments: bool = True) -> Dimension:
 TIME = time_dimension()
 
 
+def time_dimension_from_view(view: str) -> Dimension:
+    """The time dimension from a view with one labelled row per date; undated sales are rejects."""
+
+    def source_rows(spark: SparkSession, source: Source) -> DataFrame:
+        undated = _sale_date_rows(spark, source).where(F.col("idfecha").isNull())
+        return spark.table(view).unionByName(undated, allowMissingColumns=True)
+
+    return replace(TIME, source_rows=source_rows, one_per_key=lambda rows: rows)
+
+
 def _delay_rows(spark: SparkSession, source: Source) -> DataFrame:
     headers = read_table(spark, source, "documento")
     return _source_rows(headers, _sale_name(), delivery_delay().alias("idplazo"))
@@ -287,3 +317,10 @@ SATISFACTION = Dimension(
 )
 
 DIMENSIONS = (CUSTOMER, PRODUCT, ORGANIZATION, TIME, EFFICIENCY, SATISFACTION)
+
+
+def matching_loosely(dimension: Dimension) -> Dimension:
+    """The dimension with its codes looked up as a case-insensitive database would."""
+    if dimension.name not in (CUSTOMER.name, PRODUCT.name, ORGANIZATION.name):
+        return dimension
+    return replace(dimension, source_rows=partial(dimension.source_rows, look_up=_look_up_loosely))

@@ -38,6 +38,11 @@ def load_facts(mart: Mart, source: Source) -> None:
     key by which to tell new from stored ones; replacing the table whole keeps reruns safe.
     """
     headers, lines = read_tables(mart.spark, source, "documento", "detadoc")
+    fact_table(mart).replace(keyed_facts(mart, headers, lines))
+
+
+def keyed_facts(mart: Mart, headers: DataFrame, lines: DataFrame, *carried: str) -> DataFrame:
+    """The lines that have a header, with their six surrogate keys and any ``carried`` columns."""
     sales = distinct_headers(
         headers,
         tidy_code("cliente").alias("idcliente"),
@@ -47,13 +52,24 @@ def load_facts(mart: Mart, source: Source) -> None:
         F.col("satisfaccion").alias("idvalor"),
     )
     # Five of the keys belong to the header and are looked up once per sale, not once per line.
-    for dimension in DIMENSIONS:
-        if dimension is not PRODUCT:
-            sales = _swap(sales, mart, dimension, dimension.natural_key, dimension.key)
-    facts = lines.select(
-        *SALE, F.col("producto").alias("idproducto"), "cantidad", line_amount().alias("monto")
-    ).join(sales, SALE)
-    fact_table(mart).replace(_swap(facts, mart, PRODUCT, PRODUCT.natural_key, PRODUCT.key))
+    sales = with_surrogate_keys(sales, mart, [each for each in DIMENSIONS if each is not PRODUCT])
+    product, amount = F.col("producto").alias("idproducto"), line_amount().alias("monto")
+    facts = lines.select(*SALE, *carried, product, "cantidad", amount).join(sales, SALE)
+    return with_surrogate_keys(facts, mart, [PRODUCT])
+
+
+def with_surrogate_keys(rows: DataFrame, mart: Mart, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Trade natural keys for the stored members' keys, null where there is no member."""
+    for dimension in dimensions:
+        rows = _swap(rows, mart, dimension, dimension.natural_key, dimension.key)
+    return rows
+
+
+def with_natural_keys(rows: DataFrame, mart: Mart, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Undo ``with_surrogate_keys``."""
+    for dimension in dimensions:
+        rows = _swap(rows, mart, dimension, dimension.key, dimension.natural_key)
+    return rows
 
 
 def load_star(spark: SparkSession, source: Source, location: str | None = None) -> Mart:
@@ -64,14 +80,20 @@ def load_star(spark: SparkSession, source: Source, location: str | None = None)
     return mart
 
 
+def open_star(spark: SparkSession, source: Source, location: str | None = None) -> Mart:
+    """Return the mart at ``location`` as it is; only if it has no facts yet, load it first."""
+    mart = Mart(spark, location)
+    if fact_table(mart).is_loaded():
+        return mart
+    return load_star(spark, source, mart.database.folder.uri)
+
+
 def load_fact_sales(
     spark: SparkSession, source: Source, *, location: str | None = None
 ) -> DataFrame:
     """Load the six dimensions and the fact table; return the facts with their natural keys."""
     mart = load_star(spark, source, location)
-    facts = fact_table(mart).read()
-    for dimension in DIMENSIONS:
-        facts = _swap(facts, mart, dimension, dimension.key, dimension.natural_key)
+    facts = with_natural_keys(fact_table(mart).read(), mart, DIMENSIONS)
     natural_keys = [dimension.natural_key for dimension in DIMENSIONS]
     return facts.select(*SALE, *natural_keys, "cantidad", "monto")
 
@@ -100,8 +122,11 @@ def sales_from_mart(
     location: str | None = None,
     by: Sequence[str] = ("anual", "ciudad", "linea"),
 ) -> DataFrame:
-    """Bring the mart up to date and sum its sales by chosen columns of the dimensions."""
-    return sales_by_attributes(load_star(spark, source, location), by)
+    """Sum a stored mart's sales by chosen columns of the dimensions.
+
+    An existing mart is only read. The source is used to build one where there is none.
+    """
+    return sales_by_attributes(open_star(spark, source, location), by)
 
 
 def number_sale_documents(spark: SparkSession, source: Source, *, start: int = 1) -> DataFrame:

@@ -1,34 +1,73 @@
 """Jobs that load what had arrived before a ``cutoff``, and then merge in the rest.
 
 They show what a later delivery does to stored data. For a single delivery, call ``Mart.load``,
-``Mart.upsert`` or ``merge_arrived_sales`` directly.
+``Mart.upsert``, ``merge_arrived_sales``, ``append_arrived_lines`` or ``merge_instalments``.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from martkit.functions.dates import day_of, midnight
-from martkit.mart.dimensions import CUSTOMER, TIME, Dimension
+from martkit.functions.dates import day_of, days_between, midnight
+from martkit.functions.text import tidy_code
+from martkit.mart.dimensions import CUSTOMER, DIMENSIONS, ORGANIZATION, TIME, Dimension
+from martkit.mart.facts import FACT_SCHEMA, keyed_facts, with_natural_keys, with_surrogate_keys
 from martkit.mart.store import Mart
-from martkit.plans.common import sale_totals
+from martkit.operators.grouping import splittable, stack
+from martkit.operators.merge import next_key
+from martkit.operators.sale_lookup import WantedSales
+from martkit.plans.common import dated, distinct_headers, line_totals
 from martkit.sources import schemas
 from martkit.sources.inputs import Source, read_table, read_tables
+from martkit.sources.schemas import BIGINT, DATE, INSTALMENT, INT, LINE, SALE, TEXT, TOTAL
+from martkit.sources.scratch import materialize, scratch_scope
 from martkit.sources.tables import Database, Table
 
 # The column that tells when a table's rows became known.
-_ARRIVAL = {"documento": "fechacarga", "cliente": "fechacarga", "cronograma": "fepago"}
+_ARRIVAL = {
+    "documento": "fechacarga",
+    "detadoc_llegadas": "fechacarga",
+    "cliente": "fechacarga",
+    "cronograma": "fepago",
+}
 
 _CUSTOMER_TABLES = ("cliente", "zona", "multitabla")
+_INSTALMENT_DIMENSIONS = (CUSTOMER, ORGANIZATION, TIME)
 
+# A day's figures, the lowest and highest run that added to them, and the last delivery they hold.
 DAILY_SALES_SCHEMA = schemas.schema_of(
-    idfecha=schemas.DATE,
-    documentos=schemas.BIGINT,
-    lineas=schemas.BIGINT,
-    venta=schemas.TOTAL,
-    accion=schemas.TEXT,
-    ultima_carga=schemas.TIME,
+    idfecha=DATE,
+    documentos=BIGINT,
+    lineas=BIGINT,
+    venta=TOTAL,
+    primera_carga=INT,
+    ultima_carga=INT,
+    entrega=BIGINT,
+)
+_COUNTED_SALES_SCHEMA = schemas.schema_of(
+    documento=TEXT,
+    tipodoc=TEXT,
+    idfecha=DATE,
+    lineas=BIGINT,
+    venta=TOTAL,
+    carga=INT,
+    entrega=BIGINT,
+)
+_LINE_FACTS_SCHEMA = StructType([*FACT_SCHEMA, *schemas.schema_of(nrolinea=INT, carga=INT)])
+_INSTALMENT_FACTS_SCHEMA = schemas.schema_of(
+    documento=TEXT,
+    tipodoc=TEXT,
+    nrocuota=INT,
+    **{dimension.key: BIGINT for dimension in _INSTALMENT_DIMENSIONS},
+    keytiempopago=BIGINT,
+    fevence=DATE,
+    importe=schemas.PRICE,
+    atraso=INT,
+    primera_carga=INT,
+    ultima_carga=INT,
 )
 
 
@@ -100,35 +139,203 @@ def refresh_daily_sales(
     ``accion`` tells whether the second run ``inserted``, ``updated`` or ``kept`` a day.
     """
     summary = Database.open(spark, location, "mart").table("ventas_diarias", DAILY_SALES_SCHEMA)
-    merge_arrived_sales(summary, _arrived_before(spark, source, cutoff, "documento", "detadoc"))
-    merge_arrived_sales(summary, source)
-    return summary.read().drop("ultima_carga")
+    _refuse_unknown_arrivals(read_table(spark, source, "documento"))
+    _count_new_sales(summary, _arrived_before(spark, source, cutoff, "documento", "detadoc"), 1)
+    _count_new_sales(summary, source, 2)
+    return summary.read().select("idfecha", "documentos", "lineas", "venta", _action_of(2))
+
+
+def merge_arrived_sales(summary: Table, source: Source, *, run: int = 1) -> None:
+    """Add to a daily summary the sales that it does not count yet, marked as those of ``run``.
+
+    Sales are recognised by key, so headers may come in any order and any number of times. A sale
+    is counted as soon as it has a dated header and a priced line, with the lines that it has then:
+    unnumbered lines cannot be told from counted ones. ``append_arrived_lines`` follows single
+    lines. Headers without an arrival time are refused.
+    """
+    _refuse_unknown_arrivals(read_table(summary.spark, source, "documento"))
+    _count_new_sales(summary, source, run)
+
 
+def _refuse_unknown_arrivals(headers: DataFrame) -> None:
+    if not headers.where(F.col("fechacarga").isNull()).isEmpty():
+        raise ValueError("every header needs its arrival time, fechacarga")
 
-def merge_arrived_sales(summary: Table, source: Source) -> None:
-    """Add to a daily summary the sales whose header arrived after all those it already counts.
 
-    The latest arrival is stored in the same rows as the figures, so the two cannot disagree and
-    repeating a run counts nothing twice. A sale is counted with the lines it has at that moment.
+def _count_new_sales(summary: Table, source: Source, run: int) -> None:
+    """Record the new sales as a numbered delivery, then add the deliveries that the summary lacks.
+
+    After a stop between the two writes, the next call therefore finishes the work.
     """
     headers, lines = read_tables(summary.spark, source, "documento", "detadoc")
-    stored = summary.read()
-    (counted_until,) = stored.agg(F.max("ultima_carga").cast("string")).first()
-    if counted_until is not None:
-        headers = headers.where(F.col("fechacarga") > F.lit(counted_until).cast(schemas.TIME))
-    arrived = sale_totals(
-        headers, lines, day_of("fecha").alias("idfecha"), F.col("fechacarga").alias("ultima_carga")
-    ).select("idfecha", F.lit(1).alias("documentos"), "lineas", "venta", "ultima_carga")
-    is_new = F.col("accion").isNull()
-    action = F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated")
+    counted = summary.database.table(f"{summary.name}_documentos", _COUNTED_SALES_SCHEMA)
+    with scratch_scope():
+        sales = dated(headers).select(*SALE, day_of("fecha").alias("idfecha"))
+        uncounted = materialize(sales.join(counted.read(), SALE, "left_anti").distinct())
+        new = materialize(line_totals(WantedSales.of(uncounted).among(lines)).join(uncounted, SALE))
+        if not new.isEmpty():
+            marks = {"carga": F.lit(run), "entrega": F.lit(next_key(counted, "entrega"))}
+            counted.append(new.withColumns(marks))
+
+    lacking = counted.read().where(F.col("entrega") >= next_key(summary, "entrega"))
+    if lacking.isEmpty():
+        return
+    days = lacking.select("idfecha", F.lit(1), "lineas", "venta", "carga", "carga", "entrega")
     summary.replace(
-        stored.unionByName(arrived, allowMissingColumns=True)
+        summary.read()
+        .union(days)
         .groupBy("idfecha")
         .agg(
             *(F.sum(name).alias(name) for name in ("documentos", "lineas", "venta")),
-            action.otherwise("kept").alias("accion"),
-            F.max("ultima_carga").alias("ultima_carga"),
+            F.min("primera_carga").alias("primera_carga"),
+            *(F.max(name).alias(name) for name in ("ultima_carga", "entrega")),
+        )
+    )
+
+
+def load_fact_sales_incremental(
+    spark: SparkSession,
+    source: Source,
+    *,
+    location: str | None = None,
+    cutoff_years: Sequence[int] = (2009, 2010),
+) -> DataFrame:
+    """Add late headers and late lines to the stored sales facts without rebuilding them.
+
+    There is a load for what had arrived before each of ``cutoff_years``, and one for everything.
+    Returns the facts with their natural keys; ``carga`` is the load that added each.
+    """
+    mart = Mart(spark, location)
+    mart.load_all(source)
+    deliveries = [
+        _arrived_before(spark, source, date(year, 1, 1), "documento", "detadoc_llegadas")
+        for year in sorted(cutoff_years)
+    ]
+    for run, delivery in enumerate([*deliveries, source], start=1):
+        append_arrived_lines(mart, delivery, run=run)
+    facts = with_natural_keys(line_facts(mart).read(), mart, DIMENSIONS)
+    natural_keys = [dimension.natural_key for dimension in DIMENSIONS]
+    return facts.select(*LINE, *natural_keys, "cantidad", "monto", "carga")
+
+
+def line_facts(mart: Mart) -> Table:
+    """The sales facts with their line numbers, which ``append_arrived_lines`` extends."""
+    return mart.database.table("factventas_lineas", _LINE_FACTS_SCHEMA)
+
+
+def append_arrived_lines(mart: Mart, source: Source, *, run: int = 1) -> None:
+    """Append a fact for each numbered line that has a header and is not stored yet.
+
+    A line enters as it first arrived. Only the new lines and their own headers are looked up in
+    the dimensions. The one write is all or nothing, so after any stop the call can be repeated.
+    """
+    headers, arrivals = read_tables(mart.spark, source, "documento", "detadoc_llegadas")
+    table = line_facts(mart)
+    first = F.min_by(F.struct("producto", "cantidad", "precunit"), "fechacarga")
+    with scratch_scope():
+        lines = materialize(
+            splittable(arrivals.join(table.read(), LINE, "left_anti"))
+            .groupBy(*LINE)
+            .agg(first.alias("first"))
+            .select(*LINE, "first.*")
         )
+        sales = materialize(WantedSales.of(lines).among(headers))
+        if not sales.isEmpty():
+            facts = keyed_facts(mart, sales, lines, "nrolinea")
+            table.append(facts.withColumn("carga", F.lit(run)))
+
+
+def load_fact_collections(
+    spark: SparkSession,
+    source: Source,
+    *,
+    location: str | None = None,
+    cutoff: date = date(2009, 1, 1),
+) -> DataFrame:
+    """Keep the instalment facts: add new instalments and record payments on stored ones.
+
+    Returns the facts with their natural keys. ``atraso`` counts the days from due date to payment,
+    and ``accion`` tells whether the second load ``inserted``, ``updated`` or ``kept`` a fact.
+    """
+    mart = Mart(spark, location)
+    mart.load_all(source, _INSTALMENT_DIMENSIONS)
+    paid_by_then = F.when(F.col("fepago") < midnight(cutoff), F.col("fepago"))
+    schedule = read_table(spark, source, "cronograma").withColumn("fepago", paid_by_then)
+    early = {**_arrived_before(spark, source, cutoff, "documento"), "cronograma": schedule}
+    merge_instalments(mart, early, run=1)
+    merge_instalments(mart, source, run=2)
+    facts = with_natural_keys(instalment_facts(mart).read(), mart, _INSTALMENT_DIMENSIONS)
+    return facts.join(_payment_dates(mart), "keytiempopago", "left").select(
+        *INSTALMENT,
+        *(dimension.natural_key for dimension in _INSTALMENT_DIMENSIONS),
+        *("idfechapago", "fevence", "importe", "atraso"),
+        _action_of(2),
+    )
+
+
+def instalment_facts(mart: Mart) -> Table:
+    """The table that ``merge_instalments`` keeps."""
+    return mart.database.table("factcobranzas", _INSTALMENT_FACTS_SCHEMA)
+
+
+def merge_instalments(mart: Mart, source: Source, *, run: int = 1) -> None:
+    """Insert the new instalments that have a header, and record payments on stored ones.
+
+    A payment is never taken back, so an outdated delivery does no harm. There is at most one
+    write, and the table is rewritten only if a stored fact was paid.
+    """
+    headers, schedule = read_tables(mart.spark, source, "documento", "cronograma")
+    table = instalment_facts(mart)
+    stored, this_run = table.read(), F.lit(run)
+    before = stored.select(*INSTALMENT, F.struct("*").alias("before"))
+    is_new = F.col("before").isNull()
+    payment = F.col("keytiempopago")
+    newly_paid = payment.isNotNull() & ~payment.eqNullSafe(F.col("before.keytiempopago"))
+    with scratch_scope():
+        different = materialize(
+            schedule.withColumn("idfechapago", day_of("fepago"))
+            .select(*INSTALMENT, "fevence", "importe", "idfechapago")
+            .join(_payment_dates(mart), "idfechapago", "left")
+            .dropDuplicates(INSTALMENT)
+            .join(before, INSTALMENT, "left")
+            .where(is_new | newly_paid)
+        )
+        sales = distinct_headers(
+            WantedSales.of(different.where(is_new)).among(headers),
+            tidy_code("cliente").alias("idcliente"),
+            F.col("personal").alias("idpersonal"),
+            day_of("fecha").alias("idfecha"),
+        )
+        marks = {"atraso": days_between("fevence", "idfechapago"), "ultima_carga": this_run}
+        new = materialize(
+            different.where(is_new)
+            .join(with_surrogate_keys(sales, mart, _INSTALMENT_DIMENSIONS), SALE)
+            .withColumns({**marks, "primera_carga": this_run})
+            .select(*stored.columns)
+        )
+        paid = (
+            different.where(~is_new)
+            .select("before.*", "idfechapago", payment.alias("payment"))
+            .withColumns({**marks, "keytiempopago": F.col("payment")})
+            .select(*stored.columns)
+        )
+        if not paid.isEmpty():
+            table.replace(stack([stored.join(paid, INSTALMENT, "left_anti"), paid, new]))
+        elif not new.isEmpty():
+            table.append(new)
+
+
+def _payment_dates(mart: Mart) -> DataFrame:
+    dates = mart.table(TIME).read().select(TIME.key, TIME.natural_key)
+    return dates.toDF("keytiempopago", "idfechapago")
+
+
+def _action_of(run: int) -> Column:
+    return (
+        F.when(F.col("primera_carga") == run, "inserted")
+        .when(F.col("ultima_carga") == run, "updated")
+        .otherwise("kept")
+        .alias("accion")
     )
 
 

@@ -2,7 +2,8 @@
 
 Each takes the ``location`` of the mart and creates what is missing there. Without a location it
 builds a new mart in the shared folder. ``runs`` repeats the load: the default second run shows
-that the mart has caught up with the source, and a scheduled load can pass 1.
+that the mart has caught up with the source, and a scheduled load can pass 1. Codes are looked up
+exactly, or with ``loose_codes`` regardless of case and trailing spaces.
 """
 
 import logging
@@ -10,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from martkit.mart.dimensions import (
     CUSTOMER,
@@ -19,30 +19,103 @@ from martkit.mart.dimensions import (
     ORGANIZATION,
     PRODUCT,
     SATISFACTION,
+    TIME,
     Dimension,
+    matching_loosely,
     time_dimension,
+    time_dimension_from_view,
 )
+from martkit.mart.staging import stage_tables
 from martkit.mart.store import LoadRefused, Mart
 from martkit.operators.constraints import breaks_any
+from martkit.operators.grouping import stack
 from martkit.sources.inputs import Source
-from martkit.sources.schemas import BIGINT, FLAG, INT, TEXT, schema_of
+from martkit.sources.schemas import BIGINT, FLAG, INT, SALES_SCHEMAS, TEXT, literal_rows
+from martkit.sources.tables import Database
 
 log = logging.getLogger(__name__)
 
 SOURCE_DATES_VIEW = "fechas_origen"
 
+_LABELLED_DATES = """
+    SELECT year(idfecha) AS anual,
+           concat(year(idfecha), if(month(idfecha) <= 6, '-S1', '-S2')) AS semestre,
+           concat(year(idfecha), '-T', quarter(idfecha)) AS trimestre,
+           date_format(CAST(idfecha AS TIMESTAMP_NTZ), 'MMMM') AS mes,
+           date_format(CAST(idfecha AS TIMESTAMP_NTZ), 'EEEE') AS diasemana,
+           idfecha
+    FROM (
+        SELECT CAST(fecha AS DATE) AS idfecha FROM `{database}`.documento
+        UNION
+        SELECT CAST(fepago AS DATE) FROM `{database}`.cronograma
+    )
+    WHERE idfecha IS NOT NULL
+"""
+
 
 def load_mart(
-    spark: SparkSession, source: Source, *, location: str | None = None, runs: int = 2
+    spark: SparkSession,
+    source: Source,
+    *,
+    location: str | None = None,
+    runs: int = 2,
+    loose_codes: bool = False,
 ) -> DataFrame:
     """Create the mart and load all six dimensions; report what each run added to each."""
     mart = Mart(spark, location).create()
+    dimensions = [matching_loosely(each) if loose_codes else each for each in DIMENSIONS]
     rows = [
         (run, report.dimension, report.inserted, report.total)
         for run in range(1, runs + 1)
-        for report in mart.load_all(source)
+        for report in mart.load_all(source, dimensions)
     ]
-    return _report(spark, rows, corrida=INT, dimension=TEXT, insertadas=BIGINT, total=BIGINT)
+    return literal_rows(spark, rows, corrida=INT, dimension=TEXT, insertadas=BIGINT, total=BIGINT)
+
+
+def load_mart_from_source_database(
+    spark: SparkSession,
+    source: Source,
+    *,
+    location: str | None = None,
+    source_location: str | None = None,
+    runs: int = 2,
+) -> DataFrame:
+    """Load the mart as a case-insensitive database would, with the dates from a stored view.
+
+    The inputs are first copied into the database at ``source_location``, which also keeps the view.
+    Returns the customers, products, sellers and dates: each ``miembro`` with its ``clave`` and,
+    as ``etiqueta``, the descriptions that were looked up for it, or a date's quarter.
+    """
+    origin = Database.open(spark, source_location, "ventas")
+    tables = stage_tables(origin, source, SALES_SCHEMAS.keys() - {"detadoc"})
+    dates = time_dimension_from_view(create_dates_view(spark, origin.name))
+    dimensions = [dates if each is TIME else matching_loosely(each) for each in DIMENSIONS]
+    mart = Mart(spark, location).create()
+    for _ in range(runs):
+        mart.load_all({table.name: table.read() for table in tables}, dimensions)
+    return stack(
+        mart.table(dimension)
+        .read()
+        .select(
+            F.lit(dimension.name).alias("dimension"),
+            F.col(dimension.natural_key).cast(TEXT).alias("miembro"),
+            F.concat_ws("|", *labels).alias("etiqueta"),
+            F.col(dimension.key).alias("clave"),
+        )
+        for dimension, *labels in (
+            (CUSTOMER, "zona", "ciudad", "tipocliente"),
+            (PRODUCT, "marca", "linea", "proveedor"),
+            (ORGANIZATION, "sucursal"),
+            (TIME, "trimestre"),
+        )
+    )
+
+
+def create_dates_view(spark: SparkSession, database: str) -> str:
+    """Store, in a catalog database, the view of its labelled sale and payment dates; name it."""
+    view = f"`{database}`.{SOURCE_DATES_VIEW}"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_LABELLED_DATES.format(database=database)}")
+    return view
 
 
 def load_mart_after_stop(
@@ -66,32 +139,50 @@ def load_mart_after_stop(
         (report.dimension, before[report.dimension], report.inserted, report.total)
         for report in restarted.load_all(source)
     ]
-    return _report(spark, rows, dimension=TEXT, antes=BIGINT, insertadas=BIGINT, total=BIGINT)
+    return literal_rows(spark, rows, dimension=TEXT, antes=BIGINT, insertadas=BIGINT, total=BIGINT)
 
 
 def load_dim_customer(
-    spark: SparkSession, source: Source, *, location: str | None = None, runs: int = 2
+    spark: SparkSession,
+    source: Source,
+    *,
+    location: str | None = None,
+    runs: int = 2,
+    loose_codes: bool = False,
 ) -> DataFrame:
     """Load and return the customer dimension: name, type, category, zone and city.
 
     Codes are compared regardless of case and trailing spaces. A new customer enters with the
     latest valid version; of simultaneous versions, the one with the smallest code.
     """
-    return _load(spark, source, CUSTOMER, location, runs)
+    dimension = matching_loosely(CUSTOMER) if loose_codes else CUSTOMER
+    return _load(spark, source, dimension, location, runs)
 
 
 def load_dim_product(
-    spark: SparkSession, source: Source, *, location: str | None = None, runs: int = 2
+    spark: SparkSession,
+    source: Source,
+    *,
+    location: str | None = None,
+    runs: int = 2,
+    loose_codes: bool = False,
 ) -> DataFrame:
     """Load and return the product dimension, with each brand's product line and supplier."""
-    return _load(spark, source, PRODUCT, location, runs)
+    dimension = matching_loosely(PRODUCT) if loose_codes else PRODUCT
+    return _load(spark, source, dimension, location, runs)
 
 
 def load_dim_organization(
-    spark: SparkSession, source: Source, *, location: str | None = None, runs: int = 2
+    spark: SparkSession,
+    source: Source,
+    *,
+    location: str | None = None,
+    runs: int = 2,
+    loose_codes: bool = False,
 ) -> DataFrame:
     """Load and return the organization dimension: sellers and their stores."""
-    return _load(spark, source, ORGANIZATION, location, runs)
+    dimension = matching_loosely(ORGANIZATION) if loose_codes else ORGANIZATION
+    return _load(spark, source, dimension, location, runs)
 
 
 def load_dim_time(
@@ -146,7 +237,7 @@ def load_dim_product_strict(
             log.warning("%s", refusal)
             total = mart.table(PRODUCT).read().count()
             rows.append((attempt, refusal.new, refusal.invalid, False, total))
-    return _report(
+    return literal_rows(
         spark, rows, intento=INT, nuevas=BIGINT, invalidas=BIGINT, aceptada=FLAG, total=BIGINT
     )
 
@@ -158,9 +249,3 @@ def _load(
     for _ in range(runs):
         mart.load(dimension, dimension.candidates(spark, source))
     return mart.table(dimension).read()
-
-
-def _report(spark: SparkSession, rows: Sequence[tuple], **columns: DataType) -> DataFrame:
-    """A few rows as literals, which unlike ``createDataFrame`` start no Python workers."""
-    records = [F.struct(*map(F.lit, row)).cast(schema_of(**columns)) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))

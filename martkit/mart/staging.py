@@ -1,7 +1,9 @@
 """Copies of the sales data for other readers: catalog tables and a yearly export."""
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import add
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +13,11 @@ from martkit.functions.money import line_amount, sum_or_zero
 from martkit.operators.grouping import splittable, stack
 from martkit.plans.common import dated, distinct_headers, latest_customers
 from martkit.session import concurrently
+from martkit.sources.folders import Folder, NewFolder
 from martkit.sources.inputs import Source, read_checked_table, read_table, read_tables
 from martkit.sources.schemas import SALE, SALES_SCHEMAS
 from martkit.sources.scratch import unused_path
-from martkit.sources.tables import Database
+from martkit.sources.tables import Database, Table
 
 
 def stage_sales_database(
@@ -25,13 +28,18 @@ def stage_sales_database(
     Every input is compared with its declared schema before anything is written. Staging again
     replaces the copies. Other jobs can then read them through ``catalog_source``.
     """
-    inputs = {name: read_checked_table(spark, source, name) for name in SALES_SCHEMAS}
-    database = Database.open(spark, location, "ventas")
-    tables = [database.table(name, schema) for name, schema in SALES_SCHEMAS.items()]
-    concurrently(spark, lambda table: table.replace(inputs[table.name]), tables)
+    tables = stage_tables(Database.open(spark, location, "ventas"), source, SALES_SCHEMAS)
     return stack(_profile(table.name, spark.table(table.qualified_name)) for table in tables)
 
 
+def stage_tables(database: Database, source: Source, names: Iterable[str]) -> list[Table]:
+    """Check some sales tables against their schemas, and replace their copies in a database."""
+    inputs = {name: read_checked_table(database.spark, source, name) for name in names}
+    tables = [database.table(name, SALES_SCHEMAS[name]) for name in inputs]
+    concurrently(database.spark, lambda table: table.replace(inputs[table.name]), tables)
+    return tables
+
+
 def bucket_sales(database: Database, source: Source, buckets: int) -> dict[str, DataFrame]:
     """Store headers, lines and instalments as new tables bucketed by sale; return them as a source.
 
@@ -54,8 +62,9 @@ def export_sales_detail(
 ) -> DataFrame:
     """Write the sales detail as one folder per year, and return the export as read back.
 
-    Each line appears once, under its own header and the customer's latest name. Only the years
-    that have rows in this run are replaced, so ``year`` refreshes one and leaves the rest.
+    Each line appears once, under its own header and the customer's latest name. ``year`` refreshes
+    one year and leaves the rest; a refreshed year that has no rows any more disappears. A year's
+    folder from an earlier run is not deleted, but hidden from readers as ``_replaced-*``.
     """
     headers, lines, products, customers = read_tables(
         spark, source, "documento", "detadoc", "producto", "cliente"
@@ -77,10 +86,26 @@ def export_sales_detail(
             "fecha",
         )
     )
-    folder = location or unused_path(spark, "detalle_ventas")
-    writer = detail.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("anual").parquet(folder)
-    return spark.read.schema(detail.schema).parquet(folder).select(*detail.columns)
+    folder = Folder(spark, location or unused_path(spark, "detalle_ventas"))
+    _replace_years(folder, detail, f"anual={'*' if year is None else int(year)}")
+    return spark.read.schema(detail.schema).parquet(folder.uri).select(*detail.columns)
+
+
+def _replace_years(export: Folder, rows: DataFrame, years: str) -> None:
+    """Write all rows first, and only then swap them in for the folders that match ``years``."""
+    pending = NewFolder(rows.sparkSession, export.uri, "_pending-")
+    try:
+        rows.write.parquet(pending.uri, mode="append", partitionBy="anual")
+        old, new = export.names(years), pending.names(years)
+        for name in sorted({*old, *new}):
+            replaced = export / f"_replaced-{name.partition('=')[2]}-{uuid4().hex}"
+            if name in old:
+                (export / name).rename(replaced)
+            if name in new:
+                (pending / name).rename(export / name)
+            replaced.remove_if_own()
+    finally:
+        pending.remove_if_own()
 
 
 def _profile(name: str, rows: DataFrame) -> DataFrame:

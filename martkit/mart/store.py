@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from martkit.functions.money import sum_or_zero
 from martkit.mart.dimensions import DIMENSIONS, Dimension
-from martkit.operators.constraints import breaks_any, broken_rules
+from martkit.operators.constraints import Rule, breaks_any, broken_rules
 from martkit.operators.merge import Changes, insert_new, upsert
 from martkit.session import concurrently, side_by_side
 from martkit.sources.inputs import Source
 from martkit.sources.schemas import BIGINT, TEXT, schema_of
+from martkit.sources.scratch import materialize, scratch_scope
 from martkit.sources.tables import Database, Table
 
 log = logging.getLogger(__name__)
@@ -79,18 +80,25 @@ class Mart:
         return self._merge(insert_new, dimension, candidates, tag)
 
     def load_strictly(self, dimension: Dimension, candidates: DataFrame) -> LoadReport:
-        """Insert all new members, or raise ``LoadRefused`` if any new candidate is invalid."""
-        stored = self.table(dimension).read().select(dimension.natural_key)
-        new = candidates.join(stored, dimension.natural_key, "left_anti")
-        offered, invalid, *counts = new.agg(
-            F.count("*"),
-            F.count_if(breaks_any(dimension.rules)),
-            *(F.count_if(rule.broken()) for rule in dimension.rules),
-        ).first()
-        if invalid:
-            violations = {rule.label: n for rule, n in zip(dimension.rules, counts) if n}
-            raise LoadRefused(dimension.name, offered, invalid, violations)
-        return self._merge(insert_new, dimension, new, None)
+        """Insert all new members, or raise ``LoadRefused`` if any new candidate is invalid.
+
+        Nothing is set aside, and the rejects of earlier loads stay as they are.
+        """
+        table = self.table(dimension)
+        stored = table.read().select(dimension.natural_key)
+        condensed = dimension.condensed(candidates)
+        tests = [F.lit(True), breaks_any(dimension.rules), *map(Rule.broken, dimension.rules)]
+        with scratch_scope():
+            new = materialize(condensed.join(stored, dimension.natural_key, "left_anti"))
+            offered, invalid, *counts = new.agg(
+                *(sum_or_zero(F.when(test, F.col("filas"))) for test in tests)
+            ).first()
+            if invalid:
+                violations = {rule.label: n for rule, n in zip(dimension.rules, counts) if n}
+                raise LoadRefused(dimension.name, offered, invalid, violations)
+            members = dimension.members(new)
+            changes = insert_new(table, members, dimension.key, dimension.natural_key)
+        return self._report(dimension, changes, rejected=0)
 
     def upsert(self, dimension: Dimension, candidates: DataFrame) -> LoadReport:
         """Like ``load``, but also overwrite changed members under the keys they have."""
@@ -117,23 +125,31 @@ class Mart:
         candidates: DataFrame,
         tag: str | None,
     ) -> LoadReport:
-        table, members = self.table(dimension), dimension.members(candidates)
-        changes, rejected = side_by_side(
-            self.spark,
-            lambda: merge(table, members, dimension.key, dimension.natural_key),
-            lambda: self._set_aside(dimension, candidates, tag),
-        )
-        report = LoadReport(dimension.name, *changes, rejected, total=table.read().count())
+        table = self.table(dimension)
+        with scratch_scope():
+            # The source is read and looked up once, for both the members and the rejects.
+            condensed = materialize(dimension.condensed(candidates))
+            members = dimension.members(condensed)
+            changes, rejected = side_by_side(
+                self.spark,
+                lambda: merge(table, members, dimension.key, dimension.natural_key),
+                lambda: self._set_aside(dimension, condensed, tag),
+            )
+        return self._report(dimension, changes, rejected)
+
+    def _report(self, dimension: Dimension, changes: Changes, rejected: int) -> LoadReport:
+        total = self.table(dimension).read().count()
+        report = LoadReport(dimension.name, *changes, rejected, total)
         log.info("%s", report)
         return report
 
-    def _set_aside(self, dimension: Dimension, candidates: DataFrame, tag: str | None) -> int:
+    def _set_aside(self, dimension: Dimension, condensed: DataFrame, tag: str | None) -> int:
         tested = F.struct(*dict.fromkeys(rule.column for rule in dimension.rules))
         reasons = broken_rules(dimension.rules)
         invalid = (
-            candidates.where(breaks_any(dimension.rules))
+            condensed.where(breaks_any(dimension.rules))
             .groupBy("origen", reasons.alias("reglas"), tested.alias("valores"))
-            .agg(F.count("*").alias("filas"))
+            .agg(F.sum("filas").alias("filas"))
             .withColumn("valores", F.to_json("valores", {"ignoreNullFields": "false"}))
         )
         table = self.rejects(dimension)

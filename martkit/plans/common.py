@@ -62,8 +62,10 @@ def sale_totals(headers: DataFrame, lines: DataFrame, *columns: ColumnOrName) ->
     """``line_totals`` of the dated sales, with ``columns`` of their headers.
 
     Lines are summed before the join, so both sides hold one row per sale and neither is skewed.
+    Copies of a header are removed by key, so that the join needs no shuffle of its own.
     """
-    return line_totals(lines).join(distinct_headers(dated(headers), *columns), SALE)
+    sales = dated(headers).select(*SALE, *columns).dropDuplicates(SALE)
+    return line_totals(lines).join(sales, SALE)
 
 
 def branded(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Loads keep what is stored, survive stops, and can be run again."""
 
+import re
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -7,11 +8,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.mart.audit import check_stored_mart
-from martkit.mart.dimensions import CUSTOMER, DIMENSIONS, ORGANIZATION, PRODUCT, SATISFACTION
-from martkit.mart.facts import fact_table, load_facts, load_star, sales_by_attributes
-from martkit.mart.increments import DAILY_SALES_SCHEMA, merge_arrived_sales, refresh_daily_sales
-from martkit.mart.loads import SOURCE_DATES_VIEW, load_dim_time
+from martkit.mart.audit import reconcile_mart
+from martkit.mart.dimensions import CUSTOMER, DIMENSIONS, ORGANIZATION, PRODUCT, SATISFACTION, TIME
+from martkit.mart.facts import fact_table, load_facts, load_star, sales_from_mart
+from martkit.mart.loads import (
+    SOURCE_DATES_VIEW,
+    load_dim_product,
+    load_dim_product_strict,
+    load_dim_time,
+    load_mart_from_source_database,
+)
 from martkit.mart.staging import export_sales_detail, stage_sales_database
 from martkit.mart.store import LoadRefused, LoadReport, Mart
 from martkit.plans.sales import top_weekdays
@@ -19,8 +25,8 @@ from martkit.sources.adapters import adapt_source, catalog_source
 from martkit.sources.inputs import read_table
 from martkit.sources.schemas import SALES_SCHEMAS
 from martkit.sources.tables import Database
-from tests.small_shop import FIFTY, FIFTY_ONE, TABLES, customer
-from tests.support import assert_gap_free, rows_of
+from tests.small_shop import FIFTY, FIFTY_ONE, TABLES, customer, header
+from tests.support import assert_gap_free, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -115,33 +121,63 @@ def test_the_time_dimension_can_be_spanish_and_offers_its_source_as_a_view(spark
     assert (2006, "2006-S2", "2006-T3", "Julio", "Sábado", date(2006, 7, 1)) in rows_of(stored)
 
 
-def test_facts_are_not_doubled_and_damage_is_found(spark, shop, location):
+def test_the_stored_view_of_dates_serves_other_sessions_and_later_rows(
+    spark, shop, tables, location, tmp_path
+):
+    load_mart_from_source_database(
+        spark, shop, location=location, source_location=str(tmp_path), runs=1
+    )
+    origin = Database(spark, tmp_path)
+    dates = rows_of(TIME.members(TIME.candidates(spark, shop)))
+    assert rows_of(Mart(spark, location).table(TIME).read().drop("keytiempo")) == dates
+    assert rows_of(Mart(spark, location).rejects(TIME).read(), "origen") == [("007/F",)]
+
+    later = tables(documento=[header("099", "F", None, "2011-09-07", None, None, None)])
+    headers = origin.table("documento", SALES_SCHEMAS["documento"])
+    headers.append(read_table(spark, later, "documento"))
+    view = spark.newSession().table(f"{origin.name}.{SOURCE_DATES_VIEW}")
+    added = 2011, "2011-S2", "2011-T3", "September", "Wednesday", date(2011, 9, 7)
+    assert rows_of(view) == [*dates, added]
+
+
+def test_loose_lookups_take_the_smallest_code_and_exact_ones_stay_the_default(spark, tables):
+    brands = [("m1 ", "Later", "L1", "V1"), ("M1", "First", "l1 ", "v1"), (" m2", "", "L1", "V1")]
+    products = [("A", "", "m1 "), ("B", "", "m1"), ("C", "", "M2"), ("D", "", None)]
+    folder = tables(**TABLES | {"marca": brands, "producto": products})
+    exact, loose = (load_dim_product(spark, folder, runs=1, loose_codes=n) for n in (False, True))
+    assert rows_of(exact, "idproducto", "marca") == [("A", "Later")]
+    assert rows_of(loose, "idproducto", "marca") == [("A", "First"), ("B", "First")]
+
+
+def test_a_strict_load_keeps_the_rejects_of_earlier_loads(spark, shop, mart, location):
+    mart.load_all(shop, [PRODUCT])
+    load_dim_product_strict(spark, shop, location=location)
+    assert rows_of(mart.rejects(PRODUCT).read(), "origen") == [("PR03",), ("PR04",)]
+
+
+def test_facts_are_not_doubled_and_reading_finds_damage_without_writing(spark, shop, location):
     mart = load_star(spark, shop, location)
     load_facts(mart, shop)
     assert fact_table(mart).read().count() == 12
-    by_brand = rows_of(sales_by_attributes(mart, ["marca"]), "marca", "lineas")
-    assert by_brand == [("Sol", 5), (None, 7)]
+    by_brand = sales_from_mart(spark, {}, location=location, by=["marca"])
+    assert rows_of(by_brand, "marca", "lineas") == [("Sol", 5), (None, 7)]
 
     sellers = mart.table(ORGANIZATION)
     sellers.append(sellers.read().limit(1).withColumn("sucursal", F.lit(FIFTY_ONE)))
     mart.table(PRODUCT).truncate()
     faults = ["claves_repetidas", "ids_repetidos", "invalidos", "hechos_huerfanos"]
-    found = rows_of(check_stored_mart(mart), "dimension", *faults)
+    files = set(Path(location).rglob("*"))
+    audit = reconcile_mart(spark, shop, location=location)
+    found = rows_of(audit, "dimension", *faults)
+    assert set(Path(location).rglob("*")) == files
+    scans = re.findall(r"FileScan parquet \[.*?\]", physical_plan(audit))
+    assert sum("monto" in scan for scan in scans) == 1
     assert [row for row in found if any(row[1:])] == [
         ("dimorganizacion", 1, 1, 1, 0),
         ("dimproducto", 0, 0, 0, 5),
     ]
 
 
-def test_refreshing_the_daily_summary_again_counts_nothing_twice(spark, shop, location):
-    result = refresh_daily_sales(spark, shop, location=location)
-    assert (date(2006, 1, 2), 2, 2, 20_099, "updated") in rows_of(result)
-    summary = Database(spark, location).table("ventas_diarias", DAILY_SALES_SCHEMA)
-    merge_arrived_sales(summary, shop)
-    figures = ("idfecha", "documentos", "lineas", "venta")
-    assert rows_of(summary.read(), *figures) == rows_of(result, *figures)
-
-
 def test_exporting_a_year_again_replaces_only_that_year(spark, shop, tables, location):
     export_sales_detail(spark, shop, location=location)
     folders = sorted(path.name for path in Path(location).glob("anual=*"))
@@ -155,6 +191,21 @@ def test_exporting_a_year_again_replaces_only_that_year(spark, shop, tables, loc
     ]
 
 
+@pytest.mark.parametrize("year, left", [(2009, [(2006,)]), (None, [])])
+def test_a_year_that_lost_its_rows_is_exported_empty(spark, shop, empty, location, year, left):
+    export_sales_detail(spark, shop, location=location)
+    export = export_sales_detail(spark, empty, location=location, year=year)
+    assert rows_of(export.select("anual").distinct()) == left
+    assert len(list(Path(location).iterdir())) == len(left)
+
+
+def test_a_year_exported_by_somebody_else_is_hidden_but_not_deleted(spark, empty, location):
+    spark.range(3).write.parquet(f"{location}/anual=2009")
+    assert export_sales_detail(spark, empty, location=location, year=2009).isEmpty()
+    (replaced,) = Path(location).glob("_replaced-2009-*")
+    assert list(replaced.glob("*.parquet"))
+
+
 def test_staging_again_replaces_the_copies_and_they_serve_as_a_source(spark, shop, empty, location):
     nothing = stage_sales_database(spark, empty, location=location)
     assert rows_of(nothing) == [(name, 0, 0, 0) for name in sorted(SALES_SCHEMAS)]

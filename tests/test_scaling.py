@@ -3,17 +3,21 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from martkit.jobs import JOBS
 from martkit.mart.staging import bucket_sales
+from martkit.operators import sale_lookup
 from martkit.operators.grouping import splittable
-from martkit.plans.common import of_same_sales
+from martkit.operators.sale_lookup import WantedSales, in_sale_order
+from martkit.plans.common import of_same_sales, sale_totals
 from martkit.plans.summaries import brand_weekday_totals
 from martkit.sources.inputs import read_table
 from martkit.sources.schemas import INPUT_SCHEMAS, SALE
+from martkit.sources.scratch import materialize
 from martkit.sources.tables import Database
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 REPORTS = [job for job in JOBS.values() if job.__module__.startswith("martkit.plans")]
 
@@ -26,10 +30,6 @@ AS_IF_HUGE = {
 }
 
 
-def physical_plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def split_join_keys(frame):
     """Run a frame, and return the first key of each join whose skewed partitions were split."""
     frame.collect()
@@ -89,14 +89,91 @@ def test_a_join_with_an_aggregate_is_split_only_if_made_splittable(hot_sale, con
         assert split_join_keys(lines.join(splittable(counts), "documento")) == {"documento"}
 
 
-def test_a_huge_sale_in_a_micro_batch_is_split_too(hot_sale, configured):
+@pytest.mark.parametrize(
+    "look_up", [of_same_sales, lambda headers, lines: WantedSales.of(lines).among(headers)]
+)
+def test_a_huge_sale_in_a_micro_batch_is_split_too(hot_sale, configured, look_up):
     lines = hot_sale["detadoc"]
     with configured(AS_IF_HUGE):
-        headers = of_same_sales(hot_sale["documento"], lines)
+        headers = look_up(hot_sale["documento"], lines)
         totals = brand_weekday_totals(headers, lines, hot_sale["producto"])
         assert "documento" in split_join_keys(totals)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans, as they finally ran, of everything that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def run_then_write(writer, *arguments, **options):
+        writer._df.collect()
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", run_then_write)
+    return plans
+
+
+@pytest.mark.parametrize(
+    ("name", "product", "customer", "split"),
+    [
+        ("load_fact_sales", "PR01", "CL10", {"idproducto", "idcliente"}),
+        ("load_fact_sales", None, None, {"idproducto", "idcliente"}),
+        ("export_sales_detail", "PR01", "CL10", {"producto", "cliente"}),
+        ("export_sales_detail", None, None, set()),
+    ],
+)
+def test_hot_and_null_products_and_customers_are_split_or_never_shuffled(
+    spark, medium, configured, many_partitions, written_plans, name, product, customer, split
+):
+    source = {table: read_table(spark, medium, table) for table in INPUT_SCHEMAS}
+    changes = ("detadoc", "producto", product), ("documento", "cliente", customer)
+    for table, column, value in changes:
+        hot = F.when(F.pmod(F.xxhash64(*SALE), F.lit(2)) == 0, value).otherwise(F.col(column))
+        source[table] = materialize(source[table].withColumn(column, hot).repartition(8))
+    with configured(AS_IF_HUGE):
+        JOBS[name](spark, source)
+    assert set(re.findall(r"Join\(skew=true\) \[(\w+)#", written_plans[-1])) >= split
+    assert split or all(f"isnotnull({key}#" in written_plans[-1] for key in ("producto", "cliente"))
+
+
+def test_a_dimension_load_reads_its_source_once(spark, tiny, written_plans):
+    JOBS["load_dim_efficiency"](spark, tiny, runs=1)
+    assert sum("fechaentrega" in plan for plan in written_plans) == 1
+
+
+def test_recommendations_sum_the_lines_before_any_shuffle_by_product(
+    spark, tiny, many_partitions, written_plans
+):
+    JOBS["recommend_products"](spark, tiny, passes=0)
+    final_plan = written_plans[0].partition("Initial Plan")[0]
+    assert re.search(r"(?s)Join\S* \[producto#.*partial_count", final_plan)
+
+
+def test_sale_totals_shuffle_each_table_once(hot_sale, many_partitions):
+    totals = sale_totals(hot_sale["documento"], hot_sale["detadoc"], "cliente", "fecha")
+    assert physical_plan(totals).count("Exchange") == 2
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_a_few_sales_are_looked_up_without_reading_the_whole_history(
+    spark, configured, many_partitions, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(sale_lookup, "BROADCAST_SALES", broadcast_limit)
+    number = F.format_string("%06d", F.col("id") * 7 % 100_000).alias("documento")
+    sales = spark.range(100_000).select(number, F.lit("F").alias("tipodoc"))
+    with configured({"spark.sql.shuffle.partitions": "20"}):
+        history = materialize(in_sale_order(sales))
+    found = WantedSales.of(sales.where("documento IN ('000005', '099990')")).among(history)
+    with configured({"spark.sql.adaptive.enabled": "false"}):
+        assert sorted(found.collect()) == [("000005", "F"), ("099990", "F")]
+    if broadcast_limit:
+        plan = found._jdf.queryExecution().executedPlan()
+        scan = plan.collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() < 20_000
+        assert "Exchange hashpartitioning" not in plan.toString()
+
+
 def test_many_versions_and_many_sales_of_one_customer_are_not_paired(spark, many_partitions):
     n, second = 200_000, F.col("id")
     time = F.timestamp_add("SECOND", second, F.lit("2006-01-01").cast("timestamp_ntz"))
