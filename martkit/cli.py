@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
-from martkit.jobs import JOBS, STREAMS
+from martkit.jobs import JOBS, STREAMS, UPKEEP
 from martkit.mart.store import Mart
 from martkit.pharmacy.dataset import Sizes
 from martkit.session import build_session
@@ -57,6 +57,9 @@ _ARGUMENTS = {
     "mart": ("folder of the mart", Mart),
     "database": ("folder of the database to write to", Database),
     "folder": ("folder to write to", lambda spark, folder: folder),
+    "location": ("folder of the database", lambda spark, folder: folder),
+    "table": ("name of the table", lambda spark, name: name),
+    "size": ("number of rows", lambda spark, size: int(size)),
 }
 
 
@@ -64,7 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per batch or streaming job."""
     parser = argparse.ArgumentParser(prog="martkit", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in (JOBS | STREAMS).items():
+    for name, job in (JOBS | UPKEEP | STREAMS).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -78,7 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
                 )
             else:
                 command.add_argument(parameter.name, help=_ARGUMENTS[parameter.name][0])
-        if name in JOBS:
+        if name not in STREAMS:
             command.add_argument(
                 "--output", help="new folder for the result as Parquet; default: print 20 rows"
             )
@@ -91,7 +94,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("martkit").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    job = (JOBS | STREAMS)[given["job"]]
+    job = (JOBS | UPKEEP | STREAMS)[given["job"]]
     arguments = {parameter.name: given[parameter.name] for parameter in _parameters(job)}
     for name in arguments.keys() & _ARGUMENTS.keys():
         arguments[name] = _ARGUMENTS[name][1](spark, arguments[name])

@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martkit.mart import audit, facts, increments, loads, staging
 from martkit.models import baskets, demand, recommendations, risk, segments
-from martkit.pharmacy import populate
+from martkit.pharmacy import completion, dataset, populate
 from martkit.plans import (
     customers,
     estimates,
     integrity,
+    inventory,
     purchasing,
     receivables,
     sales,
@@ -23,7 +24,8 @@ from martkit.plans import (
 from martkit.streaming import dimensions, lines, totals
 
 _MODULES = (
-    *(sales, summaries, customers, service, receivables, purchasing, integrity, estimates),
+    *(sales, summaries, customers, service, receivables, purchasing, inventory),
+    *(integrity, estimates),
     *(loads, increments, facts, audit, staging),
     populate,
     *(baskets, demand, recommendations, risk, segments),
@@ -43,6 +45,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if not name.startswith("_") and _is_job(function, module)
 }
 
+# Jobs that work on a stored database alone, and take its location in place of a source.
+UPKEEP: dict[str, Callable[..., DataFrame]] = {
+    function.__name__: function
+    for function in (completion.fill_table, completion.complete_pharmacy, dataset.reset_pharmacy)
+}
+
 STREAMS: dict[str, Callable[..., StreamingQuery]] = {
     function.__name__: function
     for function in (

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from martkit.cli import build_parser, main
-from martkit.jobs import JOBS, STREAMS
+from martkit.jobs import JOBS, STREAMS, UPKEEP
 from tests import small_shop
 from tests.support import arrow_table, rows_of
 
@@ -13,7 +13,7 @@ from tests.support import arrow_table, rows_of
 def test_help_describes_every_job(capsys):
     parser = build_parser()
     listing = parser.format_help()
-    for name in JOBS | STREAMS:
+    for name in JOBS | UPKEEP | STREAMS:
         assert name in listing
         with pytest.raises(SystemExit) as stop:
             parser.parse_args([name, "--help"])
@@ -45,3 +45,9 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path, location):
     pq.write_table(arrow_table("detadoc", small_shop.LINES), tmp_path / "first.parquet")
     main(["flag_lines_in_amount_band", str(tmp_path), location, "--low", "30000"])
     assert rows_of(spark.read.parquet(location), "montos") == [(50_000,)]
+
+
+def test_a_stored_table_is_filled_and_reset(spark, location, capsys):
+    main(["fill_table", location, "organizaciones", "7", "--seed", "1"])
+    main(["reset_pharmacy", location])
+    assert "|organizaciones|true|7|0|" in capsys.readouterr().out.replace(" ", "")
