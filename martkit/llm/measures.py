@@ -32,14 +32,20 @@ class Measures:
         self.n_symbols = self.count(SYMBOLS)
         self.n_lines = np.array([len(each) for each in lines])
         self.n_dup_lines = self.n_lines - [len(set(each)) for each in lines]
-        self.n_repeat_words = self.repeated_words(_REPEAT_WIDTH)
+        self.n_repeat_words = self._repeated_words(_REPEAT_WIDTH)
 
     def count(self, byte_values: bytes | range | list[int]) -> np.ndarray:
         """How often each text holds any of these bytes."""
         return self._byte_counts[:, list(byte_values)].sum(axis=1)
 
-    def repeated_words(self, width: int) -> np.ndarray:
-        """How many words lie in windows of ``width`` words that their text holds more than once."""
+    def doubled_words(self) -> np.ndarray:
+        """How many words are followed by themselves."""
+        pairs, hashes = self.words.windows(2), self.words.hashes
+        starts = self.words.firsts[pairs.text] + pairs.position
+        doubled = pairs.text[hashes[starts] == hashes[starts + 1]]
+        return np.bincount(doubled, minlength=len(self.n_words))
+
+    def _repeated_words(self, width: int) -> np.ndarray:
         words = self.words
         windows = words.windows(width)
         repeated = windows.take(repeated_places(words.hash(windows) ^ mix(windows.text)))

@@ -119,6 +119,8 @@ def text_features(texts: list[bytes]) -> np.ndarray:
         measures.n_symbols / words,
         measures.n_dup_lines / lines,
         measures.n_repeat_words / words,
+        np.sqrt(measures.n_repeat_words / words) * (1 - np.exp(-measures.n_words / 80)),
+        measures.doubled_words() / words * 3,
         measures.count(range(ord("A"), ord("Z") + 1)) / chars,
         measures.count(range(ord("a"), ord("z") + 1)) / chars,
         measures.count(b"0123456789") / chars,
