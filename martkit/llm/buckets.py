@@ -34,12 +34,14 @@ def regroup(
     record: np.dtype,
     expected: int,
     schema: str,
+    reroute: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     """Bring records with an equal ``route`` field into the same call of ``gather``.
 
     ``scatter`` turns a batch of ``rows``, which have ``doc_id`` and ``text``, into an array of
     ``record``; about ``expected`` of them in all. It must spread the records of a hot key over
     several routes itself. Batches are sorted, so a retried task routes every record as before.
+    ``reroute`` may first turn each bucket's records into others, which are grouped anew.
     """
     wanted = max(shuffle_partitions(rows.sparkSession), ceil(expected / BUCKET_RECORDS), 2)
     hops = ceil(log(wanted, MAX_FAN_OUT))
@@ -48,7 +50,7 @@ def regroup(
 
     def send(records: np.ndarray, bucket: int) -> Columns:
         """Shift the next digit of each record's route into the number of its bucket."""
-        records["route"], digits = np.divmod(records["route"], fan_out)
+        records["route"], digits = np.divmod(records["route"] % n_buckets, fan_out)
         order = np.argsort(digits.astype(np.uint16), kind="stable")
         firsts = np.flatnonzero(opens_run(digits[order]))
         packer = zstandard.ZstdCompressor(level=1)
@@ -67,16 +69,18 @@ def regroup(
         return np.concatenate([each.T.ravel() for each in planes]).view(record)
 
     def start(texts: list[bytes], batch: pa.RecordBatch) -> Columns:
-        records = scatter(texts, batch)
-        records["route"] %= n_buckets
-        return send(records, int(mix(batch["doc_id"].to_numpy())[0]) % n_buckets)
+        return send(scatter(texts, batch), int(mix(batch["doc_id"].to_numpy())[0]) % n_buckets)
 
     def forward(blocks: pa.Table) -> Columns:
         return send(receive(blocks), blocks["bucket"][0].as_py())
 
+    def turn(blocks: pa.Table) -> Columns:
+        return send(reroute(receive(blocks)), blocks["bucket"][0].as_py())
+
+    journey = [forward] * (hops - 1)
     blocks = map_texts(rows.sortWithinPartitions("doc_id", *rows.columns), start, _BLOCKS)
-    for _ in range(hops - 1):
-        blocks = map_groups(blocks, ["bucket"], forward, _BLOCKS)
+    for step in [*journey, turn, *journey] if reroute else journey:
+        blocks = map_groups(blocks, ["bucket"], step, _BLOCKS)
     return map_groups(blocks, ["bucket"], lambda arrived: gather(receive(arrived)), schema)
 
 

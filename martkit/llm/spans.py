@@ -13,9 +13,9 @@ _WORD_AND_BLANKS = re.compile(rb"\S+\s*")
 
 
 def merge_windows(windows: DataFrame, width: int) -> DataFrame:
-    """Turn rows of ``doc_id`` and window ``starts`` into one row of ``spans`` per document.
+    """Turn each document's ascending window ``starts`` into ``spans``.
 
-    Windows that overlap or touch become one span. A group is no larger than its document.
+    Windows that overlap or touch become one span.
     """
     starts = F.col("starts")
 
@@ -25,11 +25,7 @@ def merge_windows(windows: DataFrame, width: int) -> DataFrame:
     opening = F.filter(starts, lambda start, place: apart(F.get(starts, place - 1), start))
     closing = F.filter(starts, lambda start, place: apart(start, F.get(starts, place + 1)))
     spans = F.zip_with(opening, closing, lambda first, last: F.struct(first, last + width))
-    return (
-        windows.groupBy("doc_id")
-        .agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
-        .select("doc_id", spans.cast(_SPANS).alias("spans"))
-    )
+    return windows.select("doc_id", spans.cast(_SPANS).alias("spans"))
 
 
 def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:

@@ -68,7 +68,9 @@ def _repeated_spans(documents: DataFrame, min_words: int) -> DataFrame:
         .where(F.col("source_id").isNotNull())
         .select("doc_id", F.array("position").alias("starts"))
     )
-    return merge_windows(extended.select("doc_id", "starts").union(refined), min_words)
+    starts = F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts")
+    windows = extended.select("doc_id", "starts").union(refined).groupBy("doc_id").agg(starts)
+    return merge_windows(windows, min_words)
 
 
 def minimisers(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -41,7 +41,8 @@ def remove_repeated_windows(documents: DataFrame, *, width: int = 50) -> DataFra
     repeated = regroup(
         documents,
         partial(_hash_windows, width=width),
-        _repeated_windows,
+        _starts_by_document,
+        reroute=_repeated_windows,
         record=_WINDOW,
         expected=estimate_words(documents),
         schema="doc_id long, starts array<int>",
@@ -67,16 +68,21 @@ def _hash_windows(texts: list[bytes], batch: pa.RecordBatch, width: int) -> np.n
     return records
 
 
-def _repeated_windows(records: np.ndarray) -> Columns:
-    """List, by document, the windows of one bucket that an earlier document holds."""
+def _repeated_windows(records: np.ndarray) -> np.ndarray:
+    """Keep the windows of one bucket that an earlier document holds, and route them by document."""
     records["repeated"][_after_first_document(records)] = True
-    found = np.flatnonzero(records["repeated"])
-    found = found[np.argsort(records["doc_id"][found])]
-    firsts = np.flatnonzero(opens_run(records["doc_id"][found]))
-    offsets = np.append(firsts, len(found)).astype(np.int32)
+    found = records[records["repeated"]]
+    found["key"], found["route"] = 0, mix(found["doc_id"])
+    return found
+
+
+def _starts_by_document(records: np.ndarray) -> Columns:
+    order = np.lexsort((records["position"], records["doc_id"]))
+    firsts = np.flatnonzero(opens_run(records["doc_id"][order]))
+    offsets = np.append(firsts, len(order)).astype(np.int32)
     return {
-        "doc_id": records["doc_id"][found[firsts]],
-        "starts": pa.ListArray.from_arrays(offsets, records["position"][found]),
+        "doc_id": records["doc_id"][order[firsts]],
+        "starts": pa.ListArray.from_arrays(offsets, records["position"][order]),
     }
 
 
