@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.batches import Columns, map_texts
+from martkit.llm.corpus import with_decisions
 
 _SPANS = "array<struct<start: int, end: int>>"
 _WORD_AND_BLANKS = re.compile(rb"\S+\s*")
@@ -33,7 +34,7 @@ def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
 
     A removed word takes the blanks after it along; all other characters stay as they are.
     """
-    marked = documents.join(spans, "doc_id", "left").select(
+    marked = with_decisions(documents, spans, "left").select(
         "doc_id", "text", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
     )
     schema = f"doc_id long, n_words long, n_removed long, spans {_SPANS}, text string"
