@@ -37,8 +37,12 @@ def source_of(spark, rows, *, cluttered=False):
         "labels": frame(spark, [(-7, 1), (3, 0), (2, None), (None, 1)], "doc_id long, quality int"),
         "benchmark": frame(spark, [(1, prose(30, "item")), (2, None)], "item_id long, text string"),
     }
-    extra = {name: F.create_map(F.lit(name), F.lit(1)) for name in [*CLASHING, "a.b"]}
-    return {name: rows.withColumns(extra) if cluttered else rows for name, rows in tables.items()}
+    return {name: with_clutter(rows) if cluttered else rows for name, rows in tables.items()}
+
+
+def with_clutter(rows):
+    names = [name for name in [*CLASHING, "a.b"] if name not in rows.columns]
+    return rows.withColumns({name: F.create_map(F.lit(name), F.lit(1)) for name in names})
 
 
 def in_order(result):
