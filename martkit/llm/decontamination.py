@@ -33,11 +33,12 @@ def find_benchmark_leaks(
 ) -> DataFrame:
     """Return a row for each document and each item (``item_id``, ``text``) that it gives away.
 
-    Windows are ``width`` tokens long, or as long as a shorter item, and count only if they hold
-    ``min_fixed_words`` words that are no slots. An item leaks when consistent alignments cover
-    ``min_tokens`` of its tokens, or all of a shorter item. ``tied_slots`` are the slot types in
-    which equal values must stay equal. The columns are ``doc_id``, ``item_id``, ``n_matched``,
-    ``coverage`` (the matched share of the item) and ``rewritten`` (some slot has a new value).
+    Windows are ``width`` tokens long, or as long as a shorter item. One with fewer than
+    ``min_fixed_words`` words that are no slots is too vague as a template and must match word for
+    word; an item with fewer tokens than that identifies nothing. An item leaks when consistent
+    alignments cover ``min_tokens`` of its tokens, or all of a shorter item. ``tied_slots`` are the
+    slot types in which equal values must stay equal. The columns are ``doc_id``, ``item_id``,
+    ``n_matched``, ``coverage`` (the item's matched share) and ``rewritten`` (a slot has changed).
 
     Null and empty texts match nothing on either side; long ones are searched whole. Rows without
     a ``doc_id`` are left out, and rows that share one count once, with their greatest text.
@@ -94,7 +95,7 @@ def _leaks(
     index = store(_item_windows(benchmark, width, min_fixed_words))
     widths = {width, *(n for (n,) in index.select(F.size("values")).distinct().collect())}
     matches = (
-        _likely_windows(documents, index.select("hash"), sorted(widths))
+        _likely_windows(documents, index.select("hash"), sorted(widths), min_fixed_words)
         .join(index, "hash")
         .withColumn("slots", _refilled_slots())
     )
@@ -123,6 +124,7 @@ def _item_windows(benchmark: DataFrame, width: int, min_fixed_words: int) -> Dat
     """The items' windows, as written and in lower case, which finds copies that lost their case."""
     own_width = F.least("n_tokens", F.lit(width))
     start = F.col("item_position") + 1
+    telling = F.size(F.filter("types", lambda token: ~is_slot(token))) >= min_fixed_words
     return (
         benchmark.select("item_id", F.col("text").cast("string"))
         .distinct()
@@ -142,13 +144,15 @@ def _item_windows(benchmark: DataFrame, width: int, min_fixed_words: int) -> Dat
             F.slice("template", start, own_width).alias("types"),
             _lowered(F.slice("tokens", start, own_width)).alias("values"),
         )
-        .where(F.size(F.filter("types", lambda token: ~is_slot(token))) >= min_fixed_words)
+        .where(F.col("n_tokens") >= min_fixed_words)
         .distinct()
-        .withColumn("hash", F.xxhash64("types"))
+        .withColumn("hash", F.when(telling, F.xxhash64("types")).otherwise(F.xxhash64("values")))
     )
 
 
-def _likely_windows(documents: DataFrame, hashes: DataFrame, widths: list[int]) -> DataFrame:
+def _likely_windows(
+    documents: DataFrame, hashes: DataFrame, widths: list[int], min_fixed_words: int
+) -> DataFrame:
     """The documents' windows that may have one of these hashes, with the tokens ``found`` in them.
 
     A Bloom filter turns nearly all others away in the scan, so texts are never shuffled.
@@ -156,8 +160,9 @@ def _likely_windows(documents: DataFrame, hashes: DataFrame, widths: list[int])
     position, width = F.col("position"), F.col("width")
     # Hashing values one by one equals hashing their array, and nulls are skipped.
     window = [F.when(width > n, F.get("template", position + n)) for n in range(max(widths))]
+    telling = sum(F.when(~is_slot(token), 1).otherwise(0) for token in window) >= min_fixed_words
     starts = F.when(F.size("template") >= width, F.sequence(F.lit(0), F.size("template") - width))
-    word = F.pmod("hash", F.lit(FILTER_WORDS))
+    word = F.col("hash").bitwiseAND(FILTER_WORDS - 1)
     bits = F.expr(" | ".join(f"shiftleft(1L, int((hash >> {n}) & 63))" for n in (40, 46, 52)))
     bloom = hashes.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("mask"))
     found = _lowered(F.slice("tokens", position + 1, width))
@@ -165,7 +170,7 @@ def _likely_windows(documents: DataFrame, hashes: DataFrame, widths: list[int])
         _with_template(documents)
         .select("doc_id", "tokens", "template", F.explode(F.lit(widths)).alias("width"))
         .withColumn("position", F.explode(starts))
-        .withColumn("hash", F.xxhash64(*window))
+        .withColumn("hash", F.when(telling, F.xxhash64(*window)).otherwise(F.xxhash64(found)))
         .join(F.broadcast(bloom), word == F.col("word"))
         .where(F.col("mask").bitwiseAND(bits) == bits)
         .select("doc_id", "position", "hash", found.alias("found"))

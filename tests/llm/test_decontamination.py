@@ -31,7 +31,7 @@ def test_numbers_units_and_names_become_slots(spark):
     )
 
 
-@pytest.mark.parametrize("filter_words", [1, 1000])
+@pytest.mark.parametrize("filter_words", [1, 1024])
 def test_rewritten_questions_leak_only_with_consistent_slots(
     spark, many_partitions, monkeypatch, filter_words
 ):
@@ -77,6 +77,13 @@ def test_excerpts_short_items_and_null_item_ids(spark):
     ]
 
 
+def test_items_made_of_slots_leak_only_word_for_word(spark):
+    items = [(1, "What is 12 + 34 * 56 - 78?"), (2, "Red Green Blue Amber Violet Umber")]
+    texts = ["So what is 12+34*56-78", "What is 1 + 2 * 3 - 4?", items[1][1], "Aa Bb Cc Dd Ee Ff"]
+    leaks = find_benchmark_leaks(corpus(spark, texts), frame(spark, items, BENCHMARK))
+    assert rows_of(leaks, "doc_id", "item_id") == [(0, 1), (2, 2)]
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     kept = drop_contaminated(corpus(spark, ODD_TEXTS), frame(spark, [], BENCHMARK))
     assert kept.count() == len(ODD_TEXTS)
