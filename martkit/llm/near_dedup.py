@@ -1,16 +1,21 @@
 """Near-duplicate groups from a multi-index Hamming join of MinHash signatures.
 
-Documents with equal shingle sets are reduced to one. The others share a *bucket* when they agree
+Documents with equal shingle sets are reduced to one. The others share a *_BUCKET* when they agree
 on one of their ``MultiIndex`` keys, as all do whose signatures are close. Buckets are never
 expanded into pairs:
 
 1. Every document is compared with the first members of a few of its buckets. In linear time, that
    joins most of any group, however large.
-2. Buckets that still hold more than one component are searched in full, in tiles, for close
+2. A document leaves the buckets in which it cannot have a link, as too many of its shingles are in
+   no other document. That empties the buckets that form around a common passage or template.
+3. Buckets that still hold more than one component are searched in full, in tiles, for close
    signatures in different components. A bucket's largest component is not compared with itself.
 
 Every link is confirmed on the two documents' actual shingles. For that, components are cut into
 *cells* of bounded size, and a document *visits* each cell in which it has a close signature.
+
+Only the last step can cost more than linear time: when very many documents are pieced together
+from the same material, and yet are not similar enough to link.
 """
 
 from dataclasses import dataclass
@@ -25,10 +30,11 @@ from xxhash import xxh3_128_digest
 
 from martkit.llm.arrays import mix, opens_run, unfold
 from martkit.llm.batches import Columns, map_groups, map_texts
-from martkit.llm.corpus import boxed, ids_and_texts, one_row_per_id, with_decisions
+from martkit.llm.corpus import boxed, estimate_words, ids_and_texts, one_row_per_id, with_decisions
 from martkit.llm.neighbours import occurrences, shared_occurrences
 from martkit.llm.signatures import MultiIndex, distances
 from martkit.llm.steps import store, stores_result
+from martkit.llm.unshared import count_unshared
 from martkit.llm.words import Windows, Words
 from martkit.operators.components import connected_components
 from martkit.operators.grouping import splittable
@@ -40,6 +46,7 @@ LANE_VISITORS = 100
 CELL_SHINGLES = 100_000
 _LEAST_WEIGHT = 1000
 
+_BUCKET = ["key", "slot"]
 _CELL = ["component", "part"]
 
 
@@ -65,30 +72,24 @@ def group_near_duplicates(
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingles need a word, and the similarity must lie in (0, 1]")
     matcher = _Matcher(shingle_words, Fraction(str(similarity)), index)
-    sketches = store(
-        map_texts(
-            ids_and_texts(documents),
-            matcher.sketch,
-            "doc_id long, n_shingles long, digest binary, signature binary",
-        )
-    )
+    documents = ids_and_texts(documents)
+    schema = "doc_id long, n_shingles long, digest binary, signature binary"
+    sketches = store(map_texts(documents, matcher.sketch, schema))
     originals = store(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("digest", "n_shingles", "signature")
         .agg(F.min("doc_id").alias("doc_id"))
     )
     members = store(_bucket_members(originals, matcher))
-    candidates = store(
-        originals.join(members.select("doc_id").distinct(), "doc_id")
-        .join(documents.select(F.col("doc_id").cast("long"), "text"), "doc_id")
-        .groupBy("doc_id", "n_shingles", "signature")
-        .agg(F.max("text").cast("binary").alias("text"))
-    )
+    in_buckets = originals.drop("digest").join(members.select("doc_id").distinct(), "doc_id")
+    texts = documents.withColumn("text", F.col("text").cast("binary"))
+    candidates = store(with_decisions(texts, in_buckets))
 
     alone = candidates.select("doc_id", F.col("doc_id").alias("component"), F.lit(0).alias("part"))
     links = _confirm(store(_visits_to_leaders(members)), alone, candidates, matcher)
     roots = connected_components(links, "node", "root")
     homes = store(_cut_into_cells(candidates, roots))
+    members = store(_hopeful_members(members, candidates, matcher))
     links = _confirm(store(_visits_across(members, homes, matcher)), homes, candidates, matcher)
     roots = connected_components(links.unionByName(roots), "node", "root")
 
@@ -116,15 +117,19 @@ class _Matcher:
     similarity: Fraction
     index: MultiIndex
 
-    def sketch(self, texts: list[bytes], batch: pa.RecordBatch) -> Columns:
-        """The size, digest and signature of each text's shingle set."""
+    def hashed_sets(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The distinct hashes of each text's shingles, in ascending order."""
         words = Words([text.lower() for text in texts])
         widths = np.clip(words.counts, 1, self.shingle_words)
         counts = words.counts - widths + 1
         owners, positions = unfold(counts)
         hashes = words.hash(Windows(owners, positions, widths[owners]))
         ordered = map(np.sort, np.split(hashes, np.cumsum(counts)[:-1]))
-        sets = [each[opens_run(each)] for each in ordered]
+        return [each[opens_run(each)] for each in ordered]
+
+    def sketch(self, texts: list[bytes], batch: pa.RecordBatch) -> Columns:
+        """The size, digest and signature of each text's shingle set."""
+        sets = self.hashed_sets(texts)
         signatures = iter(self.index.sign([each for each in sets if len(each)]))
         return {
             "doc_id": batch["doc_id"],
@@ -222,19 +227,42 @@ def _visits_to_leaders(members: DataFrame) -> DataFrame:
     )
 
 
+def _hopeful_members(members: DataFrame, candidates: DataFrame, matcher: _Matcher) -> DataFrame:
+    """Keep the members that could reach the similarity with some other member of their bucket.
+
+    At best, the other holds all of a member's shingles that occur elsewhere, and is no larger than
+    the bucket's smallest set. The bound is exact, so no link is lost.
+    """
+    unshared = count_unshared(candidates, matcher.hashed_sets, estimate_words(candidates))
+    size, shared = F.col("n_shingles"), F.col("n_shared")
+    sizes = store(
+        candidates.join(unshared, "doc_id", "left").select(
+            "doc_id", size, (size - F.zeroifnull("n_unshared")).alias("n_shared")
+        )
+    )
+
+    def could_link(other_size: Column) -> Column:
+        union = size + F.greatest(other_size - shared, F.lit(0))
+        return shared >= F.floor(union * float(matcher.similarity))
+
+    sized = members.join(sizes.where(could_link(shared)), "doc_id")
+    smallest = sized.groupBy(*_BUCKET).agg(F.min(size).alias("smallest"))
+    hopeful = sized.join(splittable(smallest), _BUCKET).where(could_link(F.col("smallest")))
+    return hopeful.select(*_BUCKET, "doc_id")
+
+
 def _visits_across(members: DataFrame, homes: DataFrame, matcher: _Matcher) -> DataFrame:
     """Find every visit that could join two components of one bucket.
 
     A bucket's members are dealt into blocks: first those outside its largest component, then
     those inside. A tile is a block of the first kind with itself or with any later block.
     """
-    bucket = ["key", "slot"]
     n_largest, largest = F.col("largest.count"), F.col("largest.component")
     mixed = (
         members.join(homes.select("doc_id", "component"), "doc_id")
-        .groupBy(*bucket, "component")
+        .groupBy(*_BUCKET, "component")
         .count()
-        .groupBy(*bucket)
+        .groupBy(*_BUCKET)
         .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("all"))
         .where(F.col("all") > n_largest)
     )
@@ -242,14 +270,14 @@ def _visits_across(members: DataFrame, homes: DataFrame, matcher: _Matcher) -> D
     inside = F.col("component") == largest
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
     tiles = (
-        members.join(splittable(mixed), bucket)
+        members.join(splittable(mixed), _BUCKET)
         .join(homes, "doc_id")
         .withColumn("block", F.when(inside, outer + _dealt(inner)).otherwise(_dealt(outer)))
-        .select(*bucket, *homes.columns, "block", F.explode(partners).alias("partner"))
+        .select(*_BUCKET, *homes.columns, "block", F.explode(partners).alias("partner"))
         .withColumns({"row": F.least("block", "partner"), "column": F.greatest("block", "partner")})
     )
     schema = "doc_id long, component long, part long"
-    return map_groups(tiles, [*bucket, "row", "column"], matcher.search_tile, schema).distinct()
+    return map_groups(tiles, [*_BUCKET, "row", "column"], matcher.search_tile, schema).distinct()
 
 
 def _cut_into_cells(candidates: DataFrame, roots: DataFrame) -> DataFrame:

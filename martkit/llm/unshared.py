@@ -1,0 +1,53 @@
+"""Counting the members of each document's set that no other document has."""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from martkit.llm.arrays import mix, opens_run, repeated_places
+from martkit.llm.batches import Columns
+from martkit.llm.buckets import regroup
+
+_MEMBER = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("route", "<u4"), ("shared", "?")])
+
+
+def count_unshared(
+    documents: DataFrame, sets_of: Callable[[list[bytes]], list[np.ndarray]], expected: int
+) -> DataFrame:
+    """Return ``doc_id`` and ``n_unshared`` for the documents that have such members.
+
+    ``sets_of`` gives each text's distinct hashes, about ``expected`` in all. A batch sends each
+    hash once, so a common one makes no hot bucket. A collision can only lower a count.
+    """
+
+    def scatter(texts: list[bytes], batch: pa.RecordBatch) -> np.ndarray:
+        sets = sets_of(texts)
+        keys = np.concatenate(sets)
+        records = np.zeros(len(keys), _MEMBER)
+        records["key"], records["route"] = keys, mix(keys)
+        records["doc_id"] = np.repeat(batch["doc_id"].to_numpy(), [len(each) for each in sets])
+        repeated = repeated_places(keys)
+        records["shared"][repeated] = True
+        return np.delete(records, repeated[~opens_run(keys[repeated])])
+
+    def keep_unshared(records: np.ndarray) -> np.ndarray:
+        records["shared"][repeated_places(records["key"].copy())] = True
+        alone = records[~records["shared"]]
+        alone["key"], alone["route"] = 0, mix(alone["doc_id"])
+        return alone
+
+    def count(records: np.ndarray) -> Columns:
+        doc_ids, counts = np.unique(records["doc_id"], return_counts=True)
+        return {"doc_id": doc_ids, "n_unshared": counts}
+
+    return regroup(
+        documents.select("doc_id", "text"),
+        scatter,
+        count,
+        reroute=keep_unshared,
+        record=_MEMBER,
+        expected=expected,
+        schema="doc_id long, n_unshared long",
+    )

@@ -81,6 +81,20 @@ def test_a_large_ragged_family_loses_no_link_however_it_is_cut(
     assert by_id(group_near_duplicates(corpus(spark, texts))) == plain_groups(texts)
 
 
+def test_documents_that_only_share_a_passage_are_not_searched_pair_by_pair(spark, monkeypatch):
+    searched, search = [], near_dedup._visits_across
+
+    def counting_search(members, *rest):
+        searched.extend(by_id(members.select("doc_id").distinct()))
+        return search(members, *rest)
+
+    monkeypatch.setattr(near_dedup, "_visits_across", counting_search)
+    texts = [f"{prose(70, 'passage')} {prose(30, n)}" for n in range(2000)]
+    found = by_id(group_near_duplicates(corpus(spark, [*texts, f"{texts[999]} more"])))
+    assert {n: row["component_id"] for n, row in found.items() if not row["kept"]} == {2000: 999}
+    assert sorted(searched) == [999, 2000]
+
+
 def test_the_first_document_of_each_group_stays(spark):
     texts = {5: "a b c d", 3: "a b c e", 9: "f g"}
     kept = drop_near_duplicates(
