@@ -17,7 +17,8 @@ from martkit.sources.scratch import shared_folder
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
-_SLICE_BYTES = 4 << 20
+SLICE_BYTES = 4 << 20
+
 _PACKAGE = Path(__file__).parent.parent
 
 _supplied_applications: set[str] = set()
@@ -48,11 +49,13 @@ def ship_package(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[bytes], pa.RecordBatch]]:
-    """Yield a few megabytes of rows at a time, with their ``text`` as UTF-8 (empty for null)."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+) -> Iterator[tuple[list[bytes], pa.RecordBatch]]:
+    """Yield about ``slice_bytes`` of rows at a time, with ``text`` as UTF-8; null is empty."""
     for batch in batches:
         texts = batch["text"].cast(pa.large_binary()).fill_null(b"")
-        filled = np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES
+        filled = np.cumsum(pc.binary_length(texts).to_numpy()) // slice_bytes
         starts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield texts[start:end].to_pylist(), batch[start:end]
@@ -73,11 +76,14 @@ def map_partitions(
 
 
 def map_texts(
-    rows: DataFrame, work: Callable[[list[bytes], pa.RecordBatch], Columns], schema: str
+    rows: DataFrame,
+    work: Callable[[list[bytes], pa.RecordBatch], Columns],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply ``work`` to each of the ``text_slices`` of ``rows``."""
     return map_partitions(
-        rows, lambda batches: (work(*part) for part in text_slices(batches)), schema
+        rows, lambda batches: (work(*part) for part in text_slices(batches, slice_bytes)), schema
     )
 
 

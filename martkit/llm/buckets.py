@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from martkit.llm.arrays import mix, opens_run
-from martkit.llm.batches import Columns, map_groups, map_texts
+from martkit.llm.batches import SLICE_BYTES, Columns, map_groups, map_texts
 from martkit.llm.steps import shuffle_partitions
 
 BUCKET_RECORDS = 1_000_000
@@ -35,6 +35,7 @@ def regroup(
     expected: int,
     schema: str,
     reroute: Callable[[np.ndarray], np.ndarray] | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Bring records with an equal ``route`` field into the same call of ``gather``.
 
@@ -78,7 +79,8 @@ def regroup(
         return send(reroute(receive(blocks)), blocks["bucket"][0].as_py())
 
     journey = [forward] * (hops - 1)
-    blocks = map_texts(rows.sortWithinPartitions("doc_id", *rows.columns), start, _BLOCKS)
+    ordered = rows.sortWithinPartitions("doc_id", *rows.columns)
+    blocks = map_texts(ordered, start, _BLOCKS, slice_bytes)
     for step in [*journey, turn, *journey] if reroute else journey:
         blocks = map_groups(blocks, ["bucket"], step, _BLOCKS)
     return map_groups(blocks, ["bucket"], lambda arrived: gather(receive(arrived)), schema)

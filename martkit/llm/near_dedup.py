@@ -45,6 +45,7 @@ TILE_SIDE = 256
 LANE_VISITORS = 100
 CELL_SHINGLES = 100_000
 _LEAST_WEIGHT = 1000
+_SIGNATURE_BYTES_PER_BATCH = 1 << 20
 
 _BUCKET = ["key", "slot"]
 _CELL = ["component", "part"]
@@ -203,7 +204,8 @@ def _bucket_members(originals: DataFrame, matcher: _Matcher) -> DataFrame:
     Of the buckets that have exactly the same members, only the one in the first slot is kept.
     """
     signatures = originals.select("doc_id", F.col("signature").alias("text"))
-    shared = shared_occurrences(signatures, matcher.keys, originals.count() * matcher.index.n_keys)
+    n_keys = originals.count() * matcher.index.n_keys
+    shared = shared_occurrences(signatures, matcher.keys, n_keys, _SIGNATURE_BYTES_PER_BATCH)
     members = store(shared.select("key", F.col("position").alias("slot"), "doc_id"))
     buckets = (
         members.groupBy("key", "slot")

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from martkit.llm.arrays import mix, opens_run, repeated_places
-from martkit.llm.batches import Columns
+from martkit.llm.batches import SLICE_BYTES, Columns
 from martkit.llm.buckets import Scatter, regroup
 
 _OCCURRENCE = np.dtype(
@@ -32,7 +32,9 @@ def occurrences(
     return records
 
 
-def shared_occurrences(rows: DataFrame, scatter: Scatter, expected: int) -> DataFrame:
+def shared_occurrences(
+    rows: DataFrame, scatter: Scatter, expected: int, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Keep the ``occurrences`` made by ``scatter`` whose key is in more than one document.
 
     Returns ``key``, ``doc_id`` and ``position``, and as ``source_id`` and ``source_position`` a
@@ -62,9 +64,14 @@ def shared_occurrences(rows: DataFrame, scatter: Scatter, expected: int) -> Data
             "source_position": pa.array(records["source_position"].copy(), mask=first),
         }
 
-    schema = "key long, doc_id long, position int, source_id long, source_position int"
     return regroup(
-        rows, sort_batch, sort_bucket, record=_OCCURRENCE, expected=expected, schema=schema
+        rows,
+        sort_batch,
+        sort_bucket,
+        record=_OCCURRENCE,
+        expected=expected,
+        schema="key long, doc_id long, position int, source_id long, source_position int",
+        slice_bytes=slice_bytes,
     )
 
 
