@@ -8,11 +8,11 @@ expanded into pairs:
    joins most of any group, however large.
 2. A document leaves the buckets in which it cannot have a link, as too many of its shingles are in
    no other document. That empties the buckets that form around a common passage or template.
-3. Buckets that still hold more than one component are searched in full, in tiles, for close
-   signatures in different components. A bucket's largest component is not compared with itself.
+3. Buckets that still hold more than one component are searched in full. A bucket's largest
+   component is not compared with itself, and buckets around the same document are searched as one.
 
-Every link is confirmed on the two documents' actual shingles. For that, components are cut into
-*cells* of bounded size, and a document *visits* each cell in which it has a close signature.
+Comparisons run in *tiles*: two blocks of documents, each of bounded size. A tile confirms close
+signatures on the documents' actual shingles, and returns only the links that join its components.
 
 Only the last step can cost more than linear time: when very many documents are pieced together
 from the same material, and yet are not similar enough to link.
@@ -41,14 +41,12 @@ from martkit.operators.grouping import splittable
 
 # These sizes divide the work; none of them changes the result.
 FIRST_TRIES = 3
-TILE_SIDE = 256
-LANE_VISITORS = 100
-CELL_SHINGLES = 100_000
-_LEAST_WEIGHT = 1000
+BLOCK_DOCUMENTS = 256
+BLOCK_SHINGLES = 200_000
 _SIGNATURE_BYTES_PER_BATCH = 1 << 20
 
 _BUCKET = ["key", "slot"]
-_CELL = ["component", "part"]
+_TILE = ["hub", "row", "column"]
 
 
 @stores_result
@@ -86,12 +84,10 @@ def group_near_duplicates(
     texts = documents.withColumn("text", F.col("text").cast("binary"))
     candidates = store(with_decisions(texts, in_buckets))
 
-    alone = candidates.select("doc_id", F.col("doc_id").alias("component"), F.lit(0).alias("part"))
-    links = _confirm(store(_visits_to_leaders(members)), alone, candidates, matcher)
+    links = _links_in(_tiles_around_leaders(members, candidates), candidates, matcher)
     roots = connected_components(links, "node", "root")
-    homes = store(_cut_into_cells(candidates, roots))
-    members = store(_hopeful_members(members, candidates, matcher))
-    links = _confirm(store(_visits_across(members, homes, matcher)), homes, candidates, matcher)
+    members = store(_with_component(_hopeful_members(members, candidates, matcher), roots))
+    links = _links_in(_tiles_across_components(members), candidates, matcher)
     roots = connected_components(links.unionByName(roots), "node", "root")
 
     groups = _with_component(originals, roots).select("digest", "component")
@@ -145,46 +141,25 @@ class _Matcher:
         owners, slots = np.divmod(np.arange(len(keys)), self.index.n_keys)
         return occurrences(keys, mix(keys), batch["doc_id"].to_numpy()[owners], slots)
 
-    def search_tile(self, tile: pa.Table) -> Columns:
-        """Find the visits that close signatures in two blocks of one bucket call for."""
-        doc_ids, components, parts, weights, blocks = (
-            tile[name].to_numpy() for name in ("doc_id", *_CELL, "n_parts", "block")
-        )
-        slot, row, column = (tile[name][0].as_py() for name in ("slot", "row", "column"))
+    def link_tile(self, tile: pa.Table) -> Columns:
+        """Compare a tile's ``row`` block with its ``column`` block, merging as it goes."""
+        texts, blocks = tile["text"].to_pylist(), tile["block"].to_numpy()
+        components = tile["component"].to_numpy().copy()
         symbols = self.index.symbols(tile["signature"].to_pylist())
-        earlier_keys = self.index.keys(symbols)[:, :slot]
-        others = np.flatnonzero(blocks == column)
+        others = np.flatnonzero(blocks == tile["column"][0].as_py())
         their_symbols = symbols[others]
-        visits = set()
-        for one in np.flatnonzero(blocks == row):
-            close = others[distances(their_symbols, symbols[one]) <= self.index.max_distance]
-            close = close[components[close] != components[one]]
-            # Two documents may share many buckets; only the first of them reports the two.
-            close = close[(earlier_keys[close] != earlier_keys[one]).all(axis=1)]
-            # The document of the smaller component travels.
-            stays = (weights[close] < weights[one]) | (
-                (weights[close] == weights[one]) & (components[close] > components[one])
-            )
-            guests, hosts = np.where(stays, close, one), np.where(stays, one, close)
-            found = np.column_stack([doc_ids[guests], components[hosts], parts[hosts]])
-            visits.update(map(tuple, found.tolist()))
-        return dict(zip(("doc_id", *_CELL), np.array(list(visits), np.int64).reshape(-1, 3).T))
-
-    def link_visitors(self, cell: pa.Table) -> Columns:
-        """Link each visitor to one similar resident; the residents are already one component."""
-        doc_ids, texts = cell["doc_id"].to_pylist(), cell["text"].to_pylist()
-        symbols = self.index.symbols(cell["signature"].to_pylist())
-        is_resident = cell["resident"].to_numpy()
-        residents = np.flatnonzero(is_resident)
-        shingles_of = cache(lambda resident: self._shingles(texts[resident]))
+        shingles_of = cache(lambda place: self._shingles(texts[place]))
         links = {"node": [], "root": []}
-        for visitor in np.flatnonzero(~is_resident):
-            apart = distances(symbols[residents], symbols[visitor])
-            close = residents[np.argsort(apart)[: np.sum(apart <= self.index.max_distance)]]
-            shingles = self._shingles(texts[visitor]) if len(close) else set()
-            if any(self._similar(shingles, shingles_of(resident)) for resident in close):
-                links["node"].append(doc_ids[visitor])
-                links["root"].append(cell["component"][0].as_py())
+        for one in np.flatnonzero(blocks == tile["row"][0].as_py()).tolist():
+            apart = distances(their_symbols, symbols[one])
+            close = others[np.argsort(apart)[: np.sum(apart <= self.index.max_distance)]]
+            unseen = (blocks[close] != blocks[one]) | (close > one)
+            for other in close[unseen & (components[close] != components[one])].tolist():
+                own, theirs = components[one], components[other]
+                if own != theirs and self._similar(shingles_of(one), shingles_of(other)):
+                    components[components == own] = theirs
+                    links["node"].append(own)
+                    links["root"].append(theirs)
         return links
 
     def _shingles(self, text: bytes) -> set[bytes]:
@@ -216,17 +191,24 @@ def _bucket_members(originals: DataFrame, matcher: _Matcher) -> DataFrame:
     return members.join(buckets.drop("roll"), ["key", "slot"])
 
 
-def _visits_to_leaders(members: DataFrame) -> DataFrame:
-    """Send each document to the few leaders that it meets most often."""
-    most_often = Window.partitionBy("doc_id").orderBy(F.desc("count"), "leader")
-    return (
+def _tiles_around_leaders(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Put each document in a tile with each of the few leaders that it meets most often."""
+    most_often = Window.partitionBy("doc_id").orderBy(F.desc("count"), "hub")
+    followers = store(
         members.where(F.col("doc_id") != F.col("leader"))
-        .groupBy("doc_id", "leader")
+        .groupBy("doc_id", F.col("leader").alias("hub"))
         .count()
         .withColumn("place", F.row_number().over(most_often))
         .where(F.col("place") <= FIRST_TRIES)
-        .select("doc_id", F.col("leader").alias("component"), F.lit(0).alias("part"))
+        .join(candidates.select("doc_id", "n_shingles"), "doc_id")
+    )
+    hubs = followers.groupBy("hub").agg(_n_blocks(F.lit(True)).alias("n_blocks"))
+    n_blocks, own_block = F.col("n_blocks"), F.lit(-1)
+    dealt = followers.join(splittable(hubs), "hub").select(
+        "hub", "doc_id", _dealt(n_blocks).alias("block"), _dealt(n_blocks).alias("row")
     )
+    leaders = hubs.select("hub", "hub", own_block, F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    return dealt.union(leaders).withColumns({"column": own_block, "component": F.col("doc_id")})
 
 
 def _hopeful_members(members: DataFrame, candidates: DataFrame, matcher: _Matcher) -> DataFrame:
@@ -250,69 +232,56 @@ def _hopeful_members(members: DataFrame, candidates: DataFrame, matcher: _Matche
     sized = members.join(sizes.where(could_link(shared)), "doc_id")
     smallest = sized.groupBy(*_BUCKET).agg(F.min(size).alias("smallest"))
     hopeful = sized.join(splittable(smallest), _BUCKET).where(could_link(F.col("smallest")))
-    return hopeful.select(*_BUCKET, "doc_id")
+    return hopeful.select(*_BUCKET, "doc_id", size)
 
 
-def _visits_across(members: DataFrame, homes: DataFrame, matcher: _Matcher) -> DataFrame:
-    """Find every visit that could join two components of one bucket.
+def _tiles_across_components(members: DataFrame) -> DataFrame:
+    """Put any two members of one bucket that are in different components in a tile together.
 
-    A bucket's members are dealt into blocks: first those outside its largest component, then
-    those inside. A tile is a block of the first kind with itself or with any later block.
+    A bucket's *hub* is the first member of its largest component. A large family fills hundreds of
+    buckets with nearly the same members, so all buckets of one hub are searched together. Their
+    members are dealt into blocks: first those outside the hub's component, then those inside. A
+    tile is a block of the first kind with itself or with any later block.
     """
-    n_largest, largest = F.col("largest.count"), F.col("largest.component")
-    mixed = (
-        members.join(homes.select("doc_id", "component"), "doc_id")
-        .groupBy(*_BUCKET, "component")
-        .count()
+    largest = F.min(F.struct(-F.col("count"), "hub", "hub_component"))
+    hubs = (
+        members.groupBy(*_BUCKET, F.col("component").alias("hub_component"))
+        .agg(F.count("*").alias("count"), F.min("doc_id").alias("hub"))
         .groupBy(*_BUCKET)
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("all"))
-        .where(F.col("all") > n_largest)
+        .agg(largest.alias("largest"), F.count("*").alias("n_components"))
+        .where(F.col("n_components") > 1)
+        .select(*_BUCKET, "largest.hub", "largest.hub_component")
+    )
+    around = store(members.join(splittable(hubs), _BUCKET).drop(*_BUCKET).distinct())
+    inside = F.col("component") == F.col("hub_component")
+    n_blocks = around.groupBy("hub").agg(
+        _n_blocks(~inside).alias("n_outer"), _n_blocks(inside).alias("n_inner")
     )
-    outer, inner = F.ceil((F.col("all") - n_largest) / TILE_SIDE), F.ceil(n_largest / TILE_SIDE)
-    inside = F.col("component") == largest
+    outer, inner = F.col("n_outer"), F.col("n_inner")
+    block = F.when(inside, outer + _dealt(inner)).otherwise(_dealt(outer))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
-    tiles = (
-        members.join(splittable(mixed), _BUCKET)
-        .join(homes, "doc_id")
-        .withColumn("block", F.when(inside, outer + _dealt(inner)).otherwise(_dealt(outer)))
-        .select(*_BUCKET, *homes.columns, "block", F.explode(partners).alias("partner"))
-        .withColumns({"row": F.least("block", "partner"), "column": F.greatest("block", "partner")})
+    return (
+        around.join(splittable(n_blocks), "hub")
+        .select("hub", "doc_id", "component", block.alias("block"), F.explode(partners))
+        .withColumns({"row": F.least("block", "col"), "column": F.greatest("block", "col")})
+        .drop("col")
     )
-    schema = "doc_id long, component long, part long"
-    return map_groups(tiles, [*_BUCKET, "row", "column"], matcher.search_tile, schema).distinct()
 
 
-def _cut_into_cells(candidates: DataFrame, roots: DataFrame) -> DataFrame:
-    """Give each candidate its ``component`` and one of that component's ``n_parts`` parts."""
-    placed = _with_component(candidates.drop("text"), roots)
-    weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
-    sizes = placed.groupBy("component").agg(F.ceil(weight / CELL_SHINGLES).alias("n_parts"))
-    return placed.join(splittable(sizes), "component").select(
-        "doc_id", "component", _dealt(F.col("n_parts")).alias("part"), "n_parts", "signature"
-    )
-
+def _links_in(tiles: DataFrame, candidates: DataFrame, matcher: _Matcher) -> DataFrame:
+    rows = tiles.join(candidates.drop("n_shingles"), "doc_id")
+    return map_groups(rows, _TILE, matcher.link_tile, "node long, root long")
 
-def _confirm(
-    visits: DataFrame, homes: DataFrame, candidates: DataFrame, matcher: _Matcher
-) -> DataFrame:
-    """Compare visitors with residents, and return links from a visitor to a cell's component.
 
-    A cell with many visitors is copied into several lanes, which share the visitors.
-    """
-    lanes = visits.groupBy(*_CELL).agg(F.ceil(F.count("*") / LANE_VISITORS).alias("n_lanes"))
-    visitors = visits.join(splittable(lanes), _CELL).select(
-        *_CELL, "doc_id", _dealt(F.col("n_lanes")).alias("lane"), F.lit(False).alias("resident")
-    )
-    residents = homes.join(splittable(lanes), _CELL).select(
-        *_CELL, "doc_id", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)), F.lit(True)
-    )
-    meetings = visitors.union(residents).join(candidates, "doc_id")
-    return map_groups(meetings, [*_CELL, "lane"], matcher.link_visitors, "node long, root long")
+def _n_blocks(counts: Column) -> Column:
+    """How many blocks the documents of a group need, of those for which ``counts`` is true."""
+    room = F.greatest(F.col("n_shingles") * BLOCK_DOCUMENTS, F.lit(BLOCK_SHINGLES))
+    return F.ceil(F.sum(F.when(counts, room)) / (BLOCK_DOCUMENTS * BLOCK_SHINGLES))
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return joined.withColumn("component", F.coalesce("root", "doc_id"))
+    return joined.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
 
 
 def _dealt(n_hands: Column) -> Column:

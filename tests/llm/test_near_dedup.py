@@ -71,7 +71,7 @@ def test_the_threshold_chains_short_and_odd_texts(spark):
 def test_a_large_ragged_family_loses_no_link_however_it_is_cut(
     spark, many_partitions, monkeypatch, first_tries
 ):
-    sizes = {"FIRST_TRIES": first_tries, "TILE_SIDE": 30, "LANE_VISITORS": 9, "CELL_SHINGLES": 9000}
+    sizes = {"FIRST_TRIES": first_tries, "BLOCK_DOCUMENTS": 30, "BLOCK_SHINGLES": 3000}
     for name, size in sizes.items():
         monkeypatch.setattr(near_dedup, name, size)
     chance, original = random.Random(0), made_up_words(150, "family")
@@ -82,13 +82,13 @@ def test_a_large_ragged_family_loses_no_link_however_it_is_cut(
 
 
 def test_documents_that_only_share_a_passage_are_not_searched_pair_by_pair(spark, monkeypatch):
-    searched, search = [], near_dedup._visits_across
+    searched, search = [], near_dedup._tiles_across_components
 
-    def counting_search(members, *rest):
+    def counting_search(members):
         searched.extend(by_id(members.select("doc_id").distinct()))
-        return search(members, *rest)
+        return search(members)
 
-    monkeypatch.setattr(near_dedup, "_visits_across", counting_search)
+    monkeypatch.setattr(near_dedup, "_tiles_across_components", counting_search)
     texts = [f"{prose(70, 'passage')} {prose(30, n)}" for n in range(2000)]
     found = by_id(group_near_duplicates(corpus(spark, [*texts, f"{texts[999]} more"])))
     assert {n: row["component_id"] for n, row in found.items() if not row["kept"]} == {2000: 999}
