@@ -5,7 +5,6 @@ Public keys and certificates parse just as well but are no secrets, so they are
 
 import base64
 import json
-import re
 
 # DER tags (ITU-T X.690).
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE, _CONSTRUCTED = 0x02, 0x04, 0x06, 0x30, 0x20
