@@ -7,18 +7,20 @@ same as for the whole text, at a fraction of the work. Other tokenizers get whol
 
 import os
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 ID = np.dtype("<u4")
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
-_REMEMBERED_SEGMENTS = 500_000
+_REMEMBERED_SEGMENTS = 800_000
 _LONGEST_REMEMBERED = 48
-_SEGMENTS_PER_CALL = 2000
+_SEGMENTS_PER_CALL = 200
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -37,10 +39,12 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_at_spaces = _cuts_at_spaces(self._tokenizer)
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts, each followed by ``end_id``, and how many each text has."""
+        texts = [text.decode(errors="replace").encode() for text in texts]
         content = b"".join(texts)
         text_ends = np.cumsum([len(text) for text in texts])
         is_cut = np.zeros(len(content) + 1, bool)
@@ -52,7 +56,8 @@ class Encoder:
             pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(content)]
         ).dictionary_encode()
 
-        encoded = pa.array(self._look_up(segments.dictionary.to_pylist()), pa.large_binary())
+        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(self._look_up(distinct), pa.large_binary())
         _, offsets, data = encoded.take(segments.indices).buffers()
         ends = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_ends)] // ID.itemsize
         ids = np.frombuffer(data, ID, count=ends[-1])
@@ -64,16 +69,30 @@ class Encoder:
         # Common segments come early, so the latest ones make room.
         for _ in range(len(self._known) - max(_REMEMBERED_SEGMENTS - len(missing), 0)):
             self._known.popitem()
-        for first in range(0, len(missing), _SEGMENTS_PER_CALL):
-            places = missing[first : first + _SEGMENTS_PER_CALL]
-            texts = [segments[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                found[place] = np.array(encoding.ids, ID).tobytes()
-                if len(segments[place]) <= _LONGEST_REMEMBERED:
-                    self._known[segments[place]] = found[place]
+        for place, ids in zip(missing, self._encode_each([segments[place] for place in missing])):
+            found[place] = ids
+            if len(segments[place]) <= _LONGEST_REMEMBERED:
+                self._known[segments[place]] = ids
         return found
 
+    def _encode_each(self, segments: list[bytes]) -> list[bytes]:
+        """A call costs as much as a word, so segments that cannot merge are encoded in a row."""
+        if not self._cuts_at_spaces:
+            return list(map(self._encode_one, segments))
+        row = b"".join(segments)
+        borders = np.cumsum([0, *map(len, segments)])
+        is_break = ~np.isin(borders, _spaces_after_visible(row), kind="table")
+        is_break[::_SEGMENTS_PER_CALL] = True
+        breaks = borders[is_break].tolist()
+        ids = b"".join(self._encode_one(row[start:end]) for start, end in pairwise(breaks))
+        token_ends = np.cumsum(self._token_bytes[np.frombuffer(ids, ID)])
+        cuts = np.searchsorted(token_ends, borders, side="right") * ID.itemsize
+        return [ids[start:end] for start, end in pairwise(cuts.tolist())]
+
+    def _encode_one(self, text: bytes) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, ID).tobytes()
+
 
 @lru_cache(maxsize=1)
 def encoder_for(path: str) -> Encoder:
@@ -84,17 +103,28 @@ def encoder_for(path: str) -> Encoder:
 
 
 def _cuts_at_spaces(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(" " in token.content or token.rstrip for token in added)
+        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        and isinstance(model, BPE)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
     )
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id of a byte-level vocabulary stands for."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
 def _spaces_after_visible(content: bytes) -> np.ndarray:
     """The places of spaces that follow a character which is certainly not white space.
 
