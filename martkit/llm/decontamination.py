@@ -4,6 +4,8 @@ Items and documents become ``templates``, whose windows are hashed and joined. T
 match at one distance between item and document are an *alignment*. It is consistent if it refills
 the slots as a rewritten question would: one name or unit always becomes the same other one, and
 two names stay two. Numbers may change freely, since equal numbers in a question are often chance.
+A long word-for-word quotation counts whatever happens to the slots around it, or a single misspelt
+name would hide a whole copy.
 
 Everything here is built from Spark SQL functions; no Python runs on the executors.
 """
@@ -29,6 +31,7 @@ def find_benchmark_leaks(
     width: int = 8,
     min_fixed_words: int = 4,
     min_tokens: int = 13,
+    min_quoted: int = 20,
     tied_slots: Sequence[str] = (NAME, UNIT),
 ) -> DataFrame:
     """Return a row for each document and each item (``item_id``, ``text``) that it gives away.
@@ -36,9 +39,11 @@ def find_benchmark_leaks(
     Windows are ``width`` tokens long, or as long as a shorter item. One with fewer than
     ``min_fixed_words`` words that are no slots is too vague as a template and must match word for
     word; an item with fewer tokens than that identifies nothing. An item leaks when consistent
-    alignments cover ``min_tokens`` of its tokens, or all of a shorter item. ``tied_slots`` are the
-    slot types in which equal values must stay equal. The columns are ``doc_id``, ``item_id``,
-    ``n_matched``, ``coverage`` (the item's matched share) and ``rewritten`` (a slot has changed).
+    alignments cover ``min_tokens`` of its tokens, or all of a shorter item. Of an inconsistent
+    alignment only the word-for-word windows count, and only if they cover ``min_quoted`` tokens.
+    ``tied_slots`` are the slot types in which equal values must stay equal. The columns are
+    ``doc_id``, ``item_id``, ``n_matched``, ``coverage`` (the item's matched share) and
+    ``rewritten`` (a slot has changed).
 
     Null and empty texts match nothing on either side; long ones are searched whole. Rows without
     a ``doc_id`` are left out, and rows that share one count once, with their greatest text.
@@ -47,9 +52,8 @@ def find_benchmark_leaks(
     """
     if not 1 <= min_fixed_words <= width:
         raise ValueError("min_fixed_words must lie between 1 and width")
-    return _leaks(
-        ids_and_texts(documents), benchmark, width, min_fixed_words, min_tokens, list(tied_slots)
-    )
+    documents, tied_slots = ids_and_texts(documents), list(tied_slots)
+    return _leaks(documents, benchmark, width, min_fixed_words, min_tokens, min_quoted, tied_slots)
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -90,6 +94,7 @@ def _leaks(
     width: int,
     min_fixed_words: int,
     min_tokens: int,
+    min_quoted: int,
     tied_slots: list[str],
 ) -> DataFrame:
     index = store(_item_windows(benchmark, width, min_fixed_words))
@@ -101,11 +106,19 @@ def _leaks(
     )
     item = ["doc_id", "item_id", "version", "n_tokens"]
     covered = F.sequence("item_position", F.col("item_position") + F.size("values") - 1)
+    quoted = F.when(F.col("values") == F.col("found"), covered)
+    quotation = F.when(F.size("quoted") >= min_quoted, F.col("quoted"))
+    counted = F.when(_consistent(F.col("slots"), tied_slots), F.col("covered")).otherwise(quotation)
     # An alignment has at most one window per token of its item.
     alignments = (
         matches.groupBy(*item, (F.col("position") - F.col("item_position")).alias("distance"))
-        .agg(_union(F.col("slots")).alias("slots"), _union(covered).alias("covered"))
-        .where(_consistent(F.col("slots"), tied_slots))
+        .agg(
+            _union(F.col("slots")).alias("slots"),
+            _union(covered).alias("covered"),
+            _union(quoted).alias("quoted"),
+        )
+        .withColumn("covered", counted)
+        .where(F.col("covered").isNotNull())
     )
     rewritten = F.exists("slots", lambda slot: slot["values"] != slot["found"])
     n_matched = F.size(_union(F.col("covered")))

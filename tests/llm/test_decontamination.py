@@ -52,6 +52,20 @@ def test_rewritten_questions_leak_only_with_consistent_slots(
     assert rows_of(leaks) == [(n, 7, 28, 1.0, n >= 2) for n in range(4)]
 
 
+def test_one_misspelt_name_does_not_hide_a_copy(spark):
+    long = f"Maria {prose(60, 'first')} Maria {prose(60, 'second')}"
+    texts = [
+        question(again="Marla"),
+        long.replace(" Maria ", " Marla "),
+        question("Ann", "Bo", "Eve"),
+    ]
+    benchmark = frame(spark, [(1, question()), (2, long)], BENCHMARK)
+    leaks = find_benchmark_leaks(corpus(spark, texts), benchmark)
+    assert rows_of(leaks) == [(0, 1, 22, 22 / 28, True), (1, 2, 121, 121 / 122, True)]
+    stricter = find_benchmark_leaks(corpus(spark, texts), benchmark, min_quoted=23)
+    assert rows_of(stricter, "doc_id") == [(1,)]
+
+
 def test_numbers_can_be_tied_too(spark):
     leaks = find_benchmark_leaks(
         corpus(spark, [question(x="5", y="5"), question(x="5", y="6")]),
