@@ -7,53 +7,67 @@ two names stay two. Numbers may change freely, since equal numbers in a question
 A long word-for-word quotation counts whatever happens to the slots around it, or a single misspelt
 name would hide a whole copy.
 
+The windows that a document shares with the benchmark are its *excerpt*. Each distinct excerpt is
+aligned once, so an instruction or a template that thousands of items repeat is not paired with
+each of the millions of documents that hold it.
+
 Everything here is built from Spark SQL functions; no Python runs on the executors.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.corpus import ids_and_texts, one_row_per_id
 from martkit.llm.steps import store, stores_result
 from martkit.llm.templates import NAME, UNIT, is_slot, template_of, tokens_of
+from martkit.operators.grouping import splittable
 
 # The broadcast Bloom filter has at most 2^22 words of 64 bits, however large the benchmark is.
 # With ten million item windows it lets three in a thousand other windows through to the join.
 FILTER_WORDS = 1 << 22
 
 
-def find_benchmark_leaks(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    *,
-    width: int = 8,
-    min_fixed_words: int = 4,
-    min_tokens: int = 13,
-    min_quoted: int = 20,
-    tied_slots: Sequence[str] = (NAME, UNIT),
-) -> DataFrame:
-    """Return a row for each document and each item (``item_id``, ``text``) that it gives away.
+@dataclass(frozen=True)
+class LeakRules:
+    """When a document gives an item away.
 
     Windows are ``width`` tokens long, or as long as a shorter item. One with fewer than
     ``min_fixed_words`` words that are no slots is too vague as a template and must match word for
     word; an item with fewer tokens than that identifies nothing. An item leaks when consistent
     alignments cover ``min_tokens`` of its tokens, or all of a shorter item. Of an inconsistent
     alignment only the word-for-word windows count, and only if they cover ``min_quoted`` tokens.
-    ``tied_slots`` are the slot types in which equal values must stay equal. The columns are
-    ``doc_id``, ``item_id``, ``n_matched``, ``coverage`` (the item's matched share) and
-    ``rewritten`` (a slot has changed).
+    ``tied_slots`` are the slot types in which equal values must stay equal.
+    """
+
+    width: int = 8
+    min_fixed_words: int = 4
+    min_tokens: int = 13
+    min_quoted: int = 20
+    tied_slots: Sequence[str] = (NAME, UNIT)
+
+    def __post_init__(self):
+        if not 1 <= self.min_fixed_words <= self.width:
+            raise ValueError("min_fixed_words must lie between 1 and width")
+
+
+@stores_result
+def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """Return a row for each document and each item (``item_id``, ``text``) that it gives away.
+
+    The ``options`` are the fields of ``LeakRules``. The columns are ``doc_id``, ``item_id``,
+    ``n_matched``, ``coverage`` (the item's matched share) and ``rewritten`` (a slot has changed).
+    ``flag_contaminated`` and ``drop_contaminated`` decide alike without listing these pairs.
 
     Null and empty texts match nothing on either side; long ones are searched whole. Rows without
     a ``doc_id`` are left out, and rows that share one count once, with their greatest text.
     Repeated items count once, items that share an id count with their best match, and a null
     ``item_id`` is an id like any other. Other columns are ignored; an empty table gives no rows.
     """
-    if not 1 <= min_fixed_words <= width:
-        raise ValueError("min_fixed_words must lie between 1 and width")
-    documents, tied_slots = ids_and_texts(documents), list(tied_slots)
-    return _leaks(documents, benchmark, width, min_fixed_words, min_tokens, min_quoted, tied_slots)
+    holders, leaks = _search(documents, benchmark, LeakRules(**options))
+    return holders.join(splittable(leaks), "excerpt").drop("excerpt")
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -63,14 +77,9 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     ``rewritten`` of the best-covered item, the greatest id in a tie. A clean document has a null
     item and a coverage of 0.
     """
-    best = F.max(F.struct("coverage", "item_id", "rewritten"))
-    leaks = (
-        find_benchmark_leaks(documents, benchmark, **options)
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("n_items"), best.alias("best"))
-    )
+    leaking = _leaking_documents(documents, benchmark, LeakRules(**options))
     ids = documents.select(F.col("doc_id").cast("long")).dropna().distinct()
-    return ids.join(leaks, "doc_id", "left").select(
+    return ids.join(leaking, "doc_id", "left").select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.zeroifnull("n_items").alias("n_items"),
@@ -82,42 +91,77 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Keep the documents without any ``find_benchmark_leaks``, with all their columns."""
-    leaks = find_benchmark_leaks(documents, benchmark, **options).select("doc_id")
+    leaking = _leaking_documents(documents, benchmark, LeakRules(**options)).select("doc_id")
     documents = one_row_per_id(documents)
-    return documents.join(leaks, documents["doc_id"] == leaks["doc_id"], "left_anti")
+    return documents.join(leaking, documents["doc_id"] == leaking["doc_id"], "left_anti")
 
 
 @stores_result
-def _leaks(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    width: int,
-    min_fixed_words: int,
-    min_tokens: int,
-    min_quoted: int,
-    tied_slots: list[str],
-) -> DataFrame:
-    index = store(_item_windows(benchmark, width, min_fixed_words))
-    widths = {width, *(n for (n,) in index.select(F.size("values")).distinct().collect())}
-    matches = (
-        _likely_windows(documents, index.select("hash"), sorted(widths), min_fixed_words)
-        .join(index, "hash")
-        .withColumn("slots", _refilled_slots())
+def _leaking_documents(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    holders, leaks = _search(documents, benchmark, rules)
+    best = F.max(F.struct("coverage", "item_id", "rewritten"))
+    verdicts = leaks.groupBy("excerpt").agg(F.count("*").alias("n_items"), best.alias("best"))
+    return holders.join(splittable(verdicts), "excerpt").drop("excerpt")
+
+
+def _search(
+    documents: DataFrame, benchmark: DataFrame, rules: LeakRules
+) -> tuple[DataFrame, DataFrame]:
+    """The ``excerpt`` of each document that has one, and the items that each excerpt gives away."""
+    index = store(_item_windows(benchmark, rules.width, rules.min_fixed_words))
+    widths = {rules.width, *(n for (n,) in index.select(F.size("values")).distinct().collect())}
+    windows = _likely_windows(
+        ids_and_texts(documents), index.select("hash"), sorted(widths), rules.min_fixed_words
+    )
+    excerpts = store(_excerpts(store(windows), index, list(rules.tied_slots)))
+    matches = excerpts.drop("doc_id").distinct().join(index, "hash")
+    return excerpts.select("doc_id", "excerpt").distinct(), _leaks(matches, rules)
+
+
+def _excerpts(windows: DataFrame, index: DataFrame, tied_slots: list[str]) -> DataFrame:
+    """Keep the windows that an item has, and add a 128-bit digest of those of each document.
+
+    What cannot change a verdict is taken out first: where in the document they begin, and the
+    values of untied slots in a window that no item has word for word.
+    """
+    templates = index.groupBy("hash").agg(F.min("types").alias("types"))
+    wordings = index.select("hash", F.col("values").alias("found"), F.lit(True).alias("verbatim"))
+    blanked = F.zip_with(
+        "types",
+        "found",
+        lambda kind, value: F.when(is_slot(kind) & ~kind.isin(tied_slots), "").otherwise(value),
     )
-    item = ["doc_id", "item_id", "version", "n_tokens"]
+    document = Window.partitionBy("doc_id")
+    halves = [F.bit_xor(F.xxhash64(F.lit(n), "position", "hash", "found")) for n in range(2)]
+    return (
+        windows.join(splittable(templates), "hash")
+        .join(splittable(wordings.distinct()), ["hash", "found"], "left")
+        .select(
+            "doc_id",
+            (F.col("position") - F.min("position").over(document)).alias("position"),
+            "hash",
+            F.when(F.col("verbatim"), F.col("found")).otherwise(blanked).alias("found"),
+        )
+        .withColumn("excerpt", F.concat_ws(":", *(F.hex(half.over(document)) for half in halves)))
+    )
+
+
+def _leaks(matches: DataFrame, rules: LeakRules) -> DataFrame:
+    """Turn the windows that excerpts and items share into a row per excerpt and leaked item."""
+    item = ["excerpt", "item_id", "version", "n_tokens"]
     covered = F.sequence("item_position", F.col("item_position") + F.size("values") - 1)
     quoted = F.when(F.col("values") == F.col("found"), covered)
-    quotation = F.when(F.size("quoted") >= min_quoted, F.col("quoted"))
-    counted = F.when(_consistent(F.col("slots"), tied_slots), F.col("covered")).otherwise(quotation)
+    quotation = F.when(F.size("quoted") >= rules.min_quoted, F.col("quoted"))
+    consistent = _consistent(F.col("slots"), list(rules.tied_slots))
     # An alignment has at most one window per token of its item.
     alignments = (
         matches.groupBy(*item, (F.col("position") - F.col("item_position")).alias("distance"))
         .agg(
-            _union(F.col("slots")).alias("slots"),
+            _union(_refilled_slots()).alias("slots"),
             _union(covered).alias("covered"),
             _union(quoted).alias("quoted"),
         )
-        .withColumn("covered", counted)
+        .withColumn("covered", F.when(consistent, F.col("covered")).otherwise(quotation))
         .where(F.col("covered").isNotNull())
     )
     rewritten = F.exists("slots", lambda slot: slot["values"] != slot["found"])
@@ -125,11 +169,11 @@ def _leaks(
     return (
         alignments.groupBy(*item)
         .agg(n_matched.alias("n_matched"), F.max(rewritten).alias("rewritten"))
-        .where(F.col("n_matched") >= F.least("n_tokens", F.lit(min_tokens)))
+        .where(F.col("n_matched") >= F.least("n_tokens", F.lit(rules.min_tokens)))
         .withColumn("coverage", F.col("n_matched") / F.col("n_tokens"))
-        .groupBy("doc_id", "item_id")
+        .groupBy("excerpt", "item_id")
         .agg(F.max(F.struct("coverage", "n_matched", "rewritten")).alias("best"))
-        .select("doc_id", "item_id", "best.n_matched", "best.coverage", "best.rewritten")
+        .select("excerpt", "item_id", "best.n_matched", "best.coverage", "best.rewritten")
     )
 
 

@@ -1,5 +1,9 @@
 """The questions here are made up for the tests and come from no benchmark."""
 
+import random
+from collections import defaultdict
+from itertools import pairwise, product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +25,43 @@ def question(a="Maria", b="Tom", again="Maria", x="12", y="12", unit="km", other
     )
 
 
+def plain_windows(text):
+    """Each window's place, key, types and values, in a text whose only units are km and kg."""
+    tokens, types = text.split(), []
+    for before, token in pairwise(["", *tokens]):
+        unit = token in ("km", "kg") and before.isdigit()
+        slots = {NAME: token.istitle(), NUMBER: token.isdigit(), UNIT: unit}
+        types.append(next((slot for slot, applies in slots.items() if applies), token))
+    for place in range(len(tokens) - 7):
+        kinds = tuple(types[place : place + 8])
+        values = tuple(map(str.lower, tokens[place : place + 8]))
+        telling = sum(kind not in (NAME, NUMBER, UNIT) for kind in kinds) >= 4
+        yield place, kinds if telling else values, kinds, values
+
+
+def plain_leak(text, item):
+    """The matched tokens and whether a slot changed, from comparing every two windows."""
+    alignments = defaultdict(lambda: (set(), set(), set()))
+    item_windows = [*plain_windows(item), *plain_windows(item.lower())]
+    for (at, key, _, found), (place, other, kinds, values) in product(
+        plain_windows(text), item_windows
+    ):
+        if key == other:
+            slots, covered, quoted = alignments[at - place]
+            slots.update(each for each in zip(kinds, values, found) if each[0].startswith("<"))
+            covered.update(range(place, place + 8))
+            quoted.update(range(place, place + 8) if values == found else ())
+    matched, rewritten = set(), False
+    for slots, covered, quoted in alignments.values():
+        originals = [(kind, value) for kind, value, _ in slots if kind != NUMBER]
+        names = [found for kind, _, found in slots if kind == NAME]
+        consistent = len(set(originals)) == len(originals) and len(set(names)) == len(names)
+        if consistent or len(quoted) >= 20:
+            matched |= covered if consistent else quoted
+            rewritten |= any(value != found for _, value, found in slots)
+    return len(matched), rewritten
+
+
 def test_numbers_units_and_names_become_slots(spark):
     texts = ["If José pays $1,200.50 for Three kg, 5km of NASA feet cost 7%. Ann Lee's in.", None]
     tokens = tokens_of(F.col("text"))
@@ -98,6 +139,55 @@ def test_items_made_of_slots_leak_only_word_for_word(spark):
     assert rows_of(leaks, "doc_id", "item_id") == [(0, 1), (2, 2)]
 
 
+def test_random_rewrites_agree_with_comparing_all_windows(spark, many_partitions):
+    chance = random.Random(6)
+    fillers = [["Ann", "Bo", "Cy"], ["1", "2", "3"], ["4 km", "4 kg", "5 km"]]
+    opening = [[word] for word in made_up_words(10, "opening")]
+    shapes = [
+        [chance.choice([*fillers, *[[word]] * 6]) for word in made_up_words(24, n)] for n in range(3)
+    ]
+
+    def refilled():
+        return " ".join(map(chance.choice, opening + chance.choice(shapes)))
+
+    def passage():
+        text = chance.choice([refilled(), chance.choice(items)])
+        text = chance.choice([text, text, text.lower(), text.replace("Ann", "Di", 1)])
+        return " ".join(text.split()[chance.choice([0, 0, 6, 14]) : chance.choice([22, 99, 99])])
+
+    items = [refilled() for _ in range(9)]
+    texts = [" ".join(passage() for _ in range(chance.randint(1, 2))) for _ in range(200)]
+    expected = []
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        n_matched, rewritten = plain_leak(text, item)
+        if n_matched >= 13:
+            expected.append((doc_id, item_id, n_matched, n_matched / len(item.split()), rewritten))
+    leaks = find_benchmark_leaks(corpus(spark, texts), frame(spark, enumerate(items), BENCHMARK))
+    assert {row[-1] for row in expected} == {False, True} and rows_of(leaks) == expected
+
+
+def test_a_template_of_many_items_is_aligned_once_for_all_its_documents(
+    spark, many_partitions, monkeypatch
+):
+    aligned, align = [], decontamination._leaks
+
+    def count_then_align(matches, rules):
+        aligned.append(matches.select("excerpt").distinct().count())
+        return align(matches, rules)
+
+    monkeypatch.setattr(decontamination, "_leaks", count_then_align)
+    benchmark = frame(spark, [(n, question(x=n)) for n in range(1000)], BENCHMARK)
+    texts = [f"{prose(n % 7, n)} {question(x=5000 + n)} {prose(9, -n)}" for n in range(3000)]
+    texts += [question(x=999), prose(40, "clean")]
+    flags = flag_contaminated(corpus(spark, texts), benchmark)
+    assert aligned == [2]
+    assert {n: tuple(row.values())[1:] for n, row in by_id(flags).items()} == {
+        **dict.fromkeys(range(3000), (True, 1000, 999, 1.0, True)),
+        3000: (True, 1000, 999, 1.0, False),
+        3001: (False, 0, None, 0.0, False),
+    }
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     kept = drop_contaminated(corpus(spark, ODD_TEXTS), frame(spark, [], BENCHMARK))
     assert kept.count() == len(ODD_TEXTS)
