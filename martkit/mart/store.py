@@ -3,14 +3,15 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.money import sum_or_zero
 from martkit.mart.dimensions import DIMENSIONS, Dimension
 from martkit.operators.constraints import Rule, breaks_any, broken_rules
-from martkit.operators.merge import Changes, insert_new, upsert
+from martkit.operators.merge import Changes, append_with_keys, insert_new, upsert
 from martkit.session import concurrently, side_by_side
 from martkit.sources.inputs import Source
 from martkit.sources.schemas import BIGINT, TEXT, schema_of
@@ -77,7 +78,15 @@ class Mart:
         Without a ``tag`` the candidates are the whole source, and their rejects replace earlier
         ones. With one they are an increment, whose rejects are added once per tag.
         """
-        return self._merge(insert_new, dimension, candidates, tag)
+        table, key, natural_key = self.table(dimension), dimension.key, dimension.natural_key
+        stored = table.read().select(F.col(natural_key).alias("_stored"))
+        settled = (F.col(natural_key) == F.col("_stored")) & _is_valid()
+        pending = _judged(dimension, candidates).join(stored, settled, "left_anti")
+
+        def append(members: DataFrame) -> Changes:
+            return Changes(append_with_keys(table, members, key, [natural_key]), updated=0)
+
+        return self._merge(append, dimension, pending, tag)
 
     def load_strictly(self, dimension: Dimension, candidates: DataFrame) -> LoadReport:
         """Insert all new members, or raise ``LoadRefused`` if any new candidate is invalid.
@@ -98,11 +107,13 @@ class Mart:
                 raise LoadRefused(dimension.name, offered, invalid, violations)
             members = dimension.members(new)
             changes = insert_new(table, members, dimension.key, dimension.natural_key)
-        return self._report(dimension, changes, rejected=0)
+        return _report(dimension, changes, rejected=0, total=table.read().count())
 
     def upsert(self, dimension: Dimension, candidates: DataFrame) -> LoadReport:
         """Like ``load``, but also overwrite changed members under the keys they have."""
-        return self._merge(upsert, dimension, candidates, None)
+        table, key, natural_key = self.table(dimension), dimension.key, dimension.natural_key
+        overwrite = partial(upsert, table, key=key, natural_key=natural_key)
+        return self._merge(overwrite, dimension, _judged(dimension, candidates), None)
 
     def load_all(
         self,
@@ -120,41 +131,50 @@ class Mart:
 
     def _merge(
         self,
-        merge: Callable[[Table, DataFrame, str, str], Changes],
+        merge: Callable[[DataFrame], Changes],
         dimension: Dimension,
-        candidates: DataFrame,
+        judged: DataFrame,
         tag: str | None,
     ) -> LoadReport:
-        table = self.table(dimension)
+        def merge_and_count(valid: DataFrame) -> tuple[Changes, int]:
+            changes = Changes(0, 0) if valid.isEmpty() else merge(dimension.members(valid))
+            return changes, self.table(dimension).read().count()
+
         with scratch_scope():
             # The source is read and looked up once, for both the members and the rejects.
-            condensed = materialize(dimension.condensed(candidates))
-            members = dimension.members(condensed)
-            changes, rejected = side_by_side(
+            rows = materialize(judged)
+            (changes, total), rejected = side_by_side(
                 self.spark,
-                lambda: merge(table, members, dimension.key, dimension.natural_key),
-                lambda: self._set_aside(dimension, condensed, tag),
+                lambda: merge_and_count(rows.where(_is_valid()).drop("reglas")),
+                lambda: self._set_aside(dimension, rows.where(~_is_valid()), tag),
             )
-        return self._report(dimension, changes, rejected)
-
-    def _report(self, dimension: Dimension, changes: Changes, rejected: int) -> LoadReport:
-        total = self.table(dimension).read().count()
-        report = LoadReport(dimension.name, *changes, rejected, total)
-        log.info("%s", report)
-        return report
+        return _report(dimension, changes, rejected, total)
 
-    def _set_aside(self, dimension: Dimension, condensed: DataFrame, tag: str | None) -> int:
+    def _set_aside(self, dimension: Dimension, invalid: DataFrame, tag: str | None) -> int:
         tested = F.struct(*dict.fromkeys(rule.column for rule in dimension.rules))
-        reasons = broken_rules(dimension.rules)
-        invalid = (
-            condensed.where(breaks_any(dimension.rules))
-            .groupBy("origen", reasons.alias("reglas"), tested.alias("valores"))
+        rejects = (
+            invalid.groupBy("origen", "reglas", tested.alias("valores"))
             .agg(F.sum("filas").alias("filas"))
             .withColumn("valores", F.to_json("valores", {"ignoreNullFields": "false"}))
         )
         table = self.rejects(dimension)
         if tag is None:
-            table.replace(invalid)
+            table.replace(rejects)
         else:
-            table.append(invalid, tag=tag)
+            table.append(rejects, tag=tag)
         return table.read().agg(sum_or_zero("filas")).first()[0]
+
+
+def _judged(dimension: Dimension, candidates: DataFrame) -> DataFrame:
+    """The condensed candidates, with the ``reglas`` that each one breaks."""
+    return dimension.condensed(candidates).withColumn("reglas", broken_rules(dimension.rules))
+
+
+def _is_valid() -> Column:
+    return F.col("reglas") == ""
+
+
+def _report(dimension: Dimension, changes: Changes, rejected: int, total: int) -> LoadReport:
+    report = LoadReport(dimension.name, *changes, rejected, total)
+    log.info("%s", report)
+    return report

@@ -26,7 +26,7 @@ class Changes(NamedTuple):
 
 def next_key(table: Table, key: str) -> int:
     """The value after the highest stored key; 1 for an empty table."""
-    highest = table.read().agg(F.max(key)).first()[0]
+    highest = table.read().agg(F.max(key)).first()[0] if table.is_loaded() else None
     return 1 if highest is None else highest + 1
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from martkit.mart import store
 from martkit.mart.audit import reconcile_mart
 from martkit.mart.dimensions import CUSTOMER, DIMENSIONS, ORGANIZATION, PRODUCT, SATISFACTION, TIME
 from martkit.mart.facts import fact_table, load_facts, load_star, sales_from_mart
@@ -66,6 +67,21 @@ def test_a_load_ignores_changes_and_continues_the_keys(mart, customers):
     assert names(mart) == [(1, "B", "Old"), (2, "C", "Gone"), (3, "A", "Late")]
 
 
+def test_a_later_load_stages_only_new_and_invalid_rows(mart, customers, monkeypatch):
+    known = customer("A", "Ana"), customer("B", "Beto")
+    mart.load(CUSTOMER, customers(*known))
+    staged, materialize = [], store.materialize
+
+    def note_then_store(rows):
+        staged.extend(rows_of(rows, "idcliente", "reglas"))
+        return materialize(rows)
+
+    monkeypatch.setattr(store, "materialize", note_then_store)
+    report = mart.load(CUSTOMER, customers(*known, customer("b", None), customer("C", "Cleo")))
+    assert report == LoadReport("dimcliente", inserted=1, updated=0, rejected=1, total=3)
+    assert staged == [("B", "cliente:not_null"), ("C", "")]
+
+
 def test_an_upsert_overwrites_under_the_old_key_or_fails_whole(mart, customers, crash):
     mart.upsert(CUSTOMER, customers(customer("B", "Old"), customer("C", "Gone")))
     delivery = customers(customer("B", "Old "), customer("A", "Late"))
