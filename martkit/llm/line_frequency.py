@@ -82,8 +82,9 @@ def _judge(documents: DataFrame, host: str, rules: LineRules) -> DataFrame:
         ).withColumn("content", F.xxhash64("lines.hash"))
     )
     lines = profiles.select("doc_id", "host", "content", F.inline("lines"))
+    frequent = splittable(_frequent_lines(lines, profiles, rules))
     removals = (
-        lines.join(_frequent_lines(lines, profiles, rules), ["host", "hash"], "left_semi")
+        lines.join(frequent, ["host", "hash"], "left_semi")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("number")).alias("numbers"), F.sum("words").alias("lost"))
     )
