@@ -7,6 +7,9 @@ two names stay two. Numbers may change freely, since equal numbers in a question
 A long word-for-word quotation counts whatever happens to the slots around it, or a single misspelt
 name would hide a whole copy.
 
+A window that is mostly slots says little alone, but a *run* of such windows, each a token after the
+last, may say enough. So alignments are extended over adjoining tokens whose templates agree.
+
 The windows that a document shares with the benchmark are its *excerpt*. Each distinct excerpt is
 aligned once, so an instruction or a template that thousands of items repeat is not paired with
 each of the millions of documents that hold it.
@@ -35,10 +38,11 @@ class LeakRules:
     """When a document gives an item away.
 
     Windows are ``width`` tokens long, or as long as a shorter item. One with fewer than
-    ``min_fixed_words`` words that are no slots is too vague as a template and must match word for
-    word; an item with fewer tokens than that identifies nothing. An item leaks when consistent
-    alignments cover ``min_tokens`` of its tokens, or all of a shorter item. Of an inconsistent
-    alignment only the word-for-word windows count, and only if they cover ``min_quoted`` tokens.
+    ``min_fixed_words`` words that are no slots is too vague as a template: it must match word for
+    word, or lie in a run that has so many. An item with fewer tokens than that identifies nothing.
+    An item leaks when consistent alignments cover ``min_tokens`` of its tokens, or all of a shorter
+    item. An alignment that only its vague templates make inconsistent counts without them. Of other
+    inconsistent ones only the word-for-word windows count, if they cover ``min_quoted`` tokens.
     ``tied_slots`` are the slot types in which equal values must stay equal.
     """
 
@@ -114,7 +118,7 @@ def _search(
         ids_and_texts(documents), index.select("hash"), sorted(widths), rules.min_fixed_words
     )
     excerpts = store(_excerpts(store(windows), index, list(rules.tied_slots)))
-    matches = excerpts.drop("doc_id").distinct().join(index, "hash")
+    matches = _matches(excerpts.drop("doc_id").distinct(), index, rules.min_fixed_words)
     return excerpts.select("doc_id", "excerpt").distinct(), _leaks(matches, rules)
 
 
@@ -132,13 +136,15 @@ def _excerpts(windows: DataFrame, index: DataFrame, tied_slots: list[str]) -> Da
         lambda kind, value: F.when(is_slot(kind) & ~kind.isin(tied_slots), "").otherwise(value),
     )
     document = Window.partitionBy("doc_id")
-    halves = [F.bit_xor(F.xxhash64(F.lit(n), "position", "hash", "found")) for n in range(2)]
+    content = ["position", "literal", "hash", "found"]
+    halves = [F.bit_xor(F.xxhash64(F.lit(n), *content)) for n in range(2)]
     return (
         windows.join(splittable(templates), "hash")
         .join(splittable(wordings.distinct()), ["hash", "found"], "left")
         .select(
             "doc_id",
             (F.col("position") - F.min("position").over(document)).alias("position"),
+            "literal",
             "hash",
             F.when(F.col("verbatim"), F.col("found")).otherwise(blanked).alias("found"),
         )
@@ -146,22 +152,60 @@ def _excerpts(windows: DataFrame, index: DataFrame, tied_slots: list[str]) -> Da
     )
 
 
+def _matches(excerpts: DataFrame, index: DataFrame, min_fixed_words: int) -> DataFrame:
+    """The shared windows that count, alone or in a run, with the ``distance`` between their places.
+
+    Only seeds are joined on their hash alone. Other windows are looked up where an alignment
+    expects them, or a table of numbers would be paired with every list of numbers in the benchmark.
+    """
+    distance = F.col("position") - F.col("item_position")
+    seeds = excerpts.join(index.where("seed"), "hash").withColumn("distance", distance)
+    extensions = (
+        seeds.select("excerpt", "version", "distance")
+        .distinct()
+        .join(index.where(~F.col("seed")), "version")
+        .withColumn("position", F.col("item_position") + F.col("distance"))
+        .join(excerpts, ["excerpt", "position", "hash"])
+    )
+    alignment = ["excerpt", "item_id", "version", "n_tokens", "distance"]
+    rank = F.dense_rank().over(Window.partitionBy(*alignment).orderBy("literal", "item_position"))
+    run = Window.partitionBy(*alignment, "literal", "run")
+    # Each token of a run opens one of its windows or lies in the rest of the last.
+    opening = (~is_slot(F.col("types")[0])).cast("int")
+    last = F.max(F.struct("item_position", (F.col("n_fixed") - opening).alias("rest"))).over(run)
+    return (
+        seeds.unionByName(extensions)
+        .withColumn("run", F.col("item_position") - rank)
+        .withColumn("fixed_in_run", F.sum(opening).over(run) + last["rest"])
+        .where(F.col("firm") | (F.col("fixed_in_run") >= min_fixed_words))
+    )
+
+
 def _leaks(matches: DataFrame, rules: LeakRules) -> DataFrame:
     """Turn the windows that excerpts and items share into a row per excerpt and leaked item."""
     item = ["excerpt", "item_id", "version", "n_tokens"]
     covered = F.sequence("item_position", F.col("item_position") + F.size("values") - 1)
     quoted = F.when(F.col("values") == F.col("found"), covered)
     quotation = F.when(F.size("quoted") >= rules.min_quoted, F.col("quoted"))
-    consistent = _consistent(F.col("slots"), list(rules.tied_slots))
-    # An alignment has at most one window per token of its item.
+    tied_slots = list(rules.tied_slots)
+    counted = (
+        F.when(_consistent(F.col("slots"), tied_slots), F.struct("slots", "covered"))
+        .when(_consistent(F.col("core.slots"), tied_slots), F.col("core"))
+        .otherwise(F.struct("slots", quotation.alias("covered")))
+    )
+    # An alignment has only a few windows per token of its item.
     alignments = (
-        matches.groupBy(*item, (F.col("position") - F.col("item_position")).alias("distance"))
+        matches.groupBy(*item, "distance")
         .agg(
             _union(_refilled_slots()).alias("slots"),
             _union(covered).alias("covered"),
             _union(quoted).alias("quoted"),
+            F.struct(
+                _union(F.when(F.col("firm"), _refilled_slots())).alias("slots"),
+                _union(F.when(F.col("firm"), covered)).alias("covered"),
+            ).alias("core"),
         )
-        .withColumn("covered", F.when(consistent, F.col("covered")).otherwise(quotation))
+        .select(*item, F.inline(F.array(counted)))
         .where(F.col("covered").isNotNull())
     )
     rewritten = F.exists("slots", lambda slot: slot["values"] != slot["found"])
@@ -178,10 +222,17 @@ def _leaks(matches: DataFrame, rules: LeakRules) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, width: int, min_fixed_words: int) -> DataFrame:
-    """The items' windows, as written and in lower case, which finds copies that lost their case."""
+    """The items' windows, as written and in lower case, which finds copies that lost their case.
+
+    A vague window has a row for its wording and one for its template. ``firm`` rows count alone.
+    Every run with enough fixed words holds a ``seed``: a firm row, or one that opens with such a
+    word.
+    """
     own_width = F.least("n_tokens", F.lit(width))
     start = F.col("item_position") + 1
-    telling = F.size(F.filter("types", lambda token: ~is_slot(token))) >= min_fixed_words
+    telling = F.col("n_fixed") >= min_fixed_words
+    firm = F.col("firm")
+    hashed = F.when(firm & ~telling, F.col("values")).otherwise(F.col("types"))
     return (
         benchmark.select("item_id", F.col("text").cast("string"))
         .distinct()
@@ -192,18 +243,24 @@ def _item_windows(benchmark: DataFrame, width: int, min_fixed_words: int) -> Dat
         )
         .transform(_with_template)
         .withColumn("n_tokens", F.size("tokens"))
+        .withColumn("refillable", _count_fixed("template") >= min_fixed_words)
         .withColumn("item_position", F.explode(F.sequence(F.lit(0), F.col("n_tokens") - own_width)))
         .select(
             "item_id",
             "version",
             "n_tokens",
+            "refillable",
             "item_position",
             F.slice("template", start, own_width).alias("types"),
             _lowered(F.slice("tokens", start, own_width)).alias("values"),
         )
         .where(F.col("n_tokens") >= min_fixed_words)
         .distinct()
-        .withColumn("hash", F.when(telling, F.xxhash64("types")).otherwise(F.xxhash64("values")))
+        .withColumn("n_fixed", _count_fixed("types"))
+        .withColumn("firm", F.explode(F.lit([True, False])))
+        .where(firm | (F.col("refillable") & ~telling))
+        .withColumns({"hash": F.xxhash64(hashed), "seed": firm | ~is_slot(F.col("types")[0])})
+        .drop("refillable")
     )
 
 
@@ -212,7 +269,8 @@ def _likely_windows(
 ) -> DataFrame:
     """The documents' windows that may have one of these hashes, with the tokens ``found`` in them.
 
-    A Bloom filter turns nearly all others away in the scan, so texts are never shuffled.
+    A Bloom filter turns nearly all others away in the scan, so texts are never shuffled. A vague
+    window is tried twice: as a template, and with ``literal`` set to 1 as a wording.
     """
     position, width = F.col("position"), F.col("width")
     # Hashing values one by one equals hashing their array, and nulls are skipped.
@@ -223,14 +281,15 @@ def _likely_windows(
     bits = F.expr(" | ".join(f"shiftleft(1L, int((hash >> {n}) & 63))" for n in (40, 46, 52)))
     bloom = hashes.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("mask"))
     found = _lowered(F.slice("tokens", position + 1, width))
+    keys = F.array(F.xxhash64(*window), F.when(~telling, F.xxhash64(found)))
     return (
         _with_template(documents)
         .select("doc_id", "tokens", "template", F.explode(F.lit(widths)).alias("width"))
         .withColumn("position", F.explode(starts))
-        .withColumn("hash", F.when(telling, F.xxhash64(*window)).otherwise(F.xxhash64(found)))
+        .select("*", F.posexplode(keys).alias("literal", "hash"))
         .join(F.broadcast(bloom), word == F.col("word"))
         .where(F.col("mask").bitwiseAND(bits) == bits)
-        .select("doc_id", "position", "hash", found.alias("found"))
+        .select("doc_id", "position", "literal", "hash", found.alias("found"))
     )
 
 
@@ -239,6 +298,10 @@ def _with_template(rows: DataFrame) -> DataFrame:
     return tokenised.withColumn("template", template_of(F.col("tokens")))
 
 
+def _count_fixed(template: str) -> Column:
+    return F.size(F.filter(template, lambda token: ~is_slot(token)))
+
+
 def _lowered(tokens: Column) -> Column:
     # A lambda would end the generated code, and every window would copy its whole document.
     return F.split(F.lower(F.concat_ws(" ", tokens)), " ")

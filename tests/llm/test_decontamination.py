@@ -39,6 +39,31 @@ def plain_windows(text):
         yield place, kinds if telling else values, kinds, values
 
 
+def plain_consistent(slots):
+    originals = [(kind, value) for kind, value, _ in slots if kind != NUMBER]
+    names = [found for kind, _, found in slots if kind == NAME]
+    return len(set(originals)) == len(originals) and len(set(names)) == len(names)
+
+
+def plain_runs(text, item):
+    """By distance, the slots and places of all long stretches of equal and telling templates."""
+    agreeing, runs = defaultdict(dict), defaultdict(lambda: (set(), set()))
+    for (at, _, types, found), (place, _, kinds, values) in product(
+        plain_windows(text), [*plain_windows(item), *plain_windows(item.lower())]
+    ):
+        if types == kinds:
+            agreeing[at - place][place] = dict(enumerate(zip(kinds, values, found), place))
+    for distance, windows in agreeing.items():
+        tokens = {}
+        for place in sorted(windows):
+            tokens = (tokens if place - 1 in windows else {}) | windows[place]
+            slots = [each for each in tokens.values() if each[0].startswith("<")]
+            if len(tokens) - len(slots) >= 4:
+                runs[distance][0].update(slots)
+                runs[distance][1].update(tokens)
+    return runs
+
+
 def plain_leak(text, item):
     """The matched tokens and whether a slot changed, from comparing every two windows."""
     alignments = defaultdict(lambda: (set(), set(), set()))
@@ -51,11 +76,13 @@ def plain_leak(text, item):
             slots.update(each for each in zip(kinds, values, found) if each[0].startswith("<"))
             covered.update(range(place, place + 8))
             quoted.update(range(place, place + 8) if values == found else ())
-    matched, rewritten = set(), False
-    for slots, covered, quoted in alignments.values():
-        originals = [(kind, value) for kind, value, _ in slots if kind != NUMBER]
-        names = [found for kind, _, found in slots if kind == NAME]
-        consistent = len(set(originals)) == len(originals) and len(set(names)) == len(names)
+    matched, rewritten, runs = set(), False, plain_runs(text, item)
+    for distance in {*alignments, *runs}:
+        slots, covered, quoted = alignments[distance]
+        more_slots, more_covered = runs[distance]
+        if plain_consistent(slots | more_slots):
+            slots, covered = slots | more_slots, covered | more_covered
+        consistent = plain_consistent(slots)
         if consistent or len(quoted) >= 20:
             matched |= covered if consistent else quoted
             rewritten |= any(value != found for _, value, found in slots)
@@ -139,12 +166,43 @@ def test_items_made_of_slots_leak_only_word_for_word(spark):
     assert rows_of(leaks, "doc_id", "item_id") == [(0, 1), (2, 2)]
 
 
-def test_random_rewrites_agree_with_comparing_all_windows(spark, many_partitions):
+def test_questions_rich_in_slots_leak_with_other_values(spark, many_partitions):
+    items = [
+        "Tom walks 5 km in 2 hours. What is his speed?",
+        "Tom has $5, Ann has $7 and Bob has $9. How much in total?",
+        "Ann buys 1 kg, 2 kg, 3 kg, sells 4 kg, 5 kg, eats 6 kg, 7 kg, keeps 8 kg.",
+    ]
+    texts = [
+        "Tom walks 6 km in 3 hours. What is his speed?",
+        "Tom has $6, Ann has $8 and Bob has $1. How much in total?",
+        "Eve buys 9 lb, 8 lb, 7 lb, sells 6 lb, 5 lb, eats 4 lb, 3 lb, keeps 2 lb.",
+        "Tom has $6, Tom has $8 and Bob has $1. How much in total?",
+        "Tom swims 6 km in 3 hours. What is his speed?",
+        "Eve buys 9 lb, 8 lb, 7 lb, sells 6 lb, 5 lb, eats 4 lb, 3 lb.",
+    ]
+    texts = [f"{prose(n, 'before')} {text} {prose(9, 'after')}" for n, text in enumerate(texts)]
+    leaks = find_benchmark_leaks(corpus(spark, texts), frame(spark, enumerate(items), BENCHMARK))
+    assert rows_of(leaks) == [(0, 0, 11, 1.0, True), (1, 1, 17, 1.0, True), (2, 2, 21, 1.0, True)]
+
+
+def test_a_match_extends_over_a_list_and_survives_an_inconsistent_one(spark):
+    def listing(first, names):
+        return f"{prose(14, 'task')} {' '.join(map(str, range(first, first + 30)))} {names}"
+
+    texts = [listing(100, "Cy Di"), listing(100, "Cy Cy"), " ".join(map(str, range(100, 999)))]
+    benchmark = frame(spark, [(None, listing(0, "Ann Bo"))], BENCHMARK)
+    leaks = find_benchmark_leaks(corpus(spark, texts), benchmark)
+    assert rows_of(leaks, "doc_id", "n_matched") == [(0, 46), (1, 18)]
+
+
+@pytest.mark.parametrize("fixed", [6, 2])
+def test_random_rewrites_agree_with_comparing_all_windows(spark, many_partitions, fixed):
     chance = random.Random(6)
     fillers = [["Ann", "Bo", "Cy"], ["1", "2", "3"], ["4 km", "4 kg", "5 km"]]
     opening = [[word] for word in made_up_words(10, "opening")]
     shapes = [
-        [chance.choice([*fillers, *[[word]] * 6]) for word in made_up_words(24, n)] for n in range(3)
+        [chance.choice([*fillers, *[[word]] * fixed]) for word in made_up_words(24, n)]
+        for n in range(3)
     ]
 
     def refilled():
