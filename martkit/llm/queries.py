@@ -12,7 +12,7 @@ from martkit.llm.corpus import read_corpus_table
 from martkit.llm.decontamination import flag_contaminated
 from martkit.llm.line_frequency import judge_by_line_frequency
 from martkit.llm.near_dedup import group_near_duplicates
-from martkit.llm.packing import cut_into_pieces, place_pieces
+from martkit.llm.packing import pack_documents
 from martkit.llm.pairwise_ranking import rank_by_labels
 from martkit.llm.perspectives import rotate_perspectives
 from martkit.llm.secret_scan import PATTERN_KINDS, find_secrets
@@ -102,8 +102,8 @@ def chat_perspectives(spark: SparkSession, source: Source) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, source: Source) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
-    pieces = cut_into_pieces(read_corpus_table(spark, source, "documents"))
-    return place_pieces(_with_checksum(pieces))
+    pieces = _with_checksum(pack_documents(read_corpus_table(spark, source, "documents")))
+    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def repeated_passage_removals(spark: SparkSession, source: Source) -> DataFrame:

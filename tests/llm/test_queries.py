@@ -1,5 +1,7 @@
 """The reports agree with their SQL, and the pipeline's decisions take effect."""
 
+from zlib import crc32
+
 import duckdb
 import pyarrow as pa
 import pytest
@@ -7,10 +9,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from martkit.expected import expected_sql
-from martkit.llm import queries
+from martkit.llm import packing, queries
 from martkit.llm.tokens import tokenizer_file
-from tests.llm.corpora import frame, ids_of, made_up_words, prose
-from tests.support import assert_same_table
+from tests.llm.corpora import corpus, frame, ids_of, made_up_words, prose
+from tests.support import assert_same_table, rows_of
 
 BENCHMARK = "item_id long, text string"
 
@@ -31,6 +33,22 @@ def test_reports_match_their_sql(spark, medium, query, statement):
     assert_same_table(query(spark, medium).toArrow(), expected)
 
 
+def test_the_packing_report_has_checksums_of_the_ids_that_were_placed(spark, monkeypatch):
+    placed, place = [], packing.place_pieces
+
+    def place_and_remember(pieces, **options):
+        result = place(pieces, **options)
+        placed.extend(result.collect())
+        return result
+
+    monkeypatch.setattr(packing, "place_pieces", place_and_remember)
+    documents = corpus(spark, [prose(3000, "long"), prose(20, "short"), None])
+    report = queries.packed_pieces(spark, {"documents": documents})
+    assert rows_of(report, "sequence_id", "offset", "ids_crc32") == sorted(
+        (piece["sequence_id"], piece["offset"], crc32(piece["ids"])) for piece in placed
+    )
+
+
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark):
     footer, question = "Copyright 2020 Made Up Press", prose(25, "question")
     original = made_up_words(200, "original")
