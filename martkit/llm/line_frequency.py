@@ -27,9 +27,12 @@ class LineRules:
     """The limits.
 
     A line is removed from a host's documents if more than ``max_documents`` of them hold it, and
-    also more than ``max_host_percent`` of them. A document is *depleted* if that takes more than
-    ``max_removed_percent`` of its words. Whatever its lines, it fails with fewer than ``min_words``
-    words, or with more than ``max_repeat_percent`` of them in repeated three-word windows.
+    also more than ``max_host_percent`` of them. That share is taken as ``share_ceiling`` documents
+    at most, so that a huge host does not keep a footer that thousands of its pages hold.
+
+    A document is *depleted* if it loses more than ``max_removed_percent`` of its words. Whatever
+    its lines, it fails with fewer than ``min_words`` words, or with more than
+    ``max_repeat_percent`` of them in repeated three-word windows.
     """
 
     max_documents: int = 5
@@ -37,6 +40,7 @@ class LineRules:
     max_removed_percent: float = 50
     min_words: int = 50
     max_repeat_percent: float = 50
+    share_ceiling: int = 1000
 
 
 def judge_by_line_frequency(
@@ -109,12 +113,13 @@ def _frequent_lines(lines: DataFrame, profiles: DataFrame, rules: LineRules) ->
     Spark counts distinct values in two steps, first by value, so no host or line meets in one task.
     """
     hosts = profiles.groupBy("host").agg(F.count_distinct("content").alias("in_host"))
+    above_share = 100 * F.col("holders") > rules.max_host_percent * F.col("in_host")
     return (
         lines.groupBy("host", "hash")
         .agg(F.count_distinct("content").alias("holders"))
         .where(F.col("holders") > rules.max_documents)
         .join(splittable(hosts), "host")
-        .where(100 * F.col("holders") > rules.max_host_percent * F.col("in_host"))
+        .where(above_share | (F.col("holders") > rules.share_ceiling))
         .select("host", "hash")
     )
 

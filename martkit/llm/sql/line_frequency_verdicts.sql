@@ -30,7 +30,7 @@ WITH texts AS (
     ) USING (doc_id)
 ), removed AS (
     SELECT doc_id, sum(len(normal)) AS words, count(*) AS lines
-    FROM holders WHERE holders > 5 AND 200 * holders > in_host
+    FROM holders WHERE holders > 5 AND (200 * holders > in_host OR holders > 1000)
     GROUP BY doc_id
 ), measured AS (
     SELECT doc_id, len(texts.words) AS n_words,
