@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.steps import stores_result
-from martkit.operators.ordered import OrderedGroups, Running
+from martkit.operators.ordered import OrderedGroups, Running, max_before
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -43,7 +43,8 @@ def rotate_perspectives(
 
     A conversation is one part, numbered 0, unless it exceeds ``part_chars``. Then it is cut between
     turns into parts of about that size, each rendered for those who speak in it; a single turn is
-    never cut. So no task ever holds a whole giant conversation.
+    never cut. So no task ever holds a whole giant conversation. The system turns that open a
+    conversation are repeated at the head of each later part, outside the loss and the part's size.
 
     A null text is an empty turn and a null speaker is ``unknown``. Turns without a number come
     last; ties are ordered by speaker and then by the MD5 of the text. Repeated rows count once, and
@@ -60,12 +61,12 @@ def rotate_perspectives(
         F.md5(text).alias("digest"),
         _defused(text).alias("text"),
     )
+    system = F.lit(list(system_speakers)).cast("array<string>")
     parts = (
-        turns.join(_later_parts(turns, part_chars), ["conv_id", *_ORDER], "left")
+        turns.join(_later_parts(turns, system, part_chars), ["conv_id", *_ORDER], "left")
         .groupBy("conv_id", F.zeroifnull("part").alias("part"))
         .agg(F.sort_array(F.collect_set(F.struct(*_ORDER, "text"))).alias("turns"))
     )
-    system = F.lit(list(system_speakers)).cast("array<string>")
     own = F.transform("turns", lambda turn: turn["speaker"] == F.col("perspective"))
     return (
         parts.withColumn("perspective", F.explode(F.array_except("turns.speaker", system)))
@@ -87,17 +88,25 @@ def rotate_perspectives(
 
 
 @stores_result
-def _later_parts(turns: DataFrame, part_chars: int) -> DataFrame:
-    """The ``part`` of each turn beyond its conversation's first, found without moving any text."""
+def _later_parts(turns: DataFrame, system_speakers: Column, part_chars: int) -> DataFrame:
+    """The ``part`` of each turn beyond its conversation's first, found without moving any text.
+
+    The opening system turns of a conversation that is cut have a row for every rendered part.
+    """
     size = F.length("text") + F.length("speaker") + _FRAME_CHARS
     sizes = turns.select("conv_id", *_ORDER, size.alias("size")).distinct()
     before = Running("size", F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
-    return (
+    spoken = ~F.array_contains(system_speakers, F.col("speaker"))
+    placed = (
         OrderedGroups.of(sizes, ["conv_id"], _ORDER)
-        .with_running(before=before)
-        .rows.select("conv_id", *_ORDER, F.floor(F.col("before") / part_chars).alias("part"))
-        .where(F.col("part") > 0)
+        .with_running(before=before, begun=max_before(spoken.cast("int")))
+        .rows.withColumn("part", F.floor(F.col("before") / part_chars))
     )
+    later = placed.where(F.col("part") > 0).select("conv_id", *_ORDER, "part")
+    opening = placed.where(~spoken & (F.zeroifnull("begun") == 0)).select("conv_id", *_ORDER)
+    with_first = F.explode(F.array(F.lit(0), "part")).alias("part")
+    parts = later.where(spoken).select("conv_id", with_first).distinct()
+    return later.unionByName(opening.join(parts, "conv_id"))
 
 
 def _render(turn: Column, system_speakers: Column) -> Column:
