@@ -16,13 +16,14 @@ _SCHEMAS = {
     "labels": "doc_id long, quality int, toxic int",
     "benchmark": "item_id long, text string",
     "conversations": "conv_id long, turn long, role string, text string",
+    "embeddings": "vec_id long, embedding array<double>",
 }
 
 _TYPICAL_WORD_BYTES = 6
 
 
 def read_corpus_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``benchmark`` or ``conversations`` from a source."""
+    """Read ``documents``, ``labels``, ``benchmark``, ``conversations`` or ``embeddings``."""
     if isinstance(source, Mapping):
         return source[name]
     return spark.read.schema(_SCHEMAS[name]).parquet(f"{str(source).rstrip('/')}/{name}.parquet")

@@ -1,17 +1,19 @@
 """Each operator over a whole corpus, with its usual settings, as a compact report.
 
 A source is a folder, or a mapping to DataFrames, with the tables ``documents``, ``labels``,
-``benchmark`` and ``conversations``. Texts and token ids are reported as digests, so that two runs
-can be compared cheaply; the operators themselves return the real outputs.
+``benchmark``, ``conversations`` and ``embeddings``. Texts, token ids and centroids are reported as
+digests, so that two runs can be compared cheaply; the operators themselves return the real outputs.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.llm.clustering import cluster_embeddings
 from martkit.llm.corpus import read_corpus_table
 from martkit.llm.decontamination import flag_contaminated
 from martkit.llm.line_frequency import judge_by_line_frequency
 from martkit.llm.near_dedup import group_near_duplicates
+from martkit.llm.online_packing import pack_online
 from martkit.llm.packing import pack_documents
 from martkit.llm.pairwise_ranking import rank_by_labels
 from martkit.llm.perspectives import rotate_perspectives
@@ -111,6 +113,31 @@ def repeated_passage_removals(spark: SparkSession, source: Source) -> DataFrame:
     return _removals(remove_repeated_passages(read_corpus_table(spark, source, "documents")))
 
 
+def embedding_clusters(spark: SparkSession, source: Source) -> DataFrame:
+    """Each 64-dimensional vector's cluster among 40, with the squared distances that they leave."""
+    embeddings = read_corpus_table(spark, source, "embeddings")
+    assignments, clusters = cluster_embeddings(embeddings, dimensions=64)
+    inertia = clusters.agg(F.sum("cluster_inertia")).first()[0]
+    components = F.col("centroid").cast("array<string>")
+    digests = clusters.select(
+        "cluster",
+        "cluster_inertia",
+        F.lit(inertia).cast("long").alias("inertia"),
+        F.sha2(F.array_join(components, ","), 256).alias("centroid_sha256"),
+    )
+    return assignments.join(F.broadcast(digests), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def online_packed_pieces(spark: SparkSession, source: Source) -> DataFrame:
+    """Where the sum-of-squares rule puts each piece in sequences of 1,024 tokens."""
+    pieces = _with_checksum(pack_online(read_corpus_table(spark, source, "documents")))
+    return pieces.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def _removals(cut: DataFrame) -> DataFrame:
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), BLANKS, " "))
     return cut.select(

@@ -16,7 +16,7 @@ ODD_ROWS = [*TIDY_ROWS, *TIDY_ROWS[:3], (None, prose(60, "no id"), "a"), (-7, "L
 CLASHING = """
     row count key hash hits lines host content kept n_words spans starts start end position tokens
     template width secrets ids length piece offset number signature digest component part features
-    strength score label item_id removed_lines
+    strength score label item_id removed_lines first size turn lane skip doc_tokens
 """.split()
 
 KEYED_QUERIES = [
@@ -28,6 +28,7 @@ KEYED_QUERIES = [
     queries.stored_token_ids,
     queries.packed_pieces,
     queries.repeated_passage_removals,
+    queries.online_packed_pieces,
 ]
 
 
@@ -46,7 +47,7 @@ def with_clutter(rows):
 
 
 def in_order(result):
-    return sorted(result.toArrow().to_pylist(), key=lambda row: (row["doc_id"], row.get("piece")))
+    return sorted(result.toArrow().to_pylist(), key=lambda row: (row["doc_id"], row.get("start")))
 
 
 @pytest.mark.parametrize("query", KEYED_QUERIES)
