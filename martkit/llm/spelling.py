@@ -64,13 +64,10 @@ def group_spelling_variants(
     """
     if dominance <= 1:
         raise ValueError("dominance must exceed 1, or two words could be each other's form")
-    vocabulary = store(
-        occurrences.select(F.col("word").cast("string"))
-        .where(F.length("word") >= max(min_length, 1))
-        .groupBy("word")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= min_count)
-    )
+    # As one condition, the length is tested once per word instead of once per occurrence.
+    counts_as_word = F.when(F.col("n") >= min_count, F.length("word") >= max(min_length, 1))
+    counts = occurrences.groupBy(F.col("word").cast("string").alias("word")).count()
+    vocabulary = store(counts.toDF("word", "n").where(counts_as_word))
     pairs = near_words(vocabulary, parts=parts, slices=slices)
     both_ways = F.array(
         F.struct("one.word", F.col("other").alias("near")),
@@ -102,7 +99,7 @@ def near_words(vocabulary: DataFrame, *, parts: int = 4, slices: int = 2) -> Dat
     """
     if slices < 1:
         raise ValueError("a word has at least one slice")
-    signed = store(_signed(vocabulary, PartEnum(2, parts), PartEnum(1, parts - 2)))
+    signed = store(_signed(vocabulary, PartEnum(2, parts), PartEnum(1, (parts + 1) // 2)))
     length = F.length("word")
 
     def keyed(side: str, shorter_length: Column) -> DataFrame:

@@ -67,7 +67,7 @@ def test_words_with_other_letters_share_no_signature():
 @pytest.mark.parametrize("options", [{}, {"slices": 1, "parts": 6}, {"slices": 7, "parts": 3}])
 def test_a_dense_vocabulary_agrees_with_comparing_all_words(spark, many_partitions, options):
     chance = random.Random(11)
-    words = ["".join(chance.choices("abÿ😀", [5, 3, 2, 1], k=chance.randint(4, 7))) for _ in range(900)]
+    words = ["".join(chance.choices("abÿ😀", [5, 3, 2, 1], k=4 + n % 4)) for n in range(900)]
     counts = {word: chance.choice([2, 3, 3, 5, 6, 12, 24, 50]) for word in words}
     found = group_spelling_variants(occurrences(spark, counts), **options)
     assert rows_of(found) == plain_variants(counts)
