@@ -1,8 +1,10 @@
 """Session settings and concurrent submission of independent Spark work."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +31,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For each session and setting that blocks have changed: its value before, and how many are running.
+_changed: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+_changing = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,6 +46,26 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a block. Of blocks in several threads, the last to end restores them."""
+    with _changing:
+        for key, value in settings.items():
+            before, running = _changed.get((spark, key)) or (spark.conf.get(key), 0)
+            _changed[spark, key] = before, running + 1
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _changing:
+            for key in settings:
+                before, running = _changed.pop((spark, key))
+                if running > 1:
+                    _changed[spark, key] = before, running - 1
+                else:
+                    spark.conf.set(key, before)
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -4,7 +4,8 @@ Each job takes streaming DataFrames, such as those of ``sources.inputs.read_stre
 the running query. It keeps its checkpoint beside its results, so starting it again with the same
 target resumes where it stopped, with no row lost or counted twice.
 
-Sales can arrive months late and none may be dropped, so no job uses a watermark. What must be
-remembered for good is kept in Parquet tables rather than in the state store: there it is
-compressed, can be queried, and is joined with adaptive execution, which splits hot keys.
+Sales can arrive months late and none may be dropped, so totals and lookups use no watermark. What
+must be remembered for good is kept in Parquet tables: there it is compressed, can be queried, and
+is joined with adaptive execution, which splits hot keys. Only what ends at a known time, a session
+or a deadline, lives in the state store until a watermark frees it.
 """

@@ -13,9 +13,12 @@ from martkit.expected import expected_sql
 from martkit.sources.schemas import INPUT_SCHEMAS
 
 
-def arrow_table(name, rows):
-    """Build an input table from tuples or dicts. Left-out columns are null; times may be text."""
-    schema = to_arrow_schema(INPUT_SCHEMAS[name])
+def arrow_table(table, rows):
+    """Build an input table, or one of any schema, from tuples or dicts.
+
+    Left-out columns are null; times may be text.
+    """
+    schema = to_arrow_schema(INPUT_SCHEMAS[table] if isinstance(table, str) else table)
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     columns = [[_typed(row.get(field.name), field.type) for row in records] for field in schema]
     return pa.table(columns, schema=schema)
