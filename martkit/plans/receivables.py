@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from martkit.functions.dates import day_of, month_name, weekday_name
 from martkit.functions.money import or_zero, sum_or_zero
+from martkit.operators.grouping import splittable
+from martkit.operators.intervals import Period, overlap_totals
 from martkit.plans.common import dated, distinct_headers, line_totals
 from martkit.sources.inputs import Source, read_tables
 from martkit.sources.schemas import INSTALMENT, SALE
@@ -102,3 +104,38 @@ def schedules_not_matching_sales(
         .withColumn("diferencia", F.col("programado") - F.col("venta"))
         .where(F.abs("diferencia") > tolerance)
     )
+
+
+def open_instalments_during_delivery(spark: SparkSession, source: Source) -> DataFrame:
+    """Show what each delivered sale's customer still owed while the goods were on their way.
+
+    An instalment is open from its sale's day to that of its payment. ``cuotas`` counts those of the
+    customer's other sales that were open on some day from this sale to its delivery, ``importe``
+    sums them, and ``vencidas`` counts those that were past their due date on such a day.
+    """
+    headers, schedule = read_tables(spark, source, "documento", "cronograma")
+    days = (day_of(name).alias(name) for name in ("fecha", "fechaentrega"))
+    sales = distinct_headers(dated(headers).dropna(subset="cliente"), "cliente", *days)
+    instalments = schedule.select(*INSTALMENT, "importe", "fevence", "fepago").distinct()
+    owed = instalments.join(sales, SALE)
+
+    delivery, unpaid = Period("fecha", "fechaentrega"), Period("fecha", "fepago")
+    late_from = F.when(F.col("fevence").isNotNull(), F.greatest("fecha", F.date_add("fevence", 1)))
+    figures = {
+        "cuotas": (unpaid, F.lit(1)),
+        "importe": (unpaid, F.col("importe")),
+        "vencidas": (Period(late_from, "fepago"), F.lit(1)),
+    }
+    of_all = overlap_totals(sales.dropna(), delivery, owed, ["cliente"], **figures)
+    of_own = owed.groupBy(*SALE).agg(
+        *(
+            F.sum(F.when(period.overlaps(delivery), value)).alias(f"own_{name}")
+            for name, (period, value) in figures.items()
+        )
+    )
+    of_others = {name: F.col(name) - or_zero(f"own_{name}") for name in figures}
+    return (
+        of_all.join(splittable(of_own), SALE, "left")
+        .withColumns(of_others | {"importe": of_others["importe"].cast(_INSTALMENT_SUM)})
+        .select(*SALE, "cliente", *figures)
+    )
