@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions import any_null
 from martkit.functions.money import line_amount, or_zero, sum_or_zero
+from martkit.operators.bags import BagComparison, count_differences
 from martkit.operators.foreign_keys import ForeignKey, check_foreign_keys
 from martkit.operators.grouping import splittable, stack
 from martkit.plans.common import dated, distinct_headers
@@ -13,6 +14,7 @@ from martkit.sources.schemas import (
     CITIES,
     CUSTOMER_TYPES,
     KEYS,
+    LINE,
     PRODUCT_LINES,
     PURCHASING_SCHEMAS,
     SALE,
@@ -94,6 +96,25 @@ def check_purchasing_foreign_keys(spark: SparkSession, source: Source) -> DataFr
     return checked.withColumn("primera", F.col("primera").cast("bigint"))
 
 
+def reconcile_sale_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """List the sale lines that differ from the latest versions that reached the central database.
+
+    Lines are compared on all their values, repeats included. ``en_origen`` and ``en_llegadas``
+    count a combination of values on the two sides, and ``diferencia`` is the surplus that arrived.
+    Sales whose lines arrived once each and unchanged are recognised by a digest and never shuffled.
+    """
+    lines, arrivals = read_tables(spark, source, "detadoc", "detadoc_llegadas")
+    values = ["producto", "cantidad", "precunit"]
+    comparison = BagComparison.of(lines.select(*SALE, *values), arrivals, SALE, serial="nrolinea")
+    sent, versions = comparison.suspect_rows()
+    latest = versions.groupBy(*LINE).agg(F.max_by(F.struct(*values), "fechacarga").alias("latest"))
+    return (
+        count_differences(sent, latest.select(*SALE, "latest.*"))
+        .withColumnsRenamed({"in_left": "en_origen", "in_right": "en_llegadas"})
+        .withColumn("diferencia", F.col("en_llegadas") - F.col("en_origen"))
+    )
+
+
 def shared_number_overcount(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how far reports overstate sales when they match lines to headers by number alone.
 
