@@ -34,6 +34,7 @@ from martkit.sources.schemas import (
     TEXT,
     schema_of,
 )
+from martkit.sources.tables import Database
 
 MAX_NAME_LENGTH = 50
 MAX_STORED_SCORE = 255
@@ -268,11 +269,13 @@ TIME = time_dimension()
 
 
 def time_dimension_from_view(view: str) -> Dimension:
-    """The time dimension from a view with one labelled row per date; undated sales are rejects."""
+    """The time dimension from a stored view of labelled dates; undated sales are rejects."""
 
     def source_rows(spark: SparkSession, source: Source) -> DataFrame:
         undated = _sale_date_rows(spark, source).where(F.col("idfecha").isNull())
-        return spark.table(view).unionByName(undated, allowMissingColumns=True)
+        entry = spark.catalog.getTable(view)
+        dates = Database.named(spark, entry.namespace[0]).read_view(entry.name)
+        return dates.unionByName(undated, allowMissingColumns=True)
 
     return replace(TIME, source_rows=source_rows, one_per_key=lambda rows: rows)
 

@@ -113,9 +113,10 @@ def load_mart_from_source_database(
 
 def create_dates_view(spark: SparkSession, database: str) -> str:
     """Store, in a catalog database, the view of its labelled sale and payment dates; name it."""
-    view = f"`{database}`.{SOURCE_DATES_VIEW}"
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_LABELLED_DATES.format(database=database)}")
-    return view
+    origin = Database.named(spark, database)
+    names = [name for name in ("documento", "cronograma") if origin.holds(name)]
+    tables = [origin.table(name, SALES_SCHEMAS[name]) for name in names]
+    return origin.create_view(SOURCE_DATES_VIEW, _LABELLED_DATES, tables)
 
 
 def load_mart_after_stop(

@@ -14,14 +14,16 @@ Like Spark's streaming checkpoints, this needs a file system that renames folder
 one writer per table at a time.
 """
 
+import json
 import re
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martkit.sources.folders import Folder, NewFolder
-from martkit.sources.schemas import conform
+from martkit.sources.schemas import TEXT, conform, literal_rows, schema_of
 from martkit.sources.scratch import unused_path
 
 _VERSION = "version-"
@@ -29,12 +31,16 @@ _BATCH = "batch-"
 _PENDING = "_pending-"
 _SPARE_VERSIONS = 2
 
+# The table of view definitions: name, query, and the schemas of the tables that it reads as JSON.
+_VIEWS = "vistas"
+_VIEW_COLUMNS = {"nombre": TEXT, "consulta": TEXT, "tablas": TEXT}
+
 
 class Database:
     """A catalog database whose tables lie under one folder. It is created if missing.
 
     ``name`` defaults to the folder's own name. The folders hold the whole state, so opening the
-    same location in a session with an empty catalog finds every stored row again.
+    same location in a session with an empty catalog finds every stored row and view again.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None):
@@ -48,6 +54,15 @@ class Database:
         registered = unquote(spark.catalog.getDatabase(f"`{self.name}`").locationUri)
         if Folder(spark, registered).uri != self.folder.uri:
             raise ValueError(f"database {self.name} already exists at {registered}")
+        stored = self._definitions().read().collect() if self.holds(_VIEWS) else []
+        self._views = {view: (query, tables) for view, query, tables in stored}
+        for view in self._views:
+            self._register_view(view)
+
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> "Database":
+        """Open a database that the catalog knows."""
+        return cls(spark, unquote(spark.catalog.getDatabase(f"`{name}`").locationUri), name)
 
     @classmethod
     def open(cls, spark: SparkSession, location: str | None, purpose: str) -> "Database":
@@ -56,7 +71,7 @@ class Database:
 
     def holds(self, name: str) -> bool:
         """Tell whether a table has been created, without creating it."""
-        return (self.folder / name).exists()
+        return (self.folder / name).last(f"{_VERSION}*") is not None
 
     def table(self, name: str, schema: StructType) -> "Table":
         """Return a table of this database, creating it empty if it is missing."""
@@ -64,6 +79,36 @@ class Database:
             self._tables[name] = Table(self, name, schema)
         return self._tables[name]
 
+    def create_view(self, name: str, query: str, tables: Sequence["Table"]) -> str:
+        """Store a view of some of the tables, and return its qualified name.
+
+        In ``query``, ``{database}`` stands for the name under which the database is opened.
+        """
+        definition = query, json.dumps({table.name: table.schema.toDDL() for table in tables})
+        if self._views.get(name) != definition:
+            self._views[name] = definition
+            self._register_view(name)
+            rows = [(view, *each) for view, each in self._views.items()]
+            self._definitions().replace(literal_rows(self.spark, rows, **_VIEW_COLUMNS))
+        return f"`{self.name}`.{name}"
+
+    def read_view(self, name: str) -> DataFrame:
+        """Read a view as its tables stand now, whichever session or process wrote them last."""
+        if name in self._views:
+            self._register_view(name)
+        self.spark.catalog.refreshTable(f"`{self.name}`.{name}")
+        return self.spark.table(f"`{self.name}`.{name}")
+
+    def _definitions(self) -> "Table":
+        return self.table(_VIEWS, schema_of(**_VIEW_COLUMNS))
+
+    def _register_view(self, name: str) -> None:
+        query, tables = self._views[name]
+        for table, columns in json.loads(tables).items():
+            self._tables[table] = Table(self, table, StructType.fromDDL(columns))
+        query = query.replace("{database}", self.name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.name}`.{name} AS {query}")
+
 
 class Table:
     """One typed table of a ``Database``.

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from martkit.mart import store
 from martkit.mart.audit import reconcile_mart
-from martkit.mart.dimensions import CUSTOMER, DIMENSIONS, ORGANIZATION, PRODUCT, SATISFACTION, TIME
+from martkit.mart.dimensions import (
+    CUSTOMER,
+    DIMENSIONS,
+    ORGANIZATION,
+    PRODUCT,
+    SATISFACTION,
+    TIME,
+    time_dimension_from_view,
+)
 from martkit.mart.facts import fact_table, load_facts, load_star, sales_from_mart
 from martkit.mart.loads import (
     SOURCE_DATES_VIEW,
@@ -156,6 +164,27 @@ def test_the_stored_view_of_dates_serves_other_sessions_and_later_rows(
     assert rows_of(view) == [*dates, added]
 
 
+def test_a_load_sees_what_another_session_wrote_and_a_reopened_database_has_the_view(
+    spark, shop, tables, location, tmp_path
+):
+    load_mart_from_source_database(
+        spark, shop, location=location, source_location=str(tmp_path), runs=1
+    )
+    mart, origin = Mart(spark, location), Database(spark, tmp_path)
+    dates = time_dimension_from_view(f"{origin.name}.{SOURCE_DATES_VIEW}")
+    other = spark.newSession()
+    headers = Database(other, tmp_path).table("documento", SALES_SCHEMAS["documento"])
+    for write, day in (headers.append, "2011-09-07"), (headers.replace, "2011-09-08"):
+        later = tables(documento=[header("099", "F", None, day, None, None, None)])
+        write(read_table(other, later, "documento"))
+        assert [report.inserted for report in mart.load_all(shop, [dates])] == [1]
+
+    # Under a name that the catalog has never seen, only the folders are left to go by.
+    reopened = Database(spark, tmp_path, f"{origin.name}_reopened")
+    view = spark.table(f"{reopened.name}.{SOURCE_DATES_VIEW}")
+    assert rows_of(view, "idfecha")[-1] == (date(2011, 9, 8),)
+
+
 def test_loose_lookups_take_the_smallest_code_and_exact_ones_stay_the_default(spark, tables):
     brands = [("m1 ", "Later", "L1", "V1"), ("M1", "First", "l1 ", "v1"), (" m2", "", "L1", "V1")]
     products = [("A", "", "m1 "), ("B", "", "m1"), ("C", "", "M2"), ("D", "", None)]
