@@ -16,9 +16,9 @@ from martkit.functions.text import tidy_code
 from martkit.mart.dimensions import CUSTOMER, DIMENSIONS, ORGANIZATION, TIME, Dimension
 from martkit.mart.facts import FACT_SCHEMA, keyed_facts, with_natural_keys, with_surrogate_keys
 from martkit.mart.store import Mart
-from martkit.operators.grouping import splittable, stack
+from martkit.operators.grouping import splittable
 from martkit.operators.merge import next_key
-from martkit.operators.sale_lookup import WantedSales
+from martkit.operators.sale_lookup import WantedSales, in_sale_order, sorted_by_sale, stored_for
 from martkit.plans.common import dated, distinct_headers, line_totals
 from martkit.sources import schemas
 from martkit.sources.inputs import Source, read_table, read_tables
@@ -68,8 +68,19 @@ _INSTALMENT_FACTS_SCHEMA = schemas.schema_of(
     atraso=INT,
     primera_carga=INT,
     ultima_carga=INT,
+    revision=INT,
 )
 
+CURRENT_COLLECTIONS_VIEW = "cobranzas_vigentes"
+
+_LATEST_REVISIONS = """
+    SELECT * EXCEPT (revision)
+    FROM `{database}`.factcobranzas AS fact ANTI JOIN `{database}`.factcobranzas AS later
+    ON later.revision > 0 AND later.revision > coalesce(fact.revision, 0)
+       AND later.documento = fact.documento AND later.tipodoc = fact.tipodoc
+       AND later.nrocuota = fact.nrocuota
+"""
+
 
 def merge_new_customers(
     spark: SparkSession,
@@ -171,11 +182,12 @@ def _count_new_sales(summary: Table, source: Source, run: int) -> None:
     counted = summary.database.table(f"{summary.name}_documentos", _COUNTED_SALES_SCHEMA)
     with scratch_scope():
         sales = dated(headers).select(*SALE, day_of("fecha").alias("idfecha"))
-        uncounted = materialize(sales.join(counted.read(), SALE, "left_anti").distinct())
+        resent = stored_for(sales, counted)
+        uncounted = materialize(sales.join(resent, SALE, "left_anti").distinct())
         new = materialize(line_totals(WantedSales.of(uncounted).among(lines)).join(uncounted, SALE))
         if not new.isEmpty():
             marks = {"carga": F.lit(run), "entrega": F.lit(next_key(counted, "entrega"))}
-            counted.append(new.withColumns(marks))
+            counted.append(sorted_by_sale(new.withColumns(marks)))
 
     lacking = counted.read().where(F.col("entrega") >= next_key(summary, "entrega"))
     if lacking.isEmpty():
@@ -234,7 +246,7 @@ def append_arrived_lines(mart: Mart, source: Source, *, run: int = 1) -> None:
     first = F.min_by(F.struct("producto", "cantidad", "precunit"), "fechacarga")
     with scratch_scope():
         lines = materialize(
-            splittable(arrivals.join(table.read(), LINE, "left_anti"))
+            splittable(arrivals.join(stored_for(arrivals, table), LINE, "left_anti"))
             .groupBy(*LINE)
             .agg(first.alias("first"))
             .select(*LINE, "first.*")
@@ -242,7 +254,7 @@ def append_arrived_lines(mart: Mart, source: Source, *, run: int = 1) -> None:
         sales = materialize(WantedSales.of(lines).among(headers))
         if not sales.isEmpty():
             facts = keyed_facts(mart, sales, lines, "nrolinea")
-            table.append(facts.withColumn("carga", F.lit(run)))
+            table.append(sorted_by_sale(facts.withColumn("carga", F.lit(run))))
 
 
 def load_fact_collections(
@@ -264,7 +276,7 @@ def load_fact_collections(
     early = {**_arrived_before(spark, source, cutoff, "documento"), "cronograma": schedule}
     merge_instalments(mart, early, run=1)
     merge_instalments(mart, source, run=2)
-    facts = with_natural_keys(instalment_facts(mart).read(), mart, _INSTALMENT_DIMENSIONS)
+    facts = with_natural_keys(current_instalments(mart), mart, _INSTALMENT_DIMENSIONS)
     return facts.join(_payment_dates(mart), "keytiempopago", "left").select(
         *INSTALMENT,
         *(dimension.natural_key for dimension in _INSTALMENT_DIMENSIONS),
@@ -274,24 +286,38 @@ def load_fact_collections(
 
 
 def instalment_facts(mart: Mart) -> Table:
-    """The table that ``merge_instalments`` keeps."""
-    return mart.database.table("factcobranzas", _INSTALMENT_FACTS_SCHEMA)
+    """The table that ``merge_instalments`` keeps. A fact's highest ``revision`` is in force."""
+    table = mart.database.table("factcobranzas", _INSTALMENT_FACTS_SCHEMA)
+    mart.database.create_view(CURRENT_COLLECTIONS_VIEW, _LATEST_REVISIONS, [table])
+    return table
+
+
+def current_instalments(mart: Mart) -> DataFrame:
+    """One fact per instalment, as the view ``CURRENT_COLLECTIONS_VIEW`` shows it to SQL."""
+    return instalment_facts(mart).database.read_view(CURRENT_COLLECTIONS_VIEW)
+
+
+def compact_instalments(mart: Mart) -> None:
+    """Rewrite the instalment facts without replaced revisions. Call it now and then."""
+    current = current_instalments(mart).withColumn("revision", F.lit(0))
+    instalment_facts(mart).compact(in_sale_order(current))
 
 
 def merge_instalments(mart: Mart, source: Source, *, run: int = 1) -> None:
     """Insert the new instalments that have a header, and record payments on stored ones.
 
     A payment is never taken back, so an outdated delivery does no harm. There is at most one
-    write, and the table is rewritten only if a stored fact was paid.
+    write, and it only appends: a stored fact that was paid gets a further revision.
     """
     headers, schedule = read_tables(mart.spark, source, "documento", "cronograma")
     table = instalment_facts(mart)
-    stored, this_run = table.read(), F.lit(run)
-    before = stored.select(*INSTALMENT, F.struct("*").alias("before"))
+    columns, this_run = table.schema.names, F.lit(run)
+    latest = F.max_by(F.struct(*columns), F.zeroifnull("revision"))
     is_new = F.col("before").isNull()
     payment = F.col("keytiempopago")
     newly_paid = payment.isNotNull() & ~payment.eqNullSafe(F.col("before.keytiempopago"))
     with scratch_scope():
+        before = stored_for(schedule, table).groupBy(*INSTALMENT).agg(latest.alias("before"))
         different = materialize(
             schedule.withColumn("idfechapago", day_of("fepago"))
             .select(*INSTALMENT, "fevence", "importe", "idfechapago")
@@ -307,22 +333,22 @@ def merge_instalments(mart: Mart, source: Source, *, run: int = 1) -> None:
             day_of("fecha").alias("idfecha"),
         )
         marks = {"atraso": days_between("fevence", "idfechapago"), "ultima_carga": this_run}
-        new = materialize(
+        new = (
             different.where(is_new)
             .join(with_surrogate_keys(sales, mart, _INSTALMENT_DIMENSIONS), SALE)
-            .withColumns({**marks, "primera_carga": this_run})
-            .select(*stored.columns)
+            .withColumns({**marks, "primera_carga": this_run, "revision": F.lit(0)})
+            .select(*columns)
         )
         paid = (
             different.where(~is_new)
             .select("before.*", "idfechapago", payment.alias("payment"))
             .withColumns({**marks, "keytiempopago": F.col("payment")})
-            .select(*stored.columns)
+            .withColumn("revision", F.zeroifnull("revision") + 1)
+            .select(*columns)
         )
-        if not paid.isEmpty():
-            table.replace(stack([stored.join(paid, INSTALMENT, "left_anti"), paid, new]))
-        elif not new.isEmpty():
-            table.append(new)
+        changes = materialize(new.unionByName(paid))
+        if not changes.isEmpty():
+            table.append(in_sale_order(changes))
 
 
 def _payment_dates(mart: Mart) -> DataFrame:

@@ -1,23 +1,27 @@
 """Looking a few sales up in a long history, at a cost that follows the few.
 
-The history is stored in order of sale. A lookup names the ranges of numbers that it needs, which
-lets the scan skip the other parts of the files, and then keeps the exact sales without a shuffle.
+The history is stored in order of sale. A lookup names the stray numbers and the ranges of numbers
+that it needs, which lets the scan skip the other parts of the files, and then keeps the exact sales
+without a shuffle.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import any_of
 from martkit.operators.grouping import splittable
 from martkit.sources.schemas import SALE
 from martkit.sources.scratch import materialize
+from martkit.sources.tables import Table
 
 # Up to this many keys, of a few dozen bytes each, are broadcast; more are joined by a shuffle.
 BROADCAST_SALES = 500_000
 
 _RANGES = 16
+_STRAYS = 500
 
 
 def in_sale_order(rows: DataFrame) -> DataFrame:
@@ -31,6 +35,11 @@ def sorted_by_sale(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions("tipodoc", "documento")
 
 
+def stored_for(delivery: DataFrame, table: Table) -> DataFrame:
+    """The rows of a table that belong to the sales of a delivery."""
+    return WantedSales.of(delivery).among(table.read()) if table.is_loaded() else table.read()
+
+
 @dataclass(frozen=True)
 class WantedSales:
     """The distinct sales of some rows, ready to be looked up in other tables."""
@@ -40,21 +49,48 @@ class WantedSales:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "WantedSales":
-        """Note the sales of ``rows``. A fixed number of ranges, and one per type, covers them."""
+        """Note the sales of ``rows``.
+
+        A few late sales would stretch ranges over the whole history, so those that lie furthest
+        from their neighbours are named one by one. A fixed number of ranges covers the others.
+        """
         keys = materialize(rows.select(*SALE).distinct())
-        ranges = (
-            keys.repartitionByRange(_RANGES, "tipodoc", "documento")
-            .groupBy(F.spark_partition_id(), "tipodoc")
-            .agg(F.min("documento"), F.max("documento"), F.count("*").alias("sales"))
-            .collect()
-        )
-        tests = [
-            (F.col("tipodoc") == kind) & F.col("documento").between(first, last)
-            for _, kind, first, last, _ in ranges
-        ]
-        few = sum(part["sales"] for part in ranges) <= BROADCAST_SALES
-        return cls(F.broadcast(keys) if few else keys, any_of([F.lit(False), *tests]))
+        size = keys.count()
+        few = size <= BROADCAST_SALES
+        strays = _any_sale(_loneliest(keys).limit(_STRAYS).collect() if few else [])
+        ranges = [] if few and size <= _STRAYS else _ranges(keys.where(~strays))
+        return cls(F.broadcast(keys) if few else keys, any_of([strays, *ranges]))
 
     def among(self, history: DataFrame) -> DataFrame:
         """The rows of ``history`` that belong to these sales."""
         return splittable(history.where(self._in_ranges).join(self._keys, SALE, "left_semi"))
+
+
+def _loneliest(keys: DataFrame) -> DataFrame:
+    """The sales, by the width of the numbers that each one's nearest neighbours span."""
+    number = F.regexp_replace("documento", r"\D", "").try_cast("double")
+    around = Window.partitionBy("tipodoc").orderBy("documento").rowsBetween(-4, 4)
+    width = F.max(number).over(around) - F.min(number).over(around)
+    return keys.dropna().withColumn("width", width).orderBy(F.desc("width"), *SALE).select(*SALE)
+
+
+def _any_sale(sales: list[Row]) -> Column:
+    by_type = defaultdict(list)
+    for number, kind in sales:
+        by_type[kind].append(number)
+    return any_of(
+        (F.col("tipodoc") == kind) & F.col("documento").isin(numbers)
+        for kind, numbers in by_type.items()
+    )
+
+
+def _ranges(keys: DataFrame) -> list[Column]:
+    bounds = (
+        keys.repartitionByRange(_RANGES, "tipodoc", "documento")
+        .groupBy(F.spark_partition_id(), "tipodoc")
+        .agg(F.min("documento"), F.max("documento"))
+    )
+    return [
+        (F.col("tipodoc") == kind) & F.col("documento").between(first, last)
+        for _, kind, first, last in bounds.collect()
+    ]

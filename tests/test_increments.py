@@ -6,7 +6,10 @@ from pathlib import Path
 import pytest
 
 from martkit.mart.increments import (
+    CURRENT_COLLECTIONS_VIEW,
     DAILY_SALES_SCHEMA,
+    compact_instalments,
+    current_instalments,
     instalment_facts,
     load_fact_collections,
     load_fact_sales_incremental,
@@ -109,3 +112,20 @@ def test_payments_are_recorded_once_and_a_failed_load_changes_nothing(
     files = files_of(location, "factcobranzas")
     assert rows_of(load_fact_collections(spark, paid, location=location)) == after
     assert files_of(location, "factcobranzas") == files
+
+
+def test_one_payment_adds_one_row_and_compaction_changes_no_fact(spark, shop, tables, location):
+    load_fact_collections(spark, shop, location=location)
+    mart, files = Mart(spark, location), files_of(location, "factcobranzas")
+    n_facts = current_instalments(mart).count()
+    for paid_on in "2010-01-01", "2009-12-31":
+        payment = ("007", "F", 1, 5, "2009-01-01", paid_on)
+        merge_instalments(mart, tables(cronograma=[payment]), run=3)
+    assert files < files_of(location, "factcobranzas")
+    assert instalment_facts(mart).read().where("ultima_carga = 3").count() == 2
+    facts = rows_of(spark.table(f"{mart.database.name}.{CURRENT_COLLECTIONS_VIEW}"))
+    assert len(facts) == n_facts and facts[-1][-3:] == (364, 1, 3)
+
+    merge_instalments(mart, tables(cronograma=[payment]), run=4)
+    compact_instalments(mart)
+    assert rows_of(instalment_facts(mart).read().drop("revision")) == facts

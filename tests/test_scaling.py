@@ -174,6 +174,16 @@ def test_a_few_sales_are_looked_up_without_reading_the_whole_history(
         assert "Exchange hashpartitioning" not in plan.toString()
 
 
+@pytest.mark.parametrize("last_day, share", [("2009-03-02", 0.002), ("2009-03-21", 0.02)])
+def test_late_sales_do_not_stretch_a_lookup_over_the_history(spark, large, last_day, share):
+    headers = read_table(spark, large, "documento")
+    arrivals = read_table(spark, large, "detadoc_llegadas")
+    delivery = arrivals.where(F.col("fechacarga").cast("date").between("2009-03-02", last_day))
+    wanted = WantedSales.of(delivery)
+    assert rows_of(wanted.among(headers)) == rows_of(headers.join(delivery, SALE, "left_semi"))
+    assert 0 < headers.where(wanted._in_ranges).count() < share * headers.count()
+
+
 def test_many_versions_and_many_sales_of_one_customer_are_not_paired(spark, many_partitions):
     n, second = 200_000, F.col("id")
     time = F.timestamp_add("SECOND", second, F.lit("2006-01-01").cast("timestamp_ntz"))
