@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.dates import days_between
 from martkit.functions.grades import rating_category
 from martkit.functions.text import comparable_text, tidy_code
 from martkit.operators.components import connected_components
+from martkit.operators.edit_distance import similar_texts
 from martkit.operators.grouping import splittable
+from martkit.operators.intervals import Period, overlap_join
 from martkit.operators.ordered import OrderedGroups, count_before, max_before, min_after
 from martkit.plans.common import distinct_headers, latest_customers, owes_on_credit, sale_totals
 from martkit.sources.inputs import Source, read_table, read_tables
 from martkit.sources.schemas import SALE
+from martkit.sources.scratch import materialize
 
 
 def credit_customers_once(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,6 +57,24 @@ def customer_history(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def customer_states_during_delivery(spark: SparkSession, source: Source) -> DataFrame:
+    """List every zone and category that a customer had while a sale's goods were on their way.
+
+    There is a row for each delivered sale and each period of ``customer_history`` that shares a day
+    with the delivery, and ``dias`` counts those days. The day of a change belongs to both periods.
+    A sale with several rows may have gone to an old address.
+    """
+    headers = read_table(spark, source, "documento").where(F.col("fechaentrega").isNotNull())
+    code = tidy_code("cliente").alias("idcliente")
+    sales = distinct_headers(headers, code, "fecha", "fechaentrega")
+    periods = materialize(customer_history(spark, source))
+    delivery, in_force = Period("fecha", "fechaentrega"), Period("desde", "hasta")
+    days = days_between(F.greatest("fecha", "desde"), F.least("fechaentrega", "hasta")) + 1
+    return overlap_join(sales, delivery, periods, in_force, ["idcliente"]).select(
+        *SALE, "idcliente", "periodo", "categoria", "zona", days.alias("dias")
+    )
+
+
 def sales_by_category_at_sale_time(spark: SparkSession, source: Source) -> DataFrame:
     """Sum yearly sales by the city and category that the customer had at the time of each sale.
 
@@ -116,3 +138,44 @@ def duplicate_customer_groups(spark: SparkSession, source: Source) -> DataFrame:
         .join(splittable(others), "grupo", "left")
         .select("idcliente", "grupo", (F.zeroifnull("others") + 1).alias("miembros"))
     )
+
+
+def match_misspelt_customers(
+    spark: SparkSession, source: Source, *, max_distance: int = 2
+) -> DataFrame:
+    """Find the pairs of customers whose names differ by a few typing errors at most.
+
+    ``distancia`` is the least number of inserted, deleted or replaced characters between any two of
+    their names, ignoring case and outer spaces. ``mismo_ruc`` tells whether they ever shared a tax
+    id. ``idcliente`` is the smaller code. Each different name is searched once, whoever bears it.
+    """
+    customers = read_table(spark, source, "cliente")
+
+    def values_of(column: str) -> DataFrame:
+        pairs = customers.select(tidy_code("cliente"), comparable_text(column))
+        return pairs.toDF("code", column).dropna().distinct()
+
+    def shared(values: DataFrame, column: str) -> DataFrame:
+        return splittable(values.groupBy(column).count().where("count > 1").select(column))
+
+    names, tax_ids = materialize(values_of("nombre")), values_of("ruc")
+    equal = shared(names, "nombre").select("nombre", "nombre", F.lit(0))
+    pair = ["idcliente", "otro_idcliente"]
+    pairs = (
+        similar_texts(names, "nombre", max_distance)
+        .union(equal)
+        .join(names.toDF("code", "one"), "one")
+        .join(names.toDF("other_code", "other"), "other")
+        .where(F.col("code") != F.col("other_code"))
+        .groupBy(F.least("code", "other_code"), F.greatest("code", "other_code"))
+        .agg(F.min("distance"))
+        .toDF(*pair, "distancia")
+    )
+    tax_ids = tax_ids.join(shared(tax_ids, "ruc"), "ruc").select("code", "ruc")
+    others = tax_ids.select(F.col("code").alias(pair[1]), "ruc", F.lit(True).alias("both"))
+    return (
+        pairs.join(tax_ids.toDF(pair[0], "ruc"), pair[0], "left")
+        .join(others, [pair[1], "ruc"], "left")
+        .groupBy(*pair, "distancia")
+        .agg((F.count("both") > 0).alias("mismo_ruc"))
+    )
