@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from martkit.functions import ColumnOrName
+from martkit.functions import ColumnOrName, as_column
 from martkit.functions.dates import midnight
 
 _SECONDS_PER_DAY = 86_400
@@ -69,7 +69,28 @@ class Draws:
         seconds = self.integer(name, 0, (until - first).days * _SECONDS_PER_DAY - 1)
         return midnight(first) + seconds * F.expr("INTERVAL 1 SECOND")
 
+    def distinct_integer(self, name: str, size: int) -> Column:
+        """A bigint from 1 to ``size`` that no other row gets. The row's key must lie in that range.
+
+        This is the swap-or-not shuffle of Hoang, Morris and Rogaway (2012). Each step pairs up all
+        numbers around a random pivot and swaps half of the pairs, so it is a permutation whatever
+        the size, and any row's place can be computed alone.
+        """
+        (key,) = self._row_key
+        modulus = F.lit(max(size, 1)).cast("bigint")
+        n_steps = 2 * size.bit_length() + 16
+        steps = ", ".join(f"{self._stream(f'{name}/{step}')}L" for step in range(n_steps))
+
+        def swap_or_not(place: Column, step: Column) -> Column:
+            partner = F.pmod(F.pmod(step, modulus) - place, modulus)
+            return F.when(F.xxhash64(step, F.greatest(place, partner)) < 0, partner).otherwise(place)
+
+        start = as_column(key).cast("bigint") - 1
+        return F.aggregate(F.expr(f"array({steps})"), start, swap_or_not) + 1
+
     def _bits(self, name: str) -> Column:
+        return F.xxhash64(F.lit(self._stream(name)).cast("bigint"), *self._row_key)
+
+    def _stream(self, name: str) -> int:
         digest = blake2b(f"{self._prefix}/{name}".encode(), digest_size=8).digest()
-        stream = F.lit(int.from_bytes(digest, signed=True)).cast("bigint")
-        return F.xxhash64(stream, *self._row_key)
+        return int.from_bytes(digest, signed=True)

@@ -68,7 +68,12 @@ class Running:
 
 def count_before() -> Running:
     """The number of earlier rows in the group."""
-    return Running(F.lit(1), F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+    return sum_before(F.lit(1))
+
+
+def sum_before(value: ColumnOrName) -> Running:
+    """The sum over the group's earlier rows; 0 for the first."""
+    return Running(value, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 
 
 def max_before(value: ColumnOrName) -> Running:

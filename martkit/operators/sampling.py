@@ -69,6 +69,23 @@ class Pool:
         """Add to each row the columns of a parent drawn uniformly, with replacement."""
         return self.attach(rows, self.position(draws))
 
+    def draw_distinct(self, name: str, n: int, draws: Draws) -> DataFrame:
+        """Draw exactly ``n`` different parents, numbered in ``name``, the key of ``draws``.
+
+        Each is equally likely at every number, and a larger ``n`` only adds to a smaller one's.
+        """
+        position = draws.distinct_integer(self._key, self.size)
+        return self.attach(_draws_among(self._rows.sparkSession, name, n, self.size), position)
+
+
+def draw_distinct_pairs(first: Pool, second: Pool, name: str, n: int, draws: Draws) -> DataFrame:
+    """Like ``Pool.draw_distinct``, among all pairs of a parent from each pool."""
+    n_pairs, width = first.size * second.size, F.lit(max(second.size, 1))
+    numbers = _draws_among(first._rows.sparkSession, name, n, n_pairs)
+    pairs, pair = numbers.withColumn("_pair", draws.distinct_integer("pair", n_pairs)), F.col("_pair")
+    with_first = first.attach(pairs, F.call_function("div", pair - 1, width) + 1)
+    return second.attach(with_first, (pair - 1) % width + 1).drop("_pair")
+
 
 def draw_unique_pairs(
     attempts: DataFrame, draws: Draws, first: Pool, second: Pool, name: str
@@ -83,3 +100,9 @@ def draw_unique_pairs(
     numbered = number_rows(pairs, name, pairs.columns).rows
     with_parents = second.attach(first.attach(numbered, F.col("_first")), F.col("_second"))
     return with_parents.drop(*pairs.columns)
+
+
+def _draws_among(spark: SparkSession, name: str, n: int, choices: int) -> DataFrame:
+    if n > choices:
+        raise ValueError(f"cannot draw {n} different ones from {choices}")
+    return numbered_range(spark, name, n)

@@ -1,14 +1,21 @@
 """Reports on what the hospital pharmacy holds."""
 
 from datetime import date
+from decimal import Decimal
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import month_label
+from martkit.functions.draws import Draws
 from martkit.functions.money import sum_or_zero
+from martkit.operators.alias import AliasTable
+from martkit.operators.grouping import stack
+from martkit.operators.sampling import Pool, numbered_range
 from martkit.pharmacy.vocabulary import AVAILABLE
 from martkit.sources.inputs import Source, read_tables
+from martkit.sources.scratch import materialize
 
 
 def stock_value_by_expiry(
@@ -42,3 +49,30 @@ def stock_value_by_expiry(
             sum_or_zero(F.when(cost.isNull(), units)).alias("sin_costo"),
         )
     )
+
+
+def draw_stock_audit(
+    spark: SparkSession, source: Source, *, share: Decimal = Decimal("0.1"), seed: int = 42
+) -> DataFrame:
+    """Draw the stock rows for a physical count, once by value and once with equal chances.
+
+    Each ``metodo`` makes as many draws as ``share`` of the stock rows, rounded up, and numbers them
+    in ``extraccion``. ``valor`` draws with replacement, in proportion to the positive values at
+    cost; ``simple`` draws different rows. A seed gives the same rows however the work is split.
+    """
+    if not 0 <= share <= 1:
+        raise ValueError("the share must lie between 0 and 1")
+    stock, lots, medicines = read_tables(spark, source, "stock", "lotes", "medicamentos")
+    value = (F.col("cantidad_actual") * F.col("costo_unitario_ultima_compra")).cast("decimal(23,2)")
+    costed = stock.join(lots.join(medicines, "medicamento_id"), "lote_id", "left")
+    valued = materialize(costed.select("stock_id", value.alias("valor")))
+    pool, by_value = Pool.of(valued, "stock_id"), AliasTable.of(valued, "stock_id", "valor")
+    n, draws = ceil(pool.size * Decimal(str(share))), Draws(seed, "auditoria", "extraccion")
+    selections = {
+        "valor": by_value.draw_for(numbered_range(spark, "extraccion", n), draws),
+        "simple": pool.draw_distinct("extraccion", n, draws),
+    }
+    return stack(
+        drawn.select(F.lit(method).alias("metodo"), "extraccion", *valued.columns)
+        for method, drawn in selections.items()
+    )
