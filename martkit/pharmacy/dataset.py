@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martkit.operators.foreign_keys import id_span
 from martkit.operators.grouping import splittable, stack
 from martkit.pharmacy.generator import PharmacyGenerator
+from martkit.pharmacy.relational import IfFilled, fill_relational
 from martkit.pharmacy.schemas import (
     CHILDREN_FIRST,
     CORE_SCHEMAS,
@@ -217,10 +218,12 @@ def check_pharmacy(database: Database, names: Sequence[str] = tuple(CORE_SCHEMAS
 
 
 def copy_to_database(
-    database: Database, target: JdbcDatabase, names: Sequence[str] = tuple(CORE_SCHEMAS)
+    database: Database,
+    target: JdbcDatabase,
+    names: Sequence[str] = tuple(CORE_SCHEMAS),
+    *,
+    if_filled: IfFilled = "refuse",
 ) -> None:
-    """Insert stored tables into a relational database, parents first; after a stop, call again."""
-    for name, schema in GENERATED_SCHEMAS.items():
-        if name in names:
-            target.create_table(name, schema, id_column(name))
-            target.insert_missing(database.table(name, schema).read(), name, id_column(name))
+    """Insert stored tables into a relational database, as ``fill_relational`` does."""
+    tables = {name: database.table(name, GENERATED_SCHEMAS[name]).read() for name in names}
+    fill_relational(target, tables, if_filled=if_filled)
