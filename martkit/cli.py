@@ -16,6 +16,7 @@ from martkit.session import build_session
 from martkit.sources.adapters import catalog_source
 from martkit.sources.inputs import Source, read_stream
 from martkit.sources.tables import Database
+from martkit.streaming.alerts import read_instalment_events
 
 _CATALOG_PREFIX = "catalog:"
 _SOURCE_HELP = f"folder with one <table>.parquet per table, or {_CATALOG_PREFIX}<database>"
@@ -33,6 +34,7 @@ _OPTION_FORMATS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[str]: {"nargs": "+"},
+    Sequence[str] | None: {"nargs": "+"},
     Sizes | None: {"type": lambda staff: Sizes.for_staff(int(staff)), "metavar": "STAFF"},
 }
 
@@ -54,6 +56,8 @@ _ARGUMENTS = {
     "headers": _arrivals("documento"),
     "lines": _arrivals("detadoc"),
     "customers": _arrivals("cliente"),
+    "events": ("folder in which announcements and payments arrive", read_instalment_events),
+    "delivery": ("folder with a subfolder of files per table", lambda spark, folder: folder),
     "mart": ("folder of the mart", Mart),
     "database": ("folder of the database to write to", Database),
     "folder": ("folder to write to", lambda spark, folder: folder),

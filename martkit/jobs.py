@@ -7,7 +7,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.mart import audit, facts, increments, loads, staging
+from martkit.mart import audit, buyers, facts, increments, ingestion, loads, staging
 from martkit.models import baskets, demand, recommendations, risk, segments
 from martkit.pharmacy import completion, dataset, populate
 from martkit.plans import (
@@ -21,12 +21,12 @@ from martkit.plans import (
     service,
     summaries,
 )
-from martkit.streaming import dimensions, lines, totals
+from martkit.streaming import alerts, dimensions, lines, sessions, totals
 
 _MODULES = (
     *(sales, summaries, customers, service, receivables, purchasing, inventory),
     *(integrity, estimates),
-    *(loads, increments, facts, audit, staging),
+    *(loads, increments, facts, buyers, audit, staging),
     populate,
     *(baskets, demand, recommendations, risk, segments),
 )
@@ -45,10 +45,16 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if not name.startswith("_") and _is_job(function, module)
 }
 
-# Jobs that work on a stored database alone, and take its location in place of a source.
+# Jobs that work on a stored database, and take its location in place of a source.
 UPKEEP: dict[str, Callable[..., DataFrame]] = {
     function.__name__: function
-    for function in (completion.fill_table, completion.complete_pharmacy, dataset.reset_pharmacy)
+    for function in (
+        ingestion.ingest_delivery,
+        buyers.count_buyers,
+        completion.fill_table,
+        completion.complete_pharmacy,
+        dataset.reset_pharmacy,
+    )
 }
 
 STREAMS: dict[str, Callable[..., StreamingQuery]] = {
@@ -60,5 +66,7 @@ STREAMS: dict[str, Callable[..., StreamingQuery]] = {
         lines.match_headers_and_lines,
         totals.keep_weekday_sales,
         totals.keep_service_levels,
+        sessions.keep_purchase_sessions,
+        alerts.alert_unpaid_instalments,
     )
 }
