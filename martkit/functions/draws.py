@@ -83,7 +83,8 @@ class Draws:
 
         def swap_or_not(place: Column, step: Column) -> Column:
             partner = F.pmod(F.pmod(step, modulus) - place, modulus)
-            return F.when(F.xxhash64(step, F.greatest(place, partner)) < 0, partner).otherwise(place)
+            swapped = F.xxhash64(step, F.greatest(place, partner)) < 0
+            return F.when(swapped, partner).otherwise(place)
 
         start = as_column(key).cast("bigint") - 1
         return F.aggregate(F.expr(f"array({steps})"), start, swap_or_not) + 1

@@ -32,7 +32,7 @@ _SALE_COLUMNS = dict.fromkeys(SALE, TEXT)
 
 
 class BuyersCube:
-    """The summary in a database, with the tables that keep it: buyers' numbers and counted sales."""
+    """The summary in a database, beside the buyers' numbers and the sales that it counts."""
 
     def __init__(self, database: Database):
         self._spark = database.spark
@@ -56,11 +56,13 @@ class BuyersCube:
         """
         self._apply_pending()
         headers, lines, products, customers, zones = read_tables(self._spark, source, *_INPUTS)
-        cities = latest_customers(customers, "zona").join(zones, "zona").select("cliente", "idciudad")
-        sales = distinct_headers(dated(headers), "cliente", quarter_label("fecha").alias("trimestre"))
+        located = latest_customers(customers, "zona").join(zones, "zona")
+        cities = located.select("cliente", "idciudad").dropna()
+        quarter = quarter_label("fecha").alias("trimestre")
+        sales = distinct_headers(dated(headers), "cliente", quarter)
         with scratch_scope():
             sales = sales.join(stored_for(headers, self._counted), SALE, "left_anti")
-            sales = materialize(sales.join(cities.dropna(), "cliente"))
+            sales = materialize(sales.join(cities, "cliente"))
             strangers = sales.select("cliente", "idciudad").distinct()
             self._number(strangers.join(self._buyers.read(), "cliente", "left_anti"))
             by_brand = branded(WantedSales.of(sales).among(lines), products).groupBy(*SALE, "marca")
@@ -100,9 +102,9 @@ class BuyersCube:
         step starts from words that are already united.
         """
         periods = F.array("trimestre", F.substring_index("trimestre", "-T", 1), F.lit("TOTAL"))
-        levels = {"trimestre": periods} | {n: F.array(n, F.lit(None)) for n in ("marca", "idciudad")}
+        own_or_all = {name: F.array(name, F.lit(None)) for name in ("marca", "idciudad")}
         words = self.summary.read()
-        for column, values in levels.items():
+        for column, values in ({"trimestre": periods} | own_or_all).items():
             words = _united(words.withColumn(column, F.explode(values)), CELL)
         return _counts(words, CELL).withColumnRenamed("trimestre", "periodo")
 
@@ -114,7 +116,7 @@ class BuyersCube:
             self._buyers.append(numbered.rows.drop("idciudad"))
 
     def _apply_pending(self) -> None:
-        """Add the staged sales to the summary and to the counted ones; both writes can be repeated."""
+        """Add the staged sales to the summary and the counted ones; both writes may repeat."""
         pending = self._pending.read()
         if first := pending.first():
             tag = f"carga_{first['carga']}"

@@ -62,7 +62,7 @@ def write_delivery(spark: SparkSession, source: Source, delivery: str, layout: F
 
 
 def quarantined_records(database: Database) -> DataFrame:
-    """Every damaged record so far: its ``tabla``, its file ``archivo`` and its text ``registro``."""
+    """Every damaged record: its ``tabla``, its file ``archivo`` and its text ``registro``."""
     return stack(_quarantine(database, name).read() for name in SALES_SCHEMAS)
 
 

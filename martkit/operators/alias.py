@@ -30,7 +30,7 @@ _WHOLE = "decimal(38,0)"
 
 @dataclass(frozen=True)
 class AliasTable:
-    """``slots`` numbered from 0, each giving its ``own`` row a ``share`` and an ``alias`` the rest."""
+    """Numbered ``slots``, each giving its ``own`` row a ``share`` and an ``alias`` the rest."""
 
     size: int
     slots: DataFrame
@@ -52,8 +52,8 @@ class AliasTable:
         surplus = tickets * size - per_slot
         heavy, amount = F.col("heavy"), F.col("amount")
 
-        # What light rows lack is laid end to end on a line, and what heavy rows can spare on another.
-        rows = weighed.select("key", "own", (surplus > 0).alias("heavy"), F.abs(surplus).alias("amount"))
+        # What light rows lack is laid end to end, and so is what heavy rows can spare.
+        rows = weighed.withColumns({"heavy": surplus > 0, "amount": F.abs(surplus)}).drop("weight")
         laid_out = OrderedGroups.of(rows, ["heavy"], ["key"]).with_running(start=sum_before(amount))
         end = F.col("start") + amount
         marks = {"line": F.lit(0), "at": F.when(heavy, end).otherwise(F.col("start"))}

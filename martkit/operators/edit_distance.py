@@ -51,7 +51,8 @@ def candidate_pairs(rows: DataFrame, column: str, max_distance: int) -> DataFram
     settled = []
     for narrowings_left in range(NARROWINGS, -1, -1):
         segments = _without_a_segment(searches, max_distance)
-        sizes = segments.groupBy("key").agg(F.count_if("sought").alias("n"), F.count("*").alias("all"))
+        counts = F.count_if("sought").alias("n"), F.count("*").alias("all")
+        sizes = segments.groupBy("key").agg(*counts)
         crowded = (F.col("n") > CROWD) & (F.length("rest") - F.col("excess") > max_distance)
         shared = materialize(
             segments.join(splittable(sizes.where("n > 0 AND all > 1")), "key")

@@ -76,28 +76,25 @@ def overlap_totals(
     before its first. Both are running sums over one row per key and day, so the calendar, and not
     the size of the data, bounds what a busy key brings to one task.
     """
-    changes = [
-        F.struct(
-            F.when(span.has_days, day).alias("_day"),
-            *(
-                F.when(F.lit((each, side) == (name, edge)), as_column(value)).alias(f"{side}_{each}")
-                for each, (_, value) in totals.items()
-                for side in ("begun", "ended")
-            ),
-        )
-        for name, (span, _) in totals.items()
-        for edge, day in (("begun", span.start), ("ended", span.end + 1))
-    ]
-    moves = others.select(*on, F.inline(F.array(*changes)))
-    sums = [name for name in moves.columns if name not in (*on, "_day")]
+    changes = {}
+    for name, (span, value) in totals.items():
+        changes[f"begun_{name}"] = F.when(span.has_days, span.start), as_column(value)
+        changes[f"ended_{name}"] = F.when(span.has_days, span.end + 1), as_column(value)
+
+    def change_of(chosen: str) -> Column:
+        values = (F.when(F.lit(n == chosen), value).alias(n) for n, (_, value) in changes.items())
+        return F.struct(changes[chosen][0].alias("_day"), *values)
+
+    moves = others.select(*on, F.inline(F.array(*map(change_of, changes))))
     asked = rows.select(*on, F.explode(F.array(period.start, period.end)).alias("_day"))
     so_far = Window.partitionBy(*on).orderBy("_day")
+    sums = F.struct(*(F.sum(name).over(so_far).alias(name) for name in changes))
     running = (
         moves.unionByName(asked, allowMissingColumns=True)
         .dropna(subset=[*on, "_day"])
         .groupBy(*on, "_day")
-        .agg(*(F.sum(name).alias(name) for name in sums))
-        .select(*on, "_day", F.struct(*(F.sum(n).over(so_far).alias(n) for n in sums)).alias("_sums"))
+        .agg(*(F.sum(name).alias(name) for name in changes))
+        .select(*on, "_day", sums.alias("_sums"))
     )
     answered = rows
     for name, day in ("_at_start", period.start), ("_at_end", period.end):

@@ -82,9 +82,9 @@ def draw_distinct_pairs(first: Pool, second: Pool, name: str, n: int, draws: Dra
     """Like ``Pool.draw_distinct``, among all pairs of a parent from each pool."""
     n_pairs, width = first.size * second.size, F.lit(max(second.size, 1))
     numbers = _draws_among(first._rows.sparkSession, name, n, n_pairs)
-    pairs, pair = numbers.withColumn("_pair", draws.distinct_integer("pair", n_pairs)), F.col("_pair")
-    with_first = first.attach(pairs, F.call_function("div", pair - 1, width) + 1)
-    return second.attach(with_first, (pair - 1) % width + 1).drop("_pair")
+    pairs = numbers.withColumn("_pair", draws.distinct_integer("pair", n_pairs) - 1)
+    with_first = first.attach(pairs, F.call_function("div", "_pair", width) + 1)
+    return second.attach(with_first, F.col("_pair") % width + 1).drop("_pair")
 
 
 def draw_unique_pairs(

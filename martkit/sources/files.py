@@ -43,9 +43,9 @@ _CSV = {
 class FileFormat:
     """How a table is laid out in files.
 
-    ``csv`` files have a header and quote as in RFC 4180; an empty field is null, and ``""`` is empty
-    text. ``json`` files have an object per line; a missing field is null. They cannot start with a
-    byte order mark, so name the order, as in ``UTF-16LE``. Times are written as in ISO 8601.
+    ``csv`` files have a header and quote as in RFC 4180; an empty field is null, and ``""`` is
+    empty text. ``json`` files have an object per line; a missing field is null. They cannot start
+    with a byte order mark, so name the order, as in ``UTF-16LE``. Times follow ISO 8601.
 
     A CSV file whose fields may hold line breaks is read by one task, so deliver large tables in
     many files. Without ``multi_line``, files in UTF-8 are split over tasks, as JSON files are.

@@ -12,10 +12,13 @@ from tests.support import rows_of, sql_rows
 PLAIN_COUNT = """
     SELECT {by} count(DISTINCT cliente), count(*)
     FROM detadoc JOIN producto USING (producto)
-    JOIN (SELECT DISTINCT documento, tipodoc, cliente, fecha FROM documento) USING (documento, tipodoc)
-    JOIN (SELECT cliente, last(zona ORDER BY fechacarga) AS zona FROM cliente GROUP BY 1) USING (cliente)
+    JOIN (SELECT DISTINCT documento, tipodoc, cliente, fecha FROM documento)
+    USING (documento, tipodoc)
+    JOIN (SELECT cliente, last(zona ORDER BY fechacarga) AS zona FROM cliente GROUP BY 1)
+    USING (cliente)
     JOIN zona USING (zona)
-    WHERE marca IN {brands} AND idciudad IN {cities} AND year(fecha) || '-T' || quarter(fecha) IN {quarters}
+    WHERE marca IN {brands} AND idciudad IN {cities}
+      AND year(fecha) || '-T' || quarter(fecha) IN {quarters}
     GROUP BY ALL ORDER BY ALL
 """
 
@@ -27,7 +30,8 @@ def test_any_sets_are_counted_from_the_summary_alone(spark, medium, location):
     chosen = {"brands": ["M1", "M2", "M7"], "cities": cities, "quarters": ["2006-T1", "2009-T3"]}
     for by in [], ["marca"]:
         expected = sql_rows(PLAIN_COUNT.format(by="marca," * len(by), **chosen), medium)
-        assert expected[0][-2] and rows_of(count_buyers(spark, location, by=by, **chosen)) == expected
+        assert expected[0][-2] > 0
+        assert rows_of(count_buyers(spark, location, by=by, **chosen)) == expected
     assert rows_of(count_buyers(spark, location, brands=[])) == [(0, 0)]
 
 

@@ -86,13 +86,13 @@ def test_a_delivery_counts_only_other_sales_instalments_on_shared_days(spark, ta
 
 
 def test_a_busy_customers_sales_and_instalments_are_not_paired(spark, many_partitions):
-    n = 200_000
+    n, day = 200_000, F.lit(date(2006, 1, 1))
     rows = spark.range(n).withColumns(
         {
             "documento": F.col("id").cast("string"),
             **dict.fromkeys(["tipodoc", "cliente"], F.lit("X")),
             **dict.fromkeys(["nrocuota", "importe"], F.lit(1)),
-            **dict.fromkeys(["fecha", "fechaentrega", "fevence", "fepago"], F.lit(date(2006, 1, 1))),
+            **dict.fromkeys(["fecha", "fechaentrega", "fevence", "fepago"], day),
         }
     )
     result = open_instalments_during_delivery(spark, {"documento": rows, "cronograma": rows})
