@@ -56,9 +56,9 @@ def estimate_words(documents: DataFrame) -> int:
 def with_decisions(documents: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
     """Join documents with at most one small row each, by ``doc_id``.
 
-    Decisions grow with the corpus, so they are never broadcast. A hash join spares sorting texts.
+    Decisions grow with the corpus, so they are neither broadcast nor held in a hash table.
     """
-    return documents.join(decisions.hint("shuffle_hash"), "doc_id", how)
+    return documents.join(decisions.hint("merge"), "doc_id", how)
 
 
 def boxed(documents: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Stored steps of a long job: after a lost executor, only the current step's tasks run again."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from contextvars import copy_context
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.session import session_settings
 from martkit.sources.scratch import materialize, scratch_scope
 
 # Results do not depend on these settings; disk and memory use do.
@@ -18,17 +19,9 @@ _STEP_SETTINGS = {
 }
 
 
-@contextmanager
-def step_settings(spark: SparkSession) -> Iterator[None]:
-    """Run the block's jobs with small Arrow batches, and free their shuffle files as they end."""
-    before = {key: spark.conf.get(key) for key in _STEP_SETTINGS}
-    for key, value in _STEP_SETTINGS.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def step_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Run a block's jobs with small Arrow batches, and free their shuffle files as they end."""
+    return session_settings(spark, _STEP_SETTINGS)
 
 
 def store(rows: DataFrame) -> DataFrame:
