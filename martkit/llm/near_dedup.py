@@ -1,51 +1,50 @@
 """Near-duplicate groups from a multi-index Hamming join of MinHash signatures.
 
 Documents with equal shingle sets are reduced to one. The others share a *bucket* when they agree
-on one of their ``MultiIndex`` keys, as all do whose signatures are close. Buckets are never
-expanded into pairs:
+on one of their ``MultiIndex`` keys, as all do whose signatures are close. A family of near copies
+fills hundreds of buckets with nearly the same members, so buckets with the same first member, their
+*hub*, are taken as one. They are never expanded into pairs:
 
-1. Every document is compared with the first members of a few of its buckets. In linear time, that
-   joins most of any group, however large.
-2. A document leaves the buckets in which it cannot have a link, as too many of its shingles are in
-   no other document. That empties the buckets that form around a common passage or template.
-3. Buckets that still hold more than one component are searched in full. A bucket's largest
-   component is not compared with itself, and buckets around the same document are searched as one.
+1. Every document is compared with a few of its hubs. In linear time, that joins most of any group,
+   however large. Hubs whose members are then in one component are done.
+2. Crowded buckets that are left are split by their members' rarest shingles, of which any two
+   similar documents share one. That dissolves those that form around a common passage or template.
+3. What remains is searched in full, but a hub's largest component is not compared with itself.
 
-Comparisons run in *tiles*: two blocks of documents, each of bounded size. A tile confirms close
-signatures on the documents' actual shingles, and returns only the links that join its components.
+Comparisons run in *tiles*: two blocks of documents, each of bounded size. A tile holds signatures
+only. Texts are fetched for the documents that have a close signature in it, to confirm their links.
 
-Only the last step can cost more than linear time: when very many documents are pieced together
-from the same material, and yet are not similar enough to link.
+Only the last step can cost more than linear time: when very many documents share even their rarest
+shingles, and yet are not similar enough to link.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from martkit.llm.arrays import mix, opens_run, unfold
+from martkit.llm.arrays import opens_run, unfold
 from martkit.llm.batches import Columns, map_groups, map_texts
-from martkit.llm.corpus import boxed, estimate_words, ids_and_texts, one_row_per_id, with_decisions
-from martkit.llm.neighbours import occurrences, shared_occurrences
+from martkit.llm.census import shared_keys
+from martkit.llm.corpus import boxed, ids_and_texts, one_row_per_id, with_decisions
 from martkit.llm.signatures import MultiIndex, distances
 from martkit.llm.steps import store, stores_result
-from martkit.llm.unshared import count_unshared
 from martkit.llm.words import Windows, Words
 from martkit.operators.components import connected_components
 from martkit.operators.grouping import splittable
 
 # These sizes divide the work; none of them changes the result.
 FIRST_TRIES = 3
+CROWD = 64
 BLOCK_DOCUMENTS = 256
 BLOCK_SHINGLES = 200_000
-_SIGNATURE_BYTES_PER_BATCH = 1 << 20
 
-_BUCKET = ["key", "slot"]
 _TILE = ["hub", "row", "column"]
 
 
@@ -70,7 +69,7 @@ def group_near_duplicates(
     """
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingles need a word, and the similarity must lie in (0, 1]")
-    matcher = _Matcher(shingle_words, Fraction(str(similarity)), index)
+    matcher = _Matcher(shingle_words, Fraction(str(similarity)), index, CROWD)
     documents = ids_and_texts(documents)
     schema = "doc_id long, n_shingles long, digest binary, signature binary"
     sketches = store(map_texts(documents, matcher.sketch, schema))
@@ -80,14 +79,16 @@ def group_near_duplicates(
         .agg(F.min("doc_id").alias("doc_id"))
     )
     members = store(_bucket_members(originals, matcher))
-    in_buckets = originals.drop("digest").join(members.select("doc_id").distinct(), "doc_id")
-    texts = documents.withColumn("text", F.col("text").cast("binary"))
-    candidates = store(with_decisions(texts, in_buckets))
+    candidates = store(originals.drop("digest").join(members, "doc_id", "left_semi"))
+    as_bytes = documents.withColumn("text", F.col("text").cast("binary"))
+    texts = store(with_decisions(as_bytes, candidates.select("doc_id")))
+    sizes = candidates.select("doc_id", "n_shingles")
 
-    links = _links_in(_tiles_around_leaders(members, candidates), candidates, matcher)
+    links = _links_in(_tiles_around_hubs(members, sizes), candidates, texts, matcher)
     roots = connected_components(links, "node", "root")
-    members = store(_with_component(_hopeful_members(members, candidates, matcher), roots))
-    links = _links_in(_tiles_across_components(members), candidates, matcher)
+    members = _without_crowds(_undecided(_with_component(members, roots)), sizes, texts, matcher)
+    tiles = _tiles_across_components(store(_with_component(members.join(sizes, "doc_id"), roots)))
+    links = _links_in(tiles, candidates, texts, matcher)
     roots = connected_components(links.unionByName(roots), "node", "root")
 
     groups = _with_component(originals, roots).select("digest", "component")
@@ -113,6 +114,7 @@ class _Matcher:
     shingle_words: int
     similarity: Fraction
     index: MultiIndex
+    crowd: int
 
     def hashed_sets(self, texts: list[bytes]) -> list[np.ndarray]:
         """The distinct hashes of each text's shingles, in ascending order."""
@@ -135,26 +137,65 @@ class _Matcher:
             "signature": [next(signatures) if len(each) else None for each in sets],
         }
 
-    def keys(self, signatures: list[bytes], batch: pa.RecordBatch) -> np.ndarray:
-        """An occurrence for each key of each signature."""
-        keys = self.index.keys(self.index.symbols(signatures)).ravel()
-        owners, slots = np.divmod(np.arange(len(keys)), self.index.n_keys)
-        return occurrences(keys, mix(keys), batch["doc_id"].to_numpy()[owners], slots)
+    def keys(self, signatures: list[bytes]) -> np.ndarray:
+        """A row of keys for each signature."""
+        return self.index.keys(self.index.symbols(signatures))
+
+    def hubs(self, holdings: np.ndarray) -> Columns:
+        """Each document's hubs, with a ``place`` from 0 by how many buckets it shares with each."""
+        ids, hubs, crowded = holdings["doc_id"], holdings["hub"], holdings["holders"] > self.crowd
+        found = _counted(doc_id=ids, hub=hubs, crowded=crowded, own=ids == hubs).sort_by(
+            [
+                (name, "descending" if name == "count_all" else "ascending")
+                for name in ("doc_id", "own", "count_all", "hub", "crowded")
+            ]
+        )
+        return {
+            **{name: found[name] for name in ("doc_id", "hub", "crowded")},
+            "in_a_crowd": np.isin(found["doc_id"], ids[crowded]),
+            "place": unfold(np.unique(found["doc_id"], return_counts=True)[1])[1],
+        }
 
-    def link_tile(self, tile: pa.Table) -> Columns:
-        """Compare a tile's ``row`` block with its ``column`` block, merging as it goes."""
-        texts, blocks = tile["text"].to_pylist(), tile["block"].to_numpy()
-        components = tile["component"].to_numpy().copy()
+    def rare_hubs(self, holdings: np.ndarray) -> Columns:
+        """The hubs of the shingles that could be the rarest that a document shares with a link.
+
+        Two documents share nothing rarer than that one. So enough commoner shingles must follow it
+        to reach the similarity, even with the smallest set that holds it.
+        """
+        holdings = holdings[np.lexsort([holdings[name] for name in ("hub", "holders", "doc_id")])]
+        n_shared = np.unique(holdings["doc_id"], return_counts=True)[1]
+        document, place = unfold(n_shared)
+        at_most = n_shared[document] - place
+        union = holdings["size"] + np.maximum(holdings["smallest"] - at_most, 0)
+        hopeful = holdings[at_most >= np.floor(union * float(self.similarity))]
+        found = _counted(doc_id=hopeful["doc_id"], hub=hopeful["hub"])
+        return {name: found[name] for name in ("doc_id", "hub")}
+
+    def close_pairs(self, tile: pa.Table) -> Columns:
+        """The documents with a close signature in the tile's other block, and each pair once."""
+        doc_ids, blocks, components = (tile[n].to_numpy() for n in ("doc_id", "block", "component"))
         symbols = self.index.symbols(tile["signature"].to_pylist())
         others = np.flatnonzero(blocks == tile["column"][0].as_py())
         their_symbols = symbols[others]
-        shingles_of = cache(lambda place: self._shingles(texts[place]))
-        links = {"node": [], "root": []}
+        partners, paired = [[]] * len(tile), np.zeros(len(tile), bool)
         for one in np.flatnonzero(blocks == tile["row"][0].as_py()).tolist():
             apart = distances(their_symbols, symbols[one])
             close = others[np.argsort(apart)[: np.sum(apart <= self.index.max_distance)]]
             unseen = (blocks[close] != blocks[one]) | (close > one)
-            for other in close[unseen & (components[close] != components[one])].tolist():
+            close = close[unseen & (components[close] != components[one])]
+            if len(close):
+                partners[one], paired[one], paired[close] = doc_ids[close].tolist(), True, True
+        kept = {name: tile[name].filter(paired) for name in (*_TILE, "doc_id", "component")}
+        return kept | {"partners": list(compress(partners, paired))}
+
+    def confirm(self, tile: pa.Table) -> Columns:
+        """Compare ``close_pairs`` on their actual shingles, merging components as it goes."""
+        texts, components = tile["text"].to_pylist(), tile["component"].to_numpy().copy()
+        place_of = {doc_id: place for place, doc_id in enumerate(tile["doc_id"].to_pylist())}
+        shingles_of = cache(lambda place: self._shingles(texts[place]))
+        links = {"node": [], "root": []}
+        for one, partners in enumerate(tile["partners"].to_pylist()):
+            for other in map(place_of.get, partners):
                 own, theirs = components[one], components[other]
                 if own != theirs and self._similar(shingles_of(one), shingles_of(other)):
                     components[components == own] = theirs
@@ -173,34 +214,28 @@ class _Matcher:
         return shared * self.similarity.denominator >= union * self.similarity.numerator
 
 
-def _bucket_members(originals: DataFrame, matcher: _Matcher) -> DataFrame:
-    """List ``key``, ``slot``, ``doc_id`` and ``leader`` (the first member) of shared buckets.
+def _counted(**columns: np.ndarray) -> pa.Table:
+    """The distinct rows of some columns, each with its ``count_all``."""
+    groups = pa.table(columns).group_by(list(columns), use_threads=False)
+    return groups.aggregate([([], "count_all")])
 
-    Of the buckets that have exactly the same members, only the one in the first slot is kept.
-    """
-    signatures = originals.select("doc_id", F.col("signature").alias("text"))
-    n_keys = originals.count() * matcher.index.n_keys
-    shared = shared_occurrences(signatures, matcher.keys, n_keys, _SIGNATURE_BYTES_PER_BATCH)
-    members = store(shared.select("key", F.col("position").alias("slot"), "doc_id"))
-    buckets = (
-        members.groupBy("key", "slot")
-        .agg(F.min("doc_id").alias("leader"), F.bit_xor(F.xxhash64("doc_id")).alias("roll"))
-        .groupBy("leader", "roll")
-        .agg(F.min_by("key", "slot").alias("key"), F.min("slot").alias("slot"))
+
+def _bucket_members(originals: DataFrame, matcher: _Matcher) -> DataFrame:
+    """Join the signatures on their keys, and list each document once per hub and kind of bucket."""
+    return shared_keys(
+        originals.select("doc_id", F.col("signature").alias("text")),
+        matcher.keys,
+        matcher.hubs,
+        expected=originals.count() * matcher.index.n_keys,
+        schema="doc_id long, hub long, crowded boolean, in_a_crowd boolean, place int",
     )
-    return members.join(buckets.drop("roll"), ["key", "slot"])
 
 
-def _tiles_around_leaders(members: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Put each document in a tile with each of the few leaders that it meets most often."""
-    most_often = Window.partitionBy("doc_id").orderBy(F.desc("count"), "hub")
+def _tiles_around_hubs(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Put each document in a tile with each of the few hubs that it meets most often."""
+    tried = (F.col("doc_id") != F.col("hub")) & (F.col("place") < FIRST_TRIES)
     followers = store(
-        members.where(F.col("doc_id") != F.col("leader"))
-        .groupBy("doc_id", F.col("leader").alias("hub"))
-        .count()
-        .withColumn("place", F.row_number().over(most_often))
-        .where(F.col("place") <= FIRST_TRIES)
-        .join(candidates.select("doc_id", "n_shingles"), "doc_id")
+        members.where(tried).join(sizes, "doc_id").select("doc_id", "hub", "n_shingles").distinct()
     )
     hubs = followers.groupBy("hub").agg(_n_blocks(F.lit(True)).alias("n_blocks"))
     n_blocks, own_block = F.col("n_blocks"), F.lit(-1)
@@ -211,48 +246,54 @@ def _tiles_around_leaders(members: DataFrame, candidates: DataFrame) -> DataFram
     return dealt.union(leaders).withColumns({"column": own_block, "component": F.col("doc_id")})
 
 
-def _hopeful_members(members: DataFrame, candidates: DataFrame, matcher: _Matcher) -> DataFrame:
-    """Keep the members that could reach the similarity with some other member of their bucket.
+def _undecided(members: DataFrame) -> DataFrame:
+    """Keep the hubs whose members, of one kind of bucket, lie in several components.
 
-    At best, the other holds all of a member's shingles that occur elsewhere, and is no larger than
-    the bucket's smallest set. The bound is exact, so no link is lost.
+    Such a hub is ``split`` if each of these members is in some crowded bucket.
     """
-    unshared = count_unshared(candidates, matcher.hashed_sets, estimate_words(candidates))
-    size, shared = F.col("n_shingles"), F.col("n_shared")
-    sizes = store(
-        candidates.join(unshared, "doc_id", "left").select(
-            "doc_id", size, (size - F.zeroifnull("n_unshared")).alias("n_shared")
-        )
+    mixed = F.min("component") != F.max("component")
+    hubs = (
+        members.groupBy("hub", "crowded")
+        .agg(mixed.alias("mixed"), F.bool_and("in_a_crowd").alias("split"))
+        .where("mixed")
     )
+    undecided = members.join(splittable(hubs), ["hub", "crowded"])
+    return store(undecided.select("doc_id", "hub", "split"))
 
-    def could_link(other_size: Column) -> Column:
-        union = size + F.greatest(other_size - shared, F.lit(0))
-        return shared >= F.floor(union * float(matcher.similarity))
 
-    sized = members.join(sizes.where(could_link(shared)), "doc_id")
-    smallest = sized.groupBy(*_BUCKET).agg(F.min(size).alias("smallest"))
-    hopeful = sized.join(splittable(smallest), _BUCKET).where(could_link(F.col("smallest")))
-    return hopeful.select(*_BUCKET, "doc_id", size)
+def _without_crowds(
+    members: DataFrame, sizes: DataFrame, texts: DataFrame, matcher: _Matcher
+) -> DataFrame:
+    """Replace the hubs that are ``split`` by their members' ``rare_hubs``, which loses no link."""
+    in_crowds = store(sizes.join(members.where("split"), "doc_id", "left_semi"))
+    small = members.where(~F.col("split")).select("doc_id", "hub")
+    if not (n_shingles := in_crowds.agg(F.sum("n_shingles")).first()[0]):
+        return small
+    split = shared_keys(
+        with_decisions(texts, in_crowds),
+        matcher.hashed_sets,
+        matcher.rare_hubs,
+        expected=n_shingles,
+        schema="doc_id long, hub long",
+    )
+    return small.unionByName(split).distinct()
 
 
 def _tiles_across_components(members: DataFrame) -> DataFrame:
-    """Put any two members of one bucket that are in different components in a tile together.
+    """Put any two members of one hub that are in different components in a tile together.
 
-    A bucket's *hub* is the first member of its largest component. A large family fills hundreds of
-    buckets with nearly the same members, so all buckets of one hub are searched together. Their
-    members are dealt into blocks: first those outside the hub's component, then those inside. A
-    tile is a block of the first kind with itself or with any later block.
+    They are dealt into blocks: first those outside the largest component, then those inside. A tile
+    is a block of the first kind with itself or with any later block.
     """
-    largest = F.min(F.struct(-F.col("count"), "hub", "hub_component"))
+    largest = F.min_by("component", F.struct(-F.col("count"), "component"))
     hubs = (
-        members.groupBy(*_BUCKET, F.col("component").alias("hub_component"))
-        .agg(F.count("*").alias("count"), F.min("doc_id").alias("hub"))
-        .groupBy(*_BUCKET)
-        .agg(largest.alias("largest"), F.count("*").alias("n_components"))
+        members.groupBy("hub", "component")
+        .count()
+        .groupBy("hub")
+        .agg(largest.alias("hub_component"), F.count("*").alias("n_components"))
         .where(F.col("n_components") > 1)
-        .select(*_BUCKET, "largest.hub", "largest.hub_component")
     )
-    around = store(members.join(splittable(hubs), _BUCKET).drop(*_BUCKET).distinct())
+    around = store(members.join(splittable(hubs), "hub"))
     inside = F.col("component") == F.col("hub_component")
     n_blocks = around.groupBy("hub").agg(
         _n_blocks(~inside).alias("n_outer"), _n_blocks(inside).alias("n_inner")
@@ -268,9 +309,14 @@ def _tiles_across_components(members: DataFrame) -> DataFrame:
     )
 
 
-def _links_in(tiles: DataFrame, candidates: DataFrame, matcher: _Matcher) -> DataFrame:
-    rows = tiles.join(candidates.drop("n_shingles"), "doc_id")
-    return map_groups(rows, _TILE, matcher.link_tile, "node long, root long")
+def _links_in(
+    tiles: DataFrame, candidates: DataFrame, texts: DataFrame, matcher: _Matcher
+) -> DataFrame:
+    signed = tiles.join(candidates.select("doc_id", "signature"), "doc_id")
+    schema = "hub long, row long, column long, doc_id long, component long, partners array<long>"
+    # Stored, since which of two documents lists their pair depends on the order of a tile's rows.
+    close = store(map_groups(signed, _TILE, matcher.close_pairs, schema))
+    return map_groups(close.join(texts, "doc_id"), _TILE, matcher.confirm, "node long, root long")
 
 
 def _n_blocks(counts: Column) -> Column:

@@ -6,6 +6,7 @@ import pytest
 
 from martkit.llm import near_dedup
 from martkit.llm.near_dedup import drop_near_duplicates, group_near_duplicates
+from martkit.llm.queries import near_duplicate_groups
 from martkit.llm.signatures import MultiIndex, distances
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, made_up_words, prose, words_of
 
@@ -67,10 +68,11 @@ def test_the_threshold_chains_short_and_odd_texts(spark):
     assert found[len(texts) - 1]["component_id"] == len(texts) - 30
 
 
-@pytest.mark.parametrize("first_tries", [0, 1])
+@pytest.mark.parametrize("first_tries, crowd", [(0, 1), (0, 1000), (1, 20)])
 def test_a_large_ragged_family_loses_no_link_however_it_is_cut(
-    spark, many_partitions, monkeypatch, first_tries
+    spark, many_partitions, monkeypatch, first_tries, crowd
 ):
+    monkeypatch.setattr(near_dedup, "CROWD", crowd)
     sizes = {"FIRST_TRIES": first_tries, "BLOCK_DOCUMENTS": 30, "BLOCK_SHINGLES": 3000}
     for name, size in sizes.items():
         monkeypatch.setattr(near_dedup, name, size)
@@ -95,6 +97,23 @@ def test_documents_that_only_share_a_passage_are_not_searched_pair_by_pair(spark
     assert sorted(searched) == [999, 2000]
 
 
+def test_tiles_grow_in_step_with_documents_that_are_pieced_together(spark, monkeypatch):
+    tile_rows, find_links = [], near_dedup._links_in
+
+    def counting_links(tiles, *others):
+        tile_rows[-1] += tiles.count()
+        return find_links(tiles, *others)
+
+    monkeypatch.setattr(near_dedup, "_links_in", counting_links)
+    chance = random.Random(0)
+    for n in 2000, 4000:
+        tile_rows.append(0)
+        pieces = [prose(10, each) for each in range(n // 4)]
+        texts = [" ".join([prose(70, "passage"), *chance.sample(pieces, 3)]) for _ in range(n)]
+        near_duplicate_groups(spark, {"documents": corpus(spark, texts)})
+    assert tile_rows[0] < 10 * 2000 and tile_rows[1] < 2.2 * tile_rows[0]
+
+
 def test_the_first_document_of_each_group_stays(spark):
     texts = {5: "a b c d", 3: "a b c e", 9: "f g"}
     kept = drop_near_duplicates(
