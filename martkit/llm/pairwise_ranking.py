@@ -48,7 +48,10 @@ def rank_by_preferences(
     if not 0 <= reject_share <= 1:
         raise ValueError("reject_share must lie between 0 and 1")
     features = _features(documents)
-    pairs = _sample(preferences.select("winner", "loser").dropna().distinct(), max_pairs)
+    pairs = preferences.select("winner", "loser").distinct()
+    for side in ("winner", "loser"):
+        pairs = pairs.join(features.select("doc_id").toDF(side), side, "left_semi")
+    pairs = _sample(pairs.select("winner", "loser"), max_pairs)
     for side in ("winner", "loser"):
         pairs = pairs.join(features.toDF(side, f"of_{side}"), side)
     pairs = pairs.toArrow().sort_by([("winner", "ascending"), ("loser", "ascending")])
@@ -77,6 +80,7 @@ def rank_by_labels(
     features = _features(documents)
     label = F.col("label").cast("int")
     known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.min(label).alias("label"))
+    known = known.join(features, "doc_id", "left_semi")
     sample = _sample(known, max_labels).join(features, "doc_id").toArrow().sort_by("doc_id")
     values, good = _matrix(sample["features"]), sample["label"].to_numpy() == 1
     weights = fit_weights(_paired_differences(values[good], values[~good]))

@@ -5,7 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.llm.corpus import read_corpus_table
-from martkit.llm.pairwise_ranking import fit_weights, rank_by_labels, rank_by_preferences
+from martkit.llm.pairwise_ranking import (
+    fit_weights,
+    rank_by_labels,
+    rank_by_preferences,
+    text_features,
+)
 from martkit.llm.queries import pairwise_quality_scores
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, frame, made_up_words
 
@@ -60,6 +65,39 @@ def test_preferences_order_all_documents_and_a_quantile_cuts_them(spark):
     assert [n for n in range(100) if found[n]["kept"]] == list(range(75))
 
 
+def test_weights_cut_and_scores_equal_those_of_plain_gradient_descent(spark):
+    texts = [noisy(n) for n in range(0, 100, 5)] + [text or "" for text in ODD_TEXTS[1:]]
+    pairs = [(n, n + step) for n in range(17) for step in (1, 3)] + [(9, 2), (0, 25), (4, 26)]
+    features = text_features([text.encode() for text in texts])
+    differences = np.array([features[winner] - features[loser] for winner, loser in pairs])
+    weights = np.zeros(features.shape[1])
+    for _ in range(30_000):
+        upsets = 1 / (1 + np.exp(differences @ weights))
+        weights += upsets @ differences / len(pairs) - 0.001 * weights
+    strengths = features @ weights
+    cut = np.sort(strengths)[8:10].mean()
+    found = by_id(
+        rank_by_preferences(
+            corpus(spark, texts), frame(spark, pairs, "winner long, loser long"), reject_share=1 / 3
+        )
+    )
+    expected = 1 / (1 + 3 / 7 * np.exp(cut - strengths))
+    assert [found[n]["score"] for n in range(27)] == pytest.approx(expected, abs=1e-3)
+    assert [found[n]["kept"] for n in range(27)] == list(strengths > cut)
+
+
+def test_labels_of_unknown_documents_change_no_score(spark):
+    source = {"documents": corpus(spark, [noisy(n % 2 * 80 + n) for n in range(20)])}
+
+    def scores(n_labels):
+        labels = spark.range(n_labels).selectExpr("id AS doc_id", "int(1 - id % 2) AS quality")
+        return by_id(pairwise_quality_scores(spark, source | {"labels": labels}))
+
+    found = scores(20)
+    assert [found[n]["predicted"] for n in range(20)] == [1, 0] * 10
+    assert scores(1_000_000) == found
+
+
 def test_documents_that_tie_with_the_quantile_are_kept(spark):
     documents = corpus(spark, [noisy(n) for n in (0, 50, 50, 50, 100)])
     labels = frame(spark, [(0, 1), (4, 0), (4, 1), (2, 7)], LABELS)
