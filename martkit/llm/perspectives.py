@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.steps import stores_result
-from martkit.operators.ordered import OrderedGroups, Running, max_before
+from martkit.operators.grouping import splittable
+from martkit.operators.ordered import OrderedGroups, sum_before
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -41,10 +42,10 @@ def rotate_perspectives(
     ``system_speakers`` keep the system role and get no rendering. Turn marks inside a text or a
     name are broken with a space, so that nobody can forge a turn.
 
-    A conversation is one part, numbered 0, unless it exceeds ``part_chars``. Then it is cut between
-    turns into parts of about that size, each rendered for those who speak in it; a single turn is
-    never cut. So no task ever holds a whole giant conversation. The system turns that open a
-    conversation are repeated at the head of each later part, outside the loss and the part's size.
+    Every participant gets the whole dialogue. So that no task has to hold a giant one, it is stored
+    in rows of about ``part_chars`` each, cut between turns and numbered from 0. Their texts and
+    masks in order are the rendering, whatever ``part_chars`` is; spans count from the start of
+    their own part. A part is no sample by itself: ``join_parts`` gives a row per rendering.
 
     A null text is an empty turn and a null speaker is ``unknown``. Turns without a number come
     last; ties are ordered by speaker and then by the MD5 of the text. Repeated rows count once, and
@@ -62,14 +63,19 @@ def rotate_perspectives(
         _defused(text).alias("text"),
     )
     system = F.lit(list(system_speakers)).cast("array<string>")
+    later = _later_turns(turns, part_chars)
+    placed = turns.join(later, ["conv_id", *_ORDER], "left").select(
+        "conv_id", "part", "speaker", F.struct(*_ORDER, "text").alias("said")
+    )
     parts = (
-        turns.join(_later_parts(turns, system, part_chars), ["conv_id", *_ORDER], "left")
+        placed.unionByName(_listeners(turns, later), allowMissingColumns=True)
         .groupBy("conv_id", F.zeroifnull("part").alias("part"))
-        .agg(F.sort_array(F.collect_set(F.struct(*_ORDER, "text"))).alias("turns"))
+        .agg(F.collect_set("said").alias("turns"), F.collect_set("speaker").alias("everyone"))
+        .withColumn("turns", F.sort_array("turns"))
     )
     own = F.transform("turns", lambda turn: turn["speaker"] == F.col("perspective"))
     return (
-        parts.withColumn("perspective", F.explode(F.array_except("turns.speaker", system)))
+        parts.withColumn("perspective", F.explode(F.array_except("everyone", system)))
         .withColumn("rendered", F.transform("turns", lambda turn: _render(turn, system)))
         .withColumn("loss_spans", _loss_spans(F.col("rendered")))
         .select(
@@ -87,26 +93,45 @@ def rotate_perspectives(
     )
 
 
-@stores_result
-def _later_parts(turns: DataFrame, system_speakers: Column, part_chars: int) -> DataFrame:
-    """The ``part`` of each turn beyond its conversation's first, found without moving any text.
+def join_parts(parts: DataFrame) -> DataFrame:
+    """Join the rows of ``rotate_perspectives`` into one per conversation and participant.
 
-    The opening system turns of a conversation that is cut have a row for every rendered part.
+    Each rendering must then fit in a task's memory.
     """
+
+    def append(state: Column, part: Column) -> Column:
+        done = state["done"]
+        moved = F.transform(part["loss_spans"], lambda s: _span(done + s["start"], done + s["end"]))
+        return _progress(done + F.length(part["text"]), F.concat(state["spans"], moved))
+
+    ordered = F.sort_array(F.collect_list(F.struct("part", "text", "turn_mask", "loss_spans")))
+    return parts.groupBy("conv_id", "perspective").agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.array_join(ordered["text"], "").alias("text"),
+        F.flatten(ordered["turn_mask"]).alias("turn_mask"),
+        F.aggregate(ordered, _no_progress(), append)["spans"].alias("loss_spans"),
+        F.sum("n_loss_chars").alias("n_loss_chars"),
+    )
+
+
+@stores_result
+def _later_turns(turns: DataFrame, part_chars: int) -> DataFrame:
+    """The ``part`` of each turn beyond its conversation's first, found without moving any text."""
     size = F.length("text") + F.length("speaker") + _FRAME_CHARS
-    sizes = turns.select("conv_id", *_ORDER, size.alias("size")).distinct()
-    before = Running("size", F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
-    spoken = ~F.array_contains(system_speakers, F.col("speaker"))
-    placed = (
-        OrderedGroups.of(sizes, ["conv_id"], _ORDER)
-        .with_running(before=before, begun=max_before(spoken.cast("int")))
-        .rows.withColumn("part", F.floor(F.col("before") / part_chars))
+    # No turn counts as more than a part, so the parts' numbers have no gaps.
+    sizes = turns.select("conv_id", *_ORDER, F.least(size, F.lit(part_chars)).alias("size"))
+    return (
+        OrderedGroups.of(sizes.distinct(), ["conv_id"], _ORDER)
+        .with_running(before=sum_before("size"))
+        .rows.select("conv_id", *_ORDER, F.floor(F.col("before") / part_chars).alias("part"))
+        .where(F.col("part") > 0)
     )
-    later = placed.where(F.col("part") > 0).select("conv_id", *_ORDER, "part")
-    opening = placed.where(~spoken & (F.zeroifnull("begun") == 0)).select("conv_id", *_ORDER)
-    with_first = F.explode(F.array(F.lit(0), "part")).alias("part")
-    parts = later.where(spoken).select("conv_id", with_first).distinct()
-    return later.unionByName(opening.join(parts, "conv_id"))
+
+
+def _listeners(turns: DataFrame, later: DataFrame) -> DataFrame:
+    """Every speaker of a conversation that has several parts, once for each ``part``."""
+    parts = later.select("conv_id", F.explode(F.array(F.lit(0), "part")).alias("part")).distinct()
+    return splittable(parts).join(turns.select("conv_id", "speaker").distinct(), "conv_id")
 
 
 def _render(turn: Column, system_speakers: Column) -> Column:
@@ -132,13 +157,23 @@ def _loss_spans(rendered: Column) -> Column:
     def advance(state: Column, turn: Column) -> Column:
         start = state["done"] + F.length(turn["header"])
         end = start + F.length(turn["body"])
-        longer = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(turn["own"], longer).otherwise(state["spans"])
-        return F.struct((end + 1).alias("done"), spans.alias("spans"))
+        longer = F.array_append(state["spans"], _span(start, end))
+        return _progress(end + 1, F.when(turn["own"], longer).otherwise(state["spans"]))
+
+    return F.aggregate(rendered, _no_progress(), advance, lambda state: state["spans"])
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _progress(done: Column, spans: Column) -> Column:
+    """How many code points are ``done``, and the loss ``spans`` among them."""
+    return F.struct(done.alias("done"), spans.alias("spans"))
+
 
-    no_spans = F.array().cast("array<struct<start: int, end: int>>")
-    nothing = F.struct(F.lit(0).alias("done"), no_spans.alias("spans"))
-    return F.aggregate(rendered, nothing, advance, lambda state: state["spans"])
+def _no_progress() -> Column:
+    return _progress(F.lit(0), F.array().cast("array<struct<start: int, end: int>>"))
 
 
 def _defused(text: Column) -> Column:
