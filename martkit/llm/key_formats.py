@@ -5,6 +5,8 @@ Public keys and certificates parse just as well but are no secrets, so they are
 
 import base64
 import json
+import re
+from collections.abc import Iterator
 
 # DER tags (ITU-T X.690).
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE, _CONSTRUCTED = 0x02, 0x04, 0x06, 0x30, 0x20
@@ -15,6 +17,12 @@ _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f
 
 _OPENSSH_MARK = b"openssh-key-v1\0"
 
+# A DER key is a sequence that opens with a version number or with an algorithm's object id.
+_LENGTH = rb"(?:[\x00-\x7f]|\x81.|\x82..|\x83...|\x84....)"
+_KEY_START = re.compile(
+    rb"\x30%s(?:\x02\x01[\x00\x01]|\x30%s\x06)|%s" % (_LENGTH, _LENGTH, _OPENSSH_MARK), re.DOTALL
+)
+
 # Bytes in the signature of each JSON Web Signature algorithm (RFC 7518, RFC 8037).
 _SIGNATURE_BYTES = {
     "HS256": [32],
@@ -37,10 +45,19 @@ def decode_base64(text: str) -> bytes:
         return b""
 
 
-def private_key_size(data: bytes) -> int:
+def private_keys_in(data: bytes) -> Iterator[tuple[int, int]]:
+    """Yield the start and the end of each private key that lies anywhere in ``data``."""
+    view, done = memoryview(data), 0
+    while match := _KEY_START.search(data, done):
+        if size := private_key_size(view[match.start() :]):
+            yield match.start(), match.start() + size
+        done = match.start() + max(size, 1)
+
+
+def private_key_size(data: bytes | memoryview) -> int:
     """How many bytes at the start of ``data`` form a DER or OpenSSH private key; else 0."""
     try:
-        if data.startswith(_OPENSSH_MARK):
+        if data[: len(_OPENSSH_MARK)] == _OPENSSH_MARK:
             return _openssh_key_size(data)
         tag, fields, size = _der_value(data, 0, _DEEPEST_NESTING)
     except ValueError:
@@ -96,7 +113,7 @@ def _is_private_key(fields: list) -> bool:
 
 
 def _algorithm(fields: list) -> bytes:
-    return fields[0][1] if fields and fields[0][0] == _OBJECT_ID else b""
+    return bytes(fields[0][1]) if fields and fields[0][0] == _OBJECT_ID else b""
 
 
 def _openssh_key_size(data: bytes) -> int:

@@ -106,6 +106,64 @@ def test_tokens_and_secrets_inside_other_encodings_are_confirmed():
         assert confirmed(f"data: {body}") == [("encoded_secret", body)]
 
 
+LAYOUTS = [
+    " ",
+    "\n",
+    "\\r\\n",
+    "\\\\n",
+    "\n# ",
+    "\n  // ",
+    '" +\n    "',
+    '\\n"\n    b"',
+    "', '",
+    '";\n$key .= "',
+    '");\nkey.append("',
+]
+
+
+def laid_out(digits, width, layout):
+    return layout.join(digits[start : start + width] for start in range(0, len(digits), width))
+
+
+def test_no_digit_of_a_key_survives_at_any_width_in_any_layout(spark):
+    bodies = [
+        laid_out(digits, width, layout)
+        for key in KEYS.values()
+        for digits in (b64(key), key.hex().upper(), b64(b64(key).encode()))
+        for width in (1, 2, 5, 19, 32, 64, 10_000)
+        for layout in LAYOUTS
+    ]
+    texts = [f"-----BEGIN KEY-----{body}-----END KEY-----" for body in bodies]
+    texts += [f'so use ("{body}") and more' for body in bodies]
+    masked = {row["text"] for row in by_id(redact_secrets(corpus(spark, texts), mask="*")).values()}
+    assert masked == {
+        "-----BEGIN KEY-----*-----END KEY-----",
+        "-----BEGIN *-----END KEY-----",
+        "-----BEGIN * KEY-----",
+        'so use ("*") and more',
+    }
+
+
+def test_keys_are_found_under_any_number_of_layers_and_at_any_size():
+    body = b64(KEYS["curve"])
+    for layer in range(14):
+        body = body.encode().hex() if layer % 5 == 4 else wrapped(body.encode())
+        assert confirmed(f"data: {body}") == [("encoded_secret", body)]
+    huge = wrapped(der(0x30, PBES2, der(4, noise(60_000))))
+    assert confirmed(huge) == [("private_key", huge)]
+
+
+@settings(deadline=None)
+@given(st.lists(st.binary(max_size=70) | st.sampled_from(list(KEYS.values())), max_size=4))
+def test_the_search_finds_what_parsing_at_every_byte_does(parts):
+    data, expected, done = b"".join(parts), [], 0
+    for start in range(len(data)):
+        if start >= done and (size := private_key_size(data[start:])):
+            expected.append(data[start : (done := start + size)].hex().upper())
+    assert confirmed(data.hex().upper()) == [("private_key", key) for key in expected]
+    assert len(confirmed(wrapped(data))) == len(expected)
+
+
 @settings(deadline=None)
 @given(st.sampled_from(list(KEYS.values())), st.integers(0, 40), st.binary(max_size=6))
 def test_damaged_keys_never_crash_the_parser(key, place, patch):
