@@ -8,11 +8,14 @@ A long word-for-word quotation counts whatever happens to the slots around it, o
 name would hide a whole copy.
 
 A window that is mostly slots says little alone, but a *run* of such windows, each a token after the
-last, may say enough. So alignments are extended over adjoining tokens whose templates agree.
+last, may say enough. So alignments are extended over adjoining tokens whose templates agree. Every
+window is also joined by its *wording* in lower case, which finds copies whose case has changed.
+Where a name or number has more or fewer words than the item's, and so shifts what follows it, the
+texts are aligned in their second reading, in which each such slot is one token.
 
-The windows that a document shares with the benchmark are its *excerpt*. Each distinct excerpt is
-aligned once, so an instruction or a template that thousands of items repeat is not paired with
-each of the millions of documents that hold it.
+The windows that a document shares with the benchmark are its *excerpt*. It tells only which of its
+names and units are equal, not what they are. Each distinct excerpt is aligned once, so a template
+that thousands of items repeat is not paired with each of the millions of documents that refill it.
 
 Everything here is built from Spark SQL functions; no Python runs on the executors.
 """
@@ -25,13 +28,16 @@ from pyspark.sql import functions as F
 
 from martkit.llm.corpus import ids_and_texts, one_row_per_id
 from martkit.llm.steps import store, stores_result
-from martkit.llm.templates import NAME, UNIT, is_slot, template_of, tokens_of
+from martkit.llm.templates import NAME, UNIT, is_slot, readings_of, template_of, ties_of, tokens_of
 from martkit.operators.grouping import splittable
 
 # The broadcast Bloom filter has at most 2^22 words of 64 bits, however large the benchmark is.
 # With ten million item windows it lets three in a thousand other windows through to the join.
 FILTER_WORDS = 1 << 22
 
+# Hashed after a wording that must be a whole text. No token is like it.
+_WHOLE_TEXT = "<end>"
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -39,10 +45,14 @@ class LeakRules:
 
     Windows are ``width`` tokens long, or as long as a shorter item. One with fewer than
     ``min_fixed_words`` words that are no slots is too vague as a template: it must match word for
-    word, or lie in a run that has so many. An item with fewer tokens than that identifies nothing.
+    word, or lie in a run that has so many. An item with fewer tokens than that and fewer than
+    ``min_letters`` characters in them, such as "Yes", is everywhere by chance: it leaks only into
+    a document that holds nothing else.
+
     An item leaks when consistent alignments cover ``min_tokens`` of its tokens, or all of a shorter
-    item. An alignment that only its vague templates make inconsistent counts without them. Of other
-    inconsistent ones only the word-for-word windows count, if they cover ``min_quoted`` tokens.
+    item, and the document shares as many with the benchmark. An alignment that only its vague
+    templates make inconsistent counts without them. Of other inconsistent ones only the
+    word-for-word windows count, if they cover ``min_quoted`` tokens.
     ``tied_slots`` are the slot types in which equal values must stay equal.
     """
 
@@ -51,6 +61,7 @@ class LeakRules:
     min_tokens: int = 13
     min_quoted: int = 20
     tied_slots: Sequence[str] = (NAME, UNIT)
+    min_letters: int = 12
 
     def __post_init__(self):
         if not 1 <= self.min_fixed_words <= self.width:
@@ -65,7 +76,7 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, **options)
     ``n_matched``, ``coverage`` (the item's matched share) and ``rewritten`` (a slot has changed).
     ``flag_contaminated`` and ``drop_contaminated`` decide alike without listing these pairs.
 
-    Null and empty texts match nothing on either side; long ones are searched whole. Rows without
+    Texts without a token match nothing on either side; long ones are searched whole. Rows without
     a ``doc_id`` are left out, and rows that share one count once, with their greatest text.
     Repeated items count once, items that share an id count with their best match, and a null
     ``item_id`` is an id like any other. Other columns are ignored; an empty table gives no rows.
@@ -112,42 +123,43 @@ def _search(
     documents: DataFrame, benchmark: DataFrame, rules: LeakRules
 ) -> tuple[DataFrame, DataFrame]:
     """The ``excerpt`` of each document that has one, and the items that each excerpt gives away."""
-    index = store(_item_windows(benchmark, rules.width, rules.min_fixed_words))
+    index = store(_item_windows(benchmark, rules))
     widths = {rules.width, *(n for (n,) in index.select(F.size("values")).distinct().collect())}
-    windows = _likely_windows(
-        ids_and_texts(documents), index.select("hash"), sorted(widths), rules.min_fixed_words
-    )
+    windows = _likely_windows(ids_and_texts(documents), index.select("hash"), sorted(widths))
     excerpts = store(_excerpts(store(windows), index, list(rules.tied_slots)))
     matches = _matches(excerpts.drop("doc_id").distinct(), index, rules.min_fixed_words)
     return excerpts.select("doc_id", "excerpt").distinct(), _leaks(matches, rules)
 
 
 def _excerpts(windows: DataFrame, index: DataFrame, tied_slots: list[str]) -> DataFrame:
-    """Keep the windows that an item has, and add a 128-bit digest of those of each document.
+    """Keep the windows that may give an item away, and add a 128-bit digest of each document's.
 
     What cannot change a verdict is taken out first: where in the document they begin, and the
-    values of untied slots in a window that no item has word for word.
+    slots' values. In ``found``, a tied slot's value is replaced by the place where it first occurs.
     """
-    templates = index.groupBy("hash").agg(F.min("types").alias("types"))
-    wordings = index.select("hash", F.col("values").alias("found"), F.lit(True).alias("verbatim"))
-    blanked = F.zip_with(
-        "types",
-        "found",
-        lambda kind, value: F.when(is_slot(kind) & ~kind.isin(tied_slots), "").otherwise(value),
-    )
-    document = Window.partitionBy("doc_id")
-    content = ["position", "literal", "hash", "found"]
-    halves = [F.bit_xor(F.xxhash64(F.lit(n), *content)) for n in range(2)]
+    known = index.groupBy("hash").agg(F.min("needed").alias("needed"))
+    position, end = F.col("position"), F.col("position") + F.size("found")
+    document, reading = Window.partitionBy("doc_id"), Window.partitionBy("doc_id", "reading")
+    earlier = reading.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = F.greatest(end - F.greatest(position, F.max(end).over(earlier)), F.lit(0))
+    # Readings lie far apart, so that no alignment spans two.
+    rebased = position - F.min(position).over(reading) + F.col("reading") * 2**32
+    tokens = F.transform("found", lambda value, n: F.struct(n.alias("n"), value.alias("value")))
+    tied = F.filter(tokens, lambda token: F.get("types", token["n"]).isin(tied_slots))
+    same_value = Window.partitionBy("doc_id", "reading", "value")
+    first_place = F.min(position + F.col("n")).over(same_value)
+    content = ["reading", "position", "hash", "n_shared", "found_types", "found_ties"]
+    halves = [F.bit_xor(F.xxhash64(F.lit(n), *content, "found")) for n in range(2)]
     return (
-        windows.join(splittable(templates), "hash")
-        .join(splittable(wordings.distinct()), ["hash", "found"], "left")
-        .select(
-            "doc_id",
-            (F.col("position") - F.min("position").over(document)).alias("position"),
-            "literal",
-            "hash",
-            F.when(F.col("verbatim"), F.col("found")).otherwise(blanked).alias("found"),
-        )
+        windows.join(splittable(known), "hash")
+        .withColumn("fresh", fresh)
+        .withColumns({"n_shared": F.sum("fresh").over(reading), "position": rebased})
+        .where(F.col("n_shared") >= F.col("needed"))
+        .withColumns({"found_types": F.xxhash64("types"), "found_ties": ties_of(F.col("found"))})
+        .select("doc_id", *content, F.inline_outer(tied))
+        .withColumn("label", F.when(F.col("n").isNotNull(), F.struct("n", first_place.alias("at"))))
+        .groupBy("doc_id", *content)
+        .agg(F.sort_array(F.collect_set("label"))["at"].alias("found"))
         .withColumn("excerpt", F.concat_ws(":", *(F.hex(half.over(document)) for half in halves)))
     )
 
@@ -159,11 +171,15 @@ def _matches(excerpts: DataFrame, index: DataFrame, min_fixed_words: int) -> Dat
     expects them, or a table of numbers would be paired with every list of numbers in the benchmark.
     """
     distance = F.col("position") - F.col("item_position")
-    seeds = excerpts.join(index.where("seed"), "hash").withColumn("distance", distance)
+    seeds = (
+        excerpts.join(index.where("seed"), "hash")
+        .where(F.col("n_shared") >= F.col("needed"))
+        .withColumn("distance", distance)
+    )
     extensions = (
-        seeds.select("excerpt", "version", "distance")
+        seeds.select("excerpt", "version", "n_tokens", "distance")
         .distinct()
-        .join(index.where(~F.col("seed")), "version")
+        .join(index.where(~F.col("seed")), ["version", "n_tokens"])
         .withColumn("position", F.col("item_position") + F.col("distance"))
         .join(excerpts, ["excerpt", "position", "hash"])
     )
@@ -183,118 +199,132 @@ def _matches(excerpts: DataFrame, index: DataFrame, min_fixed_words: int) -> Dat
 
 def _leaks(matches: DataFrame, rules: LeakRules) -> DataFrame:
     """Turn the windows that excerpts and items share into a row per excerpt and leaked item."""
-    item = ["excerpt", "item_id", "version", "n_tokens"]
+    item = ["excerpt", "reading", "item_id", "version", "n_tokens", "tied", "needed"]
+    as_written = (F.col("reading") == 0) & ~F.col("tied")
     covered = F.sequence("item_position", F.col("item_position") + F.size("values") - 1)
-    quoted = F.when(F.col("values") == F.col("found"), covered)
-    quotation = F.when(F.size("quoted") >= rules.min_quoted, F.col("quoted"))
-    tied_slots = list(rules.tied_slots)
+    refills = _refilled_slots(list(rules.tied_slots))
     counted = (
-        F.when(_consistent(F.col("slots"), tied_slots), F.struct("slots", "covered"))
-        .when(_consistent(F.col("core.slots"), tied_slots), F.col("core"))
-        .otherwise(F.struct("slots", quotation.alias("covered")))
+        F.when(_consistent(F.col("slots")), F.col("covered"))
+        .when(_consistent(F.col("firm_slots")), F.col("firmly_covered"))
+        .when(F.size("quoted") >= rules.min_quoted, F.col("quoted"))
     )
     # An alignment has only a few windows per token of its item.
     alignments = (
         matches.groupBy(*item, "distance")
         .agg(
-            _union(_refilled_slots()).alias("slots"),
+            _union(refills).alias("slots"),
             _union(covered).alias("covered"),
-            _union(quoted).alias("quoted"),
-            F.struct(
-                _union(F.when(F.col("firm"), _refilled_slots())).alias("slots"),
-                _union(F.when(F.col("firm"), covered)).alias("covered"),
-            ).alias("core"),
+            _union(F.when(F.col("literal"), covered)).alias("quoted"),
+            _union(F.when(F.col("firm"), refills)).alias("firm_slots"),
+            _union(F.when(F.col("firm"), covered)).alias("firmly_covered"),
+            F.bool_or(F.col("found_ties") != ties_of(F.col("values"))).alias("shifted"),
         )
-        .select(*item, F.inline(F.array(counted)))
-        .where(F.col("covered").isNotNull())
+        .withColumn("counted", counted)
+        .where(F.col("counted").isNotNull() & (as_written | F.col("shifted")))
     )
-    rewritten = F.exists("slots", lambda slot: slot["values"] != slot["found"])
-    n_matched = F.size(_union(F.col("covered")))
+    changed = (F.size("counted") > F.size("quoted")) | ~_consistent(F.col("firm_slots"))
+    n_matched = F.size(_union(F.col("counted")))
     return (
         alignments.groupBy(*item)
-        .agg(n_matched.alias("n_matched"), F.max(rewritten).alias("rewritten"))
-        .where(F.col("n_matched") >= F.least("n_tokens", F.lit(rules.min_tokens)))
+        .agg(n_matched.alias("n_matched"), F.max(changed).alias("rewritten"))
+        .where(F.col("n_matched") >= F.col("needed"))
         .withColumn("coverage", F.col("n_matched") / F.col("n_tokens"))
         .groupBy("excerpt", "item_id")
-        .agg(F.max(F.struct("coverage", "n_matched", "rewritten")).alias("best"))
+        .agg(F.max(F.struct("coverage", "n_matched", as_written, "rewritten")).alias("best"))
         .select("excerpt", "item_id", "best.n_matched", "best.coverage", "best.rewritten")
     )
 
 
-def _item_windows(benchmark: DataFrame, width: int, min_fixed_words: int) -> DataFrame:
-    """The items' windows, as written and in lower case, which finds copies that lost their case.
+def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """The windows of the items' readings, as written and in lower case.
 
-    A vague window has a row for its wording and one for its template. ``firm`` rows count alone.
-    Every run with enough fixed words holds a ``seed``: a firm row, or one that opens with such a
-    word.
+    A window has a ``literal`` row for its wording, and one for its template if it has a slot.
+    ``firm`` rows count alone. Every run with enough fixed words holds a ``seed``: a firm row, or
+    one that opens with such a word. So many tokens are ``needed`` for the item to leak.
     """
-    own_width = F.least("n_tokens", F.lit(width))
-    start = F.col("item_position") + 1
-    telling = F.col("n_fixed") >= min_fixed_words
-    firm = F.col("firm")
-    hashed = F.when(firm & ~telling, F.col("values")).otherwise(F.col("types"))
+    own_width = F.least("n_tokens", F.lit(rules.width))
+    start, literal, n_fixed = F.col("item_position") + 1, F.col("literal"), F.col("n_fixed")
+    firm = literal | (n_fixed >= rules.min_fixed_words)
+    slight = (F.col("n_tokens") < rules.min_fixed_words) & (
+        F.length(F.concat_ws("", "values")) < rules.min_letters
+    )
+    wording = F.xxhash64("values", F.when(slight, _WHOLE_TEXT))
+    cases = F.explode(F.array("text", F.lower("text")))
     return (
         benchmark.select("item_id", F.col("text").cast("string"))
         .distinct()
-        .select(
-            "item_id",
-            F.xxhash64("text").alias("version"),
-            F.explode(F.array("text", F.lower("text"))).alias("text"),
-        )
+        .select("item_id", F.xxhash64("text").alias("version"), cases.alias("text"))
         .transform(_with_template)
         .withColumn("n_tokens", F.size("tokens"))
-        .withColumn("refillable", _count_fixed("template") >= min_fixed_words)
+        .withColumn("refillable", _count_fixed("template") >= rules.min_fixed_words)
         .withColumn("item_position", F.explode(F.sequence(F.lit(0), F.col("n_tokens") - own_width)))
         .select(
             "item_id",
             "version",
             "n_tokens",
+            F.least("n_tokens", F.lit(rules.min_tokens)).alias("needed"),
+            (F.col("reading") > 0).alias("tied"),
             "refillable",
             "item_position",
             F.slice("template", start, own_width).alias("types"),
             _lowered(F.slice("tokens", start, own_width)).alias("values"),
         )
-        .where(F.col("n_tokens") >= min_fixed_words)
+        .where(F.col("n_tokens") > 0)
         .distinct()
         .withColumn("n_fixed", _count_fixed("types"))
-        .withColumn("firm", F.explode(F.lit([True, False])))
-        .where(firm | (F.col("refillable") & ~telling))
-        .withColumns({"hash": F.xxhash64(hashed), "seed": firm | ~is_slot(F.col("types")[0])})
+        .withColumn("literal", F.explode(F.lit([True, False])))
+        .where(literal | (F.col("refillable") & (n_fixed < F.size("types"))))
+        .withColumns(
+            {
+                "hash": F.when(literal, wording).otherwise(F.xxhash64("types")),
+                "firm": firm,
+                "seed": firm | ~is_slot(F.col("types")[0]),
+            }
+        )
         .drop("refillable")
     )
 
 
-def _likely_windows(
-    documents: DataFrame, hashes: DataFrame, widths: list[int], min_fixed_words: int
-) -> DataFrame:
-    """The documents' windows that may have one of these hashes, with the tokens ``found`` in them.
+def _likely_windows(documents: DataFrame, hashes: DataFrame, widths: list[int]) -> DataFrame:
+    """The documents' windows that may have one of these hashes, with their tokens and types.
 
-    A Bloom filter turns nearly all others away in the scan, so texts are never shuffled. A vague
-    window is tried twice: as a template, and with ``literal`` set to 1 as a wording.
+    A Bloom filter turns nearly all others away in the scan, so texts are never shuffled. A window
+    is tried as a wording, as a template if that differs, and as a whole text if it is one.
     """
-    position, width = F.col("position"), F.col("width")
-    # Hashing values one by one equals hashing their array, and nulls are skipped.
-    window = [F.when(width > n, F.get("template", position + n)) for n in range(max(widths))]
-    telling = sum(F.when(~is_slot(token), 1).otherwise(0) for token in window) >= min_fixed_words
-    starts = F.when(F.size("template") >= width, F.sequence(F.lit(0), F.size("template") - width))
+    position, width, wording = F.col("position"), F.col("width"), F.col("wording")
+
+    def hash_of(tokens: str) -> Column:
+        # Hashing values one by one equals hashing their array, and nulls are skipped.
+        window = (F.when(width > n, F.get(tokens, position + n)) for n in range(max(widths)))
+        return F.xxhash64(*window)
+
+    starts = F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width))
     word = F.col("hash").bitwiseAND(FILTER_WORDS - 1)
     bits = F.expr(" | ".join(f"shiftleft(1L, int((hash >> {n}) & 63))" for n in (40, 46, 52)))
     bloom = hashes.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("mask"))
-    found = _lowered(F.slice("tokens", position + 1, width))
-    keys = F.array(F.xxhash64(*window), F.when(~telling, F.xxhash64(found)))
+    found, types = (F.slice(tokens, position + 1, width) for tokens in ("words", "template"))
+    keys = F.array(
+        wording,
+        F.nullif(F.col("pattern"), wording),
+        F.when(F.size("words") == width, F.xxhash64(found, F.lit(_WHOLE_TEXT))),
+    )
     return (
         _with_template(documents)
-        .select("doc_id", "tokens", "template", F.explode(F.lit(widths)).alias("width"))
+        .select("doc_id", "reading", "template", _lowered(F.col("tokens")).alias("words"))
+        .withColumn("width", F.explode(F.lit(widths)))
         .withColumn("position", F.explode(starts))
-        .select("*", F.posexplode(keys).alias("literal", "hash"))
+        .withColumns({"wording": hash_of("words"), "pattern": hash_of("template")})
+        .withColumn("hash", F.explode(keys))
         .join(F.broadcast(bloom), word == F.col("word"))
         .where(F.col("mask").bitwiseAND(bits) == bits)
-        .select("doc_id", "position", "literal", "hash", found.alias("found"))
+        .select("doc_id", "reading", "position", "hash", found.alias("found"), types.alias("types"))
     )
 
 
 def _with_template(rows: DataFrame) -> DataFrame:
-    tokenised = rows.withColumn("tokens", tokens_of(F.coalesce("text", F.lit(""))))
+    """A row for each ``reading`` of each text, with its ``tokens`` and their ``template``."""
+    readings = rows.select("*", F.posexplode(readings_of(F.col("text"))).alias("reading", "read"))
+    tokenised = readings.withColumn("tokens", tokens_of(F.col("read")))
     return tokenised.withColumn("template", template_of(F.col("tokens")))
 
 
@@ -307,16 +337,17 @@ def _lowered(tokens: Column) -> Column:
     return F.split(F.lower(F.concat_ws(" ", tokens)), " ")
 
 
-def _refilled_slots() -> Column:
-    """For each slot of a matched window: its type, the item's value and the document's."""
-    return F.filter(F.arrays_zip("types", "values", "found"), lambda each: is_slot(each["types"]))
+def _refilled_slots(tied_slots: list[str]) -> Column:
+    """For each tied slot of a matched template: its type, the item's value and the document's."""
+    tied = F.filter(F.arrays_zip("types", "values"), lambda each: each["types"].isin(tied_slots))
+    refills = F.zip_with(tied, "found", lambda slot, label: slot.withField("found", label))
+    return F.when(F.xxhash64("types") == F.col("found_types"), refills)
 
 
-def _consistent(slots: Column, tied_slots: list[str]) -> Column:
+def _consistent(slots: Column) -> Column:
     """Whether distinct refills give no tied value two replacements, and no two names one."""
-    tied = F.filter(slots, lambda slot: slot["types"].isin(tied_slots))
-    names = F.filter(tied, lambda slot: slot["types"] == NAME)
-    originals = F.transform(tied, lambda slot: F.concat(slot["types"], slot["values"]))
+    names = F.filter(slots, lambda slot: slot["types"] == NAME)
+    originals = F.transform(slots, lambda slot: F.concat(slot["types"], slot["values"]))
     return _all_differ(originals) & _all_differ(names["found"])
 
 

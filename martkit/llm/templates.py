@@ -3,6 +3,7 @@
 A token is a number or a run of letters; other characters only part tokens, except that a currency,
 percent or degree sign is a unit. A unit word counts as one right after a number. A name is a
 capitalised word that does not commonly open a sentence. All other words are put in lower case.
+In scripts that are written without spaces, every character is a token.
 """
 
 from pyspark.sql import Column
@@ -35,12 +36,34 @@ _OPENERS = """
     Their Then There These They This To Was We What When Where Which While Who Why With Write You
 """.split()
 
-_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,/:][0-9]++)*+|[\p{Sc}%°]"
+# Thai, Lao, Myanmar, Khmer, Japanese kana and Chinese characters.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+    r"\x{20000}-\x{3FFFF}"
+)
+
+# The combining grapheme joiner, which ties the words of one slot into one token.
+TIE = "\u034f"
+
+# The first choice only takes plain English words faster than the third would.
+_TOKEN = (
+    rf"[A-Za-z]++(?![^\x00-\x7F])|[0-9]++(?:[.,/:][0-9]++)*+(?:{TIE}[A-Za-z]++)*+"
+    rf"|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|\p{{L}}\p{{M}}*+|[\p{{Sc}}%°]"
+)
 _NOT_NAMES = "|".join([*_OPENERS, *(word.title() for word in _NUMBER_WORDS)])
+_NUMBER_WORD = f"(?=[befhmnostz][aehilnouw])(?:{'|'.join(_NUMBER_WORDS)})"
+
+# What stands between two words of one name, with the first of them, and of one number.
+_NAME_START = rf"(?=\p{{Lu}}\p{{Ll}})(?<!\p{{L}})(?!(?:{_NOT_NAMES})\b)"
+_WITHIN_NAME = rf"{_NAME_START}([\p{{L}}\p{{M}}]++)[ -](?={_NAME_START})"
+_WITHIN_NUMBER = (
+    rf"[ -](?i:(?:and (?<=(?:hundred|thousand) and ))?(?={_NUMBER_WORD}\b)"
+    rf"(?<=(?:[0-9]|\b{_NUMBER_WORD})(?: and |[ -])))"
+)
 
 # Applied in this order to the tokens, each of which has a space on both sides.
-_NAMES = rf" (?=\p{{Lu}}\p{{Ll}})(?!(?:{_NOT_NAMES}) )[^ ]++"
-_NUMBERS = rf" (?:[0-9][^ ]*+|(?=[befhmnostz])(?:{'|'.join(_NUMBER_WORDS)})(?= ))"
+_NAMES = rf" (?=\p{{Lu}}\p{{Ll}})(?!(?:{_NOT_NAMES})[ {TIE}])[^ ]++"
+_NUMBERS = rf" (?:[0-9]|{_NUMBER_WORD}(?=[ {TIE}]))[^ ]*+"
 _UNITS = rf"{NUMBER} (?:{'|'.join(_UNIT_WORDS)})s?(?= )"
 _SIGNS = r" [\p{Sc}%°]"
 
@@ -50,6 +73,16 @@ def tokens_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
+def readings_of(text: Column) -> Column:
+    """The text, and if it has names or numbers of several words, the text with each as one token.
+
+    Only the second reading lets "twenty-five" stand for "5", or "Mary Ann" for "Tom". Only the
+    first keeps the words of a title apart.
+    """
+    tied = F.regexp_replace(F.regexp_replace(text, _WITHIN_NUMBER, TIE), _WITHIN_NAME, f"$1{TIE}")
+    return F.array_distinct(F.array(text, tied))
+
+
 def template_of(tokens: Column) -> Column:
     """For each token, its slot type or else the token in lower case."""
     spaced = F.concat(F.lit(" "), F.concat_ws(" ", tokens), F.lit(" "))
@@ -59,5 +92,10 @@ def template_of(tokens: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(spaced, _SIGNS, f" {UNIT}")), " ")
 
 
+def ties_of(tokens: Column) -> Column:
+    """A text that tells how many words each token stands for, but for the last token."""
+    return F.regexp_replace(F.concat_ws(" ", tokens), rf"[^ ]++\z|[^ {TIE}]++", "")
+
+
 def is_slot(template_token: Column) -> Column:
     return template_token.startswith("<")

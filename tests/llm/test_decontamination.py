@@ -1,6 +1,7 @@
 """The questions here are made up for the tests and come from no benchmark."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import pairwise, product
 
@@ -11,7 +12,7 @@ from martkit.llm import decontamination
 from martkit.llm.corpus import read_corpus_table
 from martkit.llm.decontamination import drop_contaminated, find_benchmark_leaks, flag_contaminated
 from martkit.llm.queries import benchmark_contamination
-from martkit.llm.templates import NAME, NUMBER, UNIT, template_of, tokens_of
+from martkit.llm.templates import NAME, NUMBER, TIE, UNIT, template_of, tokens_of
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, frame, made_up_words, prose
 from tests.support import rows_of
 
@@ -45,11 +46,11 @@ def plain_consistent(slots):
     return len(set(originals)) == len(originals) and len(set(names)) == len(names)
 
 
-def plain_runs(text, item):
-    """By distance, the slots and places of all long stretches of equal and telling templates."""
-    agreeing, runs = defaultdict(dict), defaultdict(lambda: (set(), set()))
+def plain_runs(text, item_windows):
+    """By distance, the slots, places and inner tokens of all stretches of equal, telling types."""
+    agreeing, runs = defaultdict(dict), defaultdict(lambda: (set(), set(), set()))
     for (at, _, types, found), (place, _, kinds, values) in product(
-        plain_windows(text), [*plain_windows(item), *plain_windows(item.lower())]
+        plain_windows(text), item_windows
     ):
         if types == kinds:
             agreeing[at - place][place] = dict(enumerate(zip(kinds, values, found), place))
@@ -61,25 +62,28 @@ def plain_runs(text, item):
             if len(tokens) - len(slots) >= 4:
                 runs[distance][0].update(slots)
                 runs[distance][1].update(tokens)
+                runs[distance][2].update(list(tokens.values())[:-1])
     return runs
 
 
-def plain_leak(text, item):
+def plain_leak(text, item_windows, as_written):
     """The matched tokens and whether a slot changed, from comparing every two windows."""
     alignments = defaultdict(lambda: (set(), set(), set()))
-    item_windows = [*plain_windows(item), *plain_windows(item.lower())]
-    for (at, key, _, found), (place, other, kinds, values) in product(
+    for (at, key, types, found), (place, other, kinds, values) in product(
         plain_windows(text), item_windows
     ):
-        if key == other:
+        if key == other or values == found:
             slots, covered, quoted = alignments[at - place]
-            slots.update(each for each in zip(kinds, values, found) if each[0].startswith("<"))
+            refills = zip(kinds, values, found) if types == kinds else ()
+            slots.update(each for each in refills if each[0].startswith("<"))
             covered.update(range(place, place + 8))
             quoted.update(range(place, place + 8) if values == found else ())
-    matched, rewritten, runs = set(), False, plain_runs(text, item)
+    matched, rewritten, runs = set(), False, plain_runs(text, item_windows)
     for distance in {*alignments, *runs}:
         slots, covered, quoted = alignments[distance]
-        more_slots, more_covered = runs[distance]
+        more_slots, more_covered, inner = runs[distance]
+        if not as_written and all(ours.count(TIE) == its.count(TIE) for _, ours, its in inner):
+            continue
         if plain_consistent(slots | more_slots):
             slots, covered = slots | more_slots, covered | more_covered
         consistent = plain_consistent(slots)
@@ -89,6 +93,22 @@ def plain_leak(text, item):
     return len(matched), rewritten
 
 
+def plain_best_leak(text, item):
+    """The ``plain_leak`` that covers most of the item, also with adjoining names tied together."""
+
+    def readings(words):
+        return {words, re.sub(r"([A-Z]\w+) (?=[A-Z])", rf"\1{TIE}", words)}
+
+    leaks = []
+    for ours, its in product(readings(text), readings(item)):
+        windows = [*plain_windows(its), *plain_windows(item.lower() if its == item else "")]
+        as_written = (ours, its) == (text, item)
+        n_matched, rewritten = plain_leak(ours, windows, as_written)
+        if n_matched >= 13:
+            leaks.append((n_matched / len(its.split()), n_matched, as_written, rewritten))
+    return max(leaks, default=None)
+
+
 def test_numbers_units_and_names_become_slots(spark):
     texts = ["If José pays $1,200.50 for Three kg, 5km of NASA feet cost 7%. Ann Lee's in.", None]
     tokens = tokens_of(F.col("text"))
@@ -217,9 +237,9 @@ def test_random_rewrites_agree_with_comparing_all_windows(spark, many_partitions
     texts = [" ".join(passage() for _ in range(chance.randint(1, 2))) for _ in range(200)]
     expected = []
     for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
-        n_matched, rewritten = plain_leak(text, item)
-        if n_matched >= 13:
-            expected.append((doc_id, item_id, n_matched, n_matched / len(item.split()), rewritten))
+        if leak := plain_best_leak(text, item):
+            coverage, n_matched, _, rewritten = leak
+            expected.append((doc_id, item_id, n_matched, coverage, rewritten))
     leaks = find_benchmark_leaks(corpus(spark, texts), frame(spark, enumerate(items), BENCHMARK))
     assert {row[-1] for row in expected} == {False, True} and rows_of(leaks) == expected
 
@@ -246,6 +266,63 @@ def test_a_template_of_many_items_is_aligned_once_for_all_its_documents(
     }
 
 
+def flagged_items(spark, texts, items):
+    benchmark = frame(spark, enumerate(items), BENCHMARK)
+    source = {"documents": corpus(spark, texts), "benchmark": benchmark}
+    flags = by_id(benchmark_contamination(spark, source))
+    return [(flags[n]["item_id"], flags[n]["rewritten"]) for n in range(len(texts))]
+
+
+def test_unspaced_scripts_titles_and_slots_of_several_words(spark):
+    walk = "{} walks {} km in 2 hours. What is his speed?"
+    apples = "小明有{}个苹果，吃了两个，还剩几个？"
+    items = [walk.format("Tom", 5), apples.format(7), question("Ana María", again="Ana María")]
+    cases = {
+        f"今天的题目是{apples.format(7)}请回答": (1, False),
+        apples.format(12): (1, True),
+        "小明有7个苹果，都很好吃。": (None, False),
+        items[0].title(): (0, False),
+        items[2].title(): (2, False),
+        items[2]: (2, False),
+        question(): (2, True),
+        walk.format("Tom", "twenty-five"): (0, True),
+        walk.format("Mary Ann Lee", "One hundred and six"): (0, True),
+        walk.format("Jean-Luc", "2.5 million"): (0, True),
+        walk.format("Tom", "five and six"): (None, False),
+    }
+    texts = [f"{prose(9, 'before')}. {text} {prose(9, 'after')}" for text in cases]
+    assert flagged_items(spark, texts, items) == list(cases.values())
+
+
+def test_no_item_is_too_short_to_leak(spark):
+    items = ["Define photosynthesis.", "Yes", "?!"]
+    texts = ["Now define photosynthesis, please", " YES! ", "Yes, I can", "?!", ""]
+    assert [item for item, _ in flagged_items(spark, texts, items)] == [0, 1, None, None, None]
+
+
+@pytest.mark.parametrize("n_fixed, other_names", [(10, False), (10, True), (14, True)])
+def test_the_join_grows_in_step_when_documents_and_items_share_an_opening(
+    spark, monkeypatch, n_fixed, other_names
+):
+    joined, align = [], decontamination._leaks
+
+    def count_then_align(matches, rules):
+        joined.append(matches.count())
+        return align(matches, rules)
+
+    def opened(names, seed):
+        return [f"{name.title()} {prose(n_fixed, 0)} {prose(9, seed + name)}" for name in names]
+
+    monkeypatch.setattr(decontamination, "_leaks", count_then_align)
+    for n in 100, 200:
+        items = opened(made_up_words(n, "names"), "item")
+        texts = opened(made_up_words(5 * n, other_names or "names"), "text")
+        found = flagged_items(spark, [items[7], *texts], items)
+        assert found[0] == (7, False)
+        assert {item is not None for item, _ in found[1:]} == {n_fixed >= 12}
+    assert joined[1] <= 2 * joined[0]
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     kept = drop_contaminated(corpus(spark, ODD_TEXTS), frame(spark, [], BENCHMARK))
     assert kept.count() == len(ODD_TEXTS)

@@ -47,4 +47,4 @@ def test_a_hot_benchmark_window_is_split_in_each_join(spark, split_joins):
     benchmark = frame(spark, items, "item_id long, text string")
     flags = flag_contaminated(corpus(spark, texts), benchmark)
     assert flags.where("contaminated").count() == len(texts)
-    assert split_joins >= {("hash",), ("hash", "found"), ("excerpt",)}
+    assert split_joins >= {("hash",), ("excerpt",)}
