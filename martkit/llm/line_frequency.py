@@ -3,12 +3,14 @@
 Menus, footers and licence notes recur across a site, while its content does not. Lines are
 compared in lower case, with single spaces and with every digit as 0. Documents with the same lines
 count as one, so an article that was crawled a thousand times is not mistaken for boilerplate.
+Copies that differ in a line do count, and deplete each other. So that the article survives, a
+document keeps the lines that no earlier one of its host holds, if only that saves it.
 """
 
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -26,9 +28,9 @@ _DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
 class LineRules:
     """The limits.
 
-    A line is removed from a host's documents if more than ``max_documents`` of them hold it, and
-    also more than ``max_host_percent`` of them. That share is taken as ``share_ceiling`` documents
-    at most, so that a huge host does not keep a footer that thousands of its pages hold.
+    A line is removed from a host's documents if more than ``max_documents`` of them hold it,
+    whatever the host's size. As an option, it must also be in more than ``max_host_percent`` of
+    them, or in more than ``share_ceiling``.
 
     A document is *depleted* if it loses more than ``max_removed_percent`` of its words. Whatever
     its lines, it fails with fewer than ``min_words`` words, or with more than
@@ -36,7 +38,7 @@ class LineRules:
     """
 
     max_documents: int = 5
-    max_host_percent: float = 0.5
+    max_host_percent: float = 0
     max_removed_percent: float = 50
     min_words: int = 50
     max_repeat_percent: float = 50
@@ -87,15 +89,27 @@ def _judge(documents: DataFrame, host: str, rules: LineRules) -> DataFrame:
     )
     lines = profiles.select("doc_id", "host", "content", F.inline("lines"))
     frequent = splittable(_frequent_lines(lines, profiles, rules))
+
+    def removal(goes: Column) -> Column:
+        numbers = F.sort_array(F.collect_list(F.when(goes, F.col("number"))))
+        return F.struct(numbers.alias("numbers"), F.sum(F.when(goes, F.col("words"))).alias("lost"))
+
+    not_first = F.col("doc_id") != F.col("first")
     removals = (
-        lines.join(frequent, ["host", "hash"], "left_semi")
+        lines.join(frequent, ["host", "hash"])
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list("number")).alias("numbers"), F.sum("words").alias("lost"))
+        .agg(removal(F.lit(True)).alias("all"), removal(not_first).alias("seen_before"))
     )
-    n_words, lost = F.col("n_words"), F.zeroifnull("lost")
+    n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | repetitive
-    depleted = 100 * lost > rules.max_removed_percent * n_words
+
+    def depletes(removed: Column) -> Column:
+        return 100 * F.zeroifnull(removed["lost"]) > rules.max_removed_percent * n_words
+
+    saved = ~base_failed & depletes(F.col("all")) & ~depletes(F.col("seen_before"))
+    removed = F.when(saved, F.col("seen_before")).otherwise(F.col("all"))
+    lost, depleted = F.zeroifnull(removed["lost"]), depletes(removed)
     return profiles.join(removals, "doc_id", "left").select(
         "doc_id",
         *_MEASURES,
@@ -103,12 +117,12 @@ def _judge(documents: DataFrame, host: str, rules: LineRules) -> DataFrame:
         (~base_failed & ~depleted).alias("kept"),
         depleted.alias("depleted"),
         lost.alias("n_removed_words"),
-        F.coalesce("numbers", F.array().cast("array<int>")).alias("removed_lines"),
+        F.coalesce(removed["numbers"], F.array().cast("array<int>")).alias("removed_lines"),
     )
 
 
 def _frequent_lines(lines: DataFrame, profiles: DataFrame, rules: LineRules) -> DataFrame:
-    """The ``host`` and ``hash`` of the lines above the limits.
+    """The ``host`` and ``hash`` of the lines above the limits, and their ``first`` document.
 
     Spark counts distinct values in two steps, first by value, so no host or line meets in one task.
     """
@@ -116,11 +130,11 @@ def _frequent_lines(lines: DataFrame, profiles: DataFrame, rules: LineRules) ->
     above_share = 100 * F.col("holders") > rules.max_host_percent * F.col("in_host")
     return (
         lines.groupBy("host", "hash")
-        .agg(F.count_distinct("content").alias("holders"))
+        .agg(F.count_distinct("content").alias("holders"), F.min("doc_id").alias("first"))
         .where(F.col("holders") > rules.max_documents)
         .join(splittable(hosts), "host")
         .where(above_share | (F.col("holders") > rules.share_ceiling))
-        .select("host", "hash")
+        .select("host", "hash", "first")
     )
 
 

@@ -23,14 +23,20 @@ WITH texts AS (
            md5(coalesce(string_agg(array_to_string(normal, ' '), chr(10) ORDER BY number), '')) AS content
     FROM texts LEFT JOIN lines USING (doc_id)
     GROUP BY ALL
-), holders AS (
-    SELECT doc_id, normal, in_host, count(DISTINCT content) OVER (PARTITION BY lines.source, normal) AS holders
-    FROM lines JOIN (
-        SELECT *, count(DISTINCT content) OVER (PARTITION BY source) AS in_host FROM contents
-    ) USING (doc_id)
+), frequent AS (
+    SELECT doc_id, normal, min(doc_id) OVER same_line AS first
+    FROM lines JOIN contents USING (doc_id)
+    WINDOW same_line AS (PARTITION BY lines.source, normal)
+    QUALIFY count(DISTINCT content) OVER same_line > 5
 ), removed AS (
     SELECT doc_id, sum(len(normal)) AS words, count(*) AS lines
-    FROM holders WHERE holders > 5 AND (200 * holders > in_host OR holders > 1000)
+    FROM (
+        FROM frequent JOIN texts USING (doc_id) LEFT JOIN repeats USING (doc_id)
+        WINDOW document AS (PARTITION BY doc_id)
+        QUALIFY doc_id <> first OR len(words) < 50 OR 2 * n_repeat_words > len(words)
+             OR 2 * sum(len(normal)) OVER document <= len(words)
+             OR 2 * sum(len(normal)) FILTER (doc_id <> first) OVER document > len(words)
+    )
     GROUP BY doc_id
 ), measured AS (
     SELECT doc_id, len(texts.words) AS n_words,
