@@ -98,7 +98,7 @@ def test_without_a_least_gap_only_long_documents_are_cut(spark):
 
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     rows = [(1, 1, 3, 8, b"\1\0\0\0" * 3), (1, 0, 1, 9, b"\2\0\0\0"), (2, 0, 3, 7, b"\3\0\0\0" * 3)]
-    pieces = frame(spark, rows, "sequence_id long, offset long, length long, doc_id long, ids binary")
+    pieces = frame(spark, rows, "sequence_id int, offset int, length int, doc_id int, ids binary")
     found = rows_of(padded_sequences(pieces, capacity=6, pad_id=300))
     assert [(ids_of(ids), *rest) for _, ids, *rest in found] == [
         ([2, 1, 1, 1], 4, [9, 8], [0, 1]),
