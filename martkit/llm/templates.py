@@ -45,10 +45,11 @@ _UNSPACED = (
 # The combining grapheme joiner, which ties the words of one slot into one token.
 TIE = "\u034f"
 
-# The first choice only takes plain English words faster than the third would.
+# The leading space and the first choice only make the commonest tokens cheap to find.
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
 _TOKEN = (
-    rf"[A-Za-z]++(?![^\x00-\x7F])|[0-9]++(?:[.,/:][0-9]++)*+(?:{TIE}[A-Za-z]++)*+"
-    rf"|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|\p{{L}}\p{{M}}*+|[\p{{Sc}}%°]"
+    rf" ?([a-z]+(?:(?![\x00-\x40]){_LETTER}+)?|[0-9]++(?:[.,/:][0-9]++)*+(?:{TIE}[A-Za-z]++)*+"
+    rf"|{_LETTER}+|\p{{L}}\p{{M}}*|[\p{{Sc}}%°])"
 )
 _NOT_NAMES = "|".join([*_OPENERS, *(word.title() for word in _NUMBER_WORDS)])
 _NUMBER_WORD = f"(?=[befhmnostz][aehilnouw])(?:{'|'.join(_NUMBER_WORDS)})"
@@ -70,7 +71,7 @@ _SIGNS = r" [\p{Sc}%°]"
 
 def tokens_of(text: Column) -> Column:
     """The tokens of a text, as written."""
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 1)
 
 
 def readings_of(text: Column) -> Column:
