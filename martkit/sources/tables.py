@@ -56,8 +56,8 @@ class Database:
             raise ValueError(f"database {self.name} already exists at {registered}")
         stored = self._definitions().read().collect() if self.holds(_VIEWS) else []
         self._views = {view: (query, tables) for view, query, tables in stored}
-        for view in self._views:
-            self._register_view(view)
+        for definition in stored:
+            self._register_view(*definition)
 
     @classmethod
     def named(cls, spark: SparkSession, name: str) -> "Database":
@@ -86,24 +86,23 @@ class Database:
         """
         definition = query, json.dumps({table.name: table.schema.toDDL() for table in tables})
         if self._views.get(name) != definition:
-            self._views[name] = definition
-            self._register_view(name)
-            rows = [(view, *each) for view, each in self._views.items()]
+            self._register_view(name, *definition)
+            rows = [(view, *each) for view, each in (self._views | {name: definition}).items()]
             self._definitions().replace(literal_rows(self.spark, rows, **_VIEW_COLUMNS))
+            self._views[name] = definition
         return f"`{self.name}`.{name}"
 
     def read_view(self, name: str) -> DataFrame:
         """Read a view as its tables stand now, whichever session or process wrote them last."""
         if name in self._views:
-            self._register_view(name)
+            self._register_view(name, *self._views[name])
         self.spark.catalog.refreshTable(f"`{self.name}`.{name}")
         return self.spark.table(f"`{self.name}`.{name}")
 
     def _definitions(self) -> "Table":
         return self.table(_VIEWS, schema_of(**_VIEW_COLUMNS))
 
-    def _register_view(self, name: str) -> None:
-        query, tables = self._views[name]
+    def _register_view(self, name: str, query: str, tables: str) -> None:
         for table, columns in json.loads(tables).items():
             self._tables[table] = Table(self, table, StructType.fromDDL(columns))
         query = query.replace("{database}", self.name)

@@ -4,6 +4,9 @@ An instalment has state from its announcement until it is paid or an event-time
 deadline. A payment that meets no such state is early, or too late, and nothing tells which. It
 waits in the state for a while and then moves to a table, where deadlines are looked up before they
 raise an alert. So the state holds only recent instalments, and yet no payment is forgotten.
+
+A call to Python costs far more than an event, so neighbours share a state key: up to 64 instalments
+of each of the sales whose numbers differ only in their last two characters.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,14 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from martkit.functions.dates import day_of
 from martkit.operators.sale_lookup import WantedSales, sorted_by_sale
-from martkit.sources.schemas import DATE, INSTALMENT, INT, PRICE, TEXT, TIME, schema_of
+from martkit.sources.schemas import BIGINT, DATE, INSTALMENT, INT, PRICE, TEXT, TIME, schema_of
 from martkit.sources.scratch import materialize
 from martkit.sources.tables import Database, Table
 from martkit.streaming.running import start_batches
+from martkit.streaming.state import last_batch, read_state
 
 ANNOUNCEMENT, PAYMENT = "anuncio", "pago"
 
@@ -31,7 +35,11 @@ _DETAILS = schema_of(cliente=TEXT, importe=PRICE, fevence=DATE)
 EVENT_SCHEMA = StructType([*_KEY, *schema_of(evento=TEXT, momento=TIME), *_DETAILS])
 ALERT_SCHEMA = StructType([*_KEY, *_DETAILS, *schema_of(fecha_limite=DATE)])
 
-ALERTS_JOB = "unpaid_alerts"
+_JOB = "unpaid_alerts"
+
+# Events, states and outcomes are all such entries: a deadline with its announcement's details as
+# JSON, or the day of a payment with none.
+_ENTRY = StructType([*_KEY, *schema_of(day=BIGINT, details=TEXT)])
 
 # On the stream's clock a day lasts a second, counted from the year 1. So every date lies after
 # Spark's first watermark, and within the times that pandas can hold.
@@ -88,7 +96,17 @@ def alert_unpaid_instalments(
         alerts.append(sorted_by_sale(unpaid), tag=tag)
 
     outcomes = _outcomes(events, disorder_days, wait_days)
-    return start_batches(outcomes, publish, database, ALERTS_JOB, every)
+    return start_batches(outcomes, publish, database, _JOB, every)
+
+
+def watched_instalments(database: Database) -> DataFrame:
+    """The instalments in the state after the last finished batch; there must have been one.
+
+    ``dia`` is the deadline of one that has its announcement's ``details``, and otherwise the day of
+    a payment that waits for its announcement.
+    """
+    state = read_state(database, _JOB, last_batch(database, _JOB), "applyInPandasWithState")
+    return _decoded(state.select(F.inline("value.groupState.entries")))
 
 
 def _outcomes(events: DataFrame, disorder_days: int, wait_days: int) -> DataFrame:
@@ -96,29 +114,36 @@ def _outcomes(events: DataFrame, disorder_days: int, wait_days: int) -> DataFram
     day, kind = day_of("momento"), F.col("evento")
     announces = (kind == ANNOUNCEMENT) & F.col("fevence").isNotNull()
     decisive = F.when(announces, F.greatest(day, "fevence")).otherwise(day)
+    stem = F.left("documento", F.length("documento") - 2)
+    neighbourhood = "tipodoc", stem, F.shiftright("nrocuota", 6)
     # Half a day behind the latest event, the watermark has passed all earlier days but not its own.
     return (
         events.where((announces | (kind == PAYMENT)) & day.isNotNull())
         .select(
             *INSTALMENT,
+            F.xxhash64(*neighbourhood).alias("neighbourhood"),
             F.timestamp_millis(_on_clock(day)).alias("now"),
             _on_clock(decisive).alias("day"),
             F.when(announces, F.to_json(F.struct(*_DETAILS.names))).otherwise("").alias("details"),
         )
         .withWatermark("now", f"{disorder_days * _DAY_MS + _DAY_MS // 2} milliseconds")
-        .groupBy(*INSTALMENT)
+        .groupBy("neighbourhood")
         .applyInPandasWithState(
             _watcher(wait_days * _DAY_MS),
-            f"{_KEY.toDDL()}, day bigint, details string",
-            "day bigint, details string",
+            _ENTRY,
+            schema_of(entries=ArrayType(_ENTRY)),
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
-        .select(
-            *INSTALMENT,
-            F.date_from_unix_date((F.col("day") / _DAY_MS - _EPOCH_DAY).cast("int")).alias("dia"),
-            F.from_json(F.nullif("details", F.lit("")), _DETAILS).alias("details"),
-        )
+        .transform(_decoded)
+    )
+
+
+def _decoded(entries: DataFrame) -> DataFrame:
+    return entries.select(
+        *INSTALMENT,
+        F.date_from_unix_date((F.col("day") / _DAY_MS - _EPOCH_DAY).cast("int")).alias("dia"),
+        F.from_json(F.nullif("details", F.lit("")), _DETAILS).alias("details"),
     )
 
 
@@ -127,32 +152,34 @@ def _on_clock(day: Column) -> Column:
 
 
 def _watcher(wait_ms: int) -> Callable:
-    """The function that follows one instalment. It uses nothing else of this library.
-
-    Events, states and outcomes are all a day and some details: a deadline has its announcement's,
-    and a payment has none.
-    """
-    columns = [*INSTALMENT, "day", "details"]
+    """The function that follows a key's instalments. It uses nothing else of this library."""
+    columns = _ENTRY.names
 
     def watch(key: tuple, batches: Iterator, state: GroupState) -> Iterator:
         from pandas import DataFrame as Rows
 
-        known = [state.get] if state.exists else []
+        entries = list(state.get[0]) if state.exists else []
         for batch in () if state.hasTimedOut else batches:
-            known += zip(batch["day"].tolist(), batch["details"].tolist())
-        deadline = min((each for each in known if each[1]), default=None)
-        payment = min((each for each in known if not each[1]), default=None)
-        if deadline and payment:
-            state.remove()
-            if payment[0] > deadline[0]:
-                yield Rows([(*key, *deadline)], columns=columns)
-            return
-        expiry = deadline[0] if deadline else payment[0] + wait_ms
-        if expiry < state.getCurrentWatermarkMs():
-            state.remove()
-            yield Rows([(*key, *(deadline or payment))], columns=columns)
+            entries += zip(*(batch[name].tolist() for name in columns))
+        deadlines, payments = {}, {}
+        for *instalment, day, details in sorted(map(tuple, entries)):
+            (deadlines if details else payments).setdefault(tuple(instalment), (day, details))
+
+        outcomes, waiting, now = [], {}, state.getCurrentWatermarkMs()
+        for instalment, (day, details) in (payments | deadlines).items():
+            entry, expiry = (*instalment, day, details), day if details else day + wait_ms
+            if details and instalment in payments:
+                outcomes += [entry] if payments[instalment][0] > day else []
+            elif expiry < now:
+                outcomes.append(entry)
+            else:
+                waiting[entry] = expiry
+        if waiting:
+            state.update((list(waiting),))
+            state.setTimeoutTimestamp(min(waiting.values()))
         else:
-            state.update(deadline or payment)
-            state.setTimeoutTimestamp(expiry)
+            state.remove()
+        if outcomes:
+            yield Rows(outcomes, columns=columns)
 
     return watch

@@ -10,16 +10,15 @@ import pytest
 from martkit.sources.inputs import read_stream
 from martkit.sources.tables import Database
 from martkit.streaming.alerts import (
-    ALERTS_JOB,
     ANNOUNCEMENT,
     EVENT_SCHEMA,
     PAYMENT,
     alert_unpaid_instalments,
     read_instalment_events,
     unpaid_alerts,
+    watched_instalments,
 )
 from martkit.streaming.sessions import keep_purchase_sessions, late_headers, purchase_sessions
-from martkit.streaming.state import last_batch, read_state
 from tests.small_shop import header
 from tests.support import arrow_table, rows_of
 
@@ -86,9 +85,7 @@ def plain_sessions(headers, gap, patience):
 
 
 def in_state(database):
-    batch = last_batch(database, ALERTS_JOB)
-    state = read_state(database, ALERTS_JOB, batch, "applyInPandasWithState")
-    return [number for (number,) in rows_of(state, "key.documento")]
+    return [number for (number,) in rows_of(watched_instalments(database), "documento")]
 
 
 def alerted(database):
