@@ -5,7 +5,9 @@ equi-join on ``PartEnum`` signatures of their letters, and are then verified.
 
 Signatures ignore the order of letters, so anagrams and the letter mixes that a language favours
 crowd into a few of them. Each is therefore salted with something that near words have in common:
-an edit falls into one *slice* of the shorter word and leaves its other slices as they are.
+an edit falls into one *slice* of the shorter word and leaves its other slices as they are. Where
+many words still share a key, as codes with a common stem do, its slice is cut finer. That loses no
+pair, and no crowd is ever joined with itself.
 """
 
 from collections.abc import Iterator
@@ -18,11 +20,18 @@ from martkit.llm.batches import Columns, map_partitions
 from martkit.llm.corpus import ids_and_texts
 from martkit.llm.partenum import LetterVectors, PartEnum
 from martkit.llm.steps import store, stores_result
+from martkit.operators.grouping import stack
 
 # The basic Latin letters and the upper block of Latin-1.
 LETTERS = r"A-Za-zÀ-ÿ"
 
+CROWD = 256
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_FINER_SLICES = 4
+
+# What a word is to its partner under a key.
+_EQUAL, _SHORTER, _LONGER = range(3)
 
 
 def letter_runs(documents: DataFrame, *, letters: str = LETTERS, min_length: int = 1) -> DataFrame:
@@ -91,33 +100,27 @@ def group_spelling_variants(
     return _with_last_roots(store(words))
 
 
-def near_words(vocabulary: DataFrame, *, parts: int = 4, slices: int = 2) -> DataFrame:
+def near_words(
+    vocabulary: DataFrame, *, parts: int = 4, slices: int = 2, crowd: int = CROWD
+) -> DataFrame:
     """Pair the rows of ``word`` and ``n`` that one inserted, deleted or replaced code point parts.
 
-    Each pair comes once, as the structs ``one`` and ``other``. More ``parts`` or ``slices`` shuffle
-    more keys per word and leave fewer candidates; with one slice the signatures are not salted.
+    Each pair comes once, as the structs ``one`` and ``other``. Candidates are the words that share
+    one of their ``signature_keys``, whose options shape the work and never change the result.
     """
-    if slices < 1:
-        raise ValueError("a word has at least one slice")
-    signed = store(_signed(vocabulary, PartEnum(2, parts), PartEnum(1, (parts + 1) // 2)))
-    length = F.length("word")
+    keys = signature_keys(vocabulary, parts=parts, slices=slices, crowd=crowd)
 
-    def keyed(side: str, shorter_length: Column) -> DataFrame:
-        keys = F.concat(
-            _salted("within_two", length, slices), _salted("within_one", shorter_length, slices)
-        )
-        return signed.select(
-            F.explode(keys).alias("key"),
-            *(F.col(name).alias(f"{side}_{name}") for name in ("word", "n", "folded")),
-        )
+    def keyed(side: str, role: int) -> DataFrame:
+        columns = (F.col(name).alias(f"{side}_{name}") for name in ("word", "n", "folded"))
+        return keys.where(F.col("role").isin(_EQUAL, role)).select("key", *columns)
 
     one, other = F.col("one_word"), F.col("other_word")
     letters_apart = F.bit_count(F.col("one_folded").bitwiseXOR(F.col("other_folded")))
     in_order = (letters_apart == 1) | (one < other)
     verified = F.when((letters_apart <= 2) & in_order, F.levenshtein(one, other, 1) == 1)
     return (
-        keyed("one", length)
-        .join(keyed("other", length - 1), "key")
+        keyed("one", _SHORTER)
+        .join(keyed("other", _LONGER), "key")
         .where(verified)
         .select("one_word", "one_n", "other_word", "other_n")
         .distinct()
@@ -128,6 +131,28 @@ def near_words(vocabulary: DataFrame, *, parts: int = 4, slices: int = 2) -> Dat
     )
 
 
+def signature_keys(
+    vocabulary: DataFrame, *, parts: int = 4, slices: int = 2, crowd: int = CROWD
+) -> DataFrame:
+    """A row for each salted signature ``key`` of each word, with its ``role`` in a pair there.
+
+    More ``parts`` or ``slices`` give more keys per word and fewer words per key; with one slice
+    the signatures are salted with the length alone. A key of more than ``crowd`` words is split
+    again, until its slice is one code point wide and the alphabet bounds its words.
+    """
+    if slices < 1 or crowd < 1:
+        raise ValueError("a word has at least one slice, and a key at least one word")
+    signed = store(_signed(vocabulary, PartEnum(2, parts), PartEnum(1, (parts + 1) // 2)))
+    keys, settled = _salted(_unsalted(signed), slices), []
+    while True:
+        sizes = keys.where(F.col("end") - F.col("start") > 1).groupBy("key").count()
+        crowded = store(sizes.where(F.col("count") > crowd).select("key"))
+        if crowded.isEmpty():
+            return stack([*settled, keys])
+        settled.append(keys.join(crowded, "key", "left_anti"))
+        keys = _salted(store(keys.join(crowded, "key", "left_semi")), _FINER_SLICES)
+
+
 def _signed(vocabulary: DataFrame, within_two: PartEnum, within_one: PartEnum) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -144,16 +169,31 @@ def _signed(vocabulary: DataFrame, within_two: PartEnum, within_one: PartEnum) -
     return map_partitions(vocabulary.select("word", F.col("n").cast("long")), sign, schema)
 
 
-def _salted(signatures: str, shorter_length: Column, slices: int) -> Column:
-    """A key for each signature and each slice, for pairs whose shorter word has that length."""
+def _unsalted(signed: DataFrame) -> DataFrame:
+    """A key per role and signature. Its slice, ``start`` to ``end``, is all of the shorter word."""
+    roles = {_EQUAL: "within_two", _SHORTER: "within_one", _LONGER: "within_one"}
+    by_role = F.create_map(*(each for role, name in roles.items() for each in (F.lit(role), name)))
+    shorter = F.length("word") - (F.col("role") == _LONGER).cast("int")
+    word = "word", "n", "folded"
+    return (
+        signed.select(*word, F.explode(by_role).alias("role", "signatures"))
+        .select(*word, "role", shorter.alias("shorter"), F.explode("signatures").alias("key"))
+        .withColumn("key", F.xxhash64("key", "shorter", F.col("role") == _EQUAL))
+        .withColumns({"start": F.lit(0), "end": F.col("shorter")})
+    )
 
-    def without(first: int) -> Column:
-        start, end = (F.floor(shorter_length * n / slices).cast("int") for n in (first, first + 1))
-        kept = F.left("word", start), F.right("word", shorter_length - end)
-        salt = F.xxhash64(F.lit(signatures), shorter_length, F.lit(first), *kept)
-        return F.transform(signatures, lambda signature: signature.bitwiseXOR(salt))
 
-    return F.concat(*map(without, range(slices)))
+def _salted(keys: DataFrame, slices: int) -> DataFrame:
+    """Cut each key's slice up, and salt the key with what an edit in each piece leaves as it is."""
+    nth, width = F.col("nth"), (F.col("end") - F.col("start")).cast("long")
+    start, end = (F.col("start") + (width * n / slices).cast("int") for n in (nth, nth + 1))
+    untouched = F.left("word", "start"), F.right("word", F.col("shorter") - F.col("end"))
+    return (
+        keys.withColumn("nth", F.explode(F.lit(list(range(slices)))))
+        .withColumns({"start": start, "end": end})
+        .withColumn("key", F.xxhash64("key", nth, *untouched))
+        .drop("nth")
+    )
 
 
 def _with_last_roots(words: DataFrame) -> DataFrame:

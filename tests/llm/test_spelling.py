@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import permutations
+from itertools import permutations, product
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from martkit.llm.partenum import LetterVectors, PartEnum
-from martkit.llm.spelling import group_spelling_variants, letter_runs, near_words
+from martkit.llm.spelling import group_spelling_variants, letter_runs, near_words, signature_keys
 from tests.llm.corpora import frame
 from tests.support import rows_of
 
@@ -93,6 +93,25 @@ def test_thousands_of_anagrams_are_not_paired_with_each_other(spark):
     )
 
 
+@pytest.mark.parametrize("slices, crowd", [(1, 1), (2, 5)])
+def test_splitting_crowded_keys_loses_no_pair(spark, slices, crowd):
+    middles = ["".join(letters) for n in range(5) for letters in product("ab😀", repeat=n)]
+    shapes = "{}", "stemstemstemstem{}", "{}aaaaaaaaa", "abab{}baba"
+    words = sorted({shape.format(middle) for shape in shapes for middle in middles} - {""})
+    vocabulary = frame(spark, [(word, 3) for word in words], "word string, n long")
+    pairs = near_words(vocabulary, slices=slices, crowd=crowd).select("one.word", "other.word")
+    assert sorted(tuple(sorted(pair)) for pair in pairs.collect()) == [
+        (a, b) for n, a in enumerate(words) for b in words[n + 1 :] if one_edit_apart(a, b)
+    ]
+
+
+def test_anagrams_behind_a_common_stem_leave_no_crowded_key(spark):
+    words = ["stemstem" + "".join(letters) for letters in permutations("abcdefgh")]
+    keys = signature_keys(frame(spark, [(word, 3) for word in words], "word string, n long"))
+    largest, n_keys = keys.groupBy("key").count().agg(F.max("count"), F.sum("count")).first()
+    assert largest <= 256 and n_keys <= 60 * len(words)
+
+
 def test_runs_are_maximal_and_only_basic_letters_are_lowered(spark):
     rows = [(1, "ÉCOLE, Años×2 it's Ā\nlast"), (1, "Lesser"), (2, None), (3, ""), (None, "lost")]
     documents = frame(spark, rows * 2).withColumns({"word": F.lit(1), "run": F.lit(2)})
