@@ -63,7 +63,7 @@ def write_delivery(spark: SparkSession, source: Source, delivery: str, layout: F
 
 def quarantined_records(database: Database) -> DataFrame:
     """Every damaged record: its ``tabla``, its file ``archivo`` and its text ``registro``."""
-    return stack(_quarantine(database, name).read() for name in SALES_SCHEMAS)
+    return stack(quarantine_of(database, name).read() for name in SALES_SCHEMAS)
 
 
 def ingestion_report(database: Database) -> DataFrame:
@@ -86,7 +86,7 @@ def ingestion_report(database: Database) -> DataFrame:
             over(StringType, F.length).alias("caracteres"),
             over(DecimalType, F.col).cast("decimal(38,4)").alias("suma"),
         )
-        rejected = _quarantine(database, name).read().select(F.count("*").alias("rechazadas"))
+        rejected = quarantine_of(database, name).read().select(F.count("*").alias("rechazadas"))
         both = accepted.unionByName(rejected, allowMissingColumns=True)
         return both.withColumn("tabla", F.lit(name))
 
@@ -95,13 +95,13 @@ def ingestion_report(database: Database) -> DataFrame:
     return parts.groupBy("tabla").agg(*(F.max(name).alias(name) for name in figures))
 
 
-def _quarantine(database: Database, name: str) -> Table:
-    """Each table has its own, so that tables can be loaded side by side."""
+def quarantine_of(database: Database, name: str) -> Table:
+    """A table's damaged records. Each has its own, so that tables can be loaded side by side."""
     return database.table(f"{name}_cuarentena", QUARANTINE_SCHEMA)
 
 
 def _ingest_table(database: Database, delivery: Folder, layout: FileFormat, name: str) -> None:
-    table, quarantine = database.table(name, SALES_SCHEMAS[name]), _quarantine(database, name)
+    table, quarantine = database.table(name, SALES_SCHEMAS[name]), quarantine_of(database, name)
     origin = {"tabla": F.lit(name), "archivo": F.col("_metadata.file_path")}
     is_sound = F.col(DAMAGED).isNull()
 

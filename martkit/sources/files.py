@@ -7,9 +7,11 @@ breaks inside quotes and drop microseconds. The options here keep all of these.
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martkit.functions import ColumnOrName
 from martkit.sources.schemas import TEXT
 
 # The column that holds the text of a damaged record, and is null for a sound one.
@@ -37,6 +39,7 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_OF_WHOLE_FILES = ("encoding", "lineSep", "header", "multiLine", "recursiveFileLookup")
 
 
 @dataclass(frozen=True)
@@ -84,6 +87,18 @@ class FileFormat:
         reader = spark.readStream.options(**self._reading(), maxFileAge="100000d")
         return reader.load(folder, self.name, _with_damaged(schema))
 
+    def parse(self, record: ColumnOrName, schema: StructType, times: str | None = None) -> Column:
+        """Parse the text of one record as ``read`` would, into a struct.
+
+        Of a damaged record, the values that fit their types are kept and the others are null.
+        ``times`` is a pattern for dates and times to use in place of ISO 8601.
+        """
+        options = {key: str(v) for key, v in self._reading().items() if key not in _OF_WHOLE_FILES}
+        if times:
+            options |= {"dateFormat": times, "timestampNTZFormat": times}
+        parser = F.from_csv if self.name == "csv" else F.from_json
+        return parser(record, _with_damaged(schema).toDDL(), options)
+
     def _layout(self) -> dict[str, object]:
         layout = {"encoding": self.encoding, "lineSep": self.line_end}
         return layout | _CSV | {"sep": self.separator} if self.name == "csv" else layout
