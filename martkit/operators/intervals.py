@@ -1,13 +1,13 @@
-"""Joining and summing periods that overlap, without a nested loop.
+"""Joining, summing, uniting and subtracting periods, without a nested loop.
 
 A period runs from one date to another, both included. A null end means that it is still running.
 One that has no start, or ends before it starts, is empty and overlaps nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import ColumnOrName, as_column
@@ -108,6 +108,74 @@ def overlap_totals(
     return answered.select(*rows.columns, *map(total, totals))
 
 
+def merge_periods(
+    rows: DataFrame, period: Period, on: Sequence[str], **peaks: ColumnOrName
+) -> DataFrame:
+    """Unite the periods that are equal in ``on`` and overlap, or follow without a free day.
+
+    Returns ``on`` and each stretch's ``first_day``, ``last_day`` (null if it is still running) and
+    number of ``periods``. Each of the ``peaks`` names a value, and becomes its highest sum over the
+    periods that share one day of the stretch. Null values count as 0, and null keys are left out.
+    """
+    steps = _steps(rows, period, on, {"_open": F.lit(1), **peaks})
+    stretches = _stretches(steps, on, F.col("_open") > 0)
+    highest = (F.max(name).alias(name) for name in peaks)
+    return stretches.agg(*_ends(), F.sum("_begun").alias("periods"), *highest).drop("_stretch")
+
+
+def subtract_periods(
+    rows: DataFrame, period: Period, others: DataFrame, other_period: Period, on: Sequence[str]
+) -> DataFrame:
+    """The longest stretches of days that some row's period holds, and none of the ``others``.
+
+    Only rows that are equal in ``on`` bear on each other, and null keys are left out. Returns
+    ``on``, ``first_day`` and ``last_day``, which is null for a stretch that never ends.
+    """
+    wanted = _steps(rows, period, on, {"_open": F.lit(1), "_covered": F.lit(0)})
+    covered = _steps(others, other_period, on, {"_open": F.lit(0), "_covered": F.lit(1)})
+    is_left = (F.col("_open") > 0) & (F.col("_covered") == 0)
+    return _stretches(wanted.unionByName(covered), on, is_left).agg(*_ends()).drop("_stretch")
+
+
+def _steps(
+    rows: DataFrame, period: Period, on: Sequence[str], values: Mapping[str, ColumnOrName]
+) -> DataFrame:
+    """Two rows per period: its values come on its first day, and go on the day after its last."""
+
+    def step(day: Column, begins: bool) -> Column:
+        sizes = {name: F.zeroifnull(value) for name, value in values.items()}
+        changes = ((size if begins else -size).alias(name) for name, size in sizes.items())
+        return F.struct(day.alias("_day"), F.lit(int(begins)).alias("_begun"), *changes)
+
+    both = F.array(step(period.start, True), step(period.end + 1, False))
+    return rows.where(period.has_days).select(*on, F.inline(both)).dropna()
+
+
+def _stretches(steps: DataFrame, on: Sequence[str], inside: Column) -> GroupedData:
+    """Sum steps up to levels, and group those of each unbroken time in which ``inside`` holds.
+
+    Steps are first reduced to one per key and day, so the calendar bounds a busy key's rows.
+    """
+    names = [name for name in steps.columns if name not in (*on, "_day", "_begun")]
+    so_far = Window.partitionBy(*on).orderBy("_day")
+    levels = {name: F.sum(name).over(so_far) for name in names}
+    return (
+        steps.groupBy(*on, "_day")
+        .agg(*(F.sum(name).alias(name) for name in ("_begun", *names)))
+        .withColumns(levels | {"_until": F.lead("_day").over(so_far) - 1})
+        .withColumn("_stretch", F.count_if(~inside).over(so_far))
+        .where(inside)
+        .groupBy(*on, "_stretch")
+    )
+
+
+def _ends() -> tuple[Column, Column]:
+    def as_date(day: Column) -> Column:
+        return F.when(day < _ENDLESS, F.date_from_unix_date((day - 2**31).cast("int")))
+
+    return as_date(F.min("_day")).alias("first_day"), as_date(F.max("_until")).alias("last_day")
+
+
 def _day_number(day: ColumnOrName) -> Column:
     """Days as numbers that are never negative."""
     return F.unix_date(as_column(day).cast("date")).cast("bigint") + 2**31

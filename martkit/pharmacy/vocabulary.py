@@ -47,7 +47,8 @@ UNITS = ("Tableta", "Cápsula", "Ampolla", "Frasco", "Sobre", "Jarabe", "Crema",
 PRIORITIES = ("Alta", "Media", "Baja")
 
 # Purchase orders, lots and stock movements.
-ORDER_STATES = ("Generada", "Enviada", PARTLY_RECEIVED, FULLY_RECEIVED, "Cancelada")
+CANCELLED = "Cancelada"
+ORDER_STATES = ("Generada", "Enviada", PARTLY_RECEIVED, FULLY_RECEIVED, CANCELLED)
 AVAILABLE = "Disponible"
 LOT_STATES = {AVAILABLE: 3, "En Cuarentena": 1, "Vencido": 1, "Agotado": 1}
 INTAKE, ISSUE = "Entrada", "Salida"

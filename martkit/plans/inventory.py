@@ -12,8 +12,9 @@ from martkit.functions.draws import Draws
 from martkit.functions.money import sum_or_zero
 from martkit.operators.alias import AliasTable
 from martkit.operators.grouping import stack
+from martkit.operators.intervals import Period, overlap_totals, subtract_periods
 from martkit.operators.sampling import Pool, numbered_range
-from martkit.pharmacy.vocabulary import AVAILABLE
+from martkit.pharmacy.vocabulary import AVAILABLE, CANCELLED
 from martkit.sources.inputs import Source, read_tables
 from martkit.sources.scratch import materialize
 
@@ -76,3 +77,35 @@ def draw_stock_audit(
         drawn.select(F.lit(method).alias("metodo"), "extraccion", *valued.columns)
         for method, drawn in selections.items()
     )
+
+
+def medicine_supply_gaps(
+    spark: SparkSession,
+    source: Source,
+    *,
+    since: date = date(2024, 1, 1),
+    until: date = date(2025, 12, 31),
+) -> DataFrame:
+    """Find the stretches of days in which a listed medicine has no unexpired lot.
+
+    A lot covers the days from its entry to its expiry, or for ever if it has none, whatever its
+    state is now. Each gap runs ``desde`` its first day ``hasta`` its last, for so many ``dias``.
+    ``unidades_pedidas`` sums the positive quantities that were on order on any of these days: from
+    the issue of an order that is not cancelled to its expected delivery, if it names one.
+    """
+    medicines, lots, orders, lines = read_tables(
+        spark, source, "medicamentos", "lotes", "ordenes_compra", "detalle_ordenes_compra"
+    )
+    medicine, units = ["medicamento_id"], F.col("cantidad_solicitada")
+    needed, usable = Period(F.lit(since), F.lit(until)), Period("fecha_ingreso", "fecha_vencimiento")
+    gaps = materialize(subtract_periods(medicines, needed, lots, usable, medicine))
+    standing = orders.where(~F.col("estado").eqNullSafe(CANCELLED))
+    ordered = lines.where(units > 0).join(standing, "orden_id")
+    gap, awaited = Period("first_day", "last_day"), Period("fecha_emision", "fecha_entrega_esperada")
+    return overlap_totals(gaps, gap, ordered, medicine, unidades_pedidas=(awaited, units)).select(
+        *medicine,
+        F.col("first_day").alias("desde"),
+        F.col("last_day").alias("hasta"),
+        (F.datediff("last_day", "first_day") + 1).alias("dias"),
+        "unidades_pedidas",
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martkit.functions.dates import day_of, month_name, weekday_name
 from martkit.functions.money import or_zero, sum_or_zero
 from martkit.operators.grouping import splittable
-from martkit.operators.intervals import Period, overlap_totals
+from martkit.operators.intervals import Period, merge_periods, overlap_totals
 from martkit.plans.common import dated, distinct_headers, line_totals
 from martkit.sources.inputs import Source, read_tables
 from martkit.sources.schemas import INSTALMENT, SALE
@@ -139,3 +139,26 @@ def open_instalments_during_delivery(spark: SparkSession, source: Source) -> Dat
         .withColumns(of_others | {"importe": of_others["importe"].cast(_INSTALMENT_SUM)})
         .select(*SALE, "cliente", *figures)
     )
+
+
+def customer_arrears_spells(spark: SparkSession, source: Source) -> DataFrame:
+    """List each customer's unbroken spells in arrears, with the most that was overdue at once.
+
+    An instalment is overdue from the day after its due date to that of its payment. A spell runs
+    ``desde`` one such day ``hasta`` the last before a day without any, which is null while it
+    lasts. ``cuotas`` counts its instalments; ``cuotas_maximo`` and ``importe_maximo`` are the
+    highest number and amount that were overdue on one day.
+    """
+    headers, schedule = read_tables(spark, source, "documento", "cronograma")
+    overdue = Period(F.date_add("fevence", 1), "fepago")
+    late = schedule.where(overdue.has_days).select(*INSTALMENT, "importe", "fevence", "fepago")
+    owed = late.distinct().join(distinct_headers(headers, "cliente"), SALE)
+    spells = merge_periods(owed, overdue, ["cliente"], number=F.lit(1), amount="importe")
+    return spells.select(
+        "cliente",
+        F.col("first_day").alias("desde"),
+        F.col("last_day").alias("hasta"),
+        F.col("periods").alias("cuotas"),
+        F.col("number").alias("cuotas_maximo"),
+        F.col("amount").cast(_INSTALMENT_SUM).alias("importe_maximo"),
+    )

@@ -2,17 +2,29 @@
 
 import random
 from datetime import date, timedelta
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.operators.intervals import Period, overlap_join, overlap_totals
-from martkit.plans.receivables import open_instalments_during_delivery
+from martkit.operators.intervals import (
+    Period,
+    merge_periods,
+    overlap_join,
+    overlap_totals,
+    subtract_periods,
+)
+from martkit.plans.inventory import medicine_supply_gaps
+from martkit.plans.receivables import customer_arrears_spells, open_instalments_during_delivery
 from tests.small_shop import header
 from tests.support import physical_plan, rows_of
 
 ODD_DAYS = [None, date(1900, 1, 1), date(1969, 12, 31), date(9999, 12, 31)]
 
+# Short periods lie well inside these days, so a stretch that reaches the last one never ends.
+CALENDAR = [date(1969, 11, 1) + timedelta(n) for n in range(150)]
+LOADS = "key string, load int, first date, last date"
+
 
 def periods(seed):
     chance, rows = random.Random(seed), []
@@ -97,3 +109,83 @@ def test_a_busy_customers_sales_and_instalments_are_not_paired(spark, many_parti
     )
     result = open_instalments_during_delivery(spark, {"documento": rows, "cronograma": rows})
     assert rows_of(result.groupBy("cuotas", "vencidas").count()) == [(n - 1, 0, n)]
+
+
+def short_periods(seed):
+    chance, rows = random.Random(seed), []
+    for _ in range(400):
+        first = chance.choice(CALENDAR[:120])
+        last = first + timedelta(chance.randrange(-1, 9))
+        ends = [None if chance.random() < 0.01 else day for day in (first, last)]
+        rows.append((chance.choice([*"abcdefghijkl", None]), chance.choice([-3, 2, None]), *ends))
+    return rows + rows[:20]
+
+
+def holding(rows, key, day):
+    return {n: r for n, r in enumerate(rows) if r[0] == key and overlap(r, (key, 0, day, day))}
+
+
+def plain_stretches(is_inside):
+    """Each key's runs of days, with their first and last day."""
+    for key in "abcdefghijkl":
+        for inside, run in groupby(CALENDAR, lambda day: bool(is_inside(key, day))):
+            if inside:
+                days = list(run)
+                yield key, days[0], None if days[-1] == CALENDAR[-1] else days[-1], days
+
+
+def test_merged_periods_equal_a_walk_over_the_calendar(spark, many_partitions):
+    rows, expected = short_periods(1), []
+    for key, first, last, days in plain_stretches(lambda key, day: holding(rows, key, day)):
+        held = [holding(rows, key, day) for day in days]
+        loads = [sum(row[1] or 0 for row in some.values()) for some in held]
+        expected.append((key, first, last, len(set().union(*held)), max(map(len, held)), max(loads)))
+    frame, period = spark.createDataFrame(rows, LOADS), Period("first", "last")
+    assert rows_of(merge_periods(frame, period, ["key"], n=F.lit(1), load="load")) == expected
+
+
+def test_subtracted_periods_equal_a_walk_over_the_calendar(spark, many_partitions):
+    rows, others, period = short_periods(1), short_periods(2), Period("first", "last")
+    expected = plain_stretches(lambda *at: holding(rows, *at) and not holding(others, *at))
+    wanted, covered = (spark.createDataFrame(some, LOADS) for some in (rows, others))
+    left = subtract_periods(wanted, period, covered, period, ["key"])
+    assert rows_of(left) == [stretch[:3] for stretch in expected]
+    assert subtract_periods(wanted, period, wanted, period, ["key"]).isEmpty()
+
+
+def test_a_spell_in_arrears_ends_only_with_a_day_on_which_nothing_is_overdue(spark, tables):
+    instalments = [
+        *[("1", "F", 1, 10, "2006-01-31", "2006-02-10 23:59:59")] * 2,
+        ("1", "F", 2, 5, "2006-02-09", "2006-02-12"),
+        ("1", "F", 3, None, "2006-02-12", "2006-02-13"),
+        ("1", "F", 4, 99, "2006-02-14", "2006-02-14 23:59:59"),
+        ("1", "F", 5, 7, "2006-02-14", None),
+        ("1", "F", 6, 99, None, None),
+    ]
+    sale = header("1", "F", "CL1", "2006-01-01", None, None, None)
+    spells = customer_arrears_spells(spark, tables(documento=[sale] * 2, cronograma=instalments))
+    assert rows_of(spells) == [
+        ("CL1", date(2006, 2, 1), date(2006, 2, 13), 3, 2, 15),
+        ("CL1", date(2006, 2, 15), None, 1, 1, 7),
+    ]
+
+
+def test_supply_gaps_lie_between_lots_and_count_what_was_on_order(spark, tables):
+    lots = [("1900-01-01", "2024-02-28"), ("2024-03-01 23:00", None), (None, None)]
+    orders = [("2024-02-29", "Enviada"), ("2024-02-28", None), (None, "Cancelada"), (None, None)]
+    source = tables(
+        medicamentos=[(1,), (2,)],
+        lotes=[
+            {"lote_id": n, "medicamento_id": 1, "fecha_ingreso": entry, "fecha_vencimiento": expiry}
+            for n, (entry, expiry) in enumerate(lots)
+        ],
+        ordenes_compra=[
+            {"orden_id": n, "fecha_emision": "2024-01-05", "fecha_entrega_esperada": d, "estado": s}
+            for n, (d, s) in enumerate(orders)
+        ],
+        detalle_ordenes_compra=[(n, n, 1, 10**n) for n in range(4)],
+    )
+    assert rows_of(medicine_supply_gaps(spark, source)) == [
+        (1, date(2024, 2, 29), date(2024, 2, 29), 1, 1001),
+        (2, date(2024, 1, 1), date(2025, 12, 31), 731, 0),
+    ]
