@@ -21,10 +21,10 @@ from pyspark.sql.types import ArrayType, StructType
 from martkit.functions.dates import day_of
 from martkit.operators.sale_lookup import WantedSales, sorted_by_sale
 from martkit.sources.schemas import BIGINT, DATE, INSTALMENT, INT, PRICE, TEXT, TIME, schema_of
-from martkit.sources.scratch import materialize
 from martkit.sources.tables import Database, Table
+from martkit.streaming.overtaken import carry_inputs, split_overtaken
 from martkit.streaming.running import start_batches
-from martkit.streaming.state import last_batch, read_state
+from martkit.streaming.state import batch_number, last_batch, read_state
 
 ANNOUNCEMENT, PAYMENT = "anuncio", "pago"
 
@@ -57,6 +57,11 @@ def unpaid_alerts(database: Database) -> Table:
     return database.table("alertas_de_impago", ALERT_SCHEMA)
 
 
+def overtaken_events(database: Database) -> Table:
+    """The events that came after much newer ones, copies included."""
+    return database.table("eventos_rebasados", EVENT_SCHEMA)
+
+
 def alert_unpaid_instalments(
     events: DataFrame,
     database: Database,
@@ -71,19 +76,28 @@ def alert_unpaid_instalments(
     It has passed once any event is dated after it, and a payment on that day still counts. A later
     one withdraws nothing. Announcements without a due date are ignored.
 
-    Events must arrive in order of their days, give or take ``disorder_days``; alerts wait that much
-    longer, and Spark drops events that are older still. A repeated event counts once, except that
-    an announcement must not be repeated after the batch that settled it. ``wait_days`` is how long
-    an unmatched payment stays in the state, and changes no alert. Executors need pandas.
+    Events should arrive in order of their days, give or take ``disorder_days``; alerts wait that
+    much longer. Events that are older still go to ``overtaken_events``: such a payment prevents an
+    alert that is not yet raised, but such an announcement is not watched.
+
+    A repeated event counts once, except that an announcement must not be repeated after the batch
+    that settled it. ``wait_days`` is how long an unmatched payment stays in the state, and changes
+    no alert. Executors need pandas.
     """
     if disorder_days < 0 or wait_days < 0:
         raise ValueError("numbers of days must not be negative")
-    alerts = unpaid_alerts(database)
+    alerts, overtaken = unpaid_alerts(database), overtaken_events(database)
     unmatched = database.table("pagos_sin_anuncio", StructType([*_KEY, *schema_of(dia=DATE)]))
 
     def publish(batch: DataFrame, tag: str) -> None:
-        rows, is_deadline = materialize(batch), F.col("details").isNotNull()
-        unmatched.append(sorted_by_sale(rows.where(~is_deadline).drop("details")), tag=tag)
+        rows, behind = split_overtaken(batch, database, _JOB, batch_number(tag))
+        is_deadline = F.col("details").isNotNull()
+        payments = rows.where(~is_deadline).drop("details")
+        if not behind.isEmpty():
+            overtaken.append(behind, tag=tag)
+            old = behind.where(F.col("evento") == PAYMENT)
+            payments = payments.union(old.select(*INSTALMENT, day_of("momento")))
+        unmatched.append(sorted_by_sale(payments), tag=tag)
         passed = rows.where(is_deadline).withColumnRenamed("dia", "fecha_limite")
         sales = WantedSales.of(passed)
         paid = sales.among(unmatched.read()).groupBy(*INSTALMENT).agg(F.min("dia").alias("dia"))
@@ -96,7 +110,9 @@ def alert_unpaid_instalments(
         alerts.append(sorted_by_sale(unpaid), tag=tag)
 
     outcomes = _outcomes(events, disorder_days, wait_days)
-    return start_batches(outcomes, publish, database, _JOB, every)
+    now = F.timestamp_millis(_on_clock(day_of("momento")))
+    stream = carry_inputs(outcomes, events, EVENT_SCHEMA.names, now)
+    return start_batches(stream, publish, database, _JOB, every)
 
 
 def watched_instalments(database: Database) -> DataFrame:

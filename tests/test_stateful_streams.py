@@ -1,6 +1,7 @@
-"""Sessions and alerts equal a batch run however the stream is cut, and their state is freed."""
+"""Windows and alerts equal a batch run however the stream is cut, and their state is freed."""
 
 import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import count, groupby
 
@@ -14,11 +15,18 @@ from martkit.streaming.alerts import (
     EVENT_SCHEMA,
     PAYMENT,
     alert_unpaid_instalments,
+    overtaken_events,
     read_instalment_events,
     unpaid_alerts,
     watched_instalments,
 )
-from martkit.streaming.sessions import keep_purchase_sessions, late_headers, purchase_sessions
+from martkit.streaming.returns import RETURN_WINDOWS, keep_seller_returns, seller_returns
+from martkit.streaming.sessions import (
+    keep_purchase_sessions,
+    late_headers,
+    overtaken_headers,
+    purchase_sessions,
+)
 from tests.small_shop import header
 from tests.support import arrow_table, rows_of
 
@@ -188,3 +196,58 @@ def test_alerts_equal_a_batch_run_however_long_payments_wait(
     receive_events(paid("last", 200), **options)
     assert unpaid_alerts(database).read().count() == len(expected) and alerted(database) == expected
     assert in_state(database) == ["last"]
+
+
+def test_every_header_of_a_delayed_file_is_counted_or_set_aside(database, receive_headers, crash):
+    receive_headers(sale(0, "A", day(100)))
+    mark = day(70) - timedelta(milliseconds=1)
+    with crash("cabeceras_rebasadas"):
+        receive_headers(
+            sale(1, "B", mark),
+            sale(2, "C", mark + TICK),
+            sale(3, "D", day(0), mark),
+            sale(4, "E", day(0), mark + TICK),
+        )
+    receive_headers.start().awaitTermination()
+    assert rows_of(purchase_sessions(database), "cliente") == [("A",), ("C",)]
+    assert rows_of(late_headers(database).read(), "cliente") == [("E",)]
+    assert rows_of(overtaken_headers(database).read(), "cliente") == [("B",), ("D",)]
+
+
+def test_a_delayed_payment_is_reported_and_still_prevents_its_alert(database, receive_events):
+    receive_events(announced(1, 0, 50), announced(2, 0, 50), paid(9, 30))
+    receive_events(paid(1, 10), announced(3, 29, 50), announced(4, 30, 50), paid(8, 60))
+    assert sorted(alerted(database)) == ["2", "4"]
+    assert rows_of(overtaken_events(database).read(), "documento") == [("1",), ("3",)]
+
+
+def test_sliding_windows_equal_a_batch_run_and_leave_the_state(spark, tmp_path, database, crash):
+    chance, monday = random.Random(4), datetime(2006, 10, 16)
+    edges = [monday + timedelta(days=n) - early * TICK for n in range(120) for early in (0, 1)]
+    sales = [
+        (str(n), chance.choice("FFN"), chance.choice(["01", "01", "02", None]), sold, sold + delay)
+        for n, sold in enumerate([datetime(1900, 1, 1), *chance.choices(edges, k=600)])
+        for delay in [timedelta(days=5) + chance.choice([-timedelta(days=5), 0 * TICK, TICK])]
+    ]
+    stream = read_stream(spark, str(tmp_path), "documento")
+    run = Run(tmp_path, "documento", lambda: keep_seller_returns(stream, database, late_days=5))
+    names = "documento", "tipodoc", "personal", "fecha", "fechacarga"
+    arrivals = [dict(zip(names, row)) for row in sorted(sales * 2, key=lambda row: row[4])]
+    run(*arrivals[:601])
+    with crash(RETURN_WINDOWS.late):
+        run(*arrivals[601:])
+    run.start().awaitTermination()
+
+    late = {row for row in sales if row[2] and row[4] - row[3] > timedelta(days=5)}
+    documents, returns = Counter(), Counter()
+    for _, kind, seller, sold, _ in (row for row in sales if row[2] and row not in late):
+        for back in range(4):
+            first = sold.date() - timedelta(days=sold.weekday(), weeks=back)
+            documents[seller, first, first + timedelta(days=27)] += 1
+            returns[seller, first, first + timedelta(days=27)] += kind == "N"
+    windows = seller_returns(database)
+    expected = sorted((*window, n, returns[window]) for window, n in documents.items())
+    assert rows_of(windows.drop("abierta")) == expected
+    assert 0 < windows.where("abierta").count() <= 2 * 5
+    assert RETURN_WINDOWS.late_headers(database).read().count() == len(late)
+    assert not RETURN_WINDOWS.overtaken_headers(database).is_loaded()
