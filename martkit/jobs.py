@@ -7,7 +7,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.mart import audit, buyers, facts, increments, ingestion, loads, staging
+from martkit.mart import audit, buyers, facts, increments, ingestion, loads, repairs, staging
 from martkit.models import baskets, demand, recommendations, risk, segments
 from martkit.pharmacy import completion, dataset, populate
 from martkit.plans import (
@@ -21,7 +21,7 @@ from martkit.plans import (
     service,
     summaries,
 )
-from martkit.streaming import alerts, dimensions, lines, sessions, totals
+from martkit.streaming import alerts, dimensions, lines, returns, sessions, totals
 
 _MODULES = (
     *(sales, summaries, customers, service, receivables, purchasing, inventory),
@@ -50,6 +50,8 @@ UPKEEP: dict[str, Callable[..., DataFrame]] = {
     function.__name__: function
     for function in (
         ingestion.ingest_delivery,
+        repairs.diagnose_quarantine,
+        repairs.repair_quarantine,
         buyers.count_buyers,
         completion.fill_table,
         completion.complete_pharmacy,
@@ -67,6 +69,7 @@ STREAMS: dict[str, Callable[..., StreamingQuery]] = {
         totals.keep_weekday_sales,
         totals.keep_service_levels,
         sessions.keep_purchase_sessions,
+        returns.keep_seller_returns,
         alerts.alert_unpaid_instalments,
     )
 }
