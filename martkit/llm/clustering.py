@@ -24,6 +24,7 @@ from martkit.sources.scratch import LatestPass
 MAX_CLUSTERS = 4096
 
 _COMPONENTS = pa.list_(pa.int64())
+_ASSIGNMENTS = "vec_id long, cluster int, distance long, n_measured int"
 
 
 class Clustering(NamedTuple):
@@ -53,7 +54,8 @@ def cluster_embeddings(
     The centroids start as the vectors with the smallest SHA-256 of ``<seed>:<vec_id>``, in that
     order; fewer vectors than ``n_clusters`` give fewer centroids. A round assigns every vector to
     the nearest centroid, the smaller number in a tie, and moves each centroid that has vectors to
-    the floor of their mean. After the last round the vectors are assigned once more.
+    the floor of their mean. Once a round moves nothing, the others are skipped, as they would
+    change nothing either. After the last round the vectors are assigned once more.
 
     Rows without a ``vec_id`` are left out, and so are embeddings that are null, do not have exactly
     ``dimensions`` components, or have a null or non-finite one. Repeated rows each count. Other
@@ -66,9 +68,10 @@ def cluster_embeddings(
     points = stored.store(_scaled(embeddings, dimensions, scale))
     centroids = _seeds(points, n_clusters, seed).reshape(-1, dimensions)
     for _ in range(rounds if len(centroids) else 0):
-        centroids = _moved(points, centroids)
-    schema = "vec_id long, cluster int, distance long, n_measured int"
-    assignments = store(map_partitions(points, partial(_assign, centroids), schema))
+        before, centroids = centroids, _moved(points, centroids)
+        if np.array_equal(before, centroids):
+            break
+    assignments = store(map_partitions(points, partial(_assign, centroids), _ASSIGNMENTS))
     stored.free()
 
     numbers = np.arange(len(centroids), dtype=np.int32)
@@ -80,6 +83,23 @@ def cluster_embeddings(
     return Clustering(assignments, store(clusters.fillna(0)))
 
 
+def assign_to_clusters(
+    embeddings: DataFrame, clusters: DataFrame, *, scale: int = 256
+) -> DataFrame:
+    """Give further vectors their ``assignments`` among the ``clusters`` of an earlier clustering.
+
+    It is one scan without a shuffle, and moves no centroid. ``scale`` must be that clustering's,
+    and rows are left out or refused as they were there. The clusters must all be given.
+    """
+    listed = clusters.select("cluster", "centroid").orderBy("cluster")
+    numbers, components = listed.limit(MAX_CLUSTERS + 1).toArrow().to_pydict().values()
+    if not 1 <= len(numbers) <= MAX_CLUSTERS or numbers != list(range(len(numbers))):
+        raise ValueError(f"need 1 to {MAX_CLUSTERS} clusters, numbered from 0 without a gap")
+    centroids = np.array(components, np.int64)
+    points = _scaled(embeddings, centroids.shape[1], scale)
+    return map_partitions(points, partial(_assign, centroids), _ASSIGNMENTS)
+
+
 def _scaled(embeddings: DataFrame, dimensions: int, scale: int) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from martkit.expected import expected_sql
-from martkit.llm.clustering import cluster_embeddings
+from martkit.llm.clustering import assign_to_clusters, cluster_embeddings
 from martkit.llm.orchard import OrchardIndex
 from martkit.llm.queries import embedding_clusters
 from tests.llm.corpora import frame
@@ -81,6 +81,23 @@ def test_clusters_equal_plain_k_means(spark, many_partitions, n_clusters, rounds
     ]
 
 
+def test_settled_centroids_end_the_rounds_and_place_further_vectors(spark):
+    rows = [(n, [n % 3 * 5.0, n % 2 / 8]) for n in range(30)]
+    found = cluster_embeddings(
+        frame(spark, rows, EMBEDDINGS), dimensions=2, n_clusters=3, rounds=10**9
+    )
+    expected, centroids = plain_clusters(rows, 3, 50)
+    assert rows_of(found.assignments, "vec_id", "cluster", "distance") == expected
+
+    further = np.random.default_rng(2).integers(-8, 48, (60, 2)) / 4
+    apart = all_distances(256 * further, np.array([centroid for _, centroid in centroids]))
+    embeddings = frame(spark, [*enumerate(further.tolist()), (99, [1.0]), (98, None)], EMBEDDINGS)
+    placed = assign_to_clusters(embeddings, found.clusters).drop("n_measured")
+    assert rows_of(placed) == list(zip(range(60), apart.argmin(axis=1), apart.min(axis=1)))
+    with pytest.raises(ValueError, match="without a gap"):
+        assign_to_clusters(embeddings, found.clusters.where("cluster <> 1"))
+
+
 def test_components_beyond_exact_arithmetic_are_refused(spark):
     embeddings = frame(spark, [(1, [5e6]), (2, [-5e6]), (3, [1e30])], EMBEDDINGS)
     with pytest.raises(Exception, match="vector 3 is too large"):
