@@ -9,7 +9,7 @@ millions is spread over tasks, and a union is a plain ``bit_or`` that aggregates
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.bits import bit_of, word_of
@@ -108,6 +108,34 @@ class BuyersCube:
             words = _united(words.withColumn(column, F.explode(values)), CELL)
         return _counts(words, CELL).withColumnRenamed("trimestre", "periodo")
 
+    def retention(self, by: Sequence[str] = ()) -> DataFrame:
+        """Split each quarter's ``clientes``, in all or ``by`` brand or city, by their past there.
+
+        ``nuevos`` had never bought, ``retenidos`` bought in the quarter just before, and
+        ``recuperados`` only earlier than that. These are differences and intersections of bitmaps,
+        taken word by word, so a task follows no more than a row per quarter at a time.
+        """
+        year, nth = (F.substring_index("trimestre", "-T", side).cast("int") for side in (1, -1))
+        quarters = Window.partitionBy(*by, "palabra").orderBy(4 * year + nth)
+        last, ever = (
+            F.zeroifnull(F.bit_or("bits").over(quarters.rangeBetween(first, -1)))
+            for first in (-1, Window.unboundedPreceding)
+        )
+        bits, returning = F.col("bits"), F.col("bits").bitwiseAND(F.col("ever"))
+        retained = bits.bitwiseAND(F.col("last"))
+        sets = {
+            "clientes": bits,
+            "nuevos": bits.bitwiseXOR(returning),
+            "retenidos": retained,
+            "recuperados": returning.bitwiseXOR(retained),
+        }
+        return (
+            _united(self.summary.read(), [*by, "trimestre"])
+            .withColumns({"last": last, "ever": ever})
+            .groupBy(*by, "trimestre")
+            .agg(*(F.sum(F.bit_count(members)).alias(name) for name, members in sets.items()))
+        )
+
     def _number(self, buyers: DataFrame) -> None:
         """Neighbours in a city get neighbouring bits, which keeps that city's words full."""
         start = next_key(self._buyers, "numero")
@@ -148,6 +176,22 @@ def load_buyers_cube(
     return cube.all_levels()
 
 
+def buyer_retention(
+    spark: SparkSession,
+    source: Source,
+    *,
+    location: str | None = None,
+    by: Sequence[str] = ("marca",),
+) -> DataFrame:
+    """Count each brand's new, retained and won-back buyers per quarter, exactly.
+
+    The sales that the stored summary lacks are added to it first; the counts are its ``retention``.
+    """
+    cube = BuyersCube(Database.open(spark, location, "mart"))
+    cube.add(source)
+    return cube.retention(by)
+
+
 def count_buyers(
     spark: SparkSession,
     location: str,

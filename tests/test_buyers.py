@@ -1,5 +1,6 @@
 """The stored bitmaps count buyers as a scan of all lines does, however they were loaded."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -49,3 +50,21 @@ def test_stopped_overlapping_and_repeated_loads_count_nothing_twice(
     assert rows_of(cube.buyers(by=["marca"])) == [("M1", 3, 5), ("M2", 2, 4)]
     assert rows_of(cube.buyers()) == [(3, 9)]
     assert files < set(Path(location, "cubo_compradores").rglob("*.parquet"))
+
+
+def test_retention_equals_plain_sets_across_years_gaps_and_loads(spark, location):
+    chance, cube = random.Random(5), BuyersCube(Database(spark, location))
+    labels = {n: f"{n // 4}-T{n % 4 + 1}" for n in (7600, 8026, 8027, 8028, 8030, 8031)}
+    bought = {n: set(chance.choices(range(200), k=90)) for n in labels}
+    words = [
+        (chance.choice("AB"), "1", labels[n], buyer // 63, 1 << buyer % 63, 1)
+        for n, buyers in bought.items()
+        for buyer in [*buyers] * 2
+    ]
+    cube.summary.append(spark.createDataFrame(words, cube.summary.schema))
+    expected, ever = [], set()
+    for n, now in bought.items():
+        last = bought.get(n - 1, set())
+        expected.append((labels[n], *map(len, (now, now - ever, now & last, now & ever - last))))
+        ever |= now
+    assert rows_of(cube.retention()) == expected
