@@ -97,11 +97,13 @@ def medicine_supply_gaps(
         spark, source, "medicamentos", "lotes", "ordenes_compra", "detalle_ordenes_compra"
     )
     medicine, units = ["medicamento_id"], F.col("cantidad_solicitada")
-    needed, usable = Period(F.lit(since), F.lit(until)), Period("fecha_ingreso", "fecha_vencimiento")
+    needed = Period(F.lit(since), F.lit(until))
+    usable = Period("fecha_ingreso", "fecha_vencimiento")
     gaps = materialize(subtract_periods(medicines, needed, lots, usable, medicine))
     standing = orders.where(~F.col("estado").eqNullSafe(CANCELLED))
     ordered = lines.where(units > 0).join(standing, "orden_id")
-    gap, awaited = Period("first_day", "last_day"), Period("fecha_emision", "fecha_entrega_esperada")
+    gap = Period("first_day", "last_day")
+    awaited = Period("fecha_emision", "fecha_entrega_esperada")
     return overlap_totals(gaps, gap, ordered, medicine, unidades_pedidas=(awaited, units)).select(
         *medicine,
         F.col("first_day").alias("desde"),

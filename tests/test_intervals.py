@@ -139,7 +139,8 @@ def test_merged_periods_equal_a_walk_over_the_calendar(spark, many_partitions):
     for key, first, last, days in plain_stretches(lambda key, day: holding(rows, key, day)):
         held = [holding(rows, key, day) for day in days]
         loads = [sum(row[1] or 0 for row in some.values()) for some in held]
-        expected.append((key, first, last, len(set().union(*held)), max(map(len, held)), max(loads)))
+        peaks = max(map(len, held)), max(loads)
+        expected.append((key, first, last, len(set().union(*held)), *peaks))
     frame, period = spark.createDataFrame(rows, LOADS), Period("first", "last")
     assert rows_of(merge_periods(frame, period, ["key"], n=F.lit(1), load="load")) == expected
 

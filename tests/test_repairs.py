@@ -63,7 +63,7 @@ def test_causes_and_repairs_equal_a_plain_reading(spark, tmp_path, location, fil
     deliver_instalments(tmp_path, file_format, records)
     ingest_delivery(spark, str(tmp_path), location, **layout)
 
-    misfits = {name: Counter(r[name] for r in records if r[name] not in SOUND[name]) for name in SOUND}
+    misfits = {n: Counter(r[n] for r in records if r[n] not in SOUND[n]) for n in SOUND}
     assert rows_of(diagnose_quarantine(spark, location, **layout)) == [
         ("cronograma", "estructura", None, 1, None),
         *(
