@@ -20,6 +20,7 @@ from martkit.sources.folders import Folder
 from martkit.sources.inputs import Source, read_table
 from martkit.sources.schemas import SALES_SCHEMAS, TEXT, schema_of
 from martkit.sources.scratch import materialize
+from martkit.sources.split_csv import SplitCsv
 from martkit.sources.tables import Database, Table
 from martkit.streaming.running import start_batches
 
@@ -35,20 +36,23 @@ def ingest_delivery(
     encoding: str = "UTF-8",
     separator: str = ",",
     line_end: str = "\n",
+    split_files: bool = False,
 ) -> DataFrame:
     """Load a delivery of CSV or JSON files into the sales database, setting damaged records aside.
 
     Files are remembered by path and must not change once they are there. So loading a delivery
     again, also after a stop, takes only the files that are new. A table without a subfolder gets
     no rows. ``FileFormat`` describes the files; the result is the database's ``ingestion_report``.
+    Pass ``split_files`` for a few huge CSV files, so that ``SplitCsv`` spreads each over tasks.
     """
     folder = Folder(spark, delivery)
     names = [name for name in SALES_SCHEMAS if (folder / name).exists()]
     if not names:
         raise FileNotFoundError(f"{folder.uri} has no folder named like a sales table")
-    database = Database(spark, location)
     layout = FileFormat(file_format, encoding, separator, line_end)
-    concurrently(spark, partial(_ingest_table, database, folder, layout), names)
+    reader = SplitCsv(layout) if split_files else layout
+    database = Database(spark, location)
+    concurrently(spark, partial(_ingest_table, database, folder, reader), names)
     return ingestion_report(database)
 
 
@@ -100,16 +104,22 @@ def quarantine_of(database: Database, name: str) -> Table:
     return database.table(f"{name}_cuarentena", QUARANTINE_SCHEMA)
 
 
-def _ingest_table(database: Database, delivery: Folder, layout: FileFormat, name: str) -> None:
+def _ingest_table(
+    database: Database, delivery: Folder, reader: FileFormat | SplitCsv, name: str
+) -> None:
     table, quarantine = database.table(name, SALES_SCHEMAS[name]), quarantine_of(database, name)
-    origin = {"tabla": F.lit(name), "archivo": F.col("_metadata.file_path")}
-    is_sound = F.col(DAMAGED).isNull()
+    is_sound, as_lines = F.col(DAMAGED).isNull(), isinstance(reader, SplitCsv)
 
     def sort_out(batch: DataFrame, tag: str) -> None:
-        records = materialize(batch)
+        parsed = reader.records(batch, table.schema) if as_lines else batch
+        records = materialize(parsed.withColumn("tabla", F.lit(name)))
         table.append(records.where(is_sound).select(*table.schema.names), tag=tag)
         quarantine.append(records.where(~is_sound).select(*QUARANTINE_SCHEMA.names), tag=tag)
 
-    records = layout.read_stream(database.spark, (delivery / name).uri, table.schema)
+    if as_lines:
+        arrivals = reader.stream_lines(database.spark, (delivery / name).uri)
+    else:
+        arrivals = reader.read_stream(database.spark, (delivery / name).uri, table.schema)
+        arrivals = arrivals.withColumn("archivo", F.col("_metadata.file_path"))
     job = f"ingest_{name}_{blake2b(delivery.uri.encode(), digest_size=8).hexdigest()}"
-    start_batches(records.withColumns(origin), sort_out, database, job, None).awaitTermination()
+    start_batches(arrivals, sort_out, database, job, None).awaitTermination()
