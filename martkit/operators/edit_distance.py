@@ -38,26 +38,70 @@ def similar_texts(rows: DataFrame, column: str, max_distance: int) -> DataFrame:
     )
 
 
+def matching_texts(left: DataFrame, right: DataFrame, column: str, max_distance: int) -> DataFrame:
+    """Like ``similar_texts``, with ``one`` from the left and ``other`` from the right.
+
+    Equal values match too. Values of the same side are never paired, so a small delivery is looked
+    up in a large register without the cost of the register's own pairs.
+    """
+    distance = F.levenshtein("one", "other", max_distance)
+    pairs = candidate_matches(left, right, column, max_distance).withColumn("distance", distance)
+    return pairs.where(F.col("distance") >= 0).distinct()
+
+
 def candidate_pairs(rows: DataFrame, column: str, max_distance: int) -> DataFrame:
     """The pairs of ``text`` and ``partner`` that pass the filter, some of them several times."""
+    roles = {"key": F.lit(0), "seeking": F.lit(True), "sought": F.col("excess") == 0}
+    found = _filtered(_searches(rows, column, max_distance).withColumns(roles), max_distance)
+    in_order = (F.col("excess") > 0) | (F.col("text") > F.col("partner"))
+    return found.where(in_order).select("text", "partner")
+
+
+def candidate_matches(
+    left: DataFrame, right: DataFrame, column: str, max_distance: int
+) -> DataFrame:
+    """The pairs of a left ``one`` and a right ``other`` that pass the filter, some repeatedly."""
+    ours, theirs = (_searches(rows, column, max_distance) for rows in (left, right))
+    as_it_is = F.col("excess") == 0
+
+    def role(searches: DataFrame, left_seeks: bool, seeking: bool) -> DataFrame:
+        flags = {"left_seeks": left_seeks, "seeking": seeking, "sought": not seeking}
+        columns = {name: F.lit(flag) for name, flag in flags.items()}
+        return searches.withColumns(columns | {"key": F.lit(int(left_seeks))})
+
+    # The longer text seeks the shorter, and at equal lengths the left one seeks.
+    searches = [
+        *(role(ours, True, True), role(theirs.where(as_it_is), True, False)),
+        *(role(theirs.where(~as_it_is), False, True), role(ours.where(as_it_is), False, False)),
+    ]
+    left_seeks, text, partner = F.col("left_seeks"), F.col("text"), F.col("partner")
+    return _filtered(stack(searches), max_distance).select(
+        F.when(left_seeks, text).otherwise(partner).alias("one"),
+        F.when(left_seeks, partner).otherwise(text).alias("other"),
+    )
+
+
+def _searches(rows: DataFrame, column: str, max_distance: int) -> DataFrame:
+    """Each distinct ``text``, once for every ``excess`` by which a partner could be shorter."""
     if max_distance < 0:
         raise ValueError("a distance is not negative")
     texts = rows.select(F.col(column).alias("text")).dropna().distinct()
-    # Each text looks for partners that are shorter by ``excess``. As it is, it is also looked for.
     excess = F.explode(F.sequence(F.lit(0), F.least(F.length("text"), F.lit(max_distance))))
-    searches = texts.withColumn("excess", excess).withColumns(
-        {"rest": F.col("text"), "key": F.lit(0).cast("bigint"), "sought": F.col("excess") == 0}
-    )
+    return texts.select("text", excess.alias("excess"), F.col("text").alias("rest"))
+
+
+def _filtered(searches: DataFrame, max_distance: int) -> DataFrame:
+    """Give the ``seeking`` rows each ``sought`` text under one of their keys, as ``partner``."""
     settled = []
     for narrowings_left in range(NARROWINGS, -1, -1):
         segments = _without_a_segment(searches, max_distance)
         counts = F.count_if("sought").alias("n"), F.count("*").alias("all")
-        sizes = segments.groupBy("key").agg(*counts)
+        sizes = segments.groupBy("key").agg(*counts, F.bool_or("seeking").alias("wanted"))
         crowded = (F.col("n") > CROWD) & (F.length("rest") - F.col("excess") > max_distance)
         shared = materialize(
-            segments.join(splittable(sizes.where("n > 0 AND all > 1")), "key")
+            segments.join(splittable(sizes.where("wanted AND n > 0 AND all > 1")), "key")
             .withColumn("crowded", crowded & F.lit(narrowings_left > 0))
-            .drop("n", "all")
+            .drop("n", "all", "wanted")
         )
         settled.append(shared.where(~F.col("crowded")))
         searches = shared.where("crowded")
@@ -65,8 +109,7 @@ def candidate_pairs(rows: DataFrame, column: str, max_distance: int) -> DataFram
             break
     found = stack(settled)
     partners = found.where("sought").select("key", F.col("text").alias("partner"))
-    in_order = (F.col("excess") > 0) | (F.col("text") > F.col("partner"))
-    return found.join(partners, "key").where(in_order).select("text", "partner")
+    return found.where("seeking").join(partners, "key")
 
 
 def _without_a_segment(searches: DataFrame, max_distance: int) -> DataFrame:
@@ -93,9 +136,9 @@ def _without_a_segment(searches: DataFrame, max_distance: int) -> DataFrame:
     return (
         searches.select("*", F.inline(F.array(*by_excess)[F.col("excess")]))
         .where((start >= 0) & (end <= F.length("rest")))
+        .where(F.col("seeking") | (shift == 0))
         .select(
-            "text",
-            "excess",
+            *searches.drop("rest", "key", "sought").columns,
             F.concat(F.left("rest", start), F.substr("rest", end + 1)).alias("rest"),
             F.xxhash64("key", length, segment, stretch).alias("key"),
             (F.col("sought") & (shift == 0)).alias("sought"),

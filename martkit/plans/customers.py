@@ -1,13 +1,15 @@
 """Reports on customers, whose table holds a new version for every change."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.dates import days_between
+from martkit.functions.dates import days_between, midnight
 from martkit.functions.grades import rating_category
 from martkit.functions.text import comparable_text, tidy_code
 from martkit.operators.components import connected_components
-from martkit.operators.edit_distance import similar_texts
+from martkit.operators.edit_distance import matching_texts, similar_texts
 from martkit.operators.grouping import splittable
 from martkit.operators.intervals import Period, overlap_join
 from martkit.operators.ordered import OrderedGroups, count_before, max_before, min_after
@@ -179,3 +181,36 @@ def match_misspelt_customers(
         .groupBy(*pair, "distancia")
         .agg((F.count("both") > 0).alias("mismo_ruc"))
     )
+
+
+def match_new_customers(
+    spark: SparkSession, source: Source, *, since: date = date(2009, 1, 1), max_distance: int = 2
+) -> DataFrame:
+    """Find for each newly registered customer the known one with the most similar name.
+
+    A customer is new if their first version arrived on or after ``since``. Names compare as in
+    ``match_misspelt_customers``. ``idcliente_conocido`` is the earlier customer at the least
+    ``distancia``, the smallest code in a tie; both are null if none is within ``max_distance``.
+    A known name stands for its smallest code, so namesakes are never paired, however many they are.
+    """
+    versions = read_table(spark, source, "cliente").select(
+        tidy_code("cliente").alias("idcliente"),
+        comparable_text("nombre").alias("name"),
+        (F.col("fechacarga") >= midnight(since)).alias("is_new"),
+    ).dropna(subset="idcliente")
+    codes = materialize(versions.groupBy("idcliente").agg(F.bool_and("is_new").alias("is_new")))
+    names = materialize(versions.drop("is_new").dropna().distinct().join(codes, "idcliente"))
+    new = names.where("is_new")
+    known = names.where("NOT is_new").groupBy("name").agg(F.min("idcliente").alias("code"))
+    closest = (
+        matching_texts(new, known, "name", max_distance)
+        .join(splittable(known).toDF("other", "code"), "other")
+        .groupBy(F.col("one").alias("name"))
+        .agg(F.min(F.struct("distance", "code")).alias("match"))
+    )
+    best = new.join(splittable(closest), "name").groupBy("idcliente").agg(F.min("match"))
+    return codes.where("is_new").join(best.toDF("idcliente", "match"), "idcliente", "left").select(
+        "idcliente",
+        F.col("match.code").alias("idcliente_conocido"),
+        F.col("match.distance").alias("distancia"),
+    )
