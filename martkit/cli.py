@@ -63,6 +63,7 @@ _ARGUMENTS = {
     "folder": ("folder to write to", lambda spark, folder: folder),
     "location": ("folder of the database", lambda spark, folder: folder),
     "table": ("name of the table", lambda spark, name: name),
+    "day": ("date, as YYYY-MM-DD", lambda spark, day: date.fromisoformat(day)),
     "size": ("number of rows", lambda spark, size: int(size)),
 }
 

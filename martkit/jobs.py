@@ -7,7 +7,17 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.mart import audit, buyers, facts, increments, ingestion, loads, repairs, staging
+from martkit.mart import (
+    audit,
+    buyers,
+    changes,
+    facts,
+    increments,
+    ingestion,
+    loads,
+    repairs,
+    staging,
+)
 from martkit.models import baskets, demand, recommendations, risk, segments
 from martkit.pharmacy import completion, dataset, populate
 from martkit.plans import (
@@ -45,13 +55,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if not name.startswith("_") and _is_job(function, module)
 }
 
-# Jobs that work on a stored database, and take its location in place of a source.
+# Jobs that work on a stored database, and need its location.
 UPKEEP: dict[str, Callable[..., DataFrame]] = {
     function.__name__: function
     for function in (
         ingestion.ingest_delivery,
         repairs.diagnose_quarantine,
         repairs.repair_quarantine,
+        changes.capture_snapshot,
         buyers.count_buyers,
         completion.fill_table,
         completion.complete_pharmacy,

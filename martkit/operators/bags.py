@@ -23,6 +23,9 @@ FILTER_WORDS = 1 << 21
 # A digest adds up row hashes in three pieces of 21 bits, which no count of rows can overflow.
 _PIECE_BITS = 21
 
+# A row is repeated in runs of at most this many copies, so that no array holds all of them.
+_RUN = 10_000
+
 
 @dataclass(frozen=True)
 class BagComparison:
@@ -51,31 +54,8 @@ class BagComparison:
         rows. Buckets in which a number may repeat then count as suspect too, so that the caller can
         settle the versions of a row among the ``suspect_rows`` alone.
         """
-        check_schema(right.select(*left.columns).schema, left.schema, "the right side")
         bucket = F.xxhash64(*by)
-        # The hash skips nulls, so their places are hashed too.
-        content = F.xxhash64(*left.columns, *map(F.isnull, left.columns))
-        pieces = [F.shiftright(content, n * _PIECE_BITS) % 2**_PIECE_BITS for n in range(3)]
-        names = [f"_sum_{n}" for n in range(4)]
-
-        def digested(rows: DataFrame, sign: int, number: Column) -> DataFrame:
-            signed = [(sign * each).alias(name) for each, name in zip([F.lit(1), *pieces], names)]
-            return rows.select(bucket.alias("_bucket"), bit_of(number).alias("_number"), *signed)
-
-        no_number = F.lit(None).cast("int")
-        suspects = (
-            digested(left, 1, no_number)
-            .unionByName(digested(right, -1, F.col(serial) if serial else no_number))
-            .groupBy("_bucket")
-            .agg(
-                any_of(F.sum(name) != 0 for name in names).alias("differs"),
-                (F.bit_count(F.bit_or("_number")) < F.count("_number")).alias("repeats"),
-            )
-            .where(F.col("differs") | F.col("repeats"))
-        )
-        word, bits = _place_in_filter(F.col("_bucket"))
-        words = suspects.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        return cls(left, right, bucket, materialize(words))
+        return cls(left, right, bucket, _suspect_filter(left, right, bucket, serial=serial))
 
     def suspect_rows(self) -> tuple[DataFrame, DataFrame]:
         """Both sides without nearly all of their equal buckets. Buckets stay whole."""
@@ -115,6 +95,68 @@ def count_differences(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
+def corrections(
+    rows: DataFrame, ledger: DataFrame, by: Sequence[ColumnOrName], times: str
+) -> DataFrame:
+    """The entries that a ledger lacks for adding up to the bag ``rows``, one per differing row.
+
+    An entry is a row with a signed count in the column ``times``. Digests are sums, so entries that
+    cancel out leave no trace in them: a bucket that changed long ago is not compared again.
+    """
+    bucket, count = F.xxhash64(*by), F.col(times)
+    suspects = _suspect_filter(rows, ledger, bucket, times=count)
+    wanted, entered = BagComparison(rows, ledger, bucket, suspects).suspect_rows()
+    return (
+        wanted.withColumn(times, F.lit(1))
+        .unionByName(entered.select(*rows.columns, (-count).alias(times)))
+        .groupBy(*rows.columns)
+        .agg(F.sum(count).alias(times))
+        .where(count != 0)
+    )
+
+
+def repeat_rows(counted: DataFrame, times: str) -> DataFrame:
+    """Each row, without the column ``times``, as often as that says; never if it is below 1."""
+    runs = F.explode(F.sequence(F.col(times), F.lit(1), F.lit(-_RUN)))
+    copies = F.explode(F.array_repeat(F.lit(True), F.least(times, F.lit(_RUN)).cast("int")))
+    present = counted.where(F.col(times) > 0)
+    return present.withColumn(times, runs).withColumn(times, copies).drop(times)
+
+
+def _suspect_filter(
+    left: DataFrame,
+    right: DataFrame,
+    bucket: Column,
+    *,
+    serial: str | None = None,
+    times: Column | int = 1,
+) -> DataFrame:
+    """The Bloom filter of the differing buckets, where a row of ``right`` counts ``times``."""
+    check_schema(right.select(*left.columns).schema, left.schema, "the right side")
+    # The hash skips nulls, so their places are hashed too.
+    content = F.xxhash64(*left.columns, *map(F.isnull, left.columns))
+    pieces = [F.shiftright(content, n * _PIECE_BITS) % 2**_PIECE_BITS for n in range(3)]
+    names = [f"_sum_{n}" for n in range(4)]
+
+    def digested(rows: DataFrame, weight: Column | int, number: Column) -> DataFrame:
+        signed = [(weight * each).alias(name) for each, name in zip([F.lit(1), *pieces], names)]
+        return rows.select(bucket.alias("_bucket"), bit_of(number).alias("_number"), *signed)
+
+    no_number = F.lit(None).cast("int")
+    suspects = (
+        digested(left, 1, no_number)
+        .unionByName(digested(right, -times, F.col(serial) if serial else no_number))
+        .groupBy("_bucket")
+        .agg(
+            any_of(F.sum(name) != 0 for name in names).alias("differs"),
+            (F.bit_count(F.bit_or("_number")) < F.count("_number")).alias("repeats"),
+        )
+        .where(F.col("differs") | F.col("repeats"))
+    )
+    word, bits = _place_in_filter(F.col("_bucket"))
+    return materialize(suspects.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+
+
 def _place_in_filter(bucket: Column) -> tuple[Column, Column]:
     first, second, third = (bit_of(F.shiftright(bucket, shift)) for shift in (40, 46, 52))
     return bucket.bitwiseAND(FILTER_WORDS - 1), first.bitwiseOR(second).bitwiseOR(third)
