@@ -26,6 +26,7 @@ from martkit.streaming.sessions import (
     late_headers,
     overtaken_headers,
     purchase_sessions,
+    settled_sessions,
 )
 from tests.small_shop import header
 from tests.support import arrow_table, rows_of
@@ -251,3 +252,19 @@ def test_sliding_windows_equal_a_batch_run_and_leave_the_state(spark, tmp_path,
     assert 0 < windows.where("abierta").count() <= 2 * 5
     assert RETURN_WINDOWS.late_headers(database).read().count() == len(late)
     assert not RETURN_WINDOWS.overtaken_headers(database).is_loaded()
+
+
+def test_settling_works_late_and_overtaken_headers_into_the_sessions(database, receive_headers):
+    assert settled_sessions(database).isEmpty()
+    first, bridge = sale(1, "A", day(0)), sale(3, "A", day(7), day(100))
+    receive_headers(first, sale(2, "A", day(14)))
+    receive_headers(bridge, sale(4, "B", day(200)))
+    receive_headers(sale(5, "B", day(201)))
+    # A delayed file, with copies of a timely and a late header and with two new ones.
+    receive_headers(first, bridge, *[sale(6, "A", day(21))] * 2, sale(7, "A", day(28) + TICK))
+    assert purchase_sessions(database).where("cliente = 'A'").count() == 2
+    assert rows_of(settled_sessions(database)) == [
+        ("A", day(0), day(21), 3, 1, 2),
+        ("A", day(28) + TICK, day(28) + TICK, 0, 0, 1),
+        ("B", day(200), day(201), 2, 0, 0),
+    ]
