@@ -15,8 +15,9 @@ from martkit.functions.dates import add_years
 from martkit.functions.draws import Draws
 from martkit.functions.money import to_cents
 from martkit.functions.text import first_word
+from martkit.operators.alias import AliasTable
 from martkit.operators.ordered import first_rows, number_rows
-from martkit.operators.sampling import Pool, draw_unique_pairs, numbered_range
+from martkit.operators.sampling import Pool, draw_distinct_pairs, draw_unique_pairs, numbered_range
 from martkit.pharmacy import vocabulary as words
 from martkit.pharmacy.names import company_name, delivery_note, person_name
 from martkit.pharmacy.schemas import SCHEMAS, id_column
@@ -111,10 +112,15 @@ class PharmacyGenerator:
             estado=draws.choice("state", words.ORDER_STATES),
         )
 
-    def order_lines(self, orders: DataFrame, medicines: DataFrame, n: int) -> DataFrame:
-        """Order lines within 10% of the medicine's last cost; subtotals use the unrounded cost."""
+    def order_lines(
+        self, orders: DataFrame, medicines: DataFrame, n: int, *, weight: str | None = None
+    ) -> DataFrame:
+        """Order lines within 10% of the medicine's last cost; subtotals use the unrounded cost.
+
+        With a ``weight``, medicines are drawn in proportion to the positive values of that column.
+        """
         table = self._table("detalle_ordenes_compra")
-        catalog = self._pool(medicines, "medicamento_id", "costo_unitario_ultima_compra")
+        catalog = self._catalog(medicines, weight, "costo_unitario_ultima_compra")
         quantity = table.draws.integer("quantity", 10, 500).cast("int")
         factor = table.draws.decimal("factor", "0.9", "1.1", places=6)
         cost = F.col("costo_unitario_ultima_compra") * factor
@@ -175,17 +181,25 @@ class PharmacyGenerator:
             estado=table.draws.weighted_choice("state", words.LOT_STATES),
         )
 
-    def stock(self, lots: DataFrame, organizations: DataFrame, attempts: int) -> DataFrame:
-        """Unique pairs of an available lot and a unit, each holding up to the lot's quantity."""
+    def stock(
+        self, lots: DataFrame, organizations: DataFrame, attempts: int, *, exact: bool = False
+    ) -> DataFrame:
+        """Unique pairs of an available lot and a unit, each holding up to the lot's quantity.
+
+        An attempt that repeats a pair is lost. With ``exact`` none does until all pairs are taken,
+        and the pairs need no sort or removal of repeats.
+        """
         table = self._table("stock")
         available = lots.where(F.col("estado") == words.AVAILABLE)
-        pairs = draw_unique_pairs(
-            numbered_range(self.spark, "attempt", attempts),
-            Draws(self.seed, "stock", "attempt"),
-            Pool.numbered(available.select("lote_id", "cantidad_inicial"), "lote_id"),
-            self._pool(organizations, "organizacion_id"),
-            table.id,
-        )
+        held = Pool.numbered(available.select("lote_id", "cantidad_inicial"), "lote_id")
+        units = self._pool(organizations, "organizacion_id")
+        if exact:
+            n = min(attempts, held.size * units.size)
+            pairs = draw_distinct_pairs(held, units, table.id, n, table.draws)
+        else:
+            tries = numbered_range(self.spark, "attempt", attempts)
+            draws = Draws(self.seed, "stock", "attempt")
+            pairs = draw_unique_pairs(tries, draws, held, units, table.id)
         on_hand = table.draws.integer("quantity", 0, F.col("cantidad_inicial"))
         return table.fill(pairs, cantidad_actual=on_hand)
 
@@ -201,11 +215,11 @@ class PharmacyGenerator:
         )
 
     def prescription_lines(
-        self, prescriptions: DataFrame, medicines: DataFrame, n: int
+        self, prescriptions: DataFrame, medicines: DataFrame, n: int, *, weight: str | None = None
     ) -> DataFrame:
-        """Prescription lines: a medicine, a quantity and a dosage."""
+        """Lines with a medicine, a quantity and a dosage; ``weight`` is as in ``order_lines``."""
         table = self._table("detalle_recetas")
-        parents = self._pool(prescriptions, "receta_id"), self._pool(medicines, "medicamento_id")
+        parents = self._pool(prescriptions, "receta_id"), self._catalog(medicines, weight)
         return table.fill(
             table.with_parents(table.ids(n), *parents),
             cantidad=table.draws.integer("quantity", 1, 30),
@@ -283,6 +297,14 @@ class PharmacyGenerator:
         columns = parents.select(key, *carried)
         return Pool.counted(columns, key) if self.numbered_parents else Pool.of(columns, key)
 
+    def _catalog(
+        self, medicines: DataFrame, weight: str | None, *carried: str
+    ) -> Pool | AliasTable:
+        if weight is None:
+            return self._pool(medicines, "medicamento_id", *carried)
+        columns = dict.fromkeys(["medicamento_id", *carried, weight])
+        return AliasTable.of(medicines.select(*columns), "medicamento_id", weight)
+
     def _years_on(self, years: int) -> date:
         return add_years(self.as_of, years)
 

@@ -7,6 +7,7 @@ the shared folder. The same ``seed`` and ``as_of`` date give the same rows on an
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martkit.pharmacy.dataset import Sizes, fill_pharmacy, open_pharmacy, store
 from martkit.pharmacy.generator import DEFAULT_AS_OF, DEFAULT_SEED, PharmacyGenerator
@@ -104,3 +105,36 @@ def populate_receipts(
     at_most = Sizes.by_orders_in(spark, source).max_receipts
     rows = PharmacyGenerator(spark, seed, as_of).receipts(orders, staff, at_most)
     return store(open_pharmacy(spark, location), "recepciones", rows)
+
+
+def populate_order_lines_by_demand(
+    spark: SparkSession, source: Source, *, location: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Generate four lines per purchase order, with medicines as popular as in the source.
+
+    A listed medicine with a cost is drawn in proportion to its number of order lines. Uniform draws
+    would hide the hot keys that the real table has from a load test.
+    """
+    orders, lines, medicines = read_tables(
+        spark, source, "ordenes_compra", "detalle_ordenes_compra", "medicamentos"
+    )
+    demand = lines.groupBy("medicamento_id").agg(F.count("*").alias("pedidos"))
+    catalog = medicines.dropna(subset="costo_unitario_ultima_compra").join(demand, "medicamento_id")
+    n = Sizes.by_orders_in(spark, source).order_lines
+    rows = PharmacyGenerator(spark, seed).order_lines(orders, catalog, n, weight="pedidos")
+    return store(open_pharmacy(spark, location), "detalle_ordenes_compra", rows)
+
+
+def populate_exact_stock(
+    spark: SparkSession, source: Source, *, location: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Generate exactly as many stock rows as the source has, each for another lot and unit.
+
+    They are drawn among the source's available lots with a known quantity and the units that hold
+    stock there. If these make fewer pairs, all of them are taken.
+    """
+    lots, stock = read_tables(spark, source, "lotes", "stock")
+    lots = lots.where(F.col("cantidad_inicial") >= 0)
+    units = stock.select("organizacion_id").dropna().distinct()
+    rows = PharmacyGenerator(spark, seed).stock(lots, units, stock.count(), exact=True)
+    return store(open_pharmacy(spark, location), "stock", rows)
