@@ -48,6 +48,7 @@ def cluster_embeddings(
     rounds: int = 5,
     scale: int = 256,
     seed: int = 2,
+    start_from: DataFrame | None = None,
 ) -> Clustering:
     """Cluster rows of ``vec_id`` and ``embedding``, whose components become ``floor(scale * x)``.
 
@@ -57,6 +58,9 @@ def cluster_embeddings(
     the floor of their mean. Once a round moves nothing, the others are skipped, as they would
     change nothing either. After the last round the vectors are assigned once more.
 
+    ``start_from`` may give the ``clusters`` of an earlier clustering at the same scale, in place of
+    ``n_clusters`` and ``seed``. That resumes it, or follows a grown corpus under the same numbers.
+
     Rows without a ``vec_id`` are left out, and so are embeddings that are null, do not have exactly
     ``dimensions`` components, or have a null or non-finite one. Repeated rows each count. Other
     columns are ignored, and no vectors give no rows. Components so large that a squared distance
@@ -64,9 +68,13 @@ def cluster_embeddings(
     """
     if dimensions < 1 or rounds < 0 or not 1 <= n_clusters <= MAX_CLUSTERS:
         raise ValueError(f"need a dimension, 0 or more rounds and 1 to {MAX_CLUSTERS} clusters")
+    centroids = None if start_from is None else _centroids_of(start_from)
+    if centroids is not None and centroids.shape[1] != dimensions:
+        raise ValueError(f"the earlier centroids have {centroids.shape[1]} dimensions")
     stored = LatestPass()
     points = stored.store(_scaled(embeddings, dimensions, scale))
-    centroids = _seeds(points, n_clusters, seed).reshape(-1, dimensions)
+    if centroids is None:
+        centroids = _seeds(points, n_clusters, seed).reshape(-1, dimensions)
     for _ in range(rounds if len(centroids) else 0):
         before, centroids = centroids, _moved(points, centroids)
         if np.array_equal(before, centroids):
@@ -91,13 +99,17 @@ def assign_to_clusters(
     It is one scan without a shuffle, and moves no centroid. ``scale`` must be that clustering's,
     and rows are left out or refused as they were there. The clusters must all be given.
     """
+    centroids = _centroids_of(clusters)
+    points = _scaled(embeddings, centroids.shape[1], scale)
+    return map_partitions(points, partial(_assign, centroids), _ASSIGNMENTS)
+
+
+def _centroids_of(clusters: DataFrame) -> np.ndarray:
     listed = clusters.select("cluster", "centroid").orderBy("cluster")
     numbers, components = listed.limit(MAX_CLUSTERS + 1).toArrow().to_pydict().values()
     if not 1 <= len(numbers) <= MAX_CLUSTERS or numbers != list(range(len(numbers))):
         raise ValueError(f"need 1 to {MAX_CLUSTERS} clusters, numbered from 0 without a gap")
-    centroids = np.array(components, np.int64)
-    points = _scaled(embeddings, centroids.shape[1], scale)
-    return map_partitions(points, partial(_assign, centroids), _ASSIGNMENTS)
+    return np.array(components, np.int64)
 
 
 def _scaled(embeddings: DataFrame, dimensions: int, scale: int) -> DataFrame:

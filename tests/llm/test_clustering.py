@@ -115,3 +115,17 @@ def test_the_report_matches_its_sql(spark, medium):
         connection.read_parquet(f"{medium}/embeddings.parquet").create_view("embeddings")
         expected = pa.table(connection.sql(expected_sql(embedding_clusters)))
     assert_same_table(embedding_clusters(spark, medium).toArrow(), expected)
+
+
+def test_a_resumed_clustering_equals_an_unbroken_one(spark):
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(300, 3)).tolist()))
+    embeddings = frame(spark, rows, EMBEDDINGS)
+    earlier = cluster_embeddings(embeddings, dimensions=3, n_clusters=9, rounds=1).clusters
+    resumed = cluster_embeddings(embeddings, dimensions=3, rounds=2, start_from=earlier)
+    assignments, centroids = plain_clusters(rows, 9, 3)
+    assert rows_of(resumed.assignments, "vec_id", "cluster", "distance") == assignments
+    assert rows_of(resumed.clusters, "cluster", "centroid") == centroids
+    unmoved = cluster_embeddings(embeddings.limit(0), dimensions=3, start_from=earlier).clusters
+    assert rows_of(unmoved, "cluster", "centroid") == rows_of(earlier, "cluster", "centroid")
+    with pytest.raises(ValueError, match="3 dimensions"):
+        cluster_embeddings(embeddings, dimensions=4, start_from=earlier)
