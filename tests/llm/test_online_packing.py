@@ -11,6 +11,7 @@ from martkit.llm.fill_levels import FillLevels
 from martkit.llm.online_packing import pack_online, padded_sequences
 from martkit.llm.queries import online_packed_pieces
 from martkit.llm.tokens import tokenizer_file
+from martkit.llm.unpacking import packing_summary, unpack_documents
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, frame, ids_of, prose
 from tests.support import rows_of
 
@@ -117,3 +118,32 @@ def test_the_report_holds_every_id_once_with_little_padding(spark, medium, encod
     assert totals == {n: len(own) for n, own in ids.items()}
     levels = gapless_ends((p.sequence_id, p.offset, p.length) for p in pieces).values()
     assert max(levels) == 1024 and sum(levels) > 0.995 * 1024 * len(levels)
+
+
+def test_unpacking_restores_the_documents_and_shows_those_of_a_lost_sequence(spark, encode):
+    texts = [prose(n % 40, n) for n in range(150)] + ODD_TEXTS
+    pieces = pack_online(corpus(spark, texts), capacity=64, min_gap=2)
+    sequences, places = padded_sequences(pieces, capacity=64), pieces.drop("ids")
+    restored = rows_of(unpack_documents(sequences.union(sequences), places))
+    assert [ids_of(ids) for _, ids in restored] == list(map(encode, texts))
+    damaged = unpack_documents(sequences.where("sequence_id % 9 > 0"), places).where("ids IS NULL")
+    affected = places.where("sequence_id % 9 = 0").select("doc_id").distinct()
+    assert rows_of(damaged, "doc_id") == rows_of(affected) != []
+    assert unpack_documents(sequences, places.limit(0)).isEmpty()
+
+
+def test_the_summary_counts_the_padding_and_cuts_that_are_really_there(spark, encode):
+    texts = [prose(n, n) for n in range(60)]
+    totals = [len(encode(text)) for text in texts]
+    pieces = pack_online(corpus(spark, texts), capacity=64, min_gap=4)
+    padded = [ids_of(ids) for (ids,) in rows_of(padded_sequences(pieces, capacity=64), "ids")]
+    assert packing_summary(pieces, capacity=64).first().asDict() == {
+        "n_tokens": sum(totals),
+        "n_sequences": len(padded),
+        "n_sequences_needed": -(-sum(totals) // 64),
+        "n_padding": sum(map(len, padded)) - sum(totals),
+        "n_documents": 60,
+        "n_cuts": pieces.count() - 60,
+        "n_cuts_needed": sum((total - 1) // 64 for total in totals),
+    }
+    assert rows_of(packing_summary(pieces.limit(0))) == [(0,) * 7]
