@@ -39,8 +39,8 @@ def packing_summary(pieces: DataFrame, *, capacity: int = CAPACITY) -> DataFrame
     """One row of totals over the pieces of ``pack_online``, for choosing its ``min_gap``.
 
     ``n_sequences`` stands beside ``n_sequences_needed``, the fewest that hold ``n_tokens``, and
-    ``n_padding`` is what ``padded_sequences`` adds. ``n_cuts`` stands beside ``n_cuts_needed``, those
-    that the lengths of the ``n_documents`` force. All are 0 without pieces.
+    ``n_padding`` is what ``padded_sequences`` adds. ``n_cuts`` stands beside ``n_cuts_needed``,
+    those that the lengths of the ``n_documents`` force. All are 0 without pieces.
     """
     level, opens = F.col("level"), F.col("start") == 0
     forced = F.when(opens, F.call_function("div", F.col("doc_tokens") - 1, F.lit(capacity)))
