@@ -44,7 +44,8 @@ def test_exact_stock_has_as_many_different_pairs_as_the_source_has_rows(spark, m
     stock = populate_exact_stock(spark, medium)
     sound_pairs = """SELECT count(DISTINCT (lote_id, organizacion_id)) FROM drawn
                      JOIN lotes USING (lote_id) SEMI JOIN stock USING (organizacion_id)
-                     WHERE estado = 'Disponible' AND cantidad_actual BETWEEN 0 AND cantidad_inicial"""
+                     WHERE estado = 'Disponible'
+                       AND cantidad_actual BETWEEN 0 AND cantidad_inicial"""
     wanted = sql_rows("SELECT count(*) FROM stock", medium)
     assert sql_rows(sound_pairs, medium, drawn=stock) == wanted == [(stock.count(),)]
     assert_gap_free(stock, "stock_id")
