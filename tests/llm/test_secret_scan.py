@@ -180,7 +180,7 @@ def test_the_report_equals_a_plain_search(spark):
     found = by_id(secret_spans(spark, {"documents": corpus(spark, texts)}))
     for n, text in enumerate(texts):
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(PLAIN)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -207,3 +207,8 @@ def test_confirmed_spans_are_added_and_overlaps_masked_once(spark):
         ("plain", -1),
         (None, -1),
     ]
+
+
+def test_an_assignment_is_reported_from_its_name_and_judged_by_its_value():
+    assert secrets_in('é Token": "' + "ab" * 12) == [("assign", 2, 35), ("hex", 11, 35)]
+    assert secrets_in("password = abcde") == []
