@@ -3,17 +3,24 @@
 Customers and products are sorted into taste groups by passing labels back and forth along
 purchases. A customer is then offered what their group buys most. Every step is linear in the
 number of purchases: no customer is scored against every product, and no products are paired.
+
+The purchases are stored once, in buckets by customer. What is known per product is brought to them,
+so a pass shuffles them only once, for the products' vote.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.operators.grouping import splittable
+from martkit.operators.grouping import splittable, stack
 from martkit.operators.ordered import OrderedGroups, count_before
 from martkit.plans.common import distinct_headers
+from martkit.session import session_settings
+from martkit.sizing import bounded_tasks, lookup_table
 from martkit.sources.inputs import Source, read_tables
 from martkit.sources.schemas import SALE
-from martkit.sources.scratch import LatestPass, materialize
+from martkit.sources.scratch import LatestPass, materialize, materialize_by
 
 # Overall popularity counts in each group's ranking like this many average customers.
 _PRIOR_CUSTOMERS = 20
@@ -21,7 +28,16 @@ _PRIOR_CUSTOMERS = 20
 # The ranking by popularity alone is kept as that of one more group, to which everybody belongs.
 _EVERYBODY = 0
 
-_PLACES_PER_ROW = 1_000
+_PLACES_PER_ROW = 100
+
+# The vote on a product with more buyers than this is spread over several tasks.
+_VOTERS_PER_PART = 100_000
+
+# Rows that lie together by customer can then be joined by customer and product where they are.
+_JOIN_IN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+# Prepares for a join a table that has no more rows than there are products.
+_PerProduct = Callable[[DataFrame], DataFrame]
 
 
 def recommend_products(
@@ -34,42 +50,68 @@ def recommend_products(
     """
     headers, lines, products = read_tables(spark, source, "documento", "detadoc", "producto")
     buyers = distinct_headers(headers.where(F.col("cliente").isNotNull()), "cliente")
-    purchases = materialize(
+    product_count = products.count()
+
+    def per_product(rows: DataFrame) -> DataFrame:
+        return lookup_table(splittable(rows), product_count)
+
+    bought = (
         lines.where(F.col("cantidad") > 0)
         .join(buyers, SALE)
         .groupBy("cliente", "producto")
         .agg(F.count("*").alias("times"))
         # Spark would push a semi join down to the lines, and shuffle them all by product.
-        .join(products.select("producto"), "producto")
+        .join(per_product(products.select("producto")), "producto")
     )
-    customers = materialize(
-        purchases.groupBy("cliente").agg(F.sum("times").alias("lines"), F.count("*").alias("owned"))
-    )
-    customer_count, line_count = customers.agg(F.count("*"), F.sum("lines")).first()
-    groups = _taste_groups(purchases, customers, customer_count, line_count or 1, passes)
-    rankings = _rank_products(purchases, groups, max(customer_count, 1))
-    best = Window.partitionBy("cliente").orderBy(F.desc("support"), "producto")
-    group_sizes = groups.groupBy("taste").agg(F.count("*").alias("members"))
-    return (
-        _candidates(groups.join(customers.drop("lines"), "cliente"), rankings, count)
-        .join(purchases, ["cliente", "producto"], "left_anti")
-        .groupBy("cliente", "producto", "taste")
-        .agg(F.max("support").alias("support"))
-        # Spark applies this limit in every task before the shuffle, too.
-        .withColumn("puesto", F.row_number().over(best))
-        .where(F.col("puesto") <= count)
-        .join(splittable(group_sizes), "taste")
-        .select(
-            "cliente",
-            "puesto",
-            "producto",
-            (F.col("support") / (F.col("members") + _PRIOR_CUSTOMERS)).alias("puntaje"),
+    with bounded_tasks(lines) as buckets:
+        purchases = materialize_by(bought, "cliente", buckets)
+        sizes = F.sum("times").alias("lines"), F.count("*").alias("owned")
+        customers = materialize(purchases.groupBy("cliente").agg(*sizes))
+        customer_count, line_count = customers.agg(F.count("*"), F.sum("lines")).first()
+        demand = materialize(
+            _with_customers(purchases, customers)
+            .groupBy("producto")
+            .agg(F.sum(_say()).alias("all_say"), F.count("*").alias("buyers"))
         )
-    )
+        groups = _taste_groups(
+            purchases, customers, demand, per_product, customer_count, line_count or 1, passes
+        )
+        rankings = _rank_products(purchases, groups, demand, per_product, max(customer_count, 1))
+        group_sizes = groups.groupBy("taste").agg(F.count("*").alias("members"))
+        members = groups.join(per_product(group_sizes), "taste")
+        members = members.join(customers.drop("lines"), "cliente")
+        best = Window.partitionBy("cliente").orderBy(F.desc("support"), "producto")
+        share = F.col("support") / (F.col("members") + _PRIOR_CUSTOMERS)
+        with session_settings(spark, _JOIN_IN_BUCKETS):
+            return materialize(
+                _candidates(members, rankings, per_product, count, buckets)
+                .join(purchases.hint("merge"), ["cliente", "producto"], "left_anti")
+                .groupBy("cliente", "producto", "members")
+                .agg(F.max("support").alias("support"))
+                .withColumn("puesto", F.row_number().over(best))
+                .where(F.col("puesto") <= count)
+                .select("cliente", "puesto", "producto", share.alias("puntaje"))
+            )
+
+
+def _with_customers(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """Bring one row per customer to the buckets of the purchases."""
+    return purchases.join(customers.hint("shuffle_hash"), "cliente")
+
+
+def _say() -> Column:
+    """The square root keeps a very large customer from deciding every product's group."""
+    return F.col("times") / F.sqrt("lines")
 
 
 def _taste_groups(
-    purchases: DataFrame, customers: DataFrame, customer_count: int, line_count: int, passes: int
+    purchases: DataFrame,
+    customers: DataFrame,
+    demand: DataFrame,
+    per_product: _PerProduct,
+    customer_count: int,
+    line_count: int,
+    passes: int,
 ) -> DataFrame:
     """Return ``cliente``, ``lines`` and ``taste``, the label of the customer's group.
 
@@ -77,44 +119,39 @@ def _taste_groups(
     the group that buys it most beyond the group's share of all lines, and a customer then joins
     the group whose products they buy most. Products that everybody buys so have little say.
     """
-    # The square root keeps a very large customer from deciding every product's group.
-    say = F.col("times") / F.sqrt("lines")
-    weighted = purchases.join(customers, "cliente").withColumn("say", say)
-    per_product = weighted.groupBy("producto").agg(
-        F.sum("say").alias("all_say"), F.count("*").alias("buyers")
-    )
-    ballots, latest = LatestPass(), LatestPass()
-    votes = ballots.store(
-        weighted.join(splittable(per_product), "producto").select(
-            "cliente",
-            "producto",
-            "times",
-            "lines",
-            (F.col("say") / F.col("all_say")).alias("say"),
-            (F.col("times") * F.log(customer_count / F.col("buyers"))).alias("distinction"),
-        )
+    distinction = F.col("times") * F.log(customer_count / F.col("buyers"))
+    first_choices = (
+        _with_customers(purchases, customers)
+        .join(per_product(demand), "producto")
+        .withColumns({"taste": F.xxhash64("producto"), "distinction": distinction})
     )
-    first_choices = votes.withColumn("taste", F.xxhash64("producto"))
+    latest = LatestPass()
     groups = latest.store(_strongest(first_choices, "distinction"))
+    part = F.pmod("taste", F.ceil(F.col("buyers") / _VOTERS_PER_PART)).alias("part")
     for _ in range(passes):
         shares = groups.groupBy("taste").agg((F.sum("lines") / line_count).alias("share"))
         product_groups = (
-            votes.join(groups.drop("lines"), "cliente")
-            .groupBy("producto", "taste")
+            _with_customers(purchases, groups)
+            .join(per_product(demand), "producto")
+            .select("producto", part, "taste", (_say() / F.col("all_say")).alias("say"))
+            .repartition("producto", "part")
+            .groupBy("producto", "part", "taste")
             .agg(F.sum("say").alias("say"))
-            .join(splittable(shares), "taste")
+            .join(per_product(shares), "taste")
             .withColumn("excess", _steady(F.col("say") - F.col("share")))
-            .groupBy("producto")
+            .groupBy("producto", "part")
             .agg(F.max(F.struct("excess", "taste")).alias("best"))
+            .groupBy("producto")
+            .agg(F.max("best").alias("best"))
             .select("producto", "best.*")
         )
         pulls = (
-            votes.join(splittable(product_groups), "producto")
+            _with_customers(purchases, customers)
+            .join(per_product(product_groups), "producto")
             .groupBy("cliente", "lines", "taste")
             .agg(F.sum(F.col("times") * F.col("excess")).alias("pull"))
         )
         groups = latest.store(_strongest(pulls, "pull"))
-    ballots.free()
     return groups
 
 
@@ -128,21 +165,27 @@ def _steady(value: Column) -> Column:
     return value.cast("float")
 
 
-def _rank_products(purchases: DataFrame, groups: DataFrame, customer_count: int) -> DataFrame:
+def _rank_products(
+    purchases: DataFrame,
+    groups: DataFrame,
+    demand: DataFrame,
+    per_product: _PerProduct,
+    customer_count: int,
+) -> DataFrame:
     """Rank products by ``support`` for each group and for everybody: ``ranking``, ``place``.
 
     Support is a product's overall popularity plus its buyers in the group beyond the first, who
     may be chance.
     """
-    overall = purchases.groupBy("producto").agg(
-        (F.count("*") * _PRIOR_CUSTOMERS / customer_count).alias("support")
+    overall = demand.select(
+        "producto", (F.col("buyers") * _PRIOR_CUSTOMERS / customer_count).alias("support")
     )
     in_groups = (
-        purchases.join(groups, "cliente")
+        _with_customers(purchases, groups)
         .groupBy(F.col("taste").alias("ranking"), "producto")
         .count()
         .where(F.col("count") > 1)
-        .join(splittable(overall), "producto")
+        .join(per_product(overall), "producto")
         .select("ranking", "producto", (F.col("support") + F.col("count") - 1).alias("support"))
     )
     both = in_groups.unionByName(overall.withColumn("ranking", F.lit(_EVERYBODY)))
@@ -150,19 +193,29 @@ def _rank_products(purchases: DataFrame, groups: DataFrame, customer_count: int)
     return ranked.with_running(place=count_before()).rows
 
 
-def _candidates(customers: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+def _candidates(
+    customers: DataFrame, rankings: DataFrame, per_product: _PerProduct, count: int, buckets: int
+) -> DataFrame:
     """Pair each customer with the top of their group's ranking and of everybody's.
 
     A customer owns at most ``owned`` of the first ``owned + count`` products of a ranking, so the
-    ``count`` best new ones are always among them. The places are listed in two steps, to spread
-    those of a customer who owns very many products.
+    ``count`` best new ones are always among them. The places travel to the customer's bucket as
+    short lists, and become rows only there.
     """
-    last = F.col("owned") + count - 1
-    places = F.sequence("first", F.least(F.col("first") + _PLACES_PER_ROW - 1, last))
+    place, needed = F.col("place"), F.col("owned") + count
+    firsts = F.sequence(F.lit(0), needed - 1, F.lit(_PLACES_PER_ROW))
+    asked = customers.withColumn("first", F.explode(firsts))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "producto", "support")))
+    pages = rankings.groupBy("ranking", (place - place % _PLACES_PER_ROW).alias("first"))
+    pages = pages.agg(in_order.alias("page"))
+    pages = pages.select("ranking", "first", "page.producto", "page.support")
+    by_taste = splittable(pages.withColumnRenamed("ranking", "taste"))
+    of_group = asked.join(by_taste, ["taste", "first"])
+    of_all = asked.join(per_product(pages.where(F.col("ranking") == _EVERYBODY)), "first")
+    length = F.least(needed - F.col("first"), F.lit(_PLACES_PER_ROW)).cast("int")
+    tops = [F.slice(name, 1, length).alias(name) for name in ("producto", "support")]
     return (
-        customers.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_ROW))))
-        .repartition("cliente", "first")
-        .withColumn("place", F.explode(places))
-        .withColumn("ranking", F.explode(F.array("taste", F.lit(_EVERYBODY))))
-        .join(rankings, ["ranking", "place"])
+        stack(each.select("cliente", "members", *tops) for each in (of_group, of_all))
+        .repartition(buckets, "cliente")
+        .select("cliente", "members", F.inline(F.arrays_zip("producto", "support")))
     )

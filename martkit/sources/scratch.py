@@ -44,6 +44,18 @@ def materialize(rows: DataFrame, *more: DataFrame) -> DataFrame:
     return _write([rows, *more])[0]
 
 
+def materialize_by(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``materialize``, in buckets, so that joining or grouping by ``key`` moves no row."""
+    spark, name = rows.sparkSession, f"scratch_{uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, "parquet", path=(_new_folder(spark) / "buckets").uri)
+    try:
+        return spark.table(name)
+    finally:
+        # The scan already knows the buckets, and the files of an external table stay.
+        spark.sql(f"DROP TABLE {name}")
+
+
 class LatestPass:
     """The state of an iterative job. Storing a pass frees the files of the one before it."""
 
@@ -65,14 +77,19 @@ class LatestPass:
 
 def _write(parts: Sequence[DataFrame]) -> tuple[DataFrame, TemporaryFolder]:
     spark = parts[0].sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    if (scope := _scope.get()) is not None:
-        scope.append(folder)
+    folder = _new_folder(spark)
     for part in parts:
         part.write.parquet(folder.uri, mode="append")
     return spark.read.schema(parts[0].schema).parquet(folder.uri), folder
 
 
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    return folder
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what is materialized inside the block when the block ends.
