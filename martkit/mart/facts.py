@@ -13,6 +13,7 @@ from martkit.mart.dimensions import DIMENSIONS, PRODUCT, Dimension
 from martkit.mart.store import Mart
 from martkit.operators.ordered import number_rows
 from martkit.plans.common import distinct_headers
+from martkit.sizing import lookup_table
 from martkit.sources.inputs import Source, read_table, read_tables
 from martkit.sources.schemas import AMOUNT, BIGINT, QUANTITY, SALE, TEXT, schema_of
 from martkit.sources.tables import Table
@@ -41,10 +42,17 @@ def load_facts(mart: Mart, source: Source) -> None:
     fact_table(mart).replace(keyed_facts(mart, headers, lines))
 
 
-def keyed_facts(mart: Mart, headers: DataFrame, lines: DataFrame, *carried: str) -> DataFrame:
-    """The lines that have a header, with their six surrogate keys and any ``carried`` columns."""
+def keyed_facts(
+    mart: Mart, headers: DataFrame, lines: DataFrame, *carried: str, parts: Sequence[str] = ()
+) -> DataFrame:
+    """The lines that have a header, with their six surrogate keys and any ``carried`` columns.
+
+    If the lines of a sale are divided by further columns, name these as ``parts`` and pass its
+    header once for each part.
+    """
     sales = distinct_headers(
         headers,
+        *parts,
         tidy_code("cliente").alias("idcliente"),
         F.col("personal").alias("idpersonal"),
         day_of("fecha").alias("idfecha"),
@@ -54,7 +62,8 @@ def keyed_facts(mart: Mart, headers: DataFrame, lines: DataFrame, *carried: str)
     # Five of the keys belong to the header and are looked up once per sale, not once per line.
     sales = with_surrogate_keys(sales, mart, [each for each in DIMENSIONS if each is not PRODUCT])
     product, amount = F.col("producto").alias("idproducto"), line_amount().alias("monto")
-    facts = lines.select(*SALE, *carried, product, "cantidad", amount).join(sales, SALE)
+    key = [*SALE, *parts]
+    facts = lines.select(*key, *carried, product, "cantidad", amount).join(sales, key)
     return with_surrogate_keys(facts, mart, [PRODUCT])
 
 
@@ -138,4 +147,5 @@ def number_sale_documents(spark: SparkSession, source: Source, *, start: int = 1
 
 def _swap(rows: DataFrame, mart: Mart, dimension: Dimension, have: str, want: str) -> DataFrame:
     """Trade one key of a stored dimension for its other key, null where there is no member."""
-    return rows.join(mart.table(dimension).read().select(have, want), have, "left").drop(have)
+    keys = mart.table(dimension).read().select(have, want)
+    return rows.join(lookup_table(keys, keys.count()), have, "left").drop(have)

@@ -11,15 +11,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martkit.functions.bits import bit_of, word_of
 from martkit.functions.dates import day_of, days_between, midnight
 from martkit.functions.text import tidy_code
 from martkit.mart.dimensions import CUSTOMER, DIMENSIONS, ORGANIZATION, TIME, Dimension
 from martkit.mart.facts import FACT_SCHEMA, keyed_facts, with_natural_keys, with_surrogate_keys
 from martkit.mart.store import Mart
-from martkit.operators.grouping import splittable
 from martkit.operators.merge import next_key
-from martkit.operators.sale_lookup import WantedSales, in_sale_order, sorted_by_sale, stored_for
+from martkit.operators.sale_lookup import (
+    WantedSales,
+    in_sale_order,
+    repays_lookup,
+    sorted_by_sale,
+    stored_for,
+)
 from martkit.plans.common import dated, distinct_headers, line_totals
+from martkit.sizing import bounded_tasks
 from martkit.sources import schemas
 from martkit.sources.inputs import Source, read_table, read_tables
 from martkit.sources.schemas import BIGINT, DATE, INSTALMENT, INT, LINE, SALE, TEXT, TOTAL
@@ -34,6 +41,9 @@ _ARRIVAL = {
     "cronograma": "fepago",
 }
 
+# Up to 64 lines of one sale, whose numbers are the bits of one word.
+_BLOCK = [*SALE, "block"]
+
 _CUSTOMER_TABLES = ("cliente", "zona", "multitabla")
 _INSTALMENT_DIMENSIONS = (CUSTOMER, ORGANIZATION, TIME)
 
@@ -240,21 +250,51 @@ def append_arrived_lines(mart: Mart, source: Source, *, run: int = 1) -> None:
 
     A line enters as it first arrived. Only the new lines and their own headers are looked up in
     the dimensions. The one write is all or nothing, so after any stop the call can be repeated.
+
+    A delivery may repeat the whole history. It is compared with the stored facts by line numbers
+    alone, and the lines of the sales that lack any are then shuffled once.
     """
     headers, arrivals = read_tables(mart.spark, source, "documento", "detadoc_llegadas")
     table = line_facts(mart)
     first = F.min_by(F.struct("producto", "cantidad", "precunit"), "fechacarga")
-    with scratch_scope():
-        lines = materialize(
-            splittable(arrivals.join(stored_for(arrivals, table), LINE, "left_anti"))
-            .groupBy(*LINE)
+    with scratch_scope(), bounded_tasks(arrivals, headers):
+        gaps = materialize(_incomplete_blocks(arrivals, table))
+        wanted = WantedSales.of(gaps)
+        blocks = gaps.select(*_BLOCK).hint("merge")
+        sales = materialize(wanted.near(headers).drop("fechacarga").join(blocks, SALE))
+        if sales.isEmpty():
+            return
+        lines = (
+            _in_blocks(wanted.near(arrivals))
+            .join(gaps.hint("shuffle_hash"), _BLOCK)
+            .where(F.zeroifnull(bit_of("nrolinea").bitwiseAND(F.col("stored"))) == 0)
+            .groupBy(*_BLOCK, "nrolinea")
             .agg(first.alias("first"))
-            .select(*LINE, "first.*")
+            .select(*_BLOCK, "nrolinea", "first.*")
         )
-        sales = materialize(WantedSales.of(lines).among(headers))
-        if not sales.isEmpty():
-            facts = keyed_facts(mart, sales, lines, "nrolinea")
-            table.append(sorted_by_sale(facts.withColumn("carga", F.lit(run))))
+        facts = keyed_facts(mart, sales, lines.hint("merge"), "nrolinea", parts=["block"])
+        table.append(sorted_by_sale(facts.drop("block").withColumn("carga", F.lit(run))))
+
+
+def _in_blocks(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("block", F.zeroifnull(word_of("nrolinea")))
+
+
+def _incomplete_blocks(arrivals: DataFrame, table: Table) -> DataFrame:
+    """The blocks in which a line has arrived that is no fact yet, with the ``stored`` numbers."""
+    facts = table.read()
+    facts = stored_for(arrivals, table) if repays_lookup(arrivals, facts) else facts
+    stored = _in_blocks(facts).groupBy(*_BLOCK).agg(F.bit_or(bit_of("nrolinea")).alias("stored"))
+    # A line without a number could be any of its block.
+    numbers = F.bit_or(F.coalesce(bit_of("nrolinea"), F.lit(-1)))
+    return (
+        _in_blocks(arrivals)
+        .groupBy(*_BLOCK)
+        .agg(numbers.alias("arrived"))
+        .join(stored, _BLOCK, "left")
+        .where(F.col("arrived").bitwiseAND(F.bitwise_not(F.zeroifnull("stored"))) != 0)
+        .drop("arrived")
+    )
 
 
 def load_fact_collections(

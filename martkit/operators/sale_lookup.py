@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import any_of
+from martkit.functions.bits import bit_of, word_of
 from martkit.operators.grouping import splittable
 from martkit.sources.schemas import SALE
 from martkit.sources.scratch import materialize
@@ -23,6 +24,10 @@ BROADCAST_SALES = 500_000
 _RANGES = 16
 _STRAYS = 500
 
+# The sieve of ``near`` lets an eighth of the other sales through, and more once it is at its limit.
+_SIEVE_BITS_PER_SALE = 8
+_MOST_SIEVE_BITS = 2**26
+
 
 def in_sale_order(rows: DataFrame) -> DataFrame:
     """Lay rows out so that each file, and each part of one, holds a narrow range of sales."""
@@ -40,12 +45,18 @@ def stored_for(delivery: DataFrame, table: Table) -> DataFrame:
     return WantedSales.of(delivery).among(table.read()) if table.is_loaded() else table.read()
 
 
+def repays_lookup(delivery: DataFrame, history: DataFrame) -> bool:
+    """Tell whether a history is so much longer than a delivery that picking from it saves work."""
+    return history.count() > 2 * delivery.count()
+
+
 @dataclass(frozen=True)
 class WantedSales:
     """The distinct sales of some rows, ready to be looked up in other tables."""
 
     _keys: DataFrame
     _in_ranges: Column
+    _size: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "WantedSales":
@@ -59,12 +70,27 @@ class WantedSales:
         few = size <= BROADCAST_SALES
         strays = _any_sale(_loneliest(keys).limit(_STRAYS).collect() if few else [])
         ranges = [] if few and size <= _STRAYS else _ranges(keys.where(~strays))
-        return cls(F.broadcast(keys) if few else keys, any_of([strays, *ranges]))
+        return cls(F.broadcast(keys) if few else keys, any_of([strays, *ranges]), size)
 
     def among(self, history: DataFrame) -> DataFrame:
         """The rows of ``history`` that belong to these sales."""
         return splittable(history.where(self._in_ranges).join(self._keys, SALE, "left_semi"))
 
+    def near(self, history: DataFrame) -> DataFrame:
+        """All rows of ``among`` and perhaps some others, without a shuffle of ``history``.
+
+        Use it ahead of an exact join. Sales that are too many to broadcast are stood for by a
+        sieve of bounded size, in which each sets the bit that its hash names.
+        """
+        if self._size <= BROADCAST_SALES:
+            return self.among(history)
+        width = min(self._size * _SIEVE_BITS_PER_SALE, _MOST_SIEVE_BITS)
+        slot = F.pmod(F.xxhash64(*SALE), F.lit(width))
+        words = self._keys.groupBy(word_of(slot).alias("_word"))
+        sieve = F.broadcast(words.agg(F.bit_or(bit_of(slot)).alias("_bits")))
+        is_set = (F.col("_word") == word_of(slot)) & (F.col("_bits").bitwiseAND(bit_of(slot)) != 0)
+        return history.where(self._in_ranges).join(sieve, is_set, "left_semi")
+
 
 def _loneliest(keys: DataFrame) -> DataFrame:
     """The sales, by the width of the numbers that each one's nearest neighbours span."""
