@@ -4,7 +4,7 @@ Spark's defaults lose data on such a trip: they trim text, read empty text as nu
 breaks inside quotes and drop microseconds. The options here keep all of these.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +30,12 @@ _READING = {
     "timestampNTZFormat": "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]",
     "enableDateTimeParsingFallback": False,
 }
-_WRITING = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": False}
+_WRITING = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "ignoreNullFields": False,
+    # At its default level, gzip takes longer than formatting the records does.
+    "zlib.compress.level": "THREE",
+}
 _CSV = {
     "header": True,
     "enforceSchema": False,
@@ -52,6 +57,9 @@ class FileFormat:
 
     A CSV file whose fields may hold line breaks is read by one task, so deliver large tables in
     many files. Without ``multi_line``, files in UTF-8 are split over tasks, as JSON files are.
+
+    ``compression`` names a codec for writing, such as ``gzip``, which saves most of the space that
+    text takes. Reading tells it from each file's name. One task reads a whole gzip file.
     """
 
     name: str
@@ -59,6 +67,7 @@ class FileFormat:
     separator: str = ","
     line_end: str = "\n"
     multi_line: bool = True
+    compression: str = field(default="none", repr=False)
 
     def __post_init__(self):
         if self.name not in FORMATS:
@@ -69,7 +78,7 @@ class FileFormat:
         if self.name == "csv" and self.line_end != "\n":
             raise ValueError("Spark would put that line end inside the values too")
         writer = rows.write.options(**self._layout(), **_WRITING, maxRecordsPerFile=rows_per_file)
-        writer.save(folder, self.name)
+        writer.save(folder, self.name, compression=self.compression)
 
     def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
         """Read the files under a folder as rows of ``schema``, with ``DAMAGED`` as a last column.

@@ -52,6 +52,8 @@ def deliver_lines(folder, name, file_format, numbers, damaged=(), encoding="utf-
         FileFormat("csv", "UTF-16LE", ";"),
         FileFormat("json"),
         FileFormat("json", "UTF-16LE"),
+        pytest.param(FileFormat("csv", "UTF-16", compression="gzip"), id="csv.gz"),
+        pytest.param(FileFormat("json", compression="gzip"), id="json.gz"),
     ],
     ids=str,
 )
