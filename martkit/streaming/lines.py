@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martkit.functions.money import line_amount
-from martkit.operators.sale_lookup import WantedSales, in_sale_order, sorted_by_sale
+from martkit.operators.sale_lookup import WantedSales, in_sale_order, repays_lookup, sorted_by_sale
 from martkit.plans.common import distinct_headers
 from martkit.plans.sales import within_amount_band
+from martkit.sizing import bounded_tasks
 from martkit.sources.schemas import AMOUNT, PRICE, QUANTITY, SALE, TEXT, TIME, schema_of
 from martkit.sources.scratch import materialize
 from martkit.sources.tables import Database, Table
@@ -24,6 +25,9 @@ MATCHED_LINES_SCHEMA = schema_of(
 _HEADERS_SCHEMA = schema_of(documento=TEXT, tipodoc=TEXT, cliente=TEXT, fecha=TIME)
 _LINES_SCHEMA = schema_of(documento=TEXT, tipodoc=TEXT, producto=TEXT, monto=AMOUNT)
 
+# Without this, a join whose result is cached would not split a sale with very many lines.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def flag_lines_in_amount_band(
     lines: DataFrame,
@@ -51,25 +55,38 @@ def match_headers_and_lines(
     """Attach customer and time of sale to each line, whichever of the two arrives first.
 
     A stream-stream join without a watermark would keep every line for ever. This job keeps just the
-    headers and the lines that came before theirs, both in order of sale. A batch looks up only its
-    own sales and only appends. ``compact_matching_state`` lets matched lines go.
+    headers and the lines that came before theirs, both in order of sale. A batch joins lines with
+    headers once and only appends; a small one looks up only its own sales.
+    ``compact_matching_state`` lets matched lines go.
     """
     matched = matched_lines(database)
     known, waiting = _matching_state(database)
 
     def match(batch: DataFrame, tag: str) -> None:
-        sales = WantedSales.of(batch)
-        earlier = materialize(sales.among(known.read()))
-        arrived = distinct_headers(batch.where("is_header"), "cliente", "fecha")
-        new = materialize(arrived.join(earlier, SALE, "left_anti"))
-        relevant = earlier.unionByName(new)
-        new_lines = batch.where(~F.col("is_header")).select(*_LINES_SCHEMA.names)
-        # A header is new only once, so a waiting line is released once although it stays stored.
-        released = sales.among(waiting.read()).join(new, SALE)
-        matched.append(new_lines.join(relevant, SALE).unionByName(released), tag=tag)
-        waiting.append(sorted_by_sale(new_lines.join(relevant, SALE, "left_anti")), tag=tag)
-        # The headers are stored last, so that a retry finds the same ones to be new.
-        known.append(in_sale_order(new), tag=tag)
+        earlier, held = known.read(), waiting.read()
+        if repays_lookup(batch, earlier.select(*SALE).union(held.select(*SALE))):
+            sales = WantedSales.of(batch)
+            earlier, held = materialize(sales.near(earlier)), sales.near(held)
+        with bounded_tasks(batch):
+            arrived = distinct_headers(batch.where("is_header"), "cliente", "fecha")
+            new = materialize(arrived.join(earlier.hint("merge"), SALE, "left_anti"))
+            new_lines = batch.where(~F.col("is_header")).select(*_LINES_SCHEMA.names)
+            # A header is new only once, so a waiting line is released once, though it stays stored.
+            joined = (
+                _marked("new_line", new_lines, held)
+                .join(_marked("new_header", new, earlier).hint("merge"), SALE, "left")
+                .where(F.col("new_line") | F.col("new_header"))
+                .persist()
+            )
+            found = F.col("new_header").isNotNull()
+            try:
+                matched.append(joined.where(found).select(*MATCHED_LINES_SCHEMA.names), tag=tag)
+                unmatched = joined.where(~found).select(*_LINES_SCHEMA.names)
+                waiting.append(sorted_by_sale(unmatched), tag=tag)
+            finally:
+                joined.unpersist()
+            # The headers are stored last, so that a retry finds the same ones to be new.
+            known.append(in_sale_order(new), tag=tag)
 
     both = headers.select(*_HEADERS_SCHEMA.names, F.lit(True).alias("is_header")).unionByName(
         lines.select(
@@ -77,7 +94,7 @@ def match_headers_and_lines(
         ),
         allowMissingColumns=True,
     )
-    return start_batches(both, match, database, "matched_lines", every)
+    return start_batches(both, match, database, "matched_lines", every, _ADAPTIVE_CACHE)
 
 
 def compact_matching_state(database: Database) -> None:
@@ -90,6 +107,11 @@ def compact_matching_state(database: Database) -> None:
     known.compact(in_sale_order(known.read()))
 
 
+def _marked(name: str, new: DataFrame, old: DataFrame) -> DataFrame:
+    """The rows of both, with a column that tells whether they are new."""
+    return new.withColumn(name, F.lit(True)).unionByName(old.withColumn(name, F.lit(False)))
+
+
 def _matching_state(database: Database) -> tuple[Table, Table]:
     return (
         database.table("cabeceras_recibidas", _HEADERS_SCHEMA),

@@ -26,6 +26,7 @@ from martkit.streaming.totals import (
 )
 from tests.small_shop import LINES, customer, header
 from tests.support import arrow_table, rows_of
+from tests.volumes import rows_with, written_shuffles
 
 PUNCTUAL = header("1", "F", "A", "2006-01-02", "2006-01-05", "2006-01-05 23:00", 10)
 DELAYED = header("1", "B", "B", "2006-01-02", "2006-01-05", "2006-01-06", 0, "01", "2006-01-03")
@@ -175,3 +176,13 @@ def test_a_batch_leaves_the_waiting_lines_alone_until_they_are_compacted(inbox,
     headers.receive(PUNCTUAL, STRAGGLER)
     assert sum(waiting_after_catching_up().values()) == 1001
     assert rows_of(matched_lines(database).read(), "producto") == [("early",), ("patient",)]
+
+
+def test_a_batch_shuffles_each_line_once(inbox, database, many_partitions):
+    headers, lines = inbox("documento"), inbox("detadoc")
+    headers.receive(PUNCTUAL)
+    lines.receive(*[("1", "F", "together"), ("404", "F", "orphan")] * 50)
+    with written_shuffles() as shuffles:
+        match_headers_and_lines(headers.stream, lines.stream, database).awaitTermination()
+    assert rows_with(shuffles, "producto") == 100
+    assert rows_of(matched_lines(database).read(), "producto") == [("together",)] * 50
