@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from martkit.functions import ColumnOrName, as_column
 from martkit.operators.grouping import splittable
+from martkit.sources.scratch import materialize
 
 # Bins of level n are 2 ** (3 * n + 3) days wide: a week or so, two months, a year and a half, ...
 _LEVEL_BITS = 3
 _ENDLESS = 2**32
 
+# Comparing a row with this many periods costs less than copying it into bins.
+_FEW_PERIODS = 64
+
 
 class Period(NamedTuple):
     """The first and the last day of each row's period, as dates or times."""
@@ -47,10 +51,38 @@ def overlap_join(
 ) -> DataFrame:
     """Pair the rows that are equal in the columns ``on`` and whose periods share a day.
 
-    It is an equi-join on bins of days. A period's level is the lowest whose bins are as wide as it
-    is long, so it touches two of them at most, be it a day or a century. Two periods meet at the
-    higher of their levels, and only in the bin where their overlap starts, so each pair comes once.
-    The bins also spread a busy key over tasks.
+    Where a key has few periods on the ``right``, each left row is shuffled once and compared with
+    all of them. The other keys are joined on bins of days. So pass the side with fewer periods per
+    key as ``right``.
+    """
+    if not on:
+        return _join_on_bins(left, left_period, right, right_period, on)
+    on = list(on)
+    left, right = left.where(left_period.has_days), right.where(right_period.has_days)
+    sizes = right.groupBy(*on).agg(F.count("*").alias("_periods"))
+    busy = materialize(sizes.where(F.col("_periods") > _FEW_PERIODS).select(*on))
+
+    def compared(others: DataFrame) -> DataFrame:
+        ours = left.withColumns({"_start": left_period.start, "_end": left_period.end})
+        theirs = others.withColumns({"_from": right_period.start, "_to": right_period.end})
+        meet = (F.col("_start") <= F.col("_to")) & (F.col("_from") <= F.col("_end"))
+        return ours.join(splittable(theirs), on).where(meet).drop("_start", "_end", "_from", "_to")
+
+    if busy.isEmpty():
+        return compared(right)
+    busy_left, busy_right = (rows.join(busy, on, "left_semi") for rows in (left, right))
+    binned = _join_on_bins(busy_left, left_period, busy_right, right_period, on)
+    return compared(right.join(busy, on, "left_anti")).union(binned)
+
+
+def _join_on_bins(
+    left: DataFrame, left_period: Period, right: DataFrame, right_period: Period, on: Sequence[str]
+) -> DataFrame:
+    """``overlap_join`` as an equi-join on bins of days, which also spread a busy key over tasks.
+
+    A period's level is the lowest whose bins are as wide as it is long, so it touches two of them
+    at most, be it a day or a century. Two periods meet at the higher of their levels, and only in
+    the bin where their overlap starts, so each pair comes once.
     """
     left, right = _levelled(left, left_period), _levelled(right, right_period)
     joined = _binned(left, right, "_left").join(_binned(right, left, "_right"), [*on, "_bin"])

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.dates import days_between, midnight
+from martkit.functions.dates import day_of, days_between, midnight
 from martkit.functions.grades import rating_category
 from martkit.functions.text import comparable_text, tidy_code
 from martkit.operators.components import connected_components
@@ -69,6 +69,7 @@ def customer_states_during_delivery(spark: SparkSession, source: Source) -> Data
     headers = read_table(spark, source, "documento").where(F.col("fechaentrega").isNotNull())
     code = tidy_code("cliente").alias("idcliente")
     sales = distinct_headers(headers, code, "fecha", "fechaentrega")
+    sales = sales.withColumns({name: day_of(name) for name in ("fecha", "fechaentrega")})
     periods = materialize(customer_history(spark, source))
     delivery, in_force = Period("fecha", "fechaentrega"), Period("desde", "hasta")
     days = days_between(F.greatest("fecha", "desde"), F.least("fechaentrega", "hasta")) + 1

@@ -18,6 +18,7 @@ from martkit.plans.inventory import medicine_supply_gaps
 from martkit.plans.receivables import customer_arrears_spells, open_instalments_during_delivery
 from tests.small_shop import header
 from tests.support import physical_plan, rows_of
+from tests.volumes import rows_with, shuffles_of
 
 ODD_DAYS = [None, date(1900, 1, 1), date(1969, 12, 31), date(9999, 12, 31)]
 
@@ -61,6 +62,21 @@ def test_the_join_finds_each_overlapping_pair_once_without_a_nested_loop(sides):
     assert overlap_join(left, period, right.limit(0), Period("since", "until"), ["key"]).isEmpty()
 
 
+def test_rows_of_keys_with_few_periods_are_shuffled_once(sides):
+    left, period, right = sides
+    few = overlap_join(left, period, right.where("other < 60"), Period("since", "until"), ["key"])
+    assert 0 < rows_with(shuffles_of(few), "id") <= len(periods(1))
+
+
+@pytest.mark.parametrize("limit", [60, 180], ids=["no busy key", "one busy key"])
+def test_the_join_is_the_same_for_busy_and_quiet_keys(sides, limit):
+    left, period, right = sides
+    right = right.where(F.col("other") < limit)
+    joined = overlap_join(left, period, right, Period("since", "until"), ["key"])
+    pairs = [(a[1], b[1]) for a in periods(1) for b in periods(2) if overlap(a, b)]
+    assert rows_of(joined, "id", "other") == sorted(pair for pair in pairs if pair[1] < limit)
+
+
 def test_totals_equal_sums_over_all_pairs(sides):
     since = Period("since", "until")
     totals = overlap_totals(*sides, ["key"], n=(since, F.lit(1)), total=(since, "other"))
