@@ -6,7 +6,9 @@ waits in the state for a while and then moves to a table, where deadlines are lo
 raise an alert. So the state holds only recent instalments, and yet no payment is forgotten.
 
 A call to Python costs far more than an event, so neighbours share a state key: up to 64 instalments
-of each of the sales whose numbers differ only in their last two characters.
+of each of the sales whose numbers differ only in their last two characters. These
+neighbourhoods are dealt over a fixed number of keys, so that the calls of a batch do not grow with
+its events, however the sales are numbered.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,7 +25,7 @@ from martkit.operators.sale_lookup import WantedSales, sorted_by_sale
 from martkit.sources.schemas import BIGINT, DATE, INSTALMENT, INT, PRICE, TEXT, TIME, schema_of
 from martkit.sources.tables import Database, Table
 from martkit.streaming.overtaken import carry_inputs, split_overtaken
-from martkit.streaming.running import start_batches
+from martkit.streaming.running import checkpoint_of, start_batches
 from martkit.streaming.state import batch_number, last_batch, read_state
 
 ANNOUNCEMENT, PAYMENT = "anuncio", "pago"
@@ -68,6 +70,7 @@ def alert_unpaid_instalments(
     *,
     disorder_days: int = 0,
     wait_days: int = 120,
+    state_keys: int = 1024,
     every: str | None = None,
 ) -> StreamingQuery:
     """Raise exactly one alert for each instalment whose deadline passes without a payment.
@@ -83,9 +86,14 @@ def alert_unpaid_instalments(
     A repeated event counts once, except that an announcement must not be repeated after the batch
     that settled it. ``wait_days`` is how long an unmatched payment stays in the state, and changes
     no alert. Executors need pandas.
+
+    ``state_keys`` changes no alert either. One key's instalments are in memory together, so raise
+    it for batches of billions of events. A checkpoint keeps the number that it was started with.
     """
     if disorder_days < 0 or wait_days < 0:
         raise ValueError("numbers of days must not be negative")
+    if state_keys < 1:
+        raise ValueError("there must be at least one state key")
     alerts, overtaken = unpaid_alerts(database), overtaken_events(database)
     unmatched = database.table("pagos_sin_anuncio", StructType([*_KEY, *schema_of(dia=DATE)]))
 
@@ -109,7 +117,7 @@ def alert_unpaid_instalments(
         )
         alerts.append(sorted_by_sale(unpaid), tag=tag)
 
-    outcomes = _outcomes(events, disorder_days, wait_days)
+    outcomes = _outcomes(events, disorder_days, wait_days, _state_key(database, state_keys))
     now = F.timestamp_millis(_on_clock(day_of("momento")))
     stream = carry_inputs(outcomes, events, EVENT_SCHEMA.names, now)
     return start_batches(stream, publish, database, _JOB, every)
@@ -125,19 +133,31 @@ def watched_instalments(database: Database) -> DataFrame:
     return _decoded(state.select(F.inline("value.groupState.entries")))
 
 
-def _outcomes(events: DataFrame, disorder_days: int, wait_days: int) -> DataFrame:
+def _state_key(database: Database, wanted: int) -> Column:
+    """An event's key in the state. A new checkpoint notes the ``wanted`` number of keys."""
+    stem = F.left("documento", F.length("documento") - 2)
+    neighbourhood = F.xxhash64("tipodoc", stem, F.shiftright("nrocuota", 6))
+    checkpoint = checkpoint_of(database, _JOB)
+    if not checkpoint.exists():
+        (checkpoint / f"keys-{wanted}").create()
+    if not (noted := checkpoint.last("keys-*")):
+        return neighbourhood
+    shared = F.pmod(neighbourhood, F.lit(int(noted.removeprefix("keys-"))))
+    # In pandas, one missing number would turn all those of its key into floats.
+    return F.when(F.col("nrocuota").isNull(), neighbourhood).otherwise(shared)
+
+
+def _outcomes(events: DataFrame, disorder_days: int, wait_days: int, key: Column) -> DataFrame:
     """A row for each missed deadline, with ``details``, or unmatched payment, and its ``dia``."""
     day, kind = day_of("momento"), F.col("evento")
     announces = (kind == ANNOUNCEMENT) & F.col("fevence").isNotNull()
     decisive = F.when(announces, F.greatest(day, "fevence")).otherwise(day)
-    stem = F.left("documento", F.length("documento") - 2)
-    neighbourhood = "tipodoc", stem, F.shiftright("nrocuota", 6)
     # Half a day behind the latest event, the watermark has passed all earlier days but not its own.
     return (
         events.where((announces | (kind == PAYMENT)) & day.isNotNull())
         .select(
             *INSTALMENT,
-            F.xxhash64(*neighbourhood).alias("neighbourhood"),
+            key.alias("neighbourhood"),
             F.timestamp_millis(_on_clock(day)).alias("now"),
             _on_clock(decisive).alias("day"),
             F.when(announces, F.to_json(F.struct(*_DETAILS.names))).otherwise("").alias("details"),
@@ -178,8 +198,11 @@ def _watcher(wait_ms: int) -> Callable:
         for batch in () if state.hasTimedOut else batches:
             entries += zip(*(batch[name].tolist() for name in columns))
         deadlines, payments = {}, {}
-        for *instalment, day, details in sorted(map(tuple, entries)):
-            (deadlines if details else payments).setdefault(tuple(instalment), (day, details))
+        for sale, kind, number, day, details in entries:
+            earliest = deadlines if details else payments
+            instalment, event = (sale, kind, number), (day, details)
+            if event < earliest.setdefault(instalment, event):
+                earliest[instalment] = event
 
         outcomes, waiting, now = [], {}, state.getCurrentWatermarkMs()
         for instalment, (day, details) in (payments | deadlines).items():

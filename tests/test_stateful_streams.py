@@ -21,6 +21,7 @@ from martkit.streaming.alerts import (
     watched_instalments,
 )
 from martkit.streaming.returns import RETURN_WINDOWS, keep_seller_returns, seller_returns
+from martkit.streaming.running import checkpoint_of
 from martkit.streaming.sessions import (
     keep_purchase_sessions,
     late_headers,
@@ -28,6 +29,7 @@ from martkit.streaming.sessions import (
     purchase_sessions,
     settled_sessions,
 )
+from martkit.streaming.state import last_batch, read_state
 from tests.small_shop import header
 from tests.support import arrow_table, rows_of
 
@@ -268,3 +270,26 @@ def test_settling_works_late_and_overtaken_headers_into_the_sessions(database, r
         ("A", day(28) + TICK, day(28) + TICK, 0, 0, 1),
         ("B", day(200), day(201), 2, 0, 0),
     ]
+
+
+def state_key_count(database):
+    batch = last_batch(database, "unpaid_alerts")
+    return read_state(database, "unpaid_alerts", batch, "applyInPandasWithState").count()
+
+
+def test_scattered_sales_share_the_state_keys_that_a_checkpoint_began_with(
+    database, receive_events
+):
+    numbers = range(1000, 41_000, 1000)
+    receive_events(*(announced(n, 0, 5) for n in numbers), state_keys=3)
+    assert state_key_count(database) == 3
+    receive_events(*(paid(n, 4) for n in numbers[1:]), paid("stray", 9), state_keys=500)
+    assert list(alerted(database)) == ["1000"] and in_state(database) == ["stray"]
+
+
+def test_a_checkpoint_without_a_number_of_keys_keeps_one_per_neighbourhood(
+    database, receive_events
+):
+    checkpoint_of(database, "unpaid_alerts").create()
+    receive_events(*(announced(n, 0, 5) for n in (100, 101, 200, 300)), state_keys=1)
+    assert state_key_count(database) == 3
