@@ -9,7 +9,7 @@ millions is spread over tasks, and a union is a plain ``bit_or`` that aggregates
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.bits import bit_of, word_of
@@ -17,8 +17,9 @@ from martkit.functions.dates import midnight, quarter_label
 from martkit.functions.money import sum_or_zero
 from martkit.operators.merge import next_key
 from martkit.operators.ordered import number_rows
-from martkit.operators.sale_lookup import WantedSales, sorted_by_sale, stored_for
+from martkit.operators.sale_lookup import WantedSales, repays_lookup, sorted_by_sale, stored_for
 from martkit.plans.common import branded, dated, distinct_headers, latest_customers
+from martkit.sizing import bounded_tasks, lookup_table
 from martkit.sources.inputs import Source, read_table, read_tables
 from martkit.sources.schemas import BIGINT, SALE, TEXT, schema_of
 from martkit.sources.scratch import materialize, scratch_scope
@@ -30,6 +31,9 @@ _INPUTS = ("documento", "detadoc", "producto", "cliente", "zona")
 _CELL_COLUMNS = dict.fromkeys(CELL, TEXT)
 _SALE_COLUMNS = dict.fromkeys(SALE, TEXT)
 
+# A task that opens all levels holds several rows for each stored word.
+_WORDS_PER_TASK = 200_000
+
 
 class BuyersCube:
     """The summary in a database, beside the buyers' numbers and the sales that it counts."""
@@ -60,18 +64,22 @@ class BuyersCube:
         cities = located.select("cliente", "idciudad").dropna()
         quarter = quarter_label("fecha").alias("trimestre")
         sales = distinct_headers(dated(headers), "cliente", quarter)
-        with scratch_scope():
-            sales = sales.join(stored_for(headers, self._counted), SALE, "left_anti")
-            sales = materialize(sales.join(cities, "cliente"))
+        with scratch_scope(), bounded_tasks(lines):
+            counted = self._counted.read()
+            if repays_lookup(headers, counted):
+                counted = stored_for(headers, self._counted)
+            sales = materialize(sales.join(counted, SALE, "left_anti").join(cities, "cliente"))
             strangers = sales.select("cliente", "idciudad").distinct()
             self._number(strangers.join(self._buyers.read(), "cliente", "left_anti"))
-            by_brand = branded(WantedSales.of(sales).among(lines), products).groupBy(*SALE, "marca")
+            brands = lookup_table(products.select("producto", "marca"), products.count())
+            numbered = sales.join(self._buyers.read(), "cliente").drop("cliente")
             self._pending.replace(
-                by_brand.agg(F.count("*").alias("lineas"))
-                .join(sales.join(self._buyers.read(), "cliente").drop("cliente"), SALE)
+                branded(WantedSales.of(sales).near(lines), brands)
+                .select(*SALE, "marca", F.lit(1).cast("bigint").alias("lineas"))
+                .join(numbered.hint("shuffle_hash"), SALE)
                 .withColumn("carga", F.lit(next_key(self._counted, "carga")))
             )
-        self._apply_pending()
+            self._apply_pending()
 
     def compact(self) -> None:
         """Unite the words that several loads have added for the same cell."""
@@ -93,20 +101,38 @@ class BuyersCube:
         words = self.summary.read()
         for column, chosen in zip(CELL, (brands, cities, quarters)):
             words = words if chosen is None else words.where(F.col(column).isin(list(chosen)))
-        return _counts(words, by)
+        return _counts(_united(words, by), by)
 
     def all_levels(self) -> DataFrame:
         """Count for each ``marca`` and ``idciudad`` or, as null, all, and for each ``periodo``.
 
         That is a quarter, a year or ``TOTAL``. The levels are opened one column at a time, so each
-        step starts from words that are already united.
+        step starts from words that are already united. Only equally numbered words are ever
+        united, so one shuffle serves all steps. A word whose buyers all lie in one city counts for
+        all cities what it counts there, and needs no union for that.
         """
         periods = F.array("trimestre", F.substring_index("trimestre", "-T", 1), F.lit("TOTAL"))
-        own_or_all = {name: F.array(name, F.lit(None)) for name in ("marca", "idciudad")}
+        city, word = F.col("idciudad"), Window.partitionBy("palabra")
+        shared, cell = F.col("shared"), [*CELL, "shared"]
+
+        def cities(all_too: Column) -> Column:
+            return F.explode(F.when(all_too, F.array(city, F.lit(None))).otherwise(F.array(city)))
+
         words = self.summary.read()
-        for column, values in ({"trimestre": periods} | own_or_all).items():
-            words = _united(words.withColumn(column, F.explode(values)), CELL)
-        return _counts(words, CELL).withColumnRenamed("trimestre", "periodo")
+        tasks = max(words.count() // _WORDS_PER_TASK, self._spark.sparkContext.defaultParallelism)
+        words = (
+            words.repartition(tasks, "palabra")
+            .withColumn("shared", F.min(city).over(word) != F.max(city).over(word))
+            .withColumn("idciudad", cities(shared))
+        )
+        for column, values in ("marca", F.array("marca", F.lit(None))), ("trimestre", periods):
+            words = _united(words.withColumn(column, F.explode(values)), cell)
+        return (
+            _counts(words, cell)
+            .withColumn("idciudad", cities(~shared))
+            .groupBy("marca", "idciudad", F.col("trimestre").alias("periodo"))
+            .agg(*(sum_or_zero(name).alias(name) for name in ("clientes", "lineas")))
+        )
 
     def retention(self, by: Sequence[str] = ()) -> DataFrame:
         """Split each quarter's ``clientes``, in all or ``by`` brand or city, by their past there.
@@ -211,6 +237,6 @@ def _united(words: DataFrame, by: Sequence[str]) -> DataFrame:
     return words.groupBy(*by, "palabra").agg(*sums)
 
 
-def _counts(words: DataFrame, by: Sequence[str]) -> DataFrame:
+def _counts(united: DataFrame, by: Sequence[str]) -> DataFrame:
     buyers, lines = sum_or_zero(F.bit_count("bits")), sum_or_zero("lineas")
-    return _united(words, by).groupBy(*by).agg(buyers.alias("clientes"), lines.alias("lineas"))
+    return united.groupBy(*by).agg(buyers.alias("clientes"), lines.alias("lineas"))

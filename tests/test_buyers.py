@@ -1,6 +1,8 @@
 """The stored bitmaps count buyers as a scan of all lines does, however they were loaded."""
 
 import random
+from collections import defaultdict
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,7 @@ from martkit.mart.buyers import BuyersCube, count_buyers, load_buyers_cube
 from martkit.sources.tables import Database
 from tests.small_shop import HEADERS, TABLES
 from tests.support import rows_of, sql_rows
+from tests.volumes import rows_with, shuffles_of
 
 PLAIN_COUNT = """
     SELECT {by} count(DISTINCT cliente), count(*)
@@ -68,3 +71,18 @@ def test_retention_equals_plain_sets_across_years_gaps_and_loads(spark, location
         expected.append((labels[n], *map(len, (now, now - ever, now & last, now & ever - last))))
         ever |= now
     assert rows_of(cube.retention()) == expected
+
+
+def test_all_levels_shuffle_the_words_once_and_count_a_moved_buyer_once(spark, location):
+    chance, cube = random.Random(6), BuyersCube(Database(spark, location))
+    words, lines = [], defaultdict(list)
+    for buyer in chance.choices(range(400), k=900):
+        brand, quarter = chance.choice("AB"), chance.choice(["2006-T1", "2006-T2", "2007-T1"])
+        city = chance.choice("01") if buyer < 10 else str(buyer // 150)
+        words.append((brand, city, quarter, buyer // 63, 1 << buyer % 63, 1))
+        for cell in product((brand, None), (city, None), (quarter, quarter[:4], "TOTAL")):
+            lines[cell].append(buyer)
+    cube.summary.append(spark.createDataFrame(words, cube.summary.schema))
+    expected = [(*cell, len(set(buyers)), len(buyers)) for cell, buyers in lines.items()]
+    assert sorted(rows_of(cube.all_levels()), key=str) == sorted(expected, key=str)
+    assert rows_with(shuffles_of(cube.all_levels()), "palabra") == len(words)
