@@ -13,10 +13,11 @@ from martkit.functions.money import line_amount, sum_or_zero
 from martkit.operators.grouping import splittable, stack
 from martkit.plans.common import dated, distinct_headers, latest_customers
 from martkit.session import concurrently
+from martkit.sizing import bounded_tasks
 from martkit.sources.folders import Folder, NewFolder
 from martkit.sources.inputs import Source, read_checked_table, read_table, read_tables
 from martkit.sources.schemas import SALE, SALES_SCHEMAS
-from martkit.sources.scratch import unused_path
+from martkit.sources.scratch import materialize, unused_path
 from martkit.sources.tables import Database, Table
 
 
@@ -28,8 +29,11 @@ def stage_sales_database(
     Every input is compared with its declared schema before anything is written. Staging again
     replaces the copies. Other jobs can then read them through ``catalog_source``.
     """
-    tables = stage_tables(Database.open(spark, location, "ventas"), source, SALES_SCHEMAS)
-    return stack(_profile(table.name, spark.table(table.qualified_name)) for table in tables)
+    # Telling different rows apart takes a hash table of all rows in a task.
+    with bounded_tasks(*read_tables(spark, source, *SALES_SCHEMAS)):
+        tables = stage_tables(Database.open(spark, location, "ventas"), source, SALES_SCHEMAS)
+        profiles = (_profile(table.name, spark.table(table.qualified_name)) for table in tables)
+        return materialize(stack(profiles))
 
 
 def stage_tables(database: Database, source: Source, names: Iterable[str]) -> list[Table]:
