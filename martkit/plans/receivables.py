@@ -11,8 +11,10 @@ from martkit.functions.money import or_zero, sum_or_zero
 from martkit.operators.grouping import splittable
 from martkit.operators.intervals import Period, merge_periods, overlap_totals
 from martkit.plans.common import dated, distinct_headers, line_totals
+from martkit.sizing import bounded_tasks
 from martkit.sources.inputs import Source, read_tables
 from martkit.sources.schemas import INSTALMENT, SALE
+from martkit.sources.scratch import materialize
 
 _INSTALMENT_SUM = "decimal(29,4)"
 
@@ -134,11 +136,12 @@ def open_instalments_during_delivery(spark: SparkSession, source: Source) -> Dat
         )
     )
     of_others = {name: F.col(name) - or_zero(f"own_{name}") for name in figures}
-    return (
-        of_all.join(splittable(of_own), SALE, "left")
-        .withColumns(of_others | {"importe": of_others["importe"].cast(_INSTALMENT_SUM)})
-        .select(*SALE, "cliente", *figures)
-    )
+    with bounded_tasks(headers, schedule):
+        return materialize(
+            of_all.join(splittable(of_own), SALE, "left")
+            .withColumns(of_others | {"importe": of_others["importe"].cast(_INSTALMENT_SUM)})
+            .select(*SALE, "cliente", *figures)
+        )
 
 
 def customer_arrears_spells(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,6 +12,7 @@ from tests.volumes import shuffles_of, written_shuffles
     "name, table",
     [
         ("stage_sales_database", "detadoc"),
+        ("open_instalments_during_delivery", "documento"),
     ],
 )
 def test_partitions_follow_the_rows(spark, tiny, configured, monkeypatch, name, table):
