@@ -64,7 +64,9 @@ def recommend_products(
         .join(per_product(products.select("producto")), "producto")
     )
     with bounded_tasks(lines) as buckets:
-        purchases = materialize_by(bought, "cliente", buckets)
+        summed = LatestPass()
+        purchases = materialize_by(summed.store(bought), "cliente", buckets)
+        summed.free()
         sizes = F.sum("times").alias("lines"), F.count("*").alias("owned")
         customers = materialize(purchases.groupBy("cliente").agg(*sizes))
         customer_count, line_count = customers.agg(F.count("*"), F.sum("lines")).first()
