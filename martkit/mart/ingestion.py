@@ -19,9 +19,8 @@ from martkit.sources.files import DAMAGED, FileFormat
 from martkit.sources.folders import Folder
 from martkit.sources.inputs import Source, read_table
 from martkit.sources.schemas import SALES_SCHEMAS, TEXT, schema_of
-from martkit.sources.scratch import materialize
 from martkit.sources.split_csv import SplitCsv
-from martkit.sources.tables import Database, Table
+from martkit.sources.tables import Database, Table, append_to_either
 from martkit.streaming.running import start_batches
 
 QUARANTINE_SCHEMA = schema_of(tabla=TEXT, archivo=TEXT, **{DAMAGED: TEXT})
@@ -112,9 +111,8 @@ def _ingest_table(
 
     def sort_out(batch: DataFrame, tag: str) -> None:
         parsed = reader.records(batch, table.schema) if as_lines else batch
-        records = materialize(parsed.withColumn("tabla", F.lit(name)))
-        table.append(records.where(is_sound).select(*table.schema.names), tag=tag)
-        quarantine.append(records.where(~is_sound).select(*QUARANTINE_SCHEMA.names), tag=tag)
+        records = parsed.withColumn("tabla", F.lit(name))
+        append_to_either(records, is_sound, table, quarantine, tag=tag)
 
     if as_lines:
         arrivals = reader.stream_lines(database.spark, (delivery / name).uri)

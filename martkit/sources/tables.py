@@ -19,9 +19,11 @@ import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martkit.session import session_settings
 from martkit.sources.folders import Folder, NewFolder
 from martkit.sources.schemas import TEXT, conform, literal_rows, schema_of
 from martkit.sources.scratch import unused_path
@@ -31,6 +33,11 @@ _BATCH = "batch-"
 _PENDING = "_pending-"
 _SPARE_VERSIONS = 2
 
+# The column that tells which of two tables a row is for. Spark would sort all rows by it, and spill
+# them, unless a task may have more files open than there are tables.
+_SIDE = "for_first_table"
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 # The table of view definitions: name, query, and the schemas of the tables that it reads as JSON.
 _VIEWS = "vistas"
 _VIEW_COLUMNS = {"nombre": TEXT, "consulta": TEXT, "tablas": TEXT}
@@ -217,6 +224,39 @@ class Table:
         self.spark.sql(statement, {"uri": self._version().uri})
 
 
+def append_to_either(
+    rows: DataFrame, condition: Column, first: Table, second: Table, *, tag: str | None = None
+) -> None:
+    """Append the rows that meet a condition to ``first`` and all others to ``second``.
+
+    ``rows`` has the columns of both tables, which must share no name and lie on one file system.
+    Each row is computed and written once. Its file also lists the other table's columns, all null,
+    which neither table shows. After a stop between the two, the same ``tag`` adds what is missing.
+    """
+    sides = {True: first, False: second}
+    missing = {side: table for side, table in sides.items() if not table._bears(tag)}
+    if not missing:
+        return
+    rows = conform(rows, StructType([*first.schema, *second.schema]), first.name)
+    values = (
+        F.when(F.col(_SIDE) == side, F.col(name)).alias(name)
+        for side, table in sides.items()
+        for name in table.schema.names
+    )
+    rows = rows.withColumn(_SIDE, condition.eqNullSafe(True)).select(*values, _SIDE)
+    pending = NewFolder(first.spark, first._folder.uri, _PENDING)
+    try:
+        with session_settings(rows.sparkSession, _WITHOUT_SORTING):
+            rows.write.parquet(pending.uri, mode="append", partitionBy=_SIDE)
+        for side, table in missing.items():
+            batch = pending / f"{_SIDE}={side}".lower()
+            batch.create()
+            batch.rename(_next_child(table._version(), _BATCH, tag))
+            table.spark.catalog.refreshTable(table.qualified_name)
+    finally:
+        pending.remove_if_own()
+
+
 def _next_child(parent: Folder, prefix: str, tag: str | None = None) -> Folder:
     """Name the folder that follows the highest numbered one in ``parent``."""
     if tag is not None and not re.fullmatch(r"\w+", tag):

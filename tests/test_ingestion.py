@@ -9,13 +9,15 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from martkit.mart.ingestion import ingest_delivery, quarantined_records, write_delivery
 from martkit.sources.files import DAMAGED, FileFormat
 from martkit.sources.inputs import read_table
-from martkit.sources.schemas import SALES_SCHEMAS
-from martkit.sources.tables import Database
+from martkit.sources.schemas import BIGINT, SALES_SCHEMAS, schema_of
+from martkit.sources.tables import Database, append_to_either
 from tests.support import rows_of
+from tests.volumes import written_rows
 
 # Deliberately awkward and corrupted records, made up for the tests.
 AWKWARD = [*"""\
@@ -108,6 +110,31 @@ def test_accepted_and_rejected_records_together_are_the_delivery(
     assert rejected.first()["archivo"].endswith("/detadoc/lines")
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_each_record_is_written_once(spark, tmp_path, location, file_format):
+    damaged = DAMAGED_LINES[file_format]
+    deliver_lines(tmp_path, "lines", file_format, range(100), damaged)
+    with written_rows() as counts:
+        report = ingest_delivery(spark, str(tmp_path), location, file_format=file_format)
+    assert ("detadoc", 100, len(damaged)) in rows_of(report, "tabla", "aceptadas", "rechazadas")
+    assert sum(counts) == 100 + len(damaged)
+
+
+def test_a_row_goes_to_exactly_one_of_two_tables(spark, location):
+    database = Database(spark, location)
+    small = database.table("small", schema_of(small=BIGINT))
+    other = database.table("other", schema_of(other=BIGINT))
+    is_small = F.nullif(F.col("small"), F.lit(3)) < 5
+    for tag, numbers in [("a", (0, 2)), ("b", (2, 6)), ("c", (6, 8)), ("b", (2, 6)), ("d", (0, 0))]:
+        rows = spark.range(*numbers).selectExpr("-id other", "id small")
+        append_to_either(rows, is_small, small, other, tag=tag)
+        for table in (small, other):
+            assert rows_of(spark.table(table.qualified_name)) == rows_of(table.read())
+    assert rows_of(small.read()) == [(0,), (1,), (2,), (4,)]
+    assert rows_of(other.read()) == [(-7,), (-6,), (-5,), (-3,)]
+    assert not list(Path(location).rglob("_pending-*"))
+
+
 def test_loading_again_or_after_a_stop_takes_each_file_once(spark, tmp_path, location, crash):
     def counts():
         report = ingest_delivery(spark, str(tmp_path), location).where("tabla = 'detadoc'")

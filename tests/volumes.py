@@ -1,7 +1,9 @@
 """Measuring how many rows the plans of a job move."""
 
 from contextlib import contextmanager
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -42,6 +44,21 @@ def written_shuffles():
         yield shuffles
 
 
+@contextmanager
+def written_rows():
+    """Yield a list that gets the number of rows in each Parquet folder written inside the block."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def write_then_count(writer, path, *arguments, **options):
+        write(writer, path, *arguments, **options)
+        files = Path(path.removeprefix("file:")).rglob("part-*.parquet")
+        counts.append(sum(pq.read_metadata(file).num_rows for file in files))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", write_then_count)
+        yield counts
+
+
 def rows_with(shuffles, *columns):
     """The rows of all shuffles that carry these columns."""
     return sum(rows for carried, rows, _ in shuffles.values() if carried >= set(columns))
