@@ -20,7 +20,6 @@ from martkit.operators.grouping import splittable, stack
 from martkit.session import concurrently
 from martkit.sources.files import DAMAGED, FileFormat
 from martkit.sources.schemas import BIGINT, SALES_SCHEMAS, TEXT, schema_of
-from martkit.sources.scratch import materialize, scratch_scope
 from martkit.sources.tables import Database, Table
 
 BROKEN, MISFIT = "estructura", "valor"
@@ -80,12 +79,11 @@ def repair_quarantine(
         quarantine, log = quarantine_of(database, name), repair_log(database, name)
         number = _finish_last_repair(database, name) + 1
         if quarantine.is_loaded() and not quarantine.read().isEmpty():
-            with scratch_scope():
-                records = _examined(quarantine.read(), layout, SALES_SCHEMAS[name])
-                mended = materialize(_mended(records, layout, null_texts, time_patterns))
-                if not mended.isEmpty():
-                    log.append(mended.withColumn("reparacion", F.lit(number).cast("bigint")))
-                    _finish_last_repair(database, name)
+            records = _examined(quarantine.read(), layout, SALES_SCHEMAS[name])
+            mended = _mended(records, layout, null_texts, time_patterns)
+            if not mended.isEmpty():
+                log.append(mended.withColumn("reparacion", F.lit(number).cast("bigint")))
+                _finish_last_repair(database, name, just_logged=True)
         return log.read().select(F.lit(name).alias("tabla"), F.count("*").alias("reparadas"))
 
     repaired = stack(concurrently(spark, repair, SALES_SCHEMAS))
@@ -137,15 +135,18 @@ def _mended(
     )
 
 
-def _finish_last_repair(database: Database, name: str) -> int:
-    """Carry out what is left of the last logged repair, and return its number; 0 without one."""
+def _finish_last_repair(database: Database, name: str, *, just_logged: bool = False) -> int:
+    """Carry out what is left of the last logged repair, and return its number; 0 without one.
+
+    A repair that was ``just_logged`` is known to be unfinished, which saves a join to find out.
+    """
     quarantine, log = quarantine_of(database, name), repair_log(database, name)
     if not log.is_loaded():
         return 0
     number = log.read().agg(F.max("reparacion")).first()[0]
     rows = log.read().where(F.col("reparacion") == number)
     mended, held = splittable(rows.select(*_RECORD).distinct()), quarantine.read()
-    if not held.join(mended, _RECORD, "left_semi").isEmpty():
+    if just_logged or not held.join(mended, _RECORD, "left_semi").isEmpty():
         table = database.table(name, SALES_SCHEMAS[name])
         table.append(rows.select(*table.schema.names), tag=f"repair_{number}")
         quarantine.compact(held.join(mended, _RECORD, "left_anti"))

@@ -16,6 +16,7 @@ from martkit.sources.schemas import SALES_SCHEMAS
 from martkit.sources.tables import Database
 from tests.support import rows_of
 from tests.test_ingestion import deliver_lines, stored
+from tests.volumes import written_rows
 
 RULES = {"null_texts": ["n/d", "-"], "time_patterns": ["dd/MM/yyyy", "dd.MM.yyyy HH:mm"]}
 
@@ -93,6 +94,15 @@ def test_a_repair_that_stopped_is_finished_once(spark, tmp_path, location, crash
     assert line_counts(repair_quarantine(spark, location, **RULES)) == [(5, 1, 2)]
 
 
+def test_a_mended_record_is_written_only_to_its_log_and_its_table(spark, tmp_path, location):
+    deliver_lines(tmp_path, "first", "csv", [1], [*(f"{n},F,P,1,n/d" for n in range(50)), "cut"])
+    ingest_delivery(spark, str(tmp_path), location)
+    with written_rows() as counts:
+        report = repair_quarantine(spark, location, **RULES)
+    assert line_counts(report) == [(51, 1, 50)]
+    assert counts == [50, 50, 1]
+
+
 def test_later_rules_and_deliveries_add_to_the_log(spark, tmp_path, location):
     database = Database(spark, location)
     deliver_lines(tmp_path, "first", "csv", [1, 1], ["2,F,P,1,n/d", "3,F,P,?,n/d"])
